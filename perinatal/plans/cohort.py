@@ -15,6 +15,7 @@ from perinatal.config import Config
 from perinatal.functions.codes import recode
 from perinatal.functions.text import contains_ci
 from perinatal.functions.time import age_years, day_boundaries, elapsed_unit, hour_boundaries, weeks_and_days
+from perinatal.operators.graph import connected_components
 from perinatal.operators.relational import collapse, decode, list_labels, resolve_multi
 from perinatal.operators.temporal import previous_event, study_window
 from perinatal.sources.sinks import materialize_stage
@@ -252,3 +253,17 @@ def monthly_delivery_summary(src: Sources, cfg: Config, transfusions: DataFrame)
         (F.col("heavy_loss") / F.col("deliveries")).alias("heavy_loss_share"),
     )
 
+
+
+def pregnancy_stay_groups(src: Sources, cfg: Config) -> DataFrame:
+    """Group stays that share any episode id, transitively; a delivery stay also carries its pregnancy episode."""
+    stays = src.hospital_stays.select("pat_enc_csn_id", "episode_ids")
+    linked = stays.select("pat_enc_csn_id", F.explode("episode_ids").alias("episode_id"))
+    from_deliveries = (
+        src.deliveries.select(F.col("delivery_date_csn").alias("pat_enc_csn_id"), F.col("ob_del_preg_epi_id").alias("episode_id"))
+        .join(stays.select("pat_enc_csn_id"), "pat_enc_csn_id", "left_semi")
+    )
+    edges = linked.unionByName(from_deliveries).where(F.col("episode_id").isNotNull())
+    groups = connected_components(edges, "pat_enc_csn_id", "episode_id")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("pat_enc_csn_id", "group_id", "group_size")
