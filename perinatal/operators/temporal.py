@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perinatal.functions.time import boundary_diff
+from perinatal.sources.sinks import cut_lineage
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -117,12 +118,17 @@ def sequence_events(
 
     ``order`` must make rows unique within a group (add tiebreak columns), so the
     numbering is deterministic. NULL sorts lowest.
+
+    Range bounds are sampled from the input, whose row order after a shuffle is
+    not fixed, so the range-numbered rows are written once to the shared
+    checkpoint folder; the per-range counts and the final numbers are read from
+    that copy and always agree, also when tasks are retried.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn("_range", F.spark_partition_id())
     w = Window.partitionBy(*keys, "_range").orderBy(*_cols(order))
-    local = ranged.withColumn("_local", F.row_number().over(w))
+    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(w)))
     counts = local.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
