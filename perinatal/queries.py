@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perinatal.config import DEFAULT_CONFIG
-from perinatal.plans import cohort, flowsheets, history, labs, medications, quality, strict, table
+from perinatal.plans import cohort, flowsheets, history, labs, medications, model, quality, strict, table
+from perinatal.session import new_work_path
 from perinatal.sources.tables import load_sources
+from perinatal.streaming import jobs as stream
+from perinatal.streaming.common import read_upserts
 
 
 def delivery_cohort(spark: SparkSession, data_root: str) -> DataFrame:
@@ -293,3 +296,49 @@ def monthly_delivery_summary(spark: SparkSession, data_root: str) -> DataFrame:
     src = load_sources(spark, data_root)
     return cohort.monthly_delivery_summary(src, DEFAULT_CONFIG, medications.transfusions(src, DEFAULT_CONFIG))
 
+
+
+def hemorrhage_risk_model(spark: SparkSession, data_root: str) -> DataFrame:
+    """Train the hemorrhage risk model on earlier deliveries and score every cohort stay."""
+    return model.hemorrhage_risk_model(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def hemorrhage_risk_factor_profile(spark: SparkSession, data_root: str) -> DataFrame:
+    """Model-based importance of each pre-delivery factor for hemorrhage risk."""
+    return model.hemorrhage_risk_factor_profile(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def stream_current_lab_results(spark: SparkSession, data_root: str) -> DataFrame:
+    """Streams lab results into the stored current-results table and returns that table."""
+    base = new_work_path(spark, "current_lab_results")
+    q = stream.current_lab_results_stream(spark, data_root, f"{base}/table", f"{base}/checkpoint", glob="lab_results.parquet")
+    q.awaitTermination()
+    return read_upserts(spark, f"{base}/table", stream.CURRENT_LAB_KEYS, stream.CURRENT_LAB_COLUMNS)
+
+
+def stream_vitals_hourly(spark: SparkSession, data_root: str) -> DataFrame:
+    """Streams flowsheet values into hourly per-encounter vital-sign windows and returns them."""
+    base = new_work_path(spark, "vitals_hourly")
+    q = stream.vitals_hourly_stream(spark, data_root, f"{base}/table", f"{base}/checkpoint", glob="flowsheet_values.parquet")
+    q.awaitTermination()
+    return read_upserts(spark, f"{base}/table", stream.VITALS_HOURLY_KEYS, stream.VITALS_HOURLY_COLUMNS)
+
+
+def stream_postpartum_transfusions(spark: SparkSession, data_root: str) -> DataFrame:
+    """Streams blood-unit scans into running per-delivery unit counts and returns them."""
+    base = new_work_path(spark, "postpartum_transfusions")
+    q = stream.postpartum_transfusions_stream(
+        spark, data_root, f"{base}/table", f"{base}/checkpoint", data_root, DEFAULT_CONFIG, glob="blood_units.parquet"
+    )
+    q.awaitTermination()
+    return read_upserts(spark, f"{base}/table", stream.TRANSFUSION_KEYS, stream.TRANSFUSION_COLUMNS)
+
+
+def stream_postpartum_doses(spark: SparkSession, data_root: str) -> DataFrame:
+    """Streams administrations into postpartum uterotonic totals and returns them."""
+    base = new_work_path(spark, "postpartum_doses")
+    q = stream.postpartum_doses_stream(
+        spark, data_root, f"{base}/table", f"{base}/checkpoint", data_root, DEFAULT_CONFIG, glob="medication_admins.parquet"
+    )
+    q.awaitTermination()
+    return read_upserts(spark, f"{base}/table", stream.DOSE_KEYS, stream.DOSE_COLUMNS)
