@@ -134,11 +134,22 @@ def with_next_time(admins: DataFrame) -> DataFrame:
 
 
 def _dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
-    """Cohort-stay administration rows of orders with a dispensing record, for the drugs selected."""
+    """Start-row candidates on cohort stays, each with the taken time of its order's next row.
+
+    A start row lies on a cohort stay, has a dispensing record and is one of the
+    selected drugs. Its next row is the following row among all rows of the same
+    order, whatever their stay, action or drug, so the orders are sequenced whole.
+    """
     cat = catalog_flags(src.medication_catalog)
-    rows = _stay_admins(src, cfg).where(F.col("medinfo").isNotNull())
-    rows = rows.join(cat.drop("name"), "medication_id", "inner").where(drug)
-    return with_next_time(rows)
+    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
+
+    def starts(rows: DataFrame) -> DataFrame:
+        rows = rows.drop("pat_id").join(a, "pat_enc_csn_id", "inner").where(F.col("medinfo").isNotNull())
+        return rows.join(cat.drop("name"), "medication_id", "inner").where(drug)
+
+    orders = starts(src.medication_admins).select("order_med_id").distinct()
+    timeline = with_next_time(src.medication_admins.join(orders, "order_med_id", "left_semi"))
+    return starts(timeline)
 
 
 def predelivery_doses(src: Sources, cfg: Config) -> DataFrame:

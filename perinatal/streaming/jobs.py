@@ -143,10 +143,13 @@ def postpartum_doses_stream(
         batch.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
         session = batch.sparkSession
         logged = session.read.schema(SCHEMAS["medication_admins"]).parquet(log_path).select(*schema_cols)
-        touched = session.read.parquet(os.path.join(log_path, f"batch_id={batch_id}")).select("pat_enc_csn_id").distinct()
-        admins = logged.join(touched, "pat_enc_csn_id", "left_semi")
+        batch_orders = session.read.parquet(os.path.join(log_path, f"batch_id={batch_id}")).select("order_med_id").distinct()
+        # stays touched through their orders, then every row of every order of those stays
+        touched = logged.join(batch_orders, "order_med_id", "left_semi").select("pat_enc_csn_id").distinct()
+        stay_orders = logged.join(touched, "pat_enc_csn_id", "left_semi").select("order_med_id").distinct()
+        admins = logged.join(stay_orders, "order_med_id", "left_semi")
         src = load_sources(session, cohort_root, overrides={"medication_admins": admins})
-        totals = medications.postpartum_medications(src, cfg)
+        totals = medications.postpartum_medications(src, cfg).join(touched, "pat_enc_csn_id", "left_semi")
         totals.write.mode("overwrite").parquet(os.path.join(result_path, f"batch_id={batch_id}"))
 
     return (
