@@ -210,8 +210,9 @@ def doses_split_at_delivery(src: Sources, cfg: Config) -> DataFrame:
     """Oxytocin and magnesium split exactly at delivery: each segment's part before D and at or after D."""
     oxy = F.col("oxytocin") == 1
     mag = F.col("medication_id") == C.MAGNESIUM_MEDICATION_ID
+    # a segment can only be split at a known delivery time
     rows = _dose_rows(src, cfg, oxy | mag).where(
-        F.col("taken_time").isNotNull() & F.col("mar_action_c").isin(list(C.DOSING_ACTIONS))
+        F.col("taken_time").isNotNull() & F.col("d_time").isNotNull() & F.col("mar_action_c").isin(list(C.DOSING_ACTIONS))
     )
     start, d = F.col("taken_time"), F.col("d_time")
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))

@@ -1,0 +1,94 @@
+-- The wide delivery feature table: every stage left-joined onto the cohort, fallbacks and derived flags, distinct rows.
+WITH cohort AS (/*sql:delivery_cohort*/),
+race AS (/*sql:race_ethnicity*/),
+ob AS (/*sql:obstetric_history*/),
+social AS (/*sql:social_history_features*/),
+vit AS (/*sql:admission_vitals*/),
+pre AS (/*sql:preadmission_vitals*/),
+dx AS (/*sql:diagnosis_flags*/),
+adm AS (/*sql:prior_admissions*/),
+pc AS (/*sql:prior_cesareans*/),
+pl AS (/*sql:pregnancy_labs*/),
+del AS (/*sql:delivery_details*/),
+anes AS (/*sql:anesthesia_medications*/),
+med AS (/*sql:medication_flags*/),
+chk AS (/*sql:risk_checklist*/),
+lab AS (/*sql:predelivery_labs*/),
+bt AS (/*sql:blood_type*/),
+bl AS (/*sql:blood_loss_totals*/),
+pp AS (/*sql:postpartum_labs*/),
+tr AS (/*sql:transfusions*/),
+md AS (/*sql:predelivery_doses*/),
+om AS (/*sql:postpartum_medications*/)
+SELECT DISTINCT
+    c.pat_mrn_id, c.pat_enc_csn_id, c.pat_age, c.ob_delivery_date, c.hosp_admsn_time, c.hosp_disch_time,
+    coalesce(vit.first_height, pre.first_height) AS height,
+    coalesce(vit.first_weight, pre.first_weight) AS admission_weight,
+    coalesce(vit.first_bmi, pre.first_bmi) AS admission_bmi,
+    race.race, race.ethnicity, c.gest_age_days_total AS gest_age, ob.ob_parity,
+    CASE WHEN ob.ob_premature >= 1 THEN 1 ELSE 0 END AS prior_preterm_birth,
+    dx.prior_pph, chk.family_hx_pph, pc.prior_cd_cpt AS prior_cd,
+    CASE WHEN dx.gbs = 1 THEN 1 WHEN pl.gbs = 1 THEN 1 ELSE 0 END AS gbs,
+    c.insurance, social.marital_status, social.education_level, social.tobacco_use, social.drug_use,
+    dx.chronic_hypertension, dx.gest_hypertension, dx.pree_nosf, dx.pree_sf, dx.eclampsia, dx.hellp, dx.chronic_dm, dx.gest_dm,
+    dx.anemia, dx.obesity, dx.leiomyomas, dx.polyhydramnios, dx.multiple_gest, dx.placenta_previa, dx.placental_abruption,
+    dx.placenta_accreta, dx.placenta_increta, dx.placenta_percreta, dx.antepartum_hemorrhage, dx.fetal_demise,
+    dx.chorioamnionitis, dx.art, dx.small_for_gest_age, dx.large_for_gest_age, dx.seizure_disorder,
+    dx.tobacco_use AS dx_tobacco_use, dx.drug_use AS dx_drug_use, dx.heart_disease, dx.thyroid_disease, dx.renal_disease,
+    dx.asthma, dx.depression, dx.gi_disease, dx.thrombocytopenia, dx.coagulopathy, dx.breech, dx.prom,
+    del.placenta_removal,
+    CASE WHEN lower(del.presentation) LIKE '%breech%' THEN 1 ELSE 0 END AS del_breech,
+    vit.fetal_heart_rate,
+    CASE WHEN adm.pat_enc_csn_id IS NOT NULL THEN 1 ELSE 0 END AS prior_hosp,
+    del.induction, del.augmentation,
+    CASE WHEN lower(del.delivery_method) LIKE '%spontaneous%' THEN 1 ELSE 0 END AS spontaneous_labor,
+    del.ob_del_1st_stage_hr, del.ob_del_1st_stage_m, del.ob_del_2nd_stage_hr, del.ob_del_2nd_stage_m,
+    CASE WHEN lower(del.anesthesia_type) LIKE '%epidural%' THEN 1 ELSE 0 END AS epidural_analgesia,
+    vit.dtr_rue, vit.dtr_lue, vit.dtr_rle, vit.respiratory_support, del.episiotomy, del.lacerations,
+    CASE WHEN lower(del.delivery_method) LIKE '%forceps%' OR lower(del.delivery_method) LIKE '%vacuum%' THEN 1 ELSE 0 END AS instrumented,
+    CASE WHEN lower(del.delivery_method) LIKE '%c-section%' THEN 1 ELSE 0 END AS cesarean_delivery,
+    CASE WHEN del.anesthesia_type = 'General' THEN 1 WHEN anes.pat_enc_csn_id IS NOT NULL THEN 1 ELSE 0 END AS general_anesthesia,
+    med.insulin, med.oxytocin, md.oxytocin_total, med.magnesium, md.magnesium_total, med.terbutaline, med.nifedipine,
+    med.indomethacin, med.steroid, med.anticoagulant, med.antibiotic, med.cytotec,
+    chk.prior_vd, chk.prior_pph AS chk_prior_pph, chk.prior_cd AS chk_prior_cd, chk.fibroids,
+    chk.polyhydramnios AS chk_polyhydramnios, chk.placenta_previa AS chk_placenta_previa,
+    chk.placental_abruption AS chk_placental_abruption,
+    CASE WHEN chk.placenta_accreta IN (1, 2) THEN 1 ELSE 0 END AS invasive_placentation,
+    chk.placenta_accreta AS chk_placenta_accreta, chk.placenta_percreta AS chk_placenta_percreta, chk.active_bleeding,
+    chk.fetal_demise AS chk_fetal_demise, chk.chorio, chk.induction AS chk_induction, chk.prolonged, chk.prolonged_2nd,
+    chk.bleeding_disorder,
+    lab.hemoglobin, lab.hematocrit, lab.mch, lab.mchc, lab.mcv, lab.rdwcv, lab.rdwsd, lab.wbc, lab.anc, lab.platelet, lab.na,
+    lab.k, lab.bicarb, lab.cl, lab.bun, lab.creat, lab.ast, lab.alt, lab.ap, lab.bili, lab.ca, lab.max_glucose,
+    pl.glucose_50g, pl.glucose_1h, pl.glucose_2h, pl.glucose_3h, bt.blood_type, bt.rh_factor,
+    vit.first_sbp, vit.max_sbp, vit.min_sbp, vit.first_dbp, vit.max_dbp, vit.in_dbp, vit.first_pulse, vit.max_pulse,
+    vit.min_pulse, vit.first_hr, vit.max_hr, vit.min_hr, vit.first_rr, vit.max_rr, vit.min_rr, vit.first_o2sat,
+    vit.max_o2sat, vit.min_o2sat, vit.first_temp, vit.max_temp, vit.min_temp,
+    c.ob_del_blood_loss, bl.iu_tamponade_output, bl.vthh_tbl, bl.bc_tbl, bl.ebl, bl.oncbcn_tp_vol_rm, bl.tbl,
+    pp.pp_hemoglobin AS pp_hemoblogin, pp.pp_hematocrit,
+    coalesce(om.methergine_total_postpartum, 0) AS methergine_total_postpartum,
+    coalesce(om.hemabate_total_postpartum, 0) AS hemabate_total_postpartum,
+    coalesce(om.cytotec_total_postpartum, 0) AS cytotec_total_postpartum,
+    coalesce(om.oxytocin_total_postpartum, 0) AS oxytocin_total_postpartum,
+    coalesce(om.txa_postpartum, 0) AS txa_postpartum,
+    tr.rbc, tr.ffp, tr.cryo, tr.platelets
+FROM cohort c
+LEFT JOIN race ON race.pat_id = c.pat_id
+LEFT JOIN ob ON ob.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN social ON social.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN vit ON vit.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN pre ON pre.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN dx ON dx.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN adm ON adm.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN pc ON pc.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN pl ON pl.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN del ON del.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN anes ON anes.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN med ON med.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN chk ON chk.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN lab ON lab.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN bt ON bt.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN bl ON bl.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN pp ON pp.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN tr ON tr.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN md ON md.pat_enc_csn_id = c.pat_enc_csn_id
+LEFT JOIN om ON om.pat_enc_csn_id = c.pat_enc_csn_id
