@@ -1,0 +1,19 @@
+-- Invariants of the built features with their violation counts.
+WITH cohort AS (/*cohort*/),
+ft AS (/*sql:feature_table_one_row*/),
+pre AS (/*sql:predelivery_doses*/),
+post AS (/*sql:postpartum_medications*/),
+tr AS (/*sql:transfusions*/),
+v AS (
+    SELECT 'cohort_key_unique' AS check_name, (SELECT count(*) - count(DISTINCT pat_enc_csn_id) FROM cohort) AS violations
+    UNION ALL SELECT 'cohort_keys_kept', (SELECT count(*) FROM cohort c WHERE c.pat_enc_csn_id NOT IN (SELECT pat_enc_csn_id FROM ft))
+    UNION ALL SELECT 'one_row_per_stay', (SELECT count(*) - count(DISTINCT pat_enc_csn_id) FROM ft)
+    UNION ALL SELECT 'flags_not_null', (SELECT count(*) FROM ft WHERE prior_preterm_birth IS NULL OR gbs IS NULL OR del_breech IS NULL
+        OR prior_hosp IS NULL OR spontaneous_labor IS NULL OR epidural_analgesia IS NULL OR instrumented IS NULL
+        OR cesarean_delivery IS NULL OR general_anesthesia IS NULL OR invasive_placentation IS NULL)
+    UNION ALL SELECT 'nonnegative_doses', (SELECT count(*) FROM pre WHERE oxytocin_total < 0 OR magnesium_total < 0)
+        + (SELECT count(*) FROM post WHERE oxytocin_total_postpartum < 0 OR methergine_total_postpartum < 0
+           OR hemabate_total_postpartum < 0 OR cytotec_total_postpartum < 0)
+    UNION ALL SELECT 'transfusion_after_delivery', (SELECT count(*) FROM tr WHERE rbc < 0 OR platelets < 0 OR ffp < 0 OR cryo < 0)
+)
+SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM v

@@ -1,0 +1,665 @@
+-- Per source table and column: rows, nulls, distinct non-null values, repeated rows and first-column repeats.
+SELECT table_name, column_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(nulls AS BIGINT) AS nulls,
+    CAST(distinct_values AS BIGINT) AS distinct_values, CAST(repeated_rows AS BIGINT) AS repeated_rows,
+    CAST(first_column_repeats AS BIGINT) AS first_column_repeats
+FROM (
+    SELECT 'patients' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'patients' AS table_name, 'pat_mrn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_mrn_id) AS nulls,
+        count(DISTINCT pat_mrn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'patients' AS table_name, 'birth_date' AS column_name, count(*) AS n_rows, count(*) - count(birth_date) AS nulls,
+        count(DISTINCT birth_date) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'patients' AS table_name, 'ped_gest_age' AS column_name, count(*) AS n_rows, count(*) - count(ped_gest_age) AS nulls,
+        count(DISTINCT ped_gest_age) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'patients' AS table_name, 'marital_status_c' AS column_name, count(*) AS n_rows, count(*) - count(marital_status_c) AS nulls,
+        count(DISTINCT marital_status_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'patients' AS table_name, 'ethnic_group_c' AS column_name, count(*) AS n_rows, count(*) - count(ethnic_group_c) AS nulls,
+        count(DISTINCT ethnic_group_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'patients' AS table_name, 'race_c' AS column_name, count(*) AS n_rows, count(*) - count(race_c) AS nulls,
+        count(DISTINCT race_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM patients
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'pat_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_enc_csn_id) AS nulls,
+        count(DISTINCT pat_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'hsp_account_id' AS column_name, count(*) AS n_rows, count(*) - count(hsp_account_id) AS nulls,
+        count(DISTINCT hsp_account_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'hosp_admsn_time' AS column_name, count(*) AS n_rows, count(*) - count(hosp_admsn_time) AS nulls,
+        count(DISTINCT hosp_admsn_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'hosp_disch_time' AS column_name, count(*) AS n_rows, count(*) - count(hosp_disch_time) AS nulls,
+        count(DISTINCT hosp_disch_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'adt_pat_class_c' AS column_name, count(*) AS n_rows, count(*) - count(adt_pat_class_c) AS nulls,
+        count(DISTINCT adt_pat_class_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'adt_patient_stat_c' AS column_name, count(*) AS n_rows, count(*) - count(adt_patient_stat_c) AS nulls,
+        count(DISTINCT adt_patient_stat_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'financial_class' AS column_name, count(*) AS n_rows, count(*) - count(financial_class) AS nulls,
+        count(DISTINCT financial_class) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'hospital_stays' AS table_name, 'episode_ids' AS column_name, count(*) AS n_rows, count(*) - count(episode_ids) AS nulls,
+        count(DISTINCT episode_ids) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM hospital_stays)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_enc_csn_id) - max(CASE WHEN pat_enc_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM hospital_stays
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'summary_block_id' AS column_name, count(*) AS n_rows, count(*) - count(summary_block_id) AS nulls,
+        count(DISTINCT summary_block_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'delivery_date_csn' AS column_name, count(*) AS n_rows, count(*) - count(delivery_date_csn) AS nulls,
+        count(DISTINCT delivery_date_csn) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_preg_epi_id' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_preg_epi_id) AS nulls,
+        count(DISTINCT ob_del_preg_epi_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_delivery_baby_id' AS column_name, count(*) AS n_rows, count(*) - count(ob_delivery_baby_id) AS nulls,
+        count(DISTINCT ob_delivery_baby_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_epis_type_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_epis_type_c) AS nulls,
+        count(DISTINCT ob_del_epis_type_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_delivery_date' AS column_name, count(*) AS n_rows, count(*) - count(ob_delivery_date) AS nulls,
+        count(DISTINCT ob_delivery_date) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_birth_dttm' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_birth_dttm) AS nulls,
+        count(DISTINCT ob_del_birth_dttm) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_hx_gest_age' AS column_name, count(*) AS n_rows, count(*) - count(ob_hx_gest_age) AS nulls,
+        count(DISTINCT ob_hx_gest_age) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_deliv_meth_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_deliv_meth_c) AS nulls,
+        count(DISTINCT ob_del_deliv_meth_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_hx_outcome_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_hx_outcome_c) AS nulls,
+        count(DISTINCT ob_hx_outcome_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_blood_loss' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_blood_loss) AS nulls,
+        count(DISTINCT ob_del_blood_loss) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_1st_stage_hr' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_1st_stage_hr) AS nulls,
+        count(DISTINCT ob_del_1st_stage_hr) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_1st_stage_m' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_1st_stage_m) AS nulls,
+        count(DISTINCT ob_del_1st_stage_m) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_2nd_stage_hr' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_2nd_stage_hr) AS nulls,
+        count(DISTINCT ob_del_2nd_stage_hr) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_2nd_stage_m' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_2nd_stage_m) AS nulls,
+        count(DISTINCT ob_del_2nd_stage_m) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_3rd_stage_m' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_3rd_stage_m) AS nulls,
+        count(DISTINCT ob_del_3rd_stage_m) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_induction_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_induction_c) AS nulls,
+        count(DISTINCT ob_del_induction_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_augment_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_augment_c) AS nulls,
+        count(DISTINCT ob_del_augment_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'del_placenta_rm_c' AS column_name, count(*) AS n_rows, count(*) - count(del_placenta_rm_c) AS nulls,
+        count(DISTINCT del_placenta_rm_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'del_presentation_c' AS column_name, count(*) AS n_rows, count(*) - count(del_presentation_c) AS nulls,
+        count(DISTINCT del_presentation_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_episio_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_episio_c) AS nulls,
+        count(DISTINCT ob_del_episio_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'ob_del_lacer_c' AS column_name, count(*) AS n_rows, count(*) - count(ob_del_lacer_c) AS nulls,
+        count(DISTINCT ob_del_lacer_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'deliveries' AS table_name, 'del_anesth_method_c' AS column_name, count(*) AS n_rows, count(*) - count(del_anesth_method_c) AS nulls,
+        count(DISTINCT del_anesth_method_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS repeated_rows,
+        count(*) - count(DISTINCT summary_block_id) - max(CASE WHEN summary_block_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM deliveries
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'hx_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(hx_csn_id) AS nulls,
+        count(DISTINCT hx_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'contact_date' AS column_name, count(*) AS n_rows, count(*) - count(contact_date) AS nulls,
+        count(DISTINCT contact_date) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'edu_level_c' AS column_name, count(*) AS n_rows, count(*) - count(edu_level_c) AS nulls,
+        count(DISTINCT edu_level_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'smoking_tob_use_c' AS column_name, count(*) AS n_rows, count(*) - count(smoking_tob_use_c) AS nulls,
+        count(DISTINCT smoking_tob_use_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'ill_drug_user_c' AS column_name, count(*) AS n_rows, count(*) - count(ill_drug_user_c) AS nulls,
+        count(DISTINCT ill_drug_user_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'alcohol_use_c' AS column_name, count(*) AS n_rows, count(*) - count(alcohol_use_c) AS nulls,
+        count(DISTINCT alcohol_use_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'hx_link_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(hx_link_enc_csn_id) AS nulls,
+        count(DISTINCT hx_link_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'ob_gravidity' AS column_name, count(*) AS n_rows, count(*) - count(ob_gravidity) AS nulls,
+        count(DISTINCT ob_gravidity) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'ob_parity' AS column_name, count(*) AS n_rows, count(*) - count(ob_parity) AS nulls,
+        count(DISTINCT ob_parity) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'history_contacts' AS table_name, 'ob_premature' AS column_name, count(*) AS n_rows, count(*) - count(ob_premature) AS nulls,
+        count(DISTINCT ob_premature) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM history_contacts)) AS repeated_rows,
+        count(*) - count(DISTINCT hx_csn_id) - max(CASE WHEN hx_csn_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM history_contacts
+    UNION ALL
+    SELECT 'surgical_cases' AS table_name, 'log_id' AS column_name, count(*) AS n_rows, count(*) - count(log_id) AS nulls,
+        count(DISTINCT log_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM surgical_cases)) AS repeated_rows,
+        count(*) - count(DISTINCT log_id) - max(CASE WHEN log_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM surgical_cases
+    UNION ALL
+    SELECT 'surgical_cases' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM surgical_cases)) AS repeated_rows,
+        count(*) - count(DISTINCT log_id) - max(CASE WHEN log_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM surgical_cases
+    UNION ALL
+    SELECT 'surgical_cases' AS table_name, 'procedure_date' AS column_name, count(*) AS n_rows, count(*) - count(procedure_date) AS nulls,
+        count(DISTINCT procedure_date) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM surgical_cases)) AS repeated_rows,
+        count(*) - count(DISTINCT log_id) - max(CASE WHEN log_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM surgical_cases
+    UNION ALL
+    SELECT 'surgical_cases' AS table_name, 'line' AS column_name, count(*) AS n_rows, count(*) - count(line) AS nulls,
+        count(DISTINCT line) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM surgical_cases)) AS repeated_rows,
+        count(*) - count(DISTINCT log_id) - max(CASE WHEN log_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM surgical_cases
+    UNION ALL
+    SELECT 'surgical_cases' AS table_name, 'or_proc_id' AS column_name, count(*) AS n_rows, count(*) - count(or_proc_id) AS nulls,
+        count(DISTINCT or_proc_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM surgical_cases)) AS repeated_rows,
+        count(*) - count(DISTINCT log_id) - max(CASE WHEN log_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM surgical_cases
+    UNION ALL
+    SELECT 'surgical_cases' AS table_name, 'cpt_code' AS column_name, count(*) AS n_rows, count(*) - count(cpt_code) AS nulls,
+        count(DISTINCT cpt_code) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM surgical_cases)) AS repeated_rows,
+        count(*) - count(DISTINCT log_id) - max(CASE WHEN log_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM surgical_cases
+    UNION ALL
+    SELECT 'diagnosis_entries' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM diagnosis_entries)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM diagnosis_entries
+    UNION ALL
+    SELECT 'diagnosis_entries' AS table_name, 'source' AS column_name, count(*) AS n_rows, count(*) - count(source) AS nulls,
+        count(DISTINCT source) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM diagnosis_entries)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM diagnosis_entries
+    UNION ALL
+    SELECT 'diagnosis_entries' AS table_name, 'pat_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_enc_csn_id) AS nulls,
+        count(DISTINCT pat_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM diagnosis_entries)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM diagnosis_entries
+    UNION ALL
+    SELECT 'diagnosis_entries' AS table_name, 'dx_id' AS column_name, count(*) AS n_rows, count(*) - count(dx_id) AS nulls,
+        count(DISTINCT dx_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM diagnosis_entries)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM diagnosis_entries
+    UNION ALL
+    SELECT 'diagnosis_entries' AS table_name, 'icd10_codes' AS column_name, count(*) AS n_rows, count(*) - count(icd10_codes) AS nulls,
+        count(DISTINCT icd10_codes) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM diagnosis_entries)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM diagnosis_entries
+    UNION ALL
+    SELECT 'diagnosis_entries' AS table_name, 'entry_date' AS column_name, count(*) AS n_rows, count(*) - count(entry_date) AS nulls,
+        count(DISTINCT entry_date) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM diagnosis_entries)) AS repeated_rows,
+        count(*) - count(DISTINCT pat_id) - max(CASE WHEN pat_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM diagnosis_entries
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'fsd_id' AS column_name, count(*) AS n_rows, count(*) - count(fsd_id) AS nulls,
+        count(DISTINCT fsd_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'pat_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_enc_csn_id) AS nulls,
+        count(DISTINCT pat_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'flo_meas_id' AS column_name, count(*) AS n_rows, count(*) - count(flo_meas_id) AS nulls,
+        count(DISTINCT flo_meas_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'meas_value' AS column_name, count(*) AS n_rows, count(*) - count(meas_value) AS nulls,
+        count(DISTINCT meas_value) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'recorded_time' AS column_name, count(*) AS n_rows, count(*) - count(recorded_time) AS nulls,
+        count(DISTINCT recorded_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'entry_time' AS column_name, count(*) AS n_rows, count(*) - count(entry_time) AS nulls,
+        count(DISTINCT entry_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'flowsheet_values' AS table_name, 'line' AS column_name, count(*) AS n_rows, count(*) - count(line) AS nulls,
+        count(DISTINCT line) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flowsheet_values)) AS repeated_rows,
+        count(*) - count(DISTINCT fsd_id) - max(CASE WHEN fsd_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM flowsheet_values
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'order_proc_id' AS column_name, count(*) AS n_rows, count(*) - count(order_proc_id) AS nulls,
+        count(DISTINCT order_proc_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'pat_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_enc_csn_id) AS nulls,
+        count(DISTINCT pat_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'proc_id' AS column_name, count(*) AS n_rows, count(*) - count(proc_id) AS nulls,
+        count(DISTINCT proc_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'order_inst' AS column_name, count(*) AS n_rows, count(*) - count(order_inst) AS nulls,
+        count(DISTINCT order_inst) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'order_status_c' AS column_name, count(*) AS n_rows, count(*) - count(order_status_c) AS nulls,
+        count(DISTINCT order_status_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'component_id' AS column_name, count(*) AS n_rows, count(*) - count(component_id) AS nulls,
+        count(DISTINCT component_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'ord_value' AS column_name, count(*) AS n_rows, count(*) - count(ord_value) AS nulls,
+        count(DISTINCT ord_value) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'result_time' AS column_name, count(*) AS n_rows, count(*) - count(result_time) AS nulls,
+        count(DISTINCT result_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'lab_results' AS table_name, 'line' AS column_name, count(*) AS n_rows, count(*) - count(line) AS nulls,
+        count(DISTINCT line) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_results)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM lab_results
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'order_proc_id' AS column_name, count(*) AS n_rows, count(*) - count(order_proc_id) AS nulls,
+        count(DISTINCT order_proc_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'pat_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_enc_csn_id) AS nulls,
+        count(DISTINCT pat_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'proc_id' AS column_name, count(*) AS n_rows, count(*) - count(proc_id) AS nulls,
+        count(DISTINCT proc_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'order_inst' AS column_name, count(*) AS n_rows, count(*) - count(order_inst) AS nulls,
+        count(DISTINCT order_inst) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'order_status_c' AS column_name, count(*) AS n_rows, count(*) - count(order_status_c) AS nulls,
+        count(DISTINCT order_status_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'future_or_stand' AS column_name, count(*) AS n_rows, count(*) - count(future_or_stand) AS nulls,
+        count(DISTINCT future_or_stand) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'blood_unit_num' AS column_name, count(*) AS n_rows, count(*) - count(blood_unit_num) AS nulls,
+        count(DISTINCT blood_unit_num) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'blood_units' AS table_name, 'blood_start_instant' AS column_name, count(*) AS n_rows, count(*) - count(blood_start_instant) AS nulls,
+        count(DISTINCT blood_start_instant) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM blood_units)) AS repeated_rows,
+        count(*) - count(DISTINCT order_proc_id) - max(CASE WHEN order_proc_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM blood_units
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'order_med_id' AS column_name, count(*) AS n_rows, count(*) - count(order_med_id) AS nulls,
+        count(DISTINCT order_med_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'pat_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_id) AS nulls,
+        count(DISTINCT pat_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'pat_enc_csn_id' AS column_name, count(*) AS n_rows, count(*) - count(pat_enc_csn_id) AS nulls,
+        count(DISTINCT pat_enc_csn_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'medication_id' AS column_name, count(*) AS n_rows, count(*) - count(medication_id) AS nulls,
+        count(DISTINCT medication_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'order_inst' AS column_name, count(*) AS n_rows, count(*) - count(order_inst) AS nulls,
+        count(DISTINCT order_inst) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'order_end_time' AS column_name, count(*) AS n_rows, count(*) - count(order_end_time) AS nulls,
+        count(DISTINCT order_end_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'medinfo' AS column_name, count(*) AS n_rows, count(*) - count(medinfo) AS nulls,
+        count(DISTINCT medinfo) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'line' AS column_name, count(*) AS n_rows, count(*) - count(line) AS nulls,
+        count(DISTINCT line) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'taken_time' AS column_name, count(*) AS n_rows, count(*) - count(taken_time) AS nulls,
+        count(DISTINCT taken_time) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'mar_action_c' AS column_name, count(*) AS n_rows, count(*) - count(mar_action_c) AS nulls,
+        count(DISTINCT mar_action_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'infusion_rate' AS column_name, count(*) AS n_rows, count(*) - count(infusion_rate) AS nulls,
+        count(DISTINCT infusion_rate) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'sig' AS column_name, count(*) AS n_rows, count(*) - count(sig) AS nulls,
+        count(DISTINCT sig) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_admins' AS table_name, 'dose_unit_c' AS column_name, count(*) AS n_rows, count(*) - count(dose_unit_c) AS nulls,
+        count(DISTINCT dose_unit_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_admins)) AS repeated_rows,
+        count(*) - count(DISTINCT order_med_id) - max(CASE WHEN order_med_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_admins
+    UNION ALL
+    SELECT 'medication_catalog' AS table_name, 'medication_id' AS column_name, count(*) AS n_rows, count(*) - count(medication_id) AS nulls,
+        count(DISTINCT medication_id) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_catalog)) AS repeated_rows,
+        count(*) - count(DISTINCT medication_id) - max(CASE WHEN medication_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_catalog
+    UNION ALL
+    SELECT 'medication_catalog' AS table_name, 'name' AS column_name, count(*) AS n_rows, count(*) - count(name) AS nulls,
+        count(DISTINCT name) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_catalog)) AS repeated_rows,
+        count(*) - count(DISTINCT medication_id) - max(CASE WHEN medication_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_catalog
+    UNION ALL
+    SELECT 'medication_catalog' AS table_name, 'simple_generic_c' AS column_name, count(*) AS n_rows, count(*) - count(simple_generic_c) AS nulls,
+        count(DISTINCT simple_generic_c) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_catalog)) AS repeated_rows,
+        count(*) - count(DISTINCT medication_id) - max(CASE WHEN medication_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_catalog
+    UNION ALL
+    SELECT 'medication_catalog' AS table_name, 'generic_name' AS column_name, count(*) AS n_rows, count(*) - count(generic_name) AS nulls,
+        count(DISTINCT generic_name) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_catalog)) AS repeated_rows,
+        count(*) - count(DISTINCT medication_id) - max(CASE WHEN medication_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_catalog
+    UNION ALL
+    SELECT 'medication_catalog' AS table_name, 'grouper_ids' AS column_name, count(*) AS n_rows, count(*) - count(grouper_ids) AS nulls,
+        count(DISTINCT grouper_ids) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM medication_catalog)) AS repeated_rows,
+        count(*) - count(DISTINCT medication_id) - max(CASE WHEN medication_id IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM medication_catalog
+    UNION ALL
+    SELECT 'code_names' AS table_name, 'category' AS column_name, count(*) AS n_rows, count(*) - count(category) AS nulls,
+        count(DISTINCT category) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM code_names)) AS repeated_rows,
+        count(*) - count(DISTINCT category) - max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM code_names
+    UNION ALL
+    SELECT 'code_names' AS table_name, 'code' AS column_name, count(*) AS n_rows, count(*) - count(code) AS nulls,
+        count(DISTINCT code) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM code_names)) AS repeated_rows,
+        count(*) - count(DISTINCT category) - max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM code_names
+    UNION ALL
+    SELECT 'code_names' AS table_name, 'name' AS column_name, count(*) AS n_rows, count(*) - count(name) AS nulls,
+        count(DISTINCT name) AS distinct_values,
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM code_names)) AS repeated_rows,
+        count(*) - count(DISTINCT category) - max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS first_column_repeats
+    FROM code_names
+)
