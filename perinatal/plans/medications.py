@@ -147,8 +147,12 @@ def _dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
         rows = rows.drop("pat_id").join(a, "pat_enc_csn_id", "inner").where(F.col("medinfo").isNotNull())
         return rows.join(cat.drop("name"), "medication_id", "inner").where(drug)
 
-    orders = starts(src.medication_admins).select("order_med_id").distinct()
-    timeline = with_next_time(src.medication_admins.join(orders, "order_med_id", "left_semi"))
+    admins = src.medication_admins
+    if "next_taken_time" in admins.columns:
+        # a catalog may carry the next-row times of whole orders already
+        return starts(admins)
+    orders = starts(admins).select("order_med_id").distinct()
+    timeline = with_next_time(admins.join(orders, "order_med_id", "left_semi"))
     return starts(timeline)
 
 

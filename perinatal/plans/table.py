@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from perinatal.config import Config
 from perinatal.plans import cohort, flowsheets, history, labs, medications
+from perinatal.sources.schemas import SCHEMAS
+from perinatal.sources.sinks import cut_lineage
 from perinatal.sources.tables import Sources
 
 DERIVED_FLAGS = [
@@ -152,9 +154,44 @@ def _like(col: str, text: str) -> Column:
     return F.coalesce(F.contains(F.lower(F.col(col)), F.lit(text.lower())), F.lit(False))
 
 
+def cohort_extract(src: Sources, cfg: Config) -> Sources:
+    """A catalog whose large fact tables hold only the rows the cohort's stages can use.
+
+    Several stages read the same fact table with different filters. Restricting
+    each table once (semi-joins on the cohort's stays, patients or orders) and
+    writing the result to the checkpoint folder lets every stage scan the small
+    extract instead of the whole table. Rows are kept whole, duplicates included.
+    Administrations keep every row of each cohort order and carry the order's
+    next-row time, so the dose stages need not sequence them again.
+    """
+    key = "pat_enc_csn_id"
+    base = cohort.delivery_cohort(src, cfg)
+    stays = base.select(key).distinct()
+    pats = base.select("pat_id").distinct()
+    fv = (
+        src.flowsheet_values.join(pats.withColumn("_by_patient", F.lit(True)), "pat_id", "left")
+        .join(stays.withColumn("_by_stay", F.lit(True)), key, "left")
+        .where(F.col("_by_patient") | F.col("_by_stay"))
+        .select(*src.flowsheet_values.columns)
+    )
+    labs_rows = src.lab_results.join(pats, "pat_id", "left_semi")
+    orders = src.medication_admins.join(stays, key, "left_semi").select("order_med_id").distinct()
+    admins = src.medication_admins.join(orders, "order_med_id", "left_semi")
+    extract = {
+        "flowsheet_values": cut_lineage(fv),
+        "lab_results": cut_lineage(labs_rows),
+        # the next-row times of whole orders, computed once for every dose stage
+        "medication_admins": medications.with_next_time(admins),
+    }
+    out = Sources(src.spark, src.root, {**{n: src.table(n) for n in SCHEMAS}, **extract})
+    out.put_stage("cohort", base)
+    return out
+
+
 def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> DataFrame:
     """One wide feature row per delivery stay (several for differing twins or postpartum times)."""
     one = cfg.fixes.one_row if one_row is None else one_row
+    src = cohort_extract(src, cfg)
     base = cohort.delivery_cohort(src, cfg)
     key = "pat_enc_csn_id"
 
