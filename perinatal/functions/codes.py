@@ -74,3 +74,36 @@ def any_flag(*conditions: Column) -> Column:
     for cond in conditions:
         expr = F.when(cond, 1) if expr is None else expr.when(cond, 1)
     return expr.otherwise(0)
+
+
+def matches(col: Column | str, patterns: Sequence[str], unless: Sequence[str] = ()) -> Column:
+    """Case-insensitive ``LIKE`` against any of ``patterns`` (``%`` and ``_`` wildcards), and none of ``unless``."""
+    c = _c(col)
+    cond = None
+    for p in patterns:
+        t = c.ilike(p)
+        cond = t if cond is None else cond | t
+    for p in unless:
+        cond = cond & ~c.ilike(p)
+    return cond
+
+
+def classify_text(col: Column | str, rules: Sequence[tuple[Column, object]], default: object = None) -> Column:
+    """The label of the first rule whose test holds, else ``default`` (an ordered ``CASE``)."""
+    expr = None
+    for cond, label in rules:
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(default))
+
+
+def first_available(*cols: Column | str, default: object = None) -> Column:
+    """The first non-NULL of ``cols``, else ``default``."""
+    parts = [_c(c) for c in cols]
+    if default is not None:
+        parts.append(F.lit(default))
+    return F.coalesce(*parts)
+
+
+def exclude_status(col: Column | str, code: object) -> Column:
+    """``col != code`` under three-valued logic: a NULL status fails the test too."""
+    return _c(col) != F.lit(code)

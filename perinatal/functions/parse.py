@@ -81,3 +81,20 @@ def pressure_parts(value: Column | str) -> tuple[Column, Column, Column]:
         .otherwise(F.lit("bad_part"))
     )
     return systolic, diastolic, status
+
+
+def to_number(value: Column | str, kind: str = "decimal") -> Column:
+    """Text to a number: ``decimal`` rounds half away from zero to a whole decimal, ``int`` needs plain digits."""
+    return to_int(value) if kind == "int" else to_whole(value)
+
+
+def to_study_date(text: Column | str) -> Column:
+    """A date-time text narrowed to its date (the time of day is dropped)."""
+    return F.to_date(F.to_timestamp(_c(text)))
+
+
+def convert_unit(value: Column | str, factor: str) -> Column:
+    """Multiply by an exact decimal factor given as text (e.g. ounces to kilograms)."""
+    from decimal import Decimal
+
+    return _c(value) * F.lit(Decimal(factor))

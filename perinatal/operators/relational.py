@@ -124,3 +124,105 @@ def assemble(base: DataFrame, stages: Sequence[tuple[DataFrame, str | Sequence[s
     for stage, key in stages:
         out = out.join(stage, key if isinstance(key, (list, tuple)) else [key], "left")
     return out
+
+
+def project_features(df: DataFrame, spec: Mapping[str, Column | str]) -> DataFrame:
+    """Select and rename: output name to source column name or expression."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in spec.items()])
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove whole-row duplicates."""
+    return df.distinct()
+
+
+def order_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort for presentation at a sink; jobs never depend on row order."""
+    return df.orderBy(*keys)
+
+
+def join_role(df: DataFrame, table: DataFrame, left_key: str, right_key: str, prefix: str, cols: Sequence[str]) -> DataFrame:
+    """Left-join ``table`` a second time in another role (for example the newborn), its columns prefixed."""
+    role = table.select(F.col(right_key).alias(f"{prefix}{right_key}"), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    return df.join(role, df[left_key] == role[f"{prefix}{right_key}"], "left").drop(f"{prefix}{right_key}")
+
+
+def link_events(start: DataFrame, *hops: tuple[DataFrame, str | Sequence[str] | Column]) -> DataFrame:
+    """Inner equi-join chain from ``start`` through bridge tables to facts."""
+    out = start
+    for table, on in hops:
+        out = out.join(table, on, "inner")
+    return out
+
+
+def value_set_join(
+    events: DataFrame, members: str, include: Sequence, exclude_col: str | None = None, exclude: Sequence = ()
+) -> Column:
+    """Membership of a row's group list ``members`` in any ``include`` group, unless ``exclude_col`` is in ``exclude``.
+
+    Groups are held as an array per item (the many-to-many link pre-aggregated),
+    so the test is one ``arrays_overlap`` and never multiplies rows.
+    """
+    groups = F.array(*[F.lit(g) for g in include])
+    cond = F.coalesce(F.arrays_overlap(F.col(members), groups.cast(events.schema[members].dataType)), F.lit(False))
+    if exclude_col and exclude:
+        cond = cond & ~F.col(exclude_col).isin(list(exclude))
+    return cond
+
+
+def _pick(fn, code: str, c, order: Sequence[Column], value: Column) -> Column:
+    fields = [o.alias(f"o{i}") for i, o in enumerate(order)] + [value.alias("v")]
+    return fn(F.when(F.col(code) == c, F.struct(*fields)))["v"]
+
+
+def pivot_measures(
+    df: DataFrame,
+    keys: Sequence[str],
+    code: str,
+    order: Sequence[Column],
+    spec: Mapping[str, tuple[str, str, Column]],
+) -> DataFrame:
+    """First, last, minimum or maximum of a value per code, all in one aggregation.
+
+    ``spec`` maps output name to (code value, kind, value expression), kind one of
+    ``first``/``last`` (by ``order``, NULL lowest; the chosen row counts even with a
+    NULL value) or ``min``/``max`` (over non-NULL values).
+    """
+    aggs = []
+    for name, (c, kind, value) in spec.items():
+        if kind == "first":
+            aggs.append(_pick(F.min, code, c, order, value).alias(name))
+        elif kind == "last":
+            aggs.append(_pick(F.max, code, c, order, value).alias(name))
+        elif kind == "min":
+            aggs.append(F.min(F.when(F.col(code) == c, value)).alias(name))
+        else:
+            aggs.append(F.max(F.when(F.col(code) == c, value)).alias(name))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def extreme_of(code: str, codes: Sequence, value: Column, kind: str = "max", field: str | None = None) -> Column:
+    """Aggregate: greatest (``max``) or least (``min``) ``value`` over rows whose ``code`` is in ``codes``.
+
+    ``value`` may be a struct that orders rows (for example a case-folded key and
+    the raw text); ``field`` then names the struct field to return.
+    """
+    fn = F.max if kind == "max" else F.min
+    picked = fn(F.when(F.col(code).isin(list(codes)), value))
+    return picked[field] if field else picked
+
+
+def pivot_extreme(
+    df: DataFrame, keys: Sequence[str], code: str, spec: Mapping[str, tuple[Sequence, Column, str, str | None]]
+) -> DataFrame:
+    """Greatest or least value per code set in one aggregation: output name to (codes, value, kind, field)."""
+    return df.groupBy(*keys).agg(*[extreme_of(code, codes, value, kind, field).alias(name) for name, (codes, value, kind, field) in spec.items()])
+
+
+def merge_synonyms(
+    latest: DataFrame, keys: Sequence[str], code: str, value: str, groups: Mapping[str, Sequence], extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Fold the values of synonym codes into one column per analyte (the greatest value), plus ``extra`` aggregates."""
+    return latest.groupBy(*keys).agg(
+        *[F.max(F.when(F.col(code).isin(list(codes)), F.col(value))).alias(name) for name, codes in groups.items()], *extra
+    )

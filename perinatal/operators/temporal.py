@@ -175,3 +175,61 @@ def previous_event(
     numbered = sequence_events(df, keys, order, num_ranges=num_ranges, row_num="_seq", rev_row_num=None)
     prv = numbered.select(*keys, (F.col("_seq") + 1).alias("_seq"), *[F.col(c).alias(prefix + c) for c in carry])
     return numbered.join(prv, [*keys, "_seq"], "left").drop("_seq")
+
+
+def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str], latest: bool = True) -> DataFrame:
+    """The latest (or earliest) row per group by ``order``; NULL sorts lowest."""
+    return (latest_per_group if latest else first_per_group)(df, keys, order, payload)
+
+
+def asof_latest(
+    anchors: DataFrame,
+    events: DataFrame,
+    on: Sequence[str] | Column,
+    ts: Column,
+    anchor: Column,
+    op: str,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    payload: Sequence[str],
+) -> DataFrame:
+    """Backward as-of join: per anchor and ``group``, the latest event with ``ts <op> anchor``.
+
+    An equi-join on the entity key with the time test in the condition, then one
+    partial aggregation per (anchor, group); no window, no sort of a group.
+    """
+    return latest_per_group(anchor_join(anchors, events, on, ts, anchor, op), group, order, payload)
+
+
+def linked_records(
+    anchors: DataFrame, links: DataFrame, anchor_link: str, link_key: str, anchor_id: str, record_id: str, extra: Column | None = None
+) -> DataFrame:
+    """Other records sharing a link value with each anchor (equi-join on the link, anchor's own record excluded)."""
+    cond = (links[link_key] == anchors[anchor_link]) & (links[record_id] != anchors[anchor_id])
+    if extra is not None:
+        cond = cond & extra
+    return anchors.join(links, cond, "inner")
+
+
+def interval_end(start: Column, next_ts: Column, order_end: Column, cutoff: Column | None = None) -> Column:
+    """When an infusion segment stops.
+
+    Without a cut-off: the next row's time, else a later order end, else the start.
+    With a cut-off D: the next row's time if before D, else the order end if it
+    lies between the start and D, else D.
+    """
+    if cutoff is None:
+        return F.when(next_ts.isNotNull(), next_ts).when(order_end > start, order_end).otherwise(start)
+    return F.when(next_ts < cutoff, next_ts).when((order_end < cutoff) & (order_end > start), order_end).otherwise(cutoff)
+
+
+def integrate_rate(rate: Column, single: Column, start: Column, stop: Column, factor: Column) -> Column:
+    """Sixty times a segment's amount, exactly: ``single x 60`` without a rate, else ``rate x minutes x factor``.
+
+    Minutes count minute boundaries crossed. Summing these and dividing by 60 once
+    keeps totals exact.
+    """
+    from perinatal.functions.time import minute_boundaries
+
+    infused = rate * minute_boundaries(start, stop).cast("decimal(20,0)") * factor
+    return F.when(rate.isNull(), single * F.lit(60)).otherwise(infused).cast("decimal(38,6)")

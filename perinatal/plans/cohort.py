@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from perinatal import config as C
 from perinatal.config import Config
-from perinatal.functions.codes import recode
+from perinatal.functions.codes import exclude_status, first_available, in_codes, recode
 from perinatal.functions.text import contains_ci
 from perinatal.functions.time import age_years, day_boundaries, elapsed_unit, hour_boundaries, weeks_and_days
 from perinatal.operators.graph import connected_components
-from perinatal.operators.relational import collapse, decode, list_labels, resolve_multi
-from perinatal.operators.temporal import previous_event, study_window
+from perinatal.operators.relational import collapse, decode, join_role, link_events, list_labels, resolve_multi
+from perinatal.operators.temporal import linked_records, previous_event, study_window
 from perinatal.sources.sinks import materialize_stage
 from perinatal.sources.tables import Sources
 
@@ -50,16 +50,9 @@ def delivery_rows(src: Sources, cfg: Config, windowed: bool = True) -> DataFrame
         "pat_enc_csn_id", "pat_id", "hosp_admsn_time", "hosp_disch_time", "financial_class"
     )
     mothers = src.patients.select("pat_id", "pat_mrn_id", F.col("birth_date").alias("mother_birth_date"))
-    babies = src.patients.select(
-        F.col("pat_id").alias("ob_delivery_baby_id"),
-        F.col("birth_date").alias("baby_birth_date"),
-        F.col("ped_gest_age").alias("baby_ped_gest_age"),
-    )
-    return (
-        d.join(stays, d["delivery_date_csn"] == stays["pat_enc_csn_id"], "inner")
-        .join(mothers, "pat_id", "inner")
-        .join(babies, "ob_delivery_baby_id", "left")
-    )
+    rows = link_events(d, (stays, d["delivery_date_csn"] == stays["pat_enc_csn_id"]), (mothers, "pat_id"))
+    # the newborn is the patients table in a second role
+    return join_role(rows, src.patients, "ob_delivery_baby_id", "pat_id", "baby_", ["birth_date", "ped_gest_age"])
 
 
 def _collapse_deliveries(rows: DataFrame) -> DataFrame:
@@ -71,7 +64,7 @@ def _collapse_deliveries(rows: DataFrame) -> DataFrame:
             "pregnancy_episode": F.col("ob_del_preg_epi_id"),
             "delivery_episode_id": F.col("summary_block_id"),
             "pat_age": age_years("mother_birth_date", "ob_delivery_date"),
-            "ob_delivery_date": F.coalesce(F.col("baby_birth_date"), F.col("ob_del_birth_dttm")),
+            "ob_delivery_date": first_available("baby_birth_date", "ob_del_birth_dttm"),
             "gest_age_days_total": F.col("ob_hx_gest_age"),
             "gest_age_weeks": weeks,
             "gest_age_days": days,
@@ -152,8 +145,8 @@ def prior_admissions(src: Sources, cfg: Config) -> DataFrame:
     a = anchors(src, cfg).select("pat_id", F.col("pat_enc_csn_id").alias("delivery_csn"), "a_time", "pregnancy_episode")
     links = (
         src.hospital_stays.where(
-            F.col("adt_pat_class_c").isin(list(C.PRIOR_STAY_CLASSES))
-            & (F.col("adt_patient_stat_c") != C.CANCELED_STAY_STATUS)
+            in_codes("adt_pat_class_c", C.PRIOR_STAY_CLASSES)
+            & exclude_status("adt_patient_stat_c", C.CANCELED_STAY_STATUS)
         )
         .select(
             "pat_enc_csn_id",
@@ -161,12 +154,10 @@ def prior_admissions(src: Sources, cfg: Config) -> DataFrame:
             F.explode(F.array_distinct("episode_ids")).alias("episode_id"),
         )
     )
-    cond = (
-        (links["episode_id"] == a["pregnancy_episode"])
-        & (links["pat_enc_csn_id"] != a["delivery_csn"])
-        & (links["hosp_admsn_time"] < a["a_time"])
+    earlier = linked_records(
+        a, links, "pregnancy_episode", "episode_id", "delivery_csn", "pat_enc_csn_id", links["hosp_admsn_time"] < a["a_time"]
     )
-    return a.join(links, cond, "inner").select("pat_id", "delivery_csn", "pat_enc_csn_id", "hosp_admsn_time")
+    return earlier.select("pat_id", "delivery_csn", "pat_enc_csn_id", "hosp_admsn_time")
 
 
 def prior_hosp_by_delivery(src: Sources, cfg: Config) -> DataFrame:

@@ -9,17 +9,16 @@ explicit row-numbering job sequences rows, with range partitioning.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perinatal import config as C
 from perinatal.config import Config
-from perinatal.functions.parse import pressure_parts, split_pair, to_double, to_int, to_whole, is_decimal_text
+from perinatal.functions.codes import classify_text
+from perinatal.functions.parse import convert_unit, is_decimal_text, pressure_parts, split_pair, to_double, to_int, to_whole
 from perinatal.functions.text import ci_key, contains_ci, equals_ci
 from perinatal.functions.time import elapsed_unit, month_boundaries
-from perinatal.operators.relational import pivot_sum
+from perinatal.operators.relational import extreme_of, pivot_measures, pivot_sum
 from perinatal.operators.temporal import latest_per_group, sequence_events
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
@@ -67,29 +66,27 @@ def admission_vitals(src: Sources, cfg: Config) -> DataFrame:
     rows = _stay_values(src, cfg, ADMISSION_MEASURES).where(F.col("entry_time") <= F.col("d_time"))
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
     sbp_text, dbp_text = split_pair("meas_value")
-    is_bp = F.col("flo_meas_id") == C.BLOOD_PRESSURE
-    weight = (to_whole("meas_value") * F.lit(Decimal(C.OUNCES_TO_KG))).cast("decimal(26,7)")
-    aggs = [
-        _first(C.HEIGHT, order, F.col("meas_value")).alias("first_height"),
-        _first(C.WEIGHT, order, weight).alias("first_weight"),
-        _first(C.BMI, order, F.col("meas_value")).alias("first_bmi"),
-        _first(C.BLOOD_PRESSURE, order, sbp_text).alias("first_sbp"),
-        F.max(F.when(is_bp, to_int(sbp_text))).alias("max_sbp"),
-        F.min(F.when(is_bp, to_int(sbp_text))).alias("min_sbp"),
-        _first(C.BLOOD_PRESSURE, order, dbp_text).alias("first_dbp"),
-        F.max(F.when(is_bp, to_int(dbp_text))).alias("max_dbp"),
-        F.min(F.when(is_bp, to_int(dbp_text))).alias("in_dbp"),
-    ]
+    text = F.col("meas_value")
+    weight = convert_unit(to_whole("meas_value"), C.OUNCES_TO_KG).cast("decimal(26,7)")
+    bp = C.BLOOD_PRESSURE
+    spec = {
+        "first_height": (C.HEIGHT, "first", text),
+        "first_weight": (C.WEIGHT, "first", weight),
+        "first_bmi": (C.BMI, "first", text),
+        "first_sbp": (bp, "first", sbp_text),
+        "max_sbp": (bp, "max", to_int(sbp_text)),
+        "min_sbp": (bp, "min", to_int(sbp_text)),
+        "first_dbp": (bp, "first", dbp_text),
+        "max_dbp": (bp, "max", to_int(dbp_text)),
+        "in_dbp": (bp, "min", to_int(dbp_text)),
+    }
     for name, meas in C.VITAL_SIGNS.items():
-        num = F.when(F.col("flo_meas_id") == meas, to_whole("meas_value"))
-        aggs += [
-            _first(meas, order, F.col("meas_value")).alias(f"first_{name}"),
-            F.max(num).alias(f"max_{name}"),
-            F.min(num).alias(f"min_{name}"),
-        ]
+        spec[f"first_{name}"] = (meas, "first", text)
+        spec[f"max_{name}"] = (meas, "max", to_whole("meas_value"))
+        spec[f"min_{name}"] = (meas, "min", to_whole("meas_value"))
     for name, meas in C.LAST_VALUE_MEASURES.items():
-        aggs.append(_last(meas, order, F.col("meas_value")).alias(name))
-    return rows.groupBy("pat_id", "pat_enc_csn_id").agg(*aggs)
+        spec[name] = (meas, "last", text)
+    return pivot_measures(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", order, spec)
 
 
 def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
@@ -99,7 +96,7 @@ def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
     rows = a.join(fv, (a["pat_id"] == fv["pat_id"]) & (fv["entry_time"] < a["a_time"]), "inner").drop(fv["pat_id"])
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
     recent = month_boundaries("entry_time", "a_time") <= 1
-    weight = F.when(recent, (to_whole("meas_value") * F.lit(Decimal(C.OUNCES_TO_KG))).cast("decimal(26,7)"))
+    weight = F.when(recent, convert_unit(to_whole("meas_value"), C.OUNCES_TO_KG).cast("decimal(26,7)"))
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         _last(C.HEIGHT, order, F.col("meas_value")).alias("first_height"),
         _last(C.WEIGHT, order, weight).alias("first_weight"),
@@ -108,11 +105,11 @@ def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
 
 
 def _history_pph_ordinal(value: Column) -> Column:
-    return F.when(equals_ci(value, C.ANSWER_ONE_PPH), 1).when(equals_ci(value, C.ANSWER_MORE_PPH), 2).otherwise(0)
+    return classify_text(value, [(equals_ci(value, C.ANSWER_ONE_PPH), 1), (equals_ci(value, C.ANSWER_MORE_PPH), 2)], 0)
 
 
 def _previa_ordinal(value: Column) -> Column:
-    return F.when(equals_ci(value, C.ANSWER_PREVIA), 1).when(equals_ci(value, C.ANSWER_LOW_LYING), 2).otherwise(0)
+    return classify_text(value, [(equals_ci(value, C.ANSWER_PREVIA), 1), (equals_ci(value, C.ANSWER_LOW_LYING), 2)], 0)
 
 
 CHECKLIST_COLUMNS = [
@@ -157,7 +154,7 @@ def risk_checklist(src: Sources, cfg: Config) -> DataFrame:
         flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_PERCRETA)).alias("placenta_percreta"),
     ]
     for name, item in C.CHECKLIST_TEXT_ITEMS.items():
-        aggs.append(F.max(F.when(m == item, ci_key(v)))["v"].alias(name))
+        aggs.append(extreme_of("flo_meas_id", [item], ci_key(v), "max", field="v").alias(name))
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(*aggs).select(*CHECKLIST_COLUMNS)
 
 

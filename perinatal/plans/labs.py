@@ -16,7 +16,8 @@ from perinatal.config import Config
 from perinatal.functions.parse import to_double
 from perinatal.functions.text import equals_ci
 from perinatal.functions.time import elapsed_unit, hour_boundaries, month_boundaries
-from perinatal.operators.temporal import latest_per_group
+from perinatal.operators.relational import merge_synonyms
+from perinatal.operators.temporal import asof_latest
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -63,18 +64,28 @@ def _month_before_delivery(labs, a):
 
 def predelivery_labs(src: Sources, cfg: Config) -> DataFrame:
     """Latest result per component within one month boundary of delivery, merged into analytes as text."""
-    rows = _patient_labs(src, cfg, _month_before_delivery)
-    kept = latest_per_group(
-        rows,
+    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
+    labs = src.lab_results.drop("pat_enc_csn_id").withColumnRenamed("pat_id", "lab_pat_id")
+    on = (a["pat_id"] == labs["lab_pat_id"]) & (month_boundaries(labs["order_inst"], a["d_time"]) <= 1)
+    kept = asof_latest(
+        a,
+        labs,
+        on,
+        labs["order_inst"],
+        a["d_time"],
+        "<=",
         ["pat_id", "pat_enc_csn_id", "component_id", "d_time"],
         ["order_inst", "result_time", "line", "ord_value"],
         ["order_inst", "ord_value"],
     )
-    comp, v = F.col("component_id"), F.col("ord_value")
-    glucose_recent = comp.isin(list(C.GLUCOSE_COMPONENTS)) & (hour_boundaries("order_inst", "d_time") <= 24)
-    out = kept.groupBy("pat_id", "pat_enc_csn_id").agg(
-        *[F.max(F.when(comp.isin(list(ids)), v)).alias(name) for name, ids in C.LAB_ANALYTES.items()],
-        F.max(F.when(glucose_recent, v)).alias("max_glucose"),
+    glucose_recent = F.col("component_id").isin(list(C.GLUCOSE_COMPONENTS)) & (hour_boundaries("order_inst", "d_time") <= 24)
+    out = merge_synonyms(
+        kept,
+        ["pat_id", "pat_enc_csn_id"],
+        "component_id",
+        "ord_value",
+        C.LAB_ANALYTES,
+        extra=[F.max(F.when(glucose_recent, F.col("ord_value"))).alias("max_glucose")],
     )
     return out.select("pat_id", *ANALYTE_COLUMNS, "max_glucose", "pat_enc_csn_id")
 
@@ -165,9 +176,15 @@ def postpartum_lowest_labs(src: Sources, cfg: Config) -> DataFrame:
 
 def latest_lab_before_delivery(src: Sources, cfg: Config) -> DataFrame:
     """As-of join: per cohort stay and component, the latest result ordered at or before delivery."""
-    rows = _patient_labs(src, cfg, lambda labs, a: labs["order_inst"] <= a["d_time"])
-    top = latest_per_group(
-        rows,
+    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
+    labs = src.lab_results.drop("pat_enc_csn_id").withColumnRenamed("pat_id", "lab_pat_id")
+    top = asof_latest(
+        a,
+        labs,
+        a["pat_id"] == labs["lab_pat_id"],
+        labs["order_inst"],
+        a["d_time"],
+        "<=",
         ["pat_enc_csn_id", "component_id", "d_time"],
         ["order_inst", "result_time", "line", "ord_value"],
         ["order_inst", "result_time", "ord_value"],

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from perinatal import config as C
 from perinatal.config import Config
+from perinatal.functions.codes import exclude_status
 from perinatal.functions.time import elapsed_unit, minute_boundaries
-from perinatal.operators.temporal import next_event
+from perinatal.operators.relational import count_distinct_by, value_set_join
+from perinatal.operators.temporal import integrate_rate, interval_end, next_event
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -45,8 +47,8 @@ def catalog_flags(catalog: DataFrame) -> DataFrame:
         return F.when(cond, 1).otherwise(0)
 
     groups = F.col("grouper_ids")
-    antibiotic = F.arrays_overlap(groups, F.array(*[F.lit(g).cast("bigint") for g in C.ANTIBIOTIC_GROUPERS])) & ~gen.isin(
-        list(C.ANTIBIOTIC_EXCLUDED_GENERICS)
+    antibiotic = value_set_join(
+        catalog, "grouper_ids", C.ANTIBIOTIC_GROUPERS, "simple_generic_c", C.ANTIBIOTIC_EXCLUDED_GENERICS
     )
     return catalog.select(
         "medication_id",
@@ -116,11 +118,10 @@ def concentration_factor(conc: Column) -> Column:
     return expr.otherwise(F.lit(Decimal(1)).cast("decimal(6,2)"))
 
 
-def amount_times_60(minutes: Column) -> Column:
-    """Sixty times a row's amount, exactly: ``sig x 60`` for a single dose, else ``rate x minutes x factor``."""
-    rate, sig = F.col("infusion_rate"), F.col("sig")
-    infused = rate * minutes.cast("decimal(20,0)") * concentration_factor(F.col("medinfo.conc_name_c"))
-    return F.when(rate.isNull(), sig * F.lit(60)).otherwise(infused).cast("decimal(38,6)")
+def amount_times_60(start: Column, stop: Column) -> Column:
+    """Sixty times a row's amount from ``start`` to ``stop``, exactly (single dose ``sig``, else the integrated rate)."""
+    factor = concentration_factor(F.col("medinfo.conc_name_c"))
+    return integrate_rate(F.col("infusion_rate"), F.col("sig"), start, stop, factor)
 
 
 def exact_total(amount60: Column) -> Column:
@@ -164,8 +165,7 @@ def predelivery_doses(src: Sources, cfg: Config) -> DataFrame:
         (F.col("taken_time") <= F.col("d_time")) & F.col("mar_action_c").isin(list(C.DOSING_ACTIONS))
     )
     start, nxt, end, d = F.col("taken_time"), F.col("next_taken_time"), F.col("order_end_time"), F.col("d_time")
-    stop = F.when(nxt < d, nxt).when((end < d) & (end > start), end).otherwise(d)
-    a60 = amount_times_60(minute_boundaries(start, stop))
+    a60 = amount_times_60(start, interval_end(start, nxt, end, cutoff=d))
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         exact_total(F.when(oxy, a60)).alias("oxytocin_total"),
         exact_total(F.when(mag, a60)).alias("magnesium_total"),
@@ -189,7 +189,7 @@ def is_txa() -> Column:
 
 def open_stop(start: Column, nxt: Column, end: Column) -> Column:
     """Stop of a segment without a cut-off: the next row, else a later order end, else its own start."""
-    return F.when(nxt.isNotNull(), nxt).when(end > start, end).otherwise(start)
+    return interval_end(start, nxt, end)
 
 
 def postpartum_medications(src: Sources, cfg: Config) -> DataFrame:
@@ -203,7 +203,7 @@ def postpartum_medications(src: Sources, cfg: Config) -> DataFrame:
     )
     start = F.col("taken_time")
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))
-    a60 = amount_times_60(minute_boundaries(start, stop))
+    a60 = amount_times_60(start, stop)
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         *[exact_total(F.when(cond, a60)).alias(name) for name, cond in drugs.items()],
         F.max(F.when(txa, 1).otherwise(0)).alias("txa_postpartum"),
@@ -222,11 +222,9 @@ def doses_split_at_delivery(src: Sources, cfg: Config) -> DataFrame:
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))
     cut = F.least(F.greatest(d, start), stop)
     single = F.col("infusion_rate").isNull()
-    pre_minutes = minute_boundaries(start, cut)
-    post_minutes = minute_boundaries(cut, stop)
     sig60 = (F.col("sig") * F.lit(60)).cast("decimal(38,6)")
-    pre = F.when(single, F.when(start < d, sig60)).otherwise(amount_times_60(pre_minutes))
-    post = F.when(single, F.when(start >= d, sig60)).otherwise(amount_times_60(post_minutes))
+    pre = F.when(single, F.when(start < d, sig60)).otherwise(amount_times_60(start, cut))
+    post = F.when(single, F.when(start >= d, sig60)).otherwise(amount_times_60(cut, stop))
 
     def total(cond: Column, part: Column) -> Column:
         return F.coalesce(exact_total(F.when(cond, part)), F.lit(Decimal(0)).cast("decimal(38,4)"))
@@ -246,7 +244,7 @@ def segments(admins: DataFrame) -> DataFrame:
     start = F.col("taken_time")
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))
     rows = rows.withColumn("stop_time", stop).withColumn("minutes", minute_boundaries(start, F.col("stop_time")))
-    return rows.withColumn("amount60", amount_times_60(F.col("minutes")))
+    return rows.withColumn("amount60", amount_times_60(start, F.col("stop_time")))
 
 
 def infusion_segments(src: Sources, cfg: Config) -> DataFrame:
@@ -293,21 +291,15 @@ def anesthesia_medications(src: Sources, cfg: Config) -> DataFrame:
 def _stay_units(src: Sources, cfg: Config) -> DataFrame:
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
     bu = src.blood_units.drop("pat_id").where(
-        F.col("order_status_c").isNotNull()
-        & (F.col("order_status_c") != C.CANCELED_ORDER_STATUS)
-        & F.col("future_or_stand").isNull()
+        exclude_status("order_status_c", C.CANCELED_ORDER_STATUS) & F.col("future_or_stand").isNull()
     )
     return bu.join(a, "pat_enc_csn_id", "inner").where(F.col("blood_start_instant") >= F.col("d_time"))
 
 
 def transfusion_counts(units: DataFrame) -> DataFrame:
     """Distinct units per product and stay."""
-    return units.groupBy("pat_id", "pat_enc_csn_id").agg(
-        *[
-            F.count_distinct(F.when(F.col("proc_id") == proc, F.col("blood_unit_num"))).alias(name)
-            for name, proc in C.BLOOD_PRODUCTS.items()
-        ]
-    )
+    products = {name: F.col("proc_id") == proc for name, proc in C.BLOOD_PRODUCTS.items()}
+    return count_distinct_by(units, ["pat_id", "pat_enc_csn_id"], "blood_unit_num", products)
 
 
 def transfusions(src: Sources, cfg: Config) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perinatal.config import Config
+from perinatal.functions.codes import any_flag, first_available
+from perinatal.operators.relational import assemble, distinct_rows
 from perinatal.plans import cohort, flowsheets, history, labs, medications
 from perinatal.sources.schemas import SCHEMAS
 from perinatal.sources.sinks import cut_lineage
@@ -145,8 +147,8 @@ def _prefixed(df: DataFrame, prefix: str, keep: list[str], key: str = "pat_enc_c
     return df.select(F.col(key), *[F.col(c).alias(f"{prefix}{c}") for c in keep])
 
 
-def _flag(cond: Column) -> Column:
-    return F.when(cond, 1).otherwise(0)
+def _flag(*conds: Column) -> Column:
+    return any_flag(*conds)
 
 
 def _like(col: str, text: str) -> Column:
@@ -234,9 +236,8 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         ["methergine_total_postpartum", "hemabate_total_postpartum", "cytotec_total_postpartum", "oxytocin_total_postpartum", "txa_postpartum"],
     )
 
-    t = base.join(race, "pat_id", "left")
-    for stage in [ob, social, vit, pre, dx, adm, prior_cd, preg, det, anes, meds, chk, lab, bt, bl, pp, tr, doses, out_meds]:
-        t = t.join(stage, key, "left")
+    stages = [ob, social, vit, pre, dx, adm, prior_cd, preg, det, anes, meds, chk, lab, bt, bl, pp, tr, doses, out_meds]
+    t = assemble(base, [(race, "pat_id"), *[(stage, key) for stage in stages]])
 
     col = F.col
     zero4 = F.lit(0).cast("decimal(38,4)")
@@ -253,9 +254,9 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         col("ob_delivery_date"),
         col("hosp_admsn_time"),
         col("hosp_disch_time"),
-        F.coalesce(col("v_first_height"), col("p_first_height")).alias("height"),
-        F.coalesce(col("v_first_weight"), col("p_first_weight")).alias("admission_weight"),
-        F.coalesce(col("v_first_bmi"), col("p_first_bmi")).alias("admission_bmi"),
+        first_available("v_first_height", "p_first_height").alias("height"),
+        first_available("v_first_weight", "p_first_weight").alias("admission_weight"),
+        first_available("v_first_bmi", "p_first_bmi").alias("admission_bmi"),
         col("race"),
         col("ethnicity"),
         col("gest_age_days_total").alias("gest_age"),
@@ -264,7 +265,7 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         col("dx_prior_pph").alias("prior_pph"),
         col("c_family_hx_pph").alias("family_hx_pph"),
         col("pc_prior_cd_cpt").alias("prior_cd"),
-        _flag((col("dx_gbs") == 1) | (col("pl_gbs") == 1)).alias("gbs"),
+        _flag(col("dx_gbs") == 1, col("pl_gbs") == 1).alias("gbs"),
         col("insurance"),
         col("sx_marital_status").alias("marital_status"),
         col("sx_education_level").alias("education_level"),
@@ -289,9 +290,9 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         col("v_respiratory_support").alias("respiratory_support"),
         col("d_episiotomy").alias("episiotomy"),
         col("d_lacerations").alias("lacerations"),
-        _flag(_like("d_delivery_method", "Forceps") | _like("d_delivery_method", "Vacuum")).alias("instrumented"),
+        _flag(_like("d_delivery_method", "Forceps"), _like("d_delivery_method", "Vacuum")).alias("instrumented"),
         _flag(_like("d_delivery_method", "C-section")).alias("cesarean_delivery"),
-        _flag(F.coalesce(general, F.lit(False)) | (col("an_present") == 1)).alias("general_anesthesia"),
+        _flag(general, col("an_present") == 1).alias("general_anesthesia"),
         col("m_insulin").alias("insulin"),
         col("m_oxytocin").alias("oxytocin"),
         col("md_oxytocin_total").alias("oxytocin_total"),
@@ -312,15 +313,15 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         col("pp_pp_hemoglobin").alias("pp_hemoblogin"),
         col("pp_pp_hematocrit").alias("pp_hematocrit"),
         *[
-            F.coalesce(col(f"om_{c}"), zero4).alias(c)
+            first_available(col(f"om_{c}"), zero4).alias(c)
             for c in ["methergine_total_postpartum", "hemabate_total_postpartum", "cytotec_total_postpartum", "oxytocin_total_postpartum"]
         ],
-        F.coalesce(col("om_txa_postpartum"), F.lit(0)).alias("txa_postpartum"),
+        first_available("om_txa_postpartum", default=0).alias("txa_postpartum"),
         *[col(f"t_{c}").alias(c) for c in ["rbc", "ffp", "cryo", "platelets"]],
     ]
     out = t.select(*select)
     # one row per stay holds by construction once the two fan-out stages are reduced
-    return out if one else out.distinct()
+    return out if one else distinct_rows(out)
 
 
 def feature_table_one_row(src: Sources, cfg: Config) -> DataFrame:
