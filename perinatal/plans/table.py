@@ -198,13 +198,21 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
     key = "pat_enc_csn_id"
 
     race = cohort.race_ethnicity(src, cfg)
-    ob = _prefixed(history.obstetric_history(src, cfg), "ob_", ["ob_parity", "ob_premature"])
-    social = _prefixed(history.social_history_features(src, cfg), "sx_", ["marital_status", "education_level", "tobacco_use", "drug_use"])
+    if cfg.fixes.history_per_delivery:
+        per_stay = history.history_per_delivery(src, cfg)
+        ob = _prefixed(per_stay, "ob_", ["ob_parity", "ob_premature"])
+        social = _prefixed(per_stay, "sx_", ["marital_status", "education_level", "tobacco_use", "drug_use"])
+    else:
+        ob = _prefixed(history.obstetric_history(src, cfg), "ob_", ["ob_parity", "ob_premature"])
+        social = _prefixed(history.social_history_features(src, cfg), "sx_", ["marital_status", "education_level", "tobacco_use", "drug_use"])
     vit = _prefixed(flowsheets.admission_vitals(src, cfg), "v_", ["first_height", "first_weight", "first_bmi", "fetal_heart_rate", "dtr_rue", "dtr_lue", "dtr_rle", "respiratory_support", *VITAL_OUTPUT])
     pre = _prefixed(flowsheets.preadmission_vitals(src, cfg), "p_", ["first_height", "first_weight", "first_bmi"])
     dx = _prefixed(history.diagnosis_flags(src, cfg), "dx_", ["prior_pph", "gbs", *DX_OUTPUT])
     # the original joins prior stays on the earlier stay's id, not the delivery stay
-    adm = cohort.prior_admissions(src, cfg).select(key).distinct().withColumn("adm_present", F.lit(1))
+    if cfg.fixes.prior_hosp_key:
+        adm = cohort.prior_hosp_by_delivery(src, cfg).where(F.col("prior_hosp") == 1).select(key, F.lit(1).alias("adm_present"))
+    else:
+        adm = cohort.prior_admissions(src, cfg).select(key).distinct().withColumn("adm_present", F.lit(1))
     prior_cd = _prefixed(history.prior_cesareans(src, cfg), "pc_", ["prior_cd_cpt"])
     preg = _prefixed(labs.pregnancy_labs(src, cfg), "pl_", ["gbs", "glucose_50g", "glucose_1h", "glucose_2h", "glucose_3h"])
     details = cohort.delivery_details(src, cfg)

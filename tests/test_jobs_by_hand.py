@@ -179,3 +179,21 @@ def test_delivery_without_features_gets_one_filled_row(spark):
     assert r.prior_cd == 0
     assert r.oxytocin_total_postpartum == Decimal(0) and r.txa_postpartum == 0
     assert r.rbc is None
+
+
+def test_fixes_switch_definitions(spark):
+    from perinatal.config import Fixes
+
+    t = one_delivery(del_anesth_method_c=[1, 3])
+    t["deliveries"][0]["del_presentation_c"] = []
+    names = [
+        {"category": "anesthesia_method", "code": 1, "name": "Epidural"},
+        {"category": "anesthesia_method", "code": 3, "name": "General"},
+    ]
+    src = sources(spark, code_names=names, **t)
+    faithful = table.feature_table(src, DEFAULT_CONFIG).collect()[0]
+    assert (faithful.epidural_analgesia, faithful.general_anesthesia) == (1, 0)
+    fixed_cfg = Config(fixes=Fixes(anesthesia_member=True, one_row=True, history_per_delivery=True, prior_hosp_key=True))
+    fixed = table.feature_table(sources(spark, code_names=names, **t), fixed_cfg).collect()[0]
+    assert fixed.general_anesthesia == 1
+    assert fixed.ob_parity is None
