@@ -16,7 +16,7 @@ from perinatal.functions.codes import exclude_status, first_available, in_codes,
 from perinatal.functions.text import contains_ci
 from perinatal.functions.time import age_years, day_boundaries, elapsed_unit, hour_boundaries, weeks_and_days
 from perinatal.operators.graph import connected_components
-from perinatal.operators.relational import collapse, decode, join_role, link_events, list_labels, resolve_multi
+from perinatal.operators.relational import collapse, decode, join_role, link_events, list_labels, resolve_multi, union_events
 from perinatal.operators.temporal import linked_records, previous_event, study_window
 from perinatal.sources.sinks import materialize_stage
 from perinatal.sources.tables import Sources
@@ -254,7 +254,7 @@ def pregnancy_stay_groups(src: Sources, cfg: Config) -> DataFrame:
         src.deliveries.select(F.col("delivery_date_csn").alias("pat_enc_csn_id"), F.col("ob_del_preg_epi_id").alias("episode_id"))
         .join(stays.select("pat_enc_csn_id"), "pat_enc_csn_id", "left_semi")
     )
-    edges = linked.unionByName(from_deliveries).where(F.col("episode_id").isNotNull())
+    edges = union_events(linked, from_deliveries).where(F.col("episode_id").isNotNull())
     groups = connected_components(edges, "pat_enc_csn_id", "episode_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("pat_enc_csn_id", "group_id", "group_size")

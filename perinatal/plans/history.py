@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.codes import matches_code_set, normalize_icd10
-from perinatal.operators.relational import code_flags, unique_lookup
+from perinatal.operators.relational import code_flags, count_or_zero, unique_lookup
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -156,8 +156,11 @@ def prior_cesareans(src: Sources, cfg: Config, before=None) -> DataFrame:
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time", "a_time")
     logs = cesarean_logs(src)
     limit = (logs["procedure_date"] <= a["d_time"]) if before is None else before(logs, a)
-    joined = a.join(logs, (a["pat_id"] == logs["pat_id"]) & limit, "left").drop(logs["pat_id"])
-    return joined.groupBy("pat_id", "pat_enc_csn_id").agg(F.count_distinct("log_id").alias("prior_cd_cpt"))
+    joined = a.join(logs, (a["pat_id"] == logs["pat_id"]) & limit, "inner").drop(logs["pat_id"])
+    counts = joined.groupBy("pat_enc_csn_id").agg(F.count_distinct("log_id").alias("prior_cd_cpt"))
+    return count_or_zero(a.select("pat_id", "pat_enc_csn_id"), counts, "pat_enc_csn_id", ["prior_cd_cpt"]).select(
+        "pat_id", "pat_enc_csn_id", "prior_cd_cpt"
+    )
 
 
 def earliest_codes(src: Sources) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from perinatal.config import Config
 from perinatal.functions.codes import any_flag, first_available
-from perinatal.operators.relational import assemble, distinct_rows
+from perinatal.operators.relational import assemble, distinct_rows, exists_flag
 from perinatal.plans import cohort, flowsheets, history, labs, medications
 from perinatal.sources.schemas import SCHEMAS
 from perinatal.sources.sinks import cut_lineage
@@ -208,11 +208,11 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
     vit = _prefixed(flowsheets.admission_vitals(src, cfg), "v_", ["first_height", "first_weight", "first_bmi", "fetal_heart_rate", "dtr_rue", "dtr_lue", "dtr_rle", "respiratory_support", *VITAL_OUTPUT])
     pre = _prefixed(flowsheets.preadmission_vitals(src, cfg), "p_", ["first_height", "first_weight", "first_bmi"])
     dx = _prefixed(history.diagnosis_flags(src, cfg), "dx_", ["prior_pph", "gbs", *DX_OUTPUT])
-    # the original joins prior stays on the earlier stay's id, not the delivery stay
     if cfg.fixes.prior_hosp_key:
-        adm = cohort.prior_hosp_by_delivery(src, cfg).where(F.col("prior_hosp") == 1).select(key, F.lit(1).alias("adm_present"))
+        adm = cohort.prior_hosp_by_delivery(src, cfg).where(F.col("prior_hosp") == 1)
     else:
-        adm = cohort.prior_admissions(src, cfg).select(key).distinct().withColumn("adm_present", F.lit(1))
+        # the original joins prior stays on the earlier stay's id, not the delivery stay
+        adm = cohort.prior_admissions(src, cfg)
     prior_cd = _prefixed(history.prior_cesareans(src, cfg), "pc_", ["prior_cd_cpt"])
     preg = _prefixed(labs.pregnancy_labs(src, cfg), "pl_", ["gbs", "glucose_50g", "glucose_1h", "glucose_2h", "glucose_3h"])
     details = cohort.delivery_details(src, cfg)
@@ -224,7 +224,7 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         "d_",
         ["placenta_removal", "presentation", "induction", "augmentation", "delivery_method", "ob_del_1st_stage_hr", "ob_del_1st_stage_m", "ob_del_2nd_stage_hr", "ob_del_2nd_stage_m", "anesthesia_type", "episiotomy", "lacerations"],
     )
-    anes = medications.anesthesia_medications(src, cfg).select(key).distinct().withColumn("an_present", F.lit(1))
+    anes = medications.anesthesia_medications(src, cfg)
     meds = _prefixed(medications.medication_flags(src, cfg), "m_", ["insulin", "oxytocin", "magnesium", "terbutaline", "nifedipine", "indomethacin", "steroid", "anticoagulant", "antibiotic", "cytotec"])
     chk = _prefixed(
         flowsheets.risk_checklist(src, cfg), "c_", ["family_hx_pph", *[c for c, _ in CHECKLIST_OUTPUT], *[c for c, _ in CHECKLIST_OUTPUT_TAIL]]
@@ -244,8 +244,9 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         ["methergine_total_postpartum", "hemabate_total_postpartum", "cytotec_total_postpartum", "oxytocin_total_postpartum", "txa_postpartum"],
     )
 
-    stages = [ob, social, vit, pre, dx, adm, prior_cd, preg, det, anes, meds, chk, lab, bt, bl, pp, tr, doses, out_meds]
+    stages = [ob, social, vit, pre, dx, prior_cd, preg, det, meds, chk, lab, bt, bl, pp, tr, doses, out_meds]
     t = assemble(base, [(race, "pat_id"), *[(stage, key) for stage in stages]])
+    t = exists_flag(exists_flag(t, adm, key, "adm_present"), anes, key, "an_present")
 
     col = F.col
     zero4 = F.lit(0).cast("decimal(38,4)")
