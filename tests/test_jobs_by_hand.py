@@ -197,3 +197,17 @@ def test_fixes_switch_definitions(spark):
     fixed = table.feature_table(sources(spark, code_names=names, **t), fixed_cfg).collect()[0]
     assert fixed.general_anesthesia == 1
     assert fixed.ob_parity is None
+
+
+def test_failed_invariant_stops_the_write(spark, scratch):
+    import os
+
+    import pytest
+
+    bad = spark.createDataFrame([("one_row_per_stay", 2, False), ("cohort_key_unique", 0, True)], "check_name string, violations bigint, passed boolean")
+    with pytest.raises(ValueError, match="one_row_per_stay=2"):
+        table.assert_invariants(bad)
+    t = one_delivery()
+    target = os.path.join(scratch, "features")
+    table.write_checked_features(sources(spark, **t), DEFAULT_CONFIG, target)
+    assert spark.read.parquet(target).count() == 1
