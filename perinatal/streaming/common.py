@@ -38,10 +38,16 @@ def batch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def seed_table(spark: SparkSession, table_path: str, schema) -> None:
+    """Create the keyed table empty (as batch -1) unless it exists, so readers work before any batch."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(table_path, "batch_id=-1"))
+
+
 def start_upserts(
     updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, output_mode: str = "update"
 ) -> StreamingQuery:
     """Start a query that merges each micro-batch of changed rows into the keyed table."""
+    seed_table(updates.sparkSession, table_path, updates.schema)
     writer = updates.writeStream.outputMode(output_mode).foreachBatch(batch_writer(table_path)).option(
         "checkpointLocation", checkpoint
     )

@@ -30,7 +30,7 @@ from perinatal.plans.cohort import anchors
 from perinatal.plans.labs import LAB_COLUMNS
 from perinatal.sources.schemas import SCHEMAS
 from perinatal.sources.tables import load_sources
-from perinatal.streaming.common import file_stream, start_upserts
+from perinatal.streaming.common import file_stream, seed_table, start_upserts
 
 CURRENT_LAB_KEYS = ["order_proc_id", "component_id"]
 CURRENT_LAB_COLUMNS = [*LAB_COLUMNS, "n_versions"]
@@ -138,6 +138,8 @@ def postpartum_doses_stream(
     result_path = table_path
     rows = file_stream(spark, source, "medication_admins", glob, max_files)
     schema_cols = [f.name for f in SCHEMAS["medication_admins"].fields]
+    empty = load_sources(spark, cohort_root, overrides={"medication_admins": spark.createDataFrame([], SCHEMAS["medication_admins"])})
+    seed_table(spark, result_path, medications.postpartum_medications(empty, cfg).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))

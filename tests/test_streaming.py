@@ -107,3 +107,12 @@ def test_vitals_hourly_stream_ignores_order_and_late_rows(spark, data_root, scra
         .agg(F.count(F.lit(1)).alias("n_values"), F.min(x).alias("min_number"), F.max(x).alias("max_number"))
     )
     _same(got, want.select(*jobs.VITALS_HOURLY_COLUMNS))
+
+
+def test_stream_without_input_gives_empty_table(spark, scratch):
+    landing, table_path, ck = (os.path.join(scratch, x) for x in ("landing", "table", "ck"))
+    os.makedirs(landing)
+    jobs.current_lab_results_stream(spark, landing, table_path, ck, glob="*.parquet").awaitTermination()
+    got = read_upserts(spark, table_path, jobs.CURRENT_LAB_KEYS, jobs.CURRENT_LAB_COLUMNS)
+    assert got.count() == 0
+    assert got.columns == jobs.CURRENT_LAB_COLUMNS
