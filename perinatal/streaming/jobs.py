@@ -62,10 +62,24 @@ VITALS_HOURLY_COLUMNS = [*VITALS_HOURLY_KEYS, "n_values", "min_number", "max_num
 
 
 def vitals_hourly_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, glob: str | None = None, max_files: int = 1
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    glob: str | None = None,
+    max_files: int = 1,
+    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Hourly per-encounter vital-sign windows from values filed at most six hours after the time they describe."""
+    """Hourly per-encounter vital-sign windows from values filed at most six hours after the time they describe.
+
+    Without ``watermark`` every window stays open, so rows may arrive in any order.
+    A feed that arrives roughly in time order can pass a delay such as
+    ``"1 day"``: windows older than the newest recorded time minus the delay are
+    then final and their state is dropped, bounding the state.
+    """
     fv = file_stream(spark, source, "flowsheet_values", glob, max_files)
+    if watermark:
+        fv = fv.withWatermark("recorded_time", watermark)
     on_time = F.col("entry_time").isNotNull() & (F.col("entry_time") <= F.col("recorded_time") + F.expr("INTERVAL 6 HOURS"))
     fv = fv.where(on_time & F.col("pat_enc_csn_id").isNotNull() & F.col("flo_meas_id").isin(VITAL_MEASURES)).dropDuplicates()
     systolic, _, _ = pressure_parts("meas_value")
