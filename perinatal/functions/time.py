@@ -53,18 +53,31 @@ def boundary_diff(unit: str, a: Column | str, b: Column | str) -> Column:
     return fns[unit](a, b)
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with microsecond fraction
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def elapsed_micros(a: Column | str, b: Column | str) -> Column:
+    """Microseconds from ``a`` to ``b`` on the wall clock.
+
+    Built from calendar days and time-of-day fields, so for timestamps without a
+    zone the result never depends on the session time zone (no daylight-saving
+    hour appears or disappears).
+    """
+    x, y = _c(a), _c(b)
+    return day_boundaries(x, y).cast("bigint") * 86_400_000_000 + _micros_of_day(y) - _micros_of_day(x)
+
+
 def elapsed_minutes(a: Column | str, b: Column | str) -> Column:
     """Whole elapsed minutes from ``a`` to ``b``, rounded down."""
-    return F.floor(
-        (F.unix_micros(F.to_timestamp(_c(b))) - F.unix_micros(F.to_timestamp(_c(a)))) / F.lit(60_000_000)
-    ).cast("bigint")
+    return elapsed_unit("minute", a, b)
 
 
 def elapsed_unit(unit: str, a: Column | str, b: Column | str) -> Column:
     """Whole elapsed units from ``a`` to ``b``, rounded down (minute, hour or day)."""
     micros = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}[unit]
-    delta = F.unix_micros(F.to_timestamp(_c(b))) - F.unix_micros(F.to_timestamp(_c(a)))
-    return F.floor(delta / F.lit(micros)).cast("bigint")
+    return F.floor(elapsed_micros(a, b) / F.lit(micros)).cast("bigint")
 
 
 def age_years(birth: Column | str, at: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.codes import matches_code_set, normalize_icd10
+from perinatal.functions.time import elapsed_micros
 from perinatal.operators.relational import code_flags, count_or_zero, unique_lookup
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
@@ -89,7 +90,7 @@ def obstetric_history(src: Sources, cfg: Config) -> DataFrame:
     # min over (no date last, latest date first, stay id, rest) picks the kept candidate
     key = F.struct(
         F.col("contact_date").isNull().alias("missing"),
-        (-F.unix_micros(F.to_timestamp("contact_date"))).alias("neg_date"),
+        (-elapsed_micros(F.lit("1900-01-01").cast("timestamp_ntz"), F.col("contact_date"))).alias("neg_date"),
         F.col("pat_enc_csn_id"),
         F.col("ob_gravidity"),
         F.col("ob_parity"),

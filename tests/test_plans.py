@@ -89,3 +89,21 @@ def test_facts_after_delivery_change_no_predelivery_feature(spark, data_root):
     for job in (flowsheets.admission_vitals, flowsheets.risk_checklist, labs.predelivery_labs, labs.pregnancy_labs):
         a, b = job(load_sources(spark, root), DEFAULT_CONFIG), job(more, DEFAULT_CONFIG)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["delivery_cohort", "length_of_stay", "interdelivery_intervals", "first_transfusion_delay", "latest_lab_before_delivery",
+     "obstetric_history", "late_charting_report", "postpartum_vitals"],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    root = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = getattr(queries, name)(spark, root).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        b = getattr(queries, name)(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
