@@ -80,6 +80,12 @@ def elapsed_unit(unit: str, a: Column | str, b: Column | str) -> Column:
     return F.floor(elapsed_micros(a, b) / F.lit(micros)).cast("bigint")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its hour, from its calendar fields (no time-zone conversion)."""
+    t = _c(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def age_years(birth: Column | str, at: Column | str) -> Column:
     """Age in whole years: year boundaries, less 1 if the anniversary lies after ``at``.
 

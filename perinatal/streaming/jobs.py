@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.parse import pressure_parts, to_double
+from perinatal.functions.time import hour_start
 from perinatal.plans import medications
 from perinatal.plans.cohort import anchors
 from perinatal.plans.labs import LAB_COLUMNS
@@ -85,7 +86,7 @@ def vitals_hourly_stream(
     systolic, _, _ = pressure_parts("meas_value")
     number = F.when(F.col("flo_meas_id") == C.BLOOD_PRESSURE, systolic.cast("double")).otherwise(to_double("meas_value"))
     agg = (
-        fv.withColumn("window_start", F.date_trunc("hour", "recorded_time").cast("timestamp_ntz"))
+        fv.withColumn("window_start", hour_start("recorded_time"))
         .withColumn("x", number)
         .groupBy(*VITALS_HOURLY_KEYS)
         .agg(F.count(F.lit(1)).alias("n_values"), F.min("x").alias("min_number"), F.max("x").alias("max_number"))

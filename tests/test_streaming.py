@@ -102,7 +102,7 @@ def test_vitals_hourly_stream_ignores_order_and_late_rows(spark, data_root, scra
     sys_part, _, _ = pressure_parts("meas_value")
     x = F.when(F.col("flo_meas_id") == "5", sys_part.cast("double")).otherwise(to_double("meas_value"))
     want = (
-        fv.withColumn("window_start", F.date_trunc("hour", "recorded_time").cast("timestamp_ntz"))
+        fv.withColumn("window_start", F.date_trunc("hour", "recorded_time").cast("timestamp_ntz"))  # agrees in a UTC session
         .groupBy(*jobs.VITALS_HOURLY_KEYS)
         .agg(F.count(F.lit(1)).alias("n_values"), F.min(x).alias("min_number"), F.max(x).alias("max_number"))
     )
