@@ -107,3 +107,20 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_sequencing_reads_range_numbered_checkpoint(spark, data_root):
+    plan = _plan(queries.measure_sequence_numbers(spark, os.path.join(data_root, "sf0.001")))
+    # rows were range-partitioned and numbered per range before the checkpoint; the plan reads that copy
+    assert "checkpoint" in plan and "_range" in plan and "_local" in plan
+    assert "hashpartitioning(pat_enc_csn_id" in plan and "_range" in plan.split("hashpartitioning(pat_enc_csn_id", 1)[1][:200]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feature_invariants_hold(spark, data_root, scale):
+    rows = queries.feature_invariants(spark, os.path.join(data_root, scale)).collect()
+    assert {r.check_name for r in rows} == {
+        "cohort_key_unique", "cohort_keys_kept", "one_row_per_stay", "flags_not_null", "nonnegative_doses",
+        "transfusion_after_delivery",
+    }
+    assert all(r.passed for r in rows), [(r.check_name, r.violations) for r in rows if not r.passed]
