@@ -175,6 +175,21 @@ def _pick(fn, code: str, c, order: Sequence[Column], value: Column) -> Column:
     return fn(F.when(F.col(code) == c, F.struct(*fields)))["v"]
 
 
+def measure_aggs(code: str, order: Sequence[Column], spec: Mapping[str, tuple[str, str, Column]]) -> list[Column]:
+    """The aggregate expressions of ``pivot_measures``, for use inside a larger aggregation."""
+    aggs = []
+    for name, (c, kind, value) in spec.items():
+        if kind == "first":
+            aggs.append(_pick(F.min, code, c, order, value).alias(name))
+        elif kind == "last":
+            aggs.append(_pick(F.max, code, c, order, value).alias(name))
+        elif kind == "min":
+            aggs.append(F.min(F.when(F.col(code) == c, value)).alias(name))
+        else:
+            aggs.append(F.max(F.when(F.col(code) == c, value)).alias(name))
+    return aggs
+
+
 def pivot_measures(
     df: DataFrame,
     keys: Sequence[str],
@@ -188,17 +203,7 @@ def pivot_measures(
     ``first``/``last`` (by ``order``, NULL lowest; the chosen row counts even with a
     NULL value) or ``min``/``max`` (over non-NULL values).
     """
-    aggs = []
-    for name, (c, kind, value) in spec.items():
-        if kind == "first":
-            aggs.append(_pick(F.min, code, c, order, value).alias(name))
-        elif kind == "last":
-            aggs.append(_pick(F.max, code, c, order, value).alias(name))
-        elif kind == "min":
-            aggs.append(F.min(F.when(F.col(code) == c, value)).alias(name))
-        else:
-            aggs.append(F.max(F.when(F.col(code) == c, value)).alias(name))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*measure_aggs(code, order, spec))
 
 
 def extreme_of(code: str, codes: Sequence, value: Column, kind: str = "max", field: str | None = None) -> Column:

@@ -9,6 +9,7 @@ explicit row-numbering job sequences rows, with range partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from perinatal.functions.codes import classify_text
 from perinatal.functions.parse import convert_unit, is_decimal_text, pressure_parts, split_pair, to_double, to_int, to_whole
 from perinatal.functions.text import ci_key, contains_ci, equals_ci
 from perinatal.functions.time import elapsed_unit, month_boundaries
-from perinatal.operators.relational import extreme_of, pivot_measures, pivot_sum
+from perinatal.operators.relational import extreme_of, measure_aggs, pivot_measures, pivot_sum
 from perinatal.operators.temporal import latest_per_group, sequence_events
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
@@ -61,10 +62,7 @@ def blood_loss_totals(src: Sources, cfg: Config) -> DataFrame:
     return pivot_sum(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", to_whole("meas_value"), C.BLOOD_LOSS_MEASURES)
 
 
-def admission_vitals(src: Sources, cfg: Config) -> DataFrame:
-    """First, extreme and last values of sixteen vital-sign measures entered by delivery."""
-    rows = _stay_values(src, cfg, ADMISSION_MEASURES).where(F.col("entry_time") <= F.col("d_time"))
-    order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
+def _vitals_spec() -> dict[str, tuple[str, str, Column]]:
     sbp_text, dbp_text = split_pair("meas_value")
     text = F.col("meas_value")
     weight = convert_unit(to_whole("meas_value"), C.OUNCES_TO_KG).cast("decimal(26,7)")
@@ -86,7 +84,15 @@ def admission_vitals(src: Sources, cfg: Config) -> DataFrame:
         spec[f"min_{name}"] = (meas, "min", to_whole("meas_value"))
     for name, meas in C.LAST_VALUE_MEASURES.items():
         spec[name] = (meas, "last", text)
-    return pivot_measures(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", order, spec)
+    return spec
+
+
+VITAL_ORDER = ["entry_time", "line", "meas_value"]
+def admission_vitals(src: Sources, cfg: Config) -> DataFrame:
+    """First, extreme and last values of sixteen vital-sign measures entered by delivery."""
+    rows = _stay_values(src, cfg, ADMISSION_MEASURES).where(F.col("entry_time") <= F.col("d_time"))
+    order = [F.col(c) for c in VITAL_ORDER]
+    return pivot_measures(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", order, _vitals_spec())
 
 
 def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
@@ -136,28 +142,61 @@ CHECKLIST_COLUMNS = [
 ]
 
 
-def risk_checklist(src: Sources, cfg: Config) -> DataFrame:
-    """Hemorrhage-risk checklist answers charted by delivery: flags, ordinals and greatest texts."""
-    rows = _stay_values(src, cfg, CHECKLIST_ITEMS).where(F.col("entry_time") <= F.col("d_time"))
+def _checklist_aggs() -> dict[str, Column]:
+    """Output name to aggregate expression for the checklist answers."""
     m, v = F.col("flo_meas_id"), F.col("meas_value")
 
     def flag(item: str, cond: Column) -> Column:
         return F.max(F.when((m == item) & cond, 1).otherwise(0))
 
-    aggs = [
-        flag(C.CHECKLIST_HISTORY_PPH, equals_ci(v, C.ANSWER_FAMILY_HX_PPH)).alias("family_hx_pph"),
-        F.max(F.when(m == C.CHECKLIST_HISTORY_PPH, _history_pph_ordinal(v))).alias("prior_pph"),
-        flag(C.CHECKLIST_PRIOR_INCISION, equals_ci(v, C.ANSWER_PRIOR_CD)).alias("prior_cd"),
-        flag(C.CHECKLIST_PRIOR_INCISION, equals_ci(v, C.ANSWER_PRIOR_INCISION)).alias("prior_uterine_incision"),
-        F.max(F.when(m == C.CHECKLIST_PREVIA, _previa_ordinal(v))).alias("placenta_previa"),
-        flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_ACCRETA)).alias("placenta_accreta"),
-        flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_PERCRETA)).alias("placenta_percreta"),
-    ]
+    aggs = {
+        "family_hx_pph": flag(C.CHECKLIST_HISTORY_PPH, equals_ci(v, C.ANSWER_FAMILY_HX_PPH)),
+        "prior_pph": F.max(F.when(m == C.CHECKLIST_HISTORY_PPH, _history_pph_ordinal(v))),
+        "prior_cd": flag(C.CHECKLIST_PRIOR_INCISION, equals_ci(v, C.ANSWER_PRIOR_CD)),
+        "prior_uterine_incision": flag(C.CHECKLIST_PRIOR_INCISION, equals_ci(v, C.ANSWER_PRIOR_INCISION)),
+        "placenta_previa": F.max(F.when(m == C.CHECKLIST_PREVIA, _previa_ordinal(v))),
+        "placenta_accreta": flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_ACCRETA)),
+        "placenta_percreta": flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_PERCRETA)),
+    }
     for name, item in C.CHECKLIST_TEXT_ITEMS.items():
-        aggs.append(extreme_of("flo_meas_id", [item], ci_key(v), "max", field="v").alias(name))
+        aggs[name] = extreme_of("flo_meas_id", [item], ci_key(v), "max", field="v")
+    return aggs
+
+
+def risk_checklist(src: Sources, cfg: Config) -> DataFrame:
+    """Hemorrhage-risk checklist answers charted by delivery: flags, ordinals and greatest texts."""
+    rows = _stay_values(src, cfg, CHECKLIST_ITEMS).where(F.col("entry_time") <= F.col("d_time"))
+    aggs = [c.alias(n) for n, c in _checklist_aggs().items()]
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(*aggs).select(*CHECKLIST_COLUMNS)
 
 
+def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame, DataFrame]:
+    """Admission vitals and the risk checklist from one pass over the stays' values entered by delivery.
+
+    Both feature sets read the same rows (a stay's flowsheet values up to D), so a
+    single aggregation computes them, with a presence flag for each set. The
+    aggregate (one row per stay) is persisted, because column pruning would
+    otherwise split it back into two aggregations, one per feature set.
+    """
+    rows = _stay_values(src, cfg, sorted({*ADMISSION_MEASURES, *CHECKLIST_ITEMS})).where(
+        F.col("entry_time") <= F.col("d_time")
+    )
+    m = F.col("flo_meas_id")
+    order = [F.col(c) for c in VITAL_ORDER]
+    vitals_spec = _vitals_spec()
+    fused = rows.groupBy("pat_id", "pat_enc_csn_id").agg(
+        *measure_aggs("flo_meas_id", order, vitals_spec),
+        *[c.alias(f"chk__{n}") for n, c in _checklist_aggs().items()],
+        F.max(F.when(m.isin(ADMISSION_MEASURES), 1)).alias("_has_vitals"),
+        F.max(F.when(m.isin(CHECKLIST_ITEMS), 1)).alias("_has_checklist"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    vitals = fused.where(F.col("_has_vitals") == 1).select("pat_id", "pat_enc_csn_id", *vitals_spec)
+    checklist = fused.where(F.col("_has_checklist") == 1).select(
+        "pat_id", "pat_enc_csn_id", *[F.col(f"chk__{n}").alias(n) for n in CHECKLIST_COLUMNS[2:]]
+    )
+    return vitals, checklist
+
+
 def risk_checklist_latest(src: Sources, cfg: Config) -> DataFrame:
     """Hemorrhage-risk checklist from the latest answer per item (not the greatest)."""
     rows = _stay_values(src, cfg, CHECKLIST_ITEMS).where(F.col("entry_time") <= F.col("d_time"))

@@ -205,7 +205,8 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
     else:
         ob = _prefixed(history.obstetric_history(src, cfg), "ob_", ["ob_parity", "ob_premature"])
         social = _prefixed(history.social_history_features(src, cfg), "sx_", ["marital_status", "education_level", "tobacco_use", "drug_use"])
-    vit = _prefixed(flowsheets.admission_vitals(src, cfg), "v_", ["first_height", "first_weight", "first_bmi", "fetal_heart_rate", "dtr_rue", "dtr_lue", "dtr_rle", "respiratory_support", *VITAL_OUTPUT])
+    vitals, checklist = flowsheets.predelivery_flowsheet_features(src, cfg)
+    vit = _prefixed(vitals, "v_", ["first_height", "first_weight", "first_bmi", "fetal_heart_rate", "dtr_rue", "dtr_lue", "dtr_rle", "respiratory_support", *VITAL_OUTPUT])
     pre = _prefixed(flowsheets.preadmission_vitals(src, cfg), "p_", ["first_height", "first_weight", "first_bmi"])
     dx = _prefixed(history.diagnosis_flags(src, cfg), "dx_", ["prior_pph", "gbs", *DX_OUTPUT])
     if cfg.fixes.prior_hosp_key:
@@ -226,9 +227,7 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
     )
     anes = medications.anesthesia_medications(src, cfg)
     meds = _prefixed(medications.medication_flags(src, cfg), "m_", ["insulin", "oxytocin", "magnesium", "terbutaline", "nifedipine", "indomethacin", "steroid", "anticoagulant", "antibiotic", "cytotec"])
-    chk = _prefixed(
-        flowsheets.risk_checklist(src, cfg), "c_", ["family_hx_pph", *[c for c, _ in CHECKLIST_OUTPUT], *[c for c, _ in CHECKLIST_OUTPUT_TAIL]]
-    )
+    chk = _prefixed(checklist, "c_", ["family_hx_pph", *[c for c, _ in CHECKLIST_OUTPUT], *[c for c, _ in CHECKLIST_OUTPUT_TAIL]])
     lab = _prefixed(labs.predelivery_labs(src, cfg), "l_", [*LAB_OUTPUT, "max_glucose"])
     bt = _prefixed(labs.blood_type(src, cfg), "bt_", ["blood_type", "rh_factor"])
     bl = _prefixed(flowsheets.blood_loss_totals(src, cfg), "bl_", ["iu_tamponade_output", "vthh_tbl", "bc_tbl", "ebl", "oncbcn_tp_vol_rm", "tbl"])

@@ -124,3 +124,11 @@ def test_feature_invariants_hold(spark, data_root, scale):
         "transfusion_after_delivery",
     }
     assert all(r.passed for r in rows), [(r.check_name, r.violations) for r in rows if not r.passed]
+
+
+def test_single_pass_flowsheet_features_equal_the_separate_jobs(spark, data_root):
+    src = load_sources(spark, os.path.join(data_root, "odd"))
+    vitals, checklist = flowsheets.predelivery_flowsheet_features(src, DEFAULT_CONFIG)
+    for fused, alone in ((vitals, flowsheets.admission_vitals(src, DEFAULT_CONFIG)), (checklist, flowsheets.risk_checklist(src, DEFAULT_CONFIG))):
+        assert fused.columns == alone.columns
+        assert fused.exceptAll(alone).count() == 0 and alone.exceptAll(fused).count() == 0
