@@ -2,7 +2,7 @@
 
 Every code a site must localize lives here; the jobs read them from ``Config`` and
 never hard-code them. The defaults are one hospital's codes. ``Fixes`` switches on
-corrections of known defects of the original feature definitions; by default the
+corrections of known defects of the standard feature definitions; by default the
 jobs compute the definitions as written.
 """
 
@@ -224,7 +224,7 @@ PRETERM_OUTCOME = 3
 
 @dataclass(frozen=True)
 class Fixes:
-    """Opt-in corrections of the original definitions (all off by default)."""
+    """Opt-in corrections of the standard definitions (all off by default)."""
 
     one_row: bool = False  # one feature row per delivery: lowest delivery record, lowest postpartum values
     history_per_delivery: bool = False

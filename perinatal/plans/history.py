@@ -28,7 +28,7 @@ def _names(src: Sources, category: str, code_col: str, alias: str) -> DataFrame:
 def _decode_social(src: Sources, df: DataFrame) -> DataFrame:
     df = df.join(_names(src, "edu_level", "edu_level_c", "education_level"), "edu_level_c", "left")
     df = df.join(_names(src, "smoking_tob_use", "smoking_tob_use_c", "tobacco_use"), "smoking_tob_use_c", "left")
-    # drug use is decoded with the alcohol-use names, as the original definition does
+    # drug use is decoded with the alcohol-use names, as the standard definition does
     df = df.join(_names(src, "alcohol_use", "ill_drug_user_c", "drug_use"), "ill_drug_user_c", "left")
     return df
 

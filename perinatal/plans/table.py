@@ -1,7 +1,7 @@
 """The delivery feature table and the checks that guard it.
 
 ``feature_table`` joins every stage onto the cohort by stay (race by patient)
-and applies the fallbacks and derived flags of the original definition,
+and applies the fallbacks and derived flags of the standard definition,
 including its known fan-out: twins whose delivery records differ and several
 postpartum result times give several rows per stay. ``feature_table_one_row``
 keeps one row per stay (lowest delivery record, lowest postpartum values), and
@@ -212,7 +212,7 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
     if cfg.fixes.prior_hosp_key:
         adm = cohort.prior_hosp_by_delivery(src, cfg).where(F.col("prior_hosp") == 1)
     else:
-        # the original joins prior stays on the earlier stay's id, not the delivery stay
+        # the standard definition joins prior stays on the earlier stay's id, not the delivery stay
         adm = cohort.prior_admissions(src, cfg)
     prior_cd = _prefixed(history.prior_cesareans(src, cfg), "pc_", ["prior_cd_cpt"])
     preg = _prefixed(labs.pregnancy_labs(src, cfg), "pl_", ["gbs", "glucose_50g", "glucose_1h", "glucose_2h", "glucose_3h"])

@@ -267,7 +267,7 @@ def first_transfusion_delay(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_root: str) -> DataFrame:
-    """The wide delivery feature table, as originally defined."""
+    """The wide delivery feature table, as defined (several rows for differing twins or postpartum times)."""
     return table.feature_table(load_sources(spark, data_root), DEFAULT_CONFIG)
 
 
