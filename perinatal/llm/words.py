@@ -94,12 +94,34 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED
     return mix(np.add.reduceat(values, starts) * back[starts // _STEP] * _DOWN[starts % _STEP]), starts, bounds
 
 
+def shingle_sets(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct runs of ``n`` words: (sorted hashes text by text, bounds).
+
+    A text of fewer words is one run of all its words; one without words has none.
+    """
+    runs = np.zeros(len(words), np.uint64)
+    for k in range(n):
+        runs = mix(runs + np.append(words[k:], np.zeros(min(k, len(words)), np.uint64))) * np.uint64(_BASE)
+    whole = np.ones(len(words), bool)
+    for k in range(1, n):
+        cut = bounds[1:] - k
+        whole[cut[cut >= bounds[:-1]]] = False
+    size = np.diff(bounds)
+    for text in np.flatnonzero((size > 0) & (size < n)):
+        first, run = bounds[text], np.zeros(1, np.uint64)
+        for word in words[first : bounds[text + 1]]:
+            run = mix(run + word) * np.uint64(_BASE)
+        runs[first], whole[first] = mix(run + np.uint64(size[text]))[0], True
+    bounds = np.concatenate([[0], np.cumsum(whole)])[bounds]
+    runs = runs[whole]
+    for first, end in zip(bounds[:-1], bounds[1:], strict=True):
+        runs[first:end].sort()
+    new = np.ones(len(runs), bool)
+    new[1:] = runs[1:] != runs[:-1]
+    new[bounds[:-1][bounds[:-1] < len(runs)]] = True
+    return runs[new], np.concatenate([[0], np.cumsum(new)])[bounds]
+
+
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of the distinct runs of ``n`` words, sorted; a shorter text is one run, an empty one has none."""
-    if not len(words):
-        return words
-    runs = max(1, len(words) - n + 1)
-    out = np.zeros(runs, np.uint64)
-    for k in range(min(n, len(words))):
-        out = mix(out + words[k : k + runs]) * np.uint64(_BASE)
-    return np.unique(out)
+    """:func:`shingle_sets` of one text."""
+    return shingle_sets(words, np.array([0, len(words)]), n)[0]
