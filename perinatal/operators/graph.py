@@ -3,10 +3,11 @@
 Two nodes are connected when they share any value. Rather than forming all node
 pairs of a value (quadratic for a popular value), labels propagate through the
 values: each round gives every value the least label of its nodes and every node
-the least label of its values. Both steps are ``groupBy().min()`` aggregations,
-computed partially per partition, so a value shared by a third of all nodes is
-no hot spot. Rounds stop when no label changes; lineage is cut with a reliable
-checkpoint every few rounds.
+the least label of its values, then every node takes over its label's own label.
+That last step halves the distances, so the rounds grow with the logarithm of the
+longest chain. The minima are computed partially per partition, so a value shared
+by a third of all nodes is no hot spot. Each round's labels are written to the
+shared work folder, and rounds go on until no label changes.
 """
 
 from __future__ import annotations
@@ -14,27 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perinatal.sources.sinks import cut_lineage
+from perinatal.session import new_work_path
 
 
-def connected_components(edges: DataFrame, node: str, value: str, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, value: str) -> DataFrame:
     """Label each node with the least node id of its connected component.
 
-    ``edges`` has one row per (node, value) link; nodes must be orderable ids.
-    Returns (node, group_id).
+    ``edges`` has one row per (node, value) link; nodes must be orderable ids, and
+    rows with a null on either side link nothing. Returns (node, group_id).
     """
-    links = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).where(F.col("v").isNotNull()).distinct()
-    links = cut_lineage(links)
-    labels = links.groupBy("n").agg(F.min("n").alias("label"))
-    for i in range(max_rounds):
-        value_labels = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
-        new = links.join(value_labels, "v").groupBy("n").agg(F.min("vlabel").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = cut_lineage(new)
-        else:
-            new = new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    spark = edges.sparkSession
+    path = new_work_path(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    links = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).dropna().distinct()
+    links = written(links, "links")
+    labels = links.groupBy("n").agg(F.min("n").alias("label"), F.lit(True).alias("changed"))
+    changed, step = True, 0
+    while changed:
+        value_labels = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("label"))
+        near = links.join(value_labels, "v").groupBy("n").agg(F.min("label").alias("near"))
+        far = near.select(F.col("n").alias("near"), F.col("near").alias("far"))
+        new = near.join(far, "near").join(labels.select("n", "label"), "n")
+        labels = written(new.select("n", F.col("far").alias("label"), (F.col("far") != F.col("label")).alias("changed")), f"labels-{step}")
+        changed, step = not labels.where("changed").isEmpty(), step + 1
     return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
