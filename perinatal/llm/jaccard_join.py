@@ -27,6 +27,8 @@ from perinatal.operators.graph import connected_components
 from perinatal.session import new_work_path
 
 GROUP_DOCUMENTS = 128
+#: Documents of other groups that one task compares with a group at a time.
+ASKING_DOCUMENTS = 256
 MISSED = 1e-11
 #: Groups of up to so many documents (16 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -160,40 +162,19 @@ def link(one: Group, other: Group, similarity: Similarity) -> list[tuple[int, in
     return list(zip(*pairs.tolist(), strict=True))
 
 
-_GROUP = pa.schema([("group", pa.int64()), ("docs", pa.binary()), ("sizes", pa.binary()), ("tokens", pa.binary()), ("union", pa.binary()), ("links", pa.list_(pa.list_(pa.int64())))])
-_GROUP_DDL = "group long, docs binary, sizes binary, tokens binary, union binary, links array<array<long>>"
+def _open_groups(similarity: Similarity):
+    def read(rows: pa.Table) -> Group:
+        return Group.of(rows.column("doc_id").to_numpy(), [np.frombuffer(t.as_buffer(), np.uint64) for t in rows.column("tokens")])
 
-
-def _build(similarity: Similarity):
-    def build(rows: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in rows.column("tokens")]
-        group = Group.of(rows.column("doc_id").to_numpy(), sets)
-        row = {
-            "group": rows.column("group")[0].as_py(),
-            "docs": group.docs.tobytes(),
-            "sizes": group.bounds.tobytes(),
-            "tokens": group.tokens.tobytes(),
-            "union": group.union.tobytes(),
-            "links": link(group, group, similarity) if len(sets) > 1 else [],
-        }
-        return pa.Table.from_pylist([row], schema=_GROUP)
-
-    return build
-
-
-def _compare(similarity: Similarity):
-    def read(row: dict, side: str) -> Group:
-        types = {"docs": np.int64, "tokens": np.uint64, "sizes": np.int64, "union": np.uint64}
-        parts = {k: np.frombuffer(row[f"{k}_{side}"], kind) for k, kind in types.items()}
-        return Group(parts["docs"], parts["tokens"], parts["sizes"], parts["union"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                pairs = link(read(row, "a"), read(row, "b"), similarity)
-                if pairs:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], ["a", "b"])
+    def compare(members: pa.Table, asking: pa.Table) -> pa.Table:
+        pairs: list[tuple[int, int]] = []
+        if members.num_rows:
+            group = read(members)
+            if members.column("part")[0].as_py() == 0:
+                pairs += link(group, group, similarity)
+            if asking.num_rows:
+                pairs += link(read(asking), group, similarity)
+        return pa.table([pa.array([p[side] for p in pairs], pa.int64()) for side in (0, 1)], ["a", "b"])
 
     return compare
 
@@ -218,7 +199,10 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     copies = filled.groupBy(keys).agg(F.min("doc_id").alias("copy_of"))
     distinct = filled.join(copies, keys).where("doc_id = copy_of")
 
-    banded = distinct.select("doc_id", F.explode("bands").alias("band")).where("band != 0")
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+    banded = distinct.select("doc_id", F.explode("bands").alias("band")).where("band != 0").repartition("band")
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     met = written(banded.join(shared.select("band", "leader"), "band"), "met")
     led = met.groupBy("doc_id").agg(F.min("leader").alias("leader"))
@@ -235,27 +219,28 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
                 kept = [batch.column(c).slice(first, end - first) for c in ("group", "doc_id")]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(sets, pa.binary())], ["group", "doc_id", "tokens"])
 
-    few = groups.count() <= BROADCAST_ROWS
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    members = texts.join(F.broadcast(groups) if few else groups, "doc_id").select("group", "doc_id", "text")
-    members = members.mapInArrow(tokens, "group long, doc_id long, tokens binary").where("length(tokens) > 0")
-    built = written(members.groupBy("group").applyInArrow(_build(similarity), _GROUP_DDL), "built")
-
-    meeting = met.join(groups, "doc_id").select("band", "group").distinct()
-    pairs = (
-        meeting.withColumnRenamed("group", "a")
-        .join(meeting.withColumnRenamed("group", "b"), "band")
-        .where("a < b")
-        .select(F.col("a").alias("group_a"), F.col("b").alias("group_b"))
-        .distinct()
+    members = texts.join(small(groups), "doc_id").select("group", "doc_id", "text")
+    members = written(members.mapInArrow(tokens, "group long, doc_id long, tokens binary").where("length(tokens) > 0"), "members")
+
+    # of two groups that meet on a band, the documents of the one with the smaller number ask the other
+    meeting = met.join(small(groups), "doc_id").select("band", "doc_id", "group")
+    asked = meeting.select("band", F.col("group").alias("asked")).distinct()
+    asking = meeting.join(asked, "band").where(F.col("group") < F.col("asked")).select("doc_id", "asked").distinct()
+    asking = written(asking, "asking")
+    parts = asking.groupBy(F.col("asked").alias("group")).agg(F.ceil(F.count("*") / ASKING_DOCUMENTS).cast("int").alias("parts"))
+    asking = asking.withColumnRenamed("asked", "group").join(parts, "group")
+    asking = asking.select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"))
+    asking = members.select("doc_id", "tokens").join(small(asking), "doc_id")
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    opened = members.join(small(parts), "group", "left").select("group", "doc_id", "tokens", part)
+    links = (
+        opened.groupBy("group", "part")
+        .cogroup(asking.groupBy("group", "part"))
+        .applyInArrow(_open_groups(similarity), "a long, b long")
     )
-    for side in "ab":
-        own = built.select(*(F.col(c).alias(f"{c}_{side}") for c in ("group", "docs", "sizes", "tokens", "union")))
-        pairs = pairs.join(own, f"group_{side}")
-    across = pairs.drop("group_a", "group_b").mapInArrow(_compare(similarity), "a long, b long")
-    within = built.select(F.explode("links").alias("l")).select(F.col("l")[0].alias("a"), F.col("l")[1].alias("b"))
-    links = across.unionAll(within)
-    components = connected_components(links.select("a", "b").unionAll(links.select("b", "b")), "a", "b")
+    links = written(links, "links")
+    components = connected_components(links.unionAll(links.select("b", "b")), "a", "b")
 
     joined = components.select(F.col("a").alias("copy_of"), "group_id")
     classes = copies.join(joined, "copy_of", "left").select(*keys, F.coalesce("group_id", "copy_of").alias("component_id"))
