@@ -231,7 +231,8 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     parts = asking.groupBy(F.col("asked").alias("group")).agg(F.ceil(F.count("*") / ASKING_DOCUMENTS).cast("int").alias("parts"))
     asking = asking.withColumnRenamed("asked", "group").join(parts, "group")
     asking = asking.select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"))
-    asking = members.select("doc_id", "tokens").join(small(asking), "doc_id")
+    own_tokens = spark.read.schema(members.schema).parquet(f"{path}/members").select("doc_id", "tokens")
+    asking = own_tokens.join(small(asking), "doc_id")
     part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
     opened = members.join(small(parts), "group", "left").select("group", "doc_id", "tokens", part)
     links = (
