@@ -5,9 +5,9 @@ into bounded groups of similar documents, and each group stores the union of its
 a group, the tokens that the document shares with that union bound its overlap with every member; only groups
 whose bound qualifies are opened and compared member by member.
 
-Documents meet a group if they agree with one of its members on a band: the least hashes in a few slices of
-the hash range. Bands are as many as it takes for two documents at the threshold to agree on one of them
-with a probability of all but 1e-11. Popular words or shared passages alone rarely make a band agree.
+Documents meet a group if they agree with its members on ``AGREEING`` bands or more: the least hashes in a few
+slices of the hash range. Bands are as many as it takes for two documents at the threshold to agree on that many
+with a probability of all but 1e-10. Popular words or shared passages alone rarely make bands agree.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from perinatal.session import new_work_path
 GROUP_DOCUMENTS = 128
 #: Documents of other groups that one task compares with a group at a time.
 ASKING_DOCUMENTS = 256
-MISSED = 1e-11
+AGREEING = 3
+MISSED = 1e-10
 #: Groups of up to so many documents (16 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -47,8 +48,11 @@ class Similarity:
 
     @property
     def bands(self) -> int:
-        agree = float(self.least) ** self.band_slices
-        return max(2, math.ceil(math.log(MISSED) / math.log1p(-min(agree, 0.9))))
+        agree = min(float(self.least) ** self.band_slices, 0.9)
+        bands = AGREEING
+        while sum(math.comb(bands, k) * agree**k * (1 - agree) ** (bands - k) for k in range(AGREEING)) > MISSED:
+            bands += 1
+        return bands
 
     def links(self, overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether sets link, from their overlap and the sum of their sizes."""
@@ -205,13 +209,25 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     banded = distinct.select("doc_id", F.explode("bands").alias("band")).where("band != 0").repartition("band")
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     met = written(banded.join(shared.select("band", "leader"), "band"), "met")
-    led = met.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    parts = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"))
-    groups = led.join(parts, "leader").select(
-        "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group")
+    close = met.groupBy("doc_id", "leader").agg((F.count("*") >= AGREEING).alias("close"))
+    led = close.groupBy("doc_id").agg(F.coalesce(F.min(F.when(F.col("close"), F.col("leader"))), F.col("doc_id")).alias("leader"))
+    parts = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
+    groups = led.join(small(parts), "leader").select(
+        "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group"), "size"
     )
     groups = written(groups, "groups")
 
+    # of two groups that meet, the documents of the one with the smaller number ask the other
+    meeting = met.join(small(groups), "doc_id").select("band", "doc_id", "group")
+    asked = meeting.select("band", F.col("group").alias("asked")).distinct()
+    asking = meeting.join(asked, "band").where(F.col("group") < F.col("asked"))
+    asking = asking.groupBy("doc_id", "asked").count().where(F.col("count") >= AGREEING).select("doc_id", F.col("asked").alias("group"))
+    asking = written(asking, "asking")
+    parts = asking.groupBy("group").agg(F.ceil(F.count("*") / ASKING_DOCUMENTS).cast("int").alias("parts"))
+    needed = groups.where("size > 1").select("doc_id").unionAll(asking.select("doc_id"))
+    needed = needed.unionAll(groups.join(small(parts), "group").select("doc_id")).distinct()
+    groups = groups.join(small(needed), "doc_id").select("doc_id", "group")
+
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, runs, bounds in _sets(batch.column("text"), similarity):
@@ -223,13 +239,7 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     members = texts.join(small(groups), "doc_id").select("group", "doc_id", "text")
     members = written(members.mapInArrow(tokens, "group long, doc_id long, tokens binary").where("length(tokens) > 0"), "members")
 
-    # of two groups that meet on a band, the documents of the one with the smaller number ask the other
-    meeting = met.join(small(groups), "doc_id").select("band", "doc_id", "group")
-    asked = meeting.select("band", F.col("group").alias("asked")).distinct()
-    asking = meeting.join(asked, "band").where(F.col("group") < F.col("asked")).select("doc_id", "asked").distinct()
-    asking = written(asking, "asking")
-    parts = asking.groupBy(F.col("asked").alias("group")).agg(F.ceil(F.count("*") / ASKING_DOCUMENTS).cast("int").alias("parts"))
-    asking = asking.withColumnRenamed("asked", "group").join(parts, "group")
+    asking = asking.join(small(parts), "group")
     asking = asking.select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"))
     own_tokens = spark.read.schema(members.schema).parquet(f"{path}/members").select("doc_id", "tokens")
     asking = own_tokens.join(small(asking), "doc_id")
