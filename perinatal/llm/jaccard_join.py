@@ -5,6 +5,7 @@ into bounded groups of similar documents, and each group stores the union of its
 a group, the tokens that the document shares with that union bound its overlap with every member; only groups
 whose bound qualifies are opened and compared member by member.
 
+Groups are cut from families: documents that agree with the first document on their bands, and so on from there.
 Documents meet a group if they agree with its members on ``AGREEING`` bands or more: the least hashes in a few
 slices of the hash range. Bands are as many as it takes for two documents at the threshold to agree on that many
 with a probability of all but 1e-10. Popular words or shared passages alone rarely make bands agree.
@@ -209,8 +210,10 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     banded = distinct.select("doc_id", F.explode("bands").alias("band")).where("band != 0").repartition("band")
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     met = written(banded.join(shared.select("band", "leader"), "band"), "met")
-    close = met.groupBy("doc_id", "leader").agg((F.count("*") >= AGREEING).alias("close"))
-    led = close.groupBy("doc_id").agg(F.coalesce(F.min(F.when(F.col("close"), F.col("leader"))), F.col("doc_id")).alias("leader"))
+    close = met.groupBy("doc_id", "leader").count().where(F.col("count") >= AGREEING).select("doc_id", "leader")
+    close = connected_components(close.unionAll(met.select("leader", "leader").distinct()), "doc_id", "leader")
+    led = met.select("doc_id").distinct().join(close, "doc_id", "left")
+    led = led.select("doc_id", F.coalesce("group_id", "doc_id").alias("leader"))
     parts = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
     groups = led.join(small(parts), "leader").select(
         "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group"), "size"
