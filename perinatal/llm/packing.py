@@ -210,7 +210,8 @@ def pack(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
         F.col("members.length").cast("array<int>").alias("lengths"),
         F.lit(None).cast("array<array<int>>").alias("packings"),
     )
-    islands = _epoch(islands.repartition("block", "island"), capacity, 0)
+    tasks = -(-blocks * ISLANDS // 4)  # by work, as the rows are small
+    islands = _epoch(islands.repartition(tasks, "block", "island"), capacity, 0)
     for epoch in range(1, EPOCHS):
         arriving = islands.select(
             "block", ((F.col("island") + 1) % ISLANDS).alias("island"), F.slice("packings", 1, 1).alias("elite")
@@ -218,7 +219,7 @@ def pack(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
         islands = islands.join(arriving, ["block", "island"]).select(
             "block", "island", "lengths", F.concat("packings", "elite").alias("packings")
         )
-        islands = _epoch(islands, capacity, epoch)
+        islands = _epoch(islands.repartition(tasks, "block", "island"), capacity, epoch)
     best = islands.groupBy("block").agg(F.min(F.struct("sequences", "island", F.col("packings")[0].alias("numbers"))).alias("best"))
     placed = (
         members.join(best, "block")
