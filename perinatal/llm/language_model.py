@@ -13,11 +13,13 @@ corpus count as themselves, all rarer ones as one unknown word. That bounds the
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,10 @@ def score(documents: DataFrame) -> DataFrame:
     partitions = max(spark.sparkContext.defaultParallelism, -(-total // PARTITION_PAIRS))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for first, end, data, offsets in text_slices(pc.utf8_lower(batch.column("text"))):
+                number = next(slices)
                 hashes, _, bounds = hash_words(data, offsets, PLAIN)
                 ids = batch.column("doc_id").slice(first, end - first)
                 word = np.full(len(hashes), _UNKNOWN, np.uint64)
@@ -90,15 +94,14 @@ def score(documents: DataFrame) -> DataFrame:
                 for a, b in zip(starts, np.append(starts[1:], len(part)), strict=True):
                     present, which = np.unique(document[a:b], return_inverse=True)
                     packed = np.sort(pairs[a:b] << _DOCUMENT_BITS | which.astype(np.uint64))
-                    yield _row(int(part[a]), ids.take(pa.array(present)), packed)
+                    yield _row(number, int(part[a]), ids.take(pa.array(present)), packed)
                 wordless = np.flatnonzero(np.diff(bounds) == 0)
                 if len(wordless):
-                    yield _row(int(first % partitions), ids.take(pa.array(wordless)), pairs[:0])
+                    yield _row(number, int(first % partitions), ids.take(pa.array(wordless)), pairs[:0])
 
     def add_up(table: pa.Table) -> pa.Table:
         packed = [np.frombuffer(p.as_buffer(), np.uint64) for p in table.column("pairs")]
-        doc_ids = table.column("doc_ids").combine_chunks().flatten()
-        held = np.diff(table.column("doc_ids").combine_chunks().offsets.to_numpy())
+        held = pc.list_value_length(table.column("doc_ids")).to_numpy()
         document = np.concatenate([p & _DOCUMENT_MASK for p in packed]).astype(np.int64)
         document += np.repeat(np.cumsum(held) - held, [len(p) for p in packed])
         pairs = np.concatenate(packed) >> _DOCUMENT_BITS
@@ -110,15 +113,25 @@ def score(documents: DataFrame) -> DataFrame:
         following = np.log(np.maximum(elsewhere, 1)) - np.log(single[pairs >> _WORD_BITS])
         alone = np.log(BACKOFF) + np.log(single[pairs & _WORD_MASK]) - np.log(max(1, total))
         value = np.minimum(np.where(elsewhere > 0, following, alone), 0) * times
-        sums = [np.bincount(document, x, minlength=len(doc_ids)) for x in (times, value)]
-        return pa.table({"doc_id": doc_ids, "n_words": sums[0].astype(np.int64), "log_sum": sums[1]})
-
-    parts = texts.mapInArrow(explode, "part int, doc_ids array<long>, pairs binary")
-    sums = parts.groupBy("part").applyInArrow(add_up, "doc_id long, n_words long, log_sum double")
+        sums = [np.bincount(document, x, minlength=held.sum()) for x in (times, value)]
+        ends = pa.array(np.append(0, np.cumsum(held)), pa.int32())
+        words, logs = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (sums[0].astype(np.int64), sums[1]))
+        return pa.table({"slice": table.column("slice"), "doc_ids": table.column("doc_ids"), "n_words": words, "log_sums": logs})
+
+    def gather(table: pa.Table) -> pa.Table:
+        names = ("doc_ids", "n_words", "log_sums")
+        flat = pa.table({name: table.column(name).combine_chunks().flatten() for name in names})
+        whole = flat.group_by("doc_ids").aggregate([("n_words", "sum"), ("log_sums", "sum")])
+        return whole.select(["doc_ids", "n_words_sum", "log_sums_sum"]).rename_columns(["doc_id", "n_words", "log_sum"])
+
+    parts = texts.mapInArrow(explode, "slice long, part int, doc_ids array<long>, pairs binary")
+    sums = parts.groupBy("part").applyInArrow(add_up, "slice long, doc_ids array<long>, n_words array<long>, log_sums array<double>")
+    sums = sums.groupBy("slice").applyInArrow(gather, "doc_id long, n_words long, log_sum double")
     whole = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_sum").alias("log_sum"))
     return whole.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("log_sum") / F.col("n_words")).alias("log_score"))
 
 
-def _row(part: int, doc_ids: pa.Array, packed: np.ndarray) -> pa.RecordBatch:
+def _row(number: int, part: int, doc_ids: pa.Array, packed: np.ndarray) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids)
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), lists, pa.array([packed.tobytes()])], ["part", "doc_ids", "pairs"])
+    columns = [pa.array([number]), pa.array([part], pa.int32()), lists, pa.array([packed.tobytes()])]
+    return pa.RecordBatch.from_arrays(columns, ["slice", "part", "doc_ids", "pairs"])
