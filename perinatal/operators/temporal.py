@@ -223,13 +223,17 @@ def interval_end(start: Column, next_ts: Column, order_end: Column, cutoff: Colu
     return F.when(next_ts < cutoff, next_ts).when((order_end < cutoff) & (order_end > start), order_end).otherwise(cutoff)
 
 
-def integrate_rate(rate: Column, single: Column, start: Column, stop: Column, factor: Column) -> Column:
+def integrate_rate(rate: Column, single: Column, start: Column, stop: Column, factor: Column, elapsed: bool = False) -> Column:
     """Sixty times a segment's amount, exactly: ``single x 60`` without a rate, else ``rate x minutes x factor``.
 
-    Minutes count minute boundaries crossed. Summing these and dividing by 60 once
+    Minutes count minute boundaries crossed, or with ``elapsed`` the time that really passed. Summing these and dividing by 60 once
     keeps totals exact.
     """
-    from perinatal.functions.time import minute_boundaries
+    from perinatal.functions.time import elapsed_micros, minute_boundaries
 
-    infused = rate * minute_boundaries(start, stop).cast("decimal(20,0)") * factor
+    if elapsed:
+        minutes = (elapsed_micros(start, stop) / F.lit(60_000_000)).cast("decimal(14,6)")
+    else:
+        minutes = minute_boundaries(start, stop).cast("decimal(20,0)")
+    infused = rate * minutes * factor
     return F.when(rate.isNull(), single * F.lit(60)).otherwise(infused).cast("decimal(38,6)")

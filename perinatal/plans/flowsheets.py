@@ -37,13 +37,23 @@ CHECKLIST_ITEMS = sorted(
 )
 
 
+#: Parts that every stay's flowsheet rows are joined in, so that a long stay is no single task.
+STAY_PARTS = 32
+
+
 def _stay_values(src: Sources, cfg: Config, measures: list[str] | None) -> DataFrame:
-    """Flowsheet values charted on a cohort stay, with D and A attached."""
+    """Flowsheet values charted on a cohort stay, with D and A attached.
+
+    Rows meet their stay in parts, chosen by the row's own columns. Aggregating by stay afterwards
+    therefore reduces each part before the rows of a stay come together.
+    """
     fv = src.flowsheet_values
     if measures is not None:
         fv = fv.where(F.col("flo_meas_id").isin(measures))
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time", "a_time")
-    return fv.drop("pat_id").join(a, "pat_enc_csn_id", "inner")
+    part = F.pmod(F.xxhash64("fsd_id", "line", "recorded_time"), F.lit(STAY_PARTS)).cast("int")
+    parts = a.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(STAY_PARTS - 1))))
+    return fv.drop("pat_id").withColumn("_part", part).join(parts, ["pat_enc_csn_id", "_part"], "inner").drop("_part")
 
 
 def _first(meas: str, order: list[Column], payload: Column) -> Column:
@@ -249,7 +259,7 @@ def encounter_measure_summary(src: Sources, cfg: Config) -> DataFrame:
 def measure_sequence_numbers(src: Sources, cfg: Config) -> DataFrame:
     """Number each cohort stay's flowsheet values per measure from the first and the last entry."""
     a = anchors(src, cfg).select("pat_enc_csn_id")
-    fv = src.flowsheet_values.where(F.col("entry_time").isNotNull()).distinct().join(a, "pat_enc_csn_id", "inner")
+    fv = src.flowsheet_values.where(F.col("entry_time").isNotNull()).join(a, "pat_enc_csn_id", "left_semi").distinct()
     seq = sequence_events(
         fv,
         ["pat_enc_csn_id", "flo_meas_id"],

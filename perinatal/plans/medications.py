@@ -118,10 +118,10 @@ def concentration_factor(conc: Column) -> Column:
     return expr.otherwise(F.lit(Decimal(1)).cast("decimal(6,2)"))
 
 
-def amount_times_60(start: Column, stop: Column) -> Column:
+def amount_times_60(start: Column, stop: Column, elapsed: bool = False) -> Column:
     """Sixty times a row's amount from ``start`` to ``stop``, exactly (single dose ``sig``, else the integrated rate)."""
     factor = concentration_factor(F.col("medinfo.conc_name_c"))
-    return integrate_rate(F.col("infusion_rate"), F.col("sig"), start, stop, factor)
+    return integrate_rate(F.col("infusion_rate"), F.col("sig"), start, stop, factor, elapsed)
 
 
 def exact_total(amount60: Column) -> Column:
@@ -223,8 +223,8 @@ def doses_split_at_delivery(src: Sources, cfg: Config) -> DataFrame:
     cut = F.least(F.greatest(d, start), stop)
     single = F.col("infusion_rate").isNull()
     sig60 = (F.col("sig") * F.lit(60)).cast("decimal(38,6)")
-    pre = F.when(single, F.when(start < d, sig60)).otherwise(amount_times_60(start, cut))
-    post = F.when(single, F.when(start >= d, sig60)).otherwise(amount_times_60(cut, stop))
+    pre = F.when(single, F.when(start < d, sig60)).otherwise(amount_times_60(start, cut, elapsed=True))
+    post = F.when(single, F.when(start >= d, sig60)).otherwise(amount_times_60(cut, stop, elapsed=True))
 
     def total(cond: Column, part: Column) -> Column:
         return F.coalesce(exact_total(F.when(cond, part)), F.lit(Decimal(0)).cast("decimal(38,4)"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from perinatal.config import Config
 from perinatal.functions.codes import any_flag, first_available
+from perinatal.functions.text import equals_ci
 from perinatal.operators.relational import assemble, distinct_rows, exists_flag
 from perinatal.plans import cohort, flowsheets, history, labs, medications
 from perinatal.sources.schemas import SCHEMAS
@@ -249,7 +250,7 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
 
     col = F.col
     zero4 = F.lit(0).cast("decimal(38,4)")
-    general = (col("d_anesthesia_type") == "General") if not cfg.fixes.anesthesia_member else F.array_contains(
+    general = equals_ci(col("d_anesthesia_type"), "General") if not cfg.fixes.anesthesia_member else F.array_contains(
         F.split(col("d_anesthesia_type"), ";"), "General"
     )
     invasive = col("c_placenta_accreta").isin(1, 2)

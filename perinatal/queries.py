@@ -1,7 +1,8 @@
 """Entry points: one function per job, each taking a session and the folder of source tables.
 
 Every function reads ``<data_root>/<table>.parquet`` with the declared schemas,
-uses the default study configuration and returns a lazy DataFrame.
+uses the default study configuration and returns a DataFrame. Jobs that write
+intermediate data or train a model run those parts when called.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from perinatal.plans import cohort, flowsheets, history, labs, medications, mode
 from perinatal.session import new_work_path
 from perinatal.sources.tables import load_sources
 from perinatal.streaming import jobs as stream
-from perinatal.streaming.common import read_upserts
+from perinatal.streaming.common import read_upserts, stored_table
 
 
 def delivery_cohort(spark: SparkSession, data_root: str) -> DataFrame:
@@ -310,25 +311,28 @@ def hemorrhage_risk_factor_profile(spark: SparkSession, data_root: str) -> DataF
 
 def stream_current_lab_results(spark: SparkSession, data_root: str) -> DataFrame:
     """Streams lab results into the stored current-results table and returns that table."""
+    folder, glob = stored_table(spark, data_root, "lab_results")
     base = new_work_path(spark, "current_lab_results")
-    q = stream.current_lab_results_stream(spark, data_root, f"{base}/table", f"{base}/checkpoint", glob="lab_results.parquet")
+    q = stream.current_lab_results_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", glob=glob)
     q.awaitTermination()
     return read_upserts(spark, f"{base}/table", stream.CURRENT_LAB_KEYS, stream.CURRENT_LAB_COLUMNS)
 
 
 def stream_vitals_hourly(spark: SparkSession, data_root: str) -> DataFrame:
     """Streams flowsheet values into hourly per-encounter vital-sign windows and returns them."""
+    folder, glob = stored_table(spark, data_root, "flowsheet_values")
     base = new_work_path(spark, "vitals_hourly")
-    q = stream.vitals_hourly_stream(spark, data_root, f"{base}/table", f"{base}/checkpoint", glob="flowsheet_values.parquet")
+    q = stream.vitals_hourly_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", glob=glob)
     q.awaitTermination()
     return read_upserts(spark, f"{base}/table", stream.VITALS_HOURLY_KEYS, stream.VITALS_HOURLY_COLUMNS)
 
 
 def stream_postpartum_transfusions(spark: SparkSession, data_root: str) -> DataFrame:
     """Streams blood-unit scans into running per-delivery unit counts and returns them."""
+    folder, glob = stored_table(spark, data_root, "blood_units")
     base = new_work_path(spark, "postpartum_transfusions")
     q = stream.postpartum_transfusions_stream(
-        spark, data_root, f"{base}/table", f"{base}/checkpoint", data_root, DEFAULT_CONFIG, glob="blood_units.parquet"
+        spark, folder, f"{base}/table", f"{base}/checkpoint", data_root, DEFAULT_CONFIG, glob=glob
     )
     q.awaitTermination()
     return read_upserts(spark, f"{base}/table", stream.TRANSFUSION_KEYS, stream.TRANSFUSION_COLUMNS)
@@ -336,9 +340,10 @@ def stream_postpartum_transfusions(spark: SparkSession, data_root: str) -> DataF
 
 def stream_postpartum_doses(spark: SparkSession, data_root: str) -> DataFrame:
     """Streams administrations into postpartum uterotonic totals and returns them."""
+    folder, glob = stored_table(spark, data_root, "medication_admins")
     base = new_work_path(spark, "postpartum_doses")
     q = stream.postpartum_doses_stream(
-        spark, data_root, f"{base}/table", f"{base}/checkpoint", data_root, DEFAULT_CONFIG, glob="medication_admins.parquet"
+        spark, folder, f"{base}/table", f"{base}/checkpoint", data_root, DEFAULT_CONFIG, glob=glob
     )
     q.awaitTermination()
     return read_upserts(spark, f"{base}/table", stream.DOSE_KEYS, stream.DOSE_COLUMNS)

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs: file sources and a keyed upsert table.
 
-Sources are folders where Parquet files of one table arrive; each micro-batch
-takes at most ``max_files`` new files. Results are merged into a stored table
+Sources are folders where Parquet files of one table arrive; ``max_files`` limits
+the new files of a micro-batch. Results are merged into a stored table
 keyed by the job's key: every micro-batch writes the rows whose values changed
 into its own ``batch_id=<n>`` folder, replacing that folder when a batch is
 replayed after a failure, and readers take the row of the greatest batch per key.
@@ -21,14 +21,29 @@ from pyspark.sql.streaming import StreamingQuery
 from perinatal.sources.schemas import SCHEMAS
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """A streaming DataFrame over Parquet files of ``table`` arriving in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
 
 
+def stored_table(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """Where to stream ``<root>/<table>.parquet`` from: (folder, file-name pattern).
+
+    A table stored as a folder of part files is streamed as it is. Spark takes no single
+    file as a streaming source, so such a table is its parent folder limited to that name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{root}/{table}.parquet", None
+    return root, f"{table}.parquet"
+
+
 def batch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch's rows to ``table_path/batch_id=<n>``."""
 

@@ -38,7 +38,7 @@ CURRENT_LAB_COLUMNS = [*LAB_COLUMNS, "n_versions"]
 
 
 def current_lab_results_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, glob: str | None = None, max_files: int = 1
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, glob: str | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Merge arriving lab results into the stored current-results table keyed by order and component."""
     labs = file_stream(spark, source, "lab_results", glob, max_files).dropDuplicates()
@@ -68,7 +68,7 @@ def vitals_hourly_stream(
     table_path: str,
     checkpoint: str,
     glob: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     watermark: str | None = None,
 ) -> StreamingQuery:
     """Hourly per-encounter vital-sign windows from values filed at most six hours after the time they describe.
@@ -79,18 +79,25 @@ def vitals_hourly_stream(
     then final and their state is dropped, bounding the state.
     """
     fv = file_stream(spark, source, "flowsheet_values", glob, max_files)
-    if watermark:
-        fv = fv.withWatermark("recorded_time", watermark)
+    window_start = hour_start("recorded_time")
+    if watermark:  # event times need a zone; counting from the epoch gives them UTC whatever the session's zone
+        epoch = "timestamp_ntz'1970-01-01 00:00:00'"
+        fv = fv.withColumn("_at", F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, recorded_time))"))
+        fv = fv.withWatermark("_at", watermark)
+        window_start = F.window("_at", "1 hour")
     on_time = F.col("entry_time").isNotNull() & (F.col("entry_time") <= F.col("recorded_time") + F.expr("INTERVAL 6 HOURS"))
     fv = fv.where(on_time & F.col("pat_enc_csn_id").isNotNull() & F.col("flo_meas_id").isin(VITAL_MEASURES)).dropDuplicates()
     systolic, _, _ = pressure_parts("meas_value")
     number = F.when(F.col("flo_meas_id") == C.BLOOD_PRESSURE, systolic.cast("double")).otherwise(to_double("meas_value"))
     agg = (
-        fv.withColumn("window_start", hour_start("recorded_time"))
+        fv.withColumn("window_start", window_start)
         .withColumn("x", number)
         .groupBy(*VITALS_HOURLY_KEYS)
         .agg(F.count(F.lit(1)).alias("n_values"), F.min("x").alias("min_number"), F.max("x").alias("max_number"))
     )
+    if watermark:
+        start = F.expr(f"timestampadd(MICROSECOND, unix_micros(window_start.start), {epoch})")
+        agg = agg.withColumn("window_start", start)
     return start_upserts(agg, table_path, checkpoint)
 
 
@@ -106,7 +113,7 @@ def postpartum_transfusions_stream(
     cohort_root: str,
     cfg: Config,
     glob: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Running distinct blood-unit counts per cohort delivery as unit scans arrive."""
     a = anchors(load_sources(spark, cohort_root), cfg).select("pat_id", "pat_enc_csn_id", "d_time")
@@ -146,7 +153,7 @@ def postpartum_doses_stream(
     cohort_root: str,
     cfg: Config,
     glob: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Postpartum uterotonic totals, revised when a later administration row closes a segment."""
     log_path = os.path.join(table_path, "_admins")

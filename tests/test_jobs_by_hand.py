@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from builders import CATALOG, T, admin, one_delivery, sources
 from perinatal.config import DEFAULT_CONFIG, Config
-from perinatal.plans import cohort, flowsheets, labs, medications, table
+from perinatal.plans import cohort, flowsheets, history, labs, medications, quality, strict, table
 
 
 def _by_csn(df):
@@ -211,3 +211,61 @@ def test_failed_invariant_stops_the_write(spark, scratch):
     target = os.path.join(scratch, "features")
     table.write_checked_features(sources(spark, **t), DEFAULT_CONFIG, target)
     assert spark.read.parquet(target).count() == 1
+
+
+def _diagnosis(codes, date, source="encounter"):
+    return {"pat_id": "M1", "source": source, "dx_id": 1, "icd10_codes": codes, "entry_date": T(date + " 00:00:00")}
+
+
+def test_diagnosis_flags_need_the_exact_code_before_delivery(spark):
+    rows = [_diagnosis(["O72.1"], "2022-01-05"), _diagnosis(["I10", "o99.824"], "2023-09-01"), _diagnosis(["O14.20"], "2023-09-11")]
+    r = _by_csn(history.diagnosis_flags(sources(spark, diagnosis_entries=rows, **one_delivery()), DEFAULT_CONFIG))[100]
+    assert (r.prior_pph, r.prior_atonic_pph, r.chronic_hypertension) == (1, 1, 1)
+    assert (r.hellp, r.gbs) == (0, 0)
+
+
+def test_medication_flags_count_given_doses_up_to_delivery(spark):
+    rows = [
+        admin(1, 1, "2023-09-10 08:00:00", "1", sig="1"),
+        admin(2, 1, "2023-09-10 08:00:00", "2", sig="1", med=126576),
+        admin(3, 1, "2023-09-10 08:00:00", "1", sig="1", med=120609),
+    ]
+    src = sources(spark, medication_admins=rows, medication_catalog=CATALOG, **one_delivery())
+    r = _by_csn(medications.medication_flags(src, DEFAULT_CONFIG))[100]
+    assert (r.oxytocin, r.magnesium, r.antibiotic, r.insulin) == (1, 0, 0, 0)
+
+
+def test_strictly_prior_history_ignores_the_admission_day(spark):
+    rows = [_diagnosis(["O72.0"], "2023-09-09"), _diagnosis(["O44.01"], "2023-09-10")]
+    anesthetic = [admin(1, 1, "2023-09-10 12:30:00", "1", sig="1", med=120803)]
+    src = sources(spark, diagnosis_entries=rows, medication_admins=anesthetic, medication_catalog=CATALOG, **one_delivery())
+    r = _by_csn(strict.strictly_prior_history(src, DEFAULT_CONFIG))[100]
+    assert (r.prior_pph, r.placenta_previa, r.general_anesthetic, r.prior_cd_cpt) == (1, 0, 0, 0)
+
+
+def test_latest_checklist_answer_wins_over_the_greatest(spark):
+    def answer(value, minute):
+        at = T(f"2023-09-10 09:{minute:02d}:00")
+        return {"fsd_id": "F1", "pat_id": "M1", "pat_enc_csn_id": 100, "flo_meas_id": "1020100687", "meas_value": value,
+                "recorded_time": at, "entry_time": at, "line": 1}
+
+    src = sources(spark, flowsheet_values=[answer("Placenta percreta", 1), answer("Placenta accreta", 2)], **one_delivery())
+    assert _by_csn(flowsheets.risk_checklist(src, DEFAULT_CONFIG))[100].placenta_percreta == 1
+    r = _by_csn(flowsheets.risk_checklist_latest(src, DEFAULT_CONFIG))[100]
+    assert (r.placenta_percreta, r.placenta_accreta) == (0, 1)
+
+
+def test_split_doses_count_seconds(spark):
+    t = one_delivery(d="2023-09-10 12:00:30")
+    rows = [admin(1, 1, "2023-09-10 12:00:00", "6", rate="100"), admin(1, 2, "2023-09-10 12:01:00", "2")]
+    r = _by_csn(medications.doses_split_at_delivery(sources(spark, medication_admins=rows, medication_catalog=CATALOG, **t), DEFAULT_CONFIG))[100]
+    assert r.oxytocin_pre == r.oxytocin_post == Decimal("0.0500")
+
+
+def test_profile_reports_repeated_keys(spark):
+    t = one_delivery()
+    t["patients"] = t["patients"] * 2
+    profile = quality.source_profile(sources(spark, **t), DEFAULT_CONFIG)
+    row = profile.where("table_name = 'patients' and column_name = 'pat_id'").first()
+    assert (row.n_rows, row.nulls, row.distinct_values, row.repeated_rows, row.first_column_repeats) == (2, 0, 1, 1, 1)
+    assert [tuple(r) for r in quality.broken_key_promises(profile).collect()] == [("patients", 1)]

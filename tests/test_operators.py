@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
@@ -136,3 +137,25 @@ def test_distinct_patients_per_category_close(spark, data_root):
         assert est.n_entries == r.e
         allowed = 2 if r.n < 100 else 0.05 * r.n
         assert abs(est.n_patients - r.n) <= allowed
+
+
+def test_connected_components_follow_a_long_chain(spark):
+    edges = spark.createDataFrame([(i, v) for i in range(300) for v in (i, i + 1)], "n long, v long")
+    assert connected_components(edges, "n", "v").select("group_id").distinct().collect() == [(0,)]
+
+
+def test_long_stay_is_aggregated_before_its_rows_meet(spark, data_root):
+    """Without broadcasts, a partial aggregation must stand between the join and the last shuffle by stay."""
+    from perinatal import queries
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    try:
+        plan = queries.admission_vitals(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in zip(keys, before, strict=True):
+            spark.conf.set(key, value)
+    above = plan[: plan.index("_part")]
+    assert "partial_" in above and "Exchange hashpartitioning(pat_id" in above

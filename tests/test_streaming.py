@@ -116,3 +116,36 @@ def test_stream_without_input_gives_empty_table(spark, scratch):
     got = read_upserts(spark, table_path, jobs.CURRENT_LAB_KEYS, jobs.CURRENT_LAB_COLUMNS)
     assert got.count() == 0
     assert got.columns == jobs.CURRENT_LAB_COLUMNS
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder"])
+def test_registered_streams_read_a_table_however_it_is_stored(spark, data_root, scratch, stored_as):
+    from perinatal import queries
+
+    root = os.path.join(data_root, "sf0.001")
+    if stored_as == "folder":
+        for table in SCHEMAS:
+            spark.read.parquet(f"{root}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+        root = scratch
+    _same(queries.stream_current_lab_results(spark, root), queries.current_lab_results(spark, root))
+    assert queries.stream_vitals_hourly(spark, root).count() > 0
+
+
+def test_watermark_closes_old_windows(spark, scratch):
+    import datetime as dt
+
+    def land(name, day):
+        at = dt.datetime(2023, 9, day, 8, 10)
+        row = {"fsd_id": name, "pat_id": "M1", "pat_enc_csn_id": 1, "flo_meas_id": "8", "meas_value": "80", "recorded_time": at, "entry_time": at, "line": 1}
+        rows = [tuple(row[f.name] for f in SCHEMAS["flowsheet_values"])]
+        spark.createDataFrame(rows, SCHEMAS["flowsheet_values"]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        query = jobs.vitals_hourly_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", watermark="1 day")
+        query.awaitTermination()
+        return query
+
+    land("a", 1)
+    land("b", 20)
+    last = land("late", 1)  # its window closed long ago
+    table = read_upserts(spark, f"{scratch}/out", jobs.VITALS_HOURLY_KEYS, jobs.VITALS_HOURLY_COLUMNS)
+    assert sorted((r.window_start.day, r.window_start.hour, r.n_values) for r in table.collect()) == [(1, 8, 1), (20, 8, 1)]
+    assert all(s["numRowsTotal"] <= 1 for s in last.lastProgress["stateOperators"])
