@@ -5,9 +5,8 @@ into bounded groups of similar documents, and each group stores the union of its
 a group, the tokens that the document shares with that union bound its overlap with every member; only groups
 whose bound qualifies are opened and compared member by member.
 
-Groups are cut from families: documents that agree with the first document on their bands, and so on from there.
-Documents meet a group if they agree with its members on ``AGREEING`` bands or more: the least hashes in a few
-slices of the hash range. Bands are as many as it takes for two documents at the threshold to agree on that many
+A band is the least hashes in a few slices of the hash range. Documents whose most popular band is the same form
+groups, and groups meet if their documents agree on ``AGREEING`` bands or more. Bands are as many as it takes for two documents at the threshold to agree on that many
 with a probability of all but 1e-10. Popular words or shared passages alone rarely make bands agree.
 """
 
@@ -208,12 +207,10 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
     banded = distinct.select("doc_id", F.explode("bands").alias("band")).where("band != 0").repartition("band")
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    met = written(banded.join(shared.select("band", "leader"), "band"), "met")
-    close = met.groupBy("doc_id", "leader").count().where(F.col("count") >= AGREEING).select("doc_id", "leader")
-    close = connected_components(close.unionAll(met.select("leader", "leader").distinct()), "doc_id", "leader")
-    led = met.select("doc_id").distinct().join(close, "doc_id", "left")
-    led = led.select("doc_id", F.coalesce("group_id", "doc_id").alias("leader"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("meets")).where("meets > 1")
+    met = written(banded.join(shared, "band"), "met")
+    led = met.groupBy("doc_id").agg(F.max(F.struct("meets", (-F.col("leader")).alias("first"))).alias("most"))
+    led = led.select("doc_id", (-F.col("most.first")).alias("leader"))
     parts = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
     groups = led.join(small(parts), "leader").select(
         "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group"), "size"
@@ -221,10 +218,10 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     groups = written(groups, "groups")
 
     # of two groups that meet, the documents of the one with the smaller number ask the other
-    meeting = met.join(small(groups), "doc_id").select("band", "doc_id", "group")
-    asked = meeting.select("band", F.col("group").alias("asked")).distinct()
-    asking = meeting.join(asked, "band").where(F.col("group") < F.col("asked"))
-    asking = asking.groupBy("doc_id", "asked").count().where(F.col("count") >= AGREEING).select("doc_id", F.col("asked").alias("group"))
+    meeting = met.join(small(groups), "doc_id").select("band", "group").distinct()
+    pairs = meeting.join(meeting.withColumnRenamed("group", "asked"), "band").where(F.col("group") < F.col("asked"))
+    pairs = pairs.groupBy("group", "asked").count().where(F.col("count") >= AGREEING)
+    asking = groups.join(small(pairs), "group").select("doc_id", F.col("asked").alias("group"))
     asking = written(asking, "asking")
     parts = asking.groupBy("group").agg(F.ceil(F.count("*") / ASKING_DOCUMENTS).cast("int").alias("parts"))
     needed = groups.where("size > 1").select("doc_id").unionAll(asking.select("doc_id"))
