@@ -5,8 +5,8 @@ into bounded groups of similar documents, and each group stores the union of its
 a group, the tokens that the document shares with that union bound its overlap with every member; only groups
 whose bound qualifies are opened and compared member by member.
 
-A band is the least hashes in a few slices of the hash range. Documents whose most popular band is the same form
-groups, and groups meet if their documents agree on ``AGREEING`` bands or more. Bands are as many as it takes for two documents at the threshold to agree on that many
+A band is the least hashes in a few slices of the hash range. Documents whose most popular band is the same and
+whose sets are about as large form groups; groups of like size meet if their documents agree on ``AGREEING`` bands. Bands are as many as it takes for two documents at the threshold to agree on that many
 with a probability of all but 1e-10. Popular words or shared passages alone rarely make bands agree.
 """
 
@@ -206,20 +206,24 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     def small(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
-    banded = distinct.select("doc_id", F.explode("bands").alias("band")).where("band != 0").repartition("band")
+    # sets that link are in the same or neighbouring size classes; the step is a little wider against rounding
+    step = max(-math.log(similarity.least), 1e-3) * 1.0001
+    size_class = F.floor(F.log("n_shingles") / step).cast("int").alias("size_class")
+    banded = distinct.select("doc_id", size_class, F.explode("bands").alias("band")).where("band != 0").repartition("band")
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("meets")).where("meets > 1")
     met = written(banded.join(shared, "band"), "met")
-    led = met.groupBy("doc_id").agg(F.max(F.struct("meets", (-F.col("leader")).alias("first"))).alias("most"))
-    led = led.select("doc_id", (-F.col("most.first")).alias("leader"))
-    parts = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
-    groups = led.join(small(parts), "leader").select(
-        "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group"), "size"
+    led = met.groupBy("doc_id", "size_class").agg(F.max(F.struct("meets", (-F.col("leader")).alias("first"))).alias("most"))
+    led = led.select("doc_id", "size_class", (-F.col("most.first")).alias("leader"))
+    parts = led.groupBy("leader", "size_class").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
+    groups = led.join(small(parts), ["leader", "size_class"]).select(
+        "doc_id", "size_class", F.xxhash64("leader", "size_class", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group"), "size"
     )
     groups = written(groups, "groups")
 
     # of two groups that meet, the documents of the one with the smaller number ask the other
-    meeting = met.join(small(groups), "doc_id").select("band", "group").distinct()
-    pairs = meeting.join(meeting.withColumnRenamed("group", "asked"), "band").where(F.col("group") < F.col("asked"))
+    meeting = met.drop("size_class").join(small(groups), "doc_id").select("band", "group", "size_class").distinct()
+    other = meeting.select("band", F.col("group").alias("asked"), F.col("size_class").alias("asked_class"))
+    pairs = meeting.join(other, "band").where("group < asked and abs(size_class - asked_class) <= 1")
     pairs = pairs.groupBy("group", "asked").count().where(F.col("count") >= AGREEING)
     asking = groups.join(small(pairs), "group").select("doc_id", F.col("asked").alias("group"))
     asking = written(asking, "asking")

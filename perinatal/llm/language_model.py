@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,7 @@ def score(documents: DataFrame) -> DataFrame:
                 order = np.lexsort((pairs, part))
                 part, pairs, document = part[order], pairs[order], document[order]
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
-                for a, b in zip(starts, np.append(starts[1:], len(part)), strict=True):
+                for a, b in pairwise([*starts.tolist(), len(part)]):
                     present, which = np.unique(document[a:b], return_inverse=True)
                     packed = np.sort(pairs[a:b] << _DOCUMENT_BITS | which.astype(np.uint64))
                     yield _row(number, int(part[a]), ids.take(pa.array(present)), packed)

@@ -122,11 +122,11 @@ def fit(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame, trusted:
     good = pick(labels.where("quality = 1").select("doc_id"), trusted).select("doc_id", F.lit(1).alias("good"))
     mixed = pick(unlabelled.select("doc_id"), others).select("doc_id", F.lit(0).alias("good"))
     rows = texts_of(documents, good.unionAll(mixed)).select("good", "text").mapInArrow(_features_of("good"), "good int, features array<double>").toArrow()
-    features = np.array(rows.column("features").combine_chunks().flatten() if len(rows) else []).reshape(len(rows), -1)
+    width = _COUNT + 6
     is_good = rows.column("good").to_numpy() == 1
     if not is_good.any() or is_good.all():
-        width = _COUNT + 6
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
+    features = rows.column("features").combine_chunks().flatten().to_numpy().reshape(len(rows), width)
     model = QualityModel(features.mean(axis=0), features.std(axis=0) + 1e-3, np.zeros(0), 0.5)
     x = model.inputs(features)
     for _ in range(2):  # a first fit ranks the rows well enough to estimate the prior
