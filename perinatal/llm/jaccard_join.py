@@ -5,8 +5,10 @@ into bounded groups of similar documents, and each group stores the union of its
 a group, the tokens that the document shares with that union bound its overlap with every member; only groups
 whose bound qualifies are opened and compared member by member.
 
-A band is the least hashes in a few slices of the hash range. Documents whose most popular band is the same and
-whose sets are about as large form groups; groups of like size meet if their documents agree on ``AGREEING`` bands. Bands are as many as it takes for two documents at the threshold to agree on that many
+A band is the least hashes in a few slices of the hash range; the smallest id with a band leads it. Documents of
+like size that follow the same leader form groups, and each group also holds the leader. That joins a large family of
+near copies through few comparisons. Then groups meet only where their documents agree on enough bands and are not in
+the same component yet. There are as many bands as it takes for two documents at the threshold to agree on ``AGREEING``
 with a probability of all but 1e-10. Popular words or shared passages alone rarely make bands agree.
 """
 
@@ -19,6 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from perinatal.operators.graph import connected_components
 from perinatal.session import new_work_path
 
 GROUP_DOCUMENTS = 128
-#: Documents of other groups that one task compares with a group at a time.
+#: Documents of other groups that are compared with a group at a time.
 ASKING_DOCUMENTS = 256
 AGREEING = 3
 MISSED = 1e-10
@@ -170,19 +173,38 @@ def _open_groups(similarity: Similarity):
     def read(rows: pa.Table) -> Group:
         return Group.of(rows.column("doc_id").to_numpy(), [np.frombuffer(t.as_buffer(), np.uint64) for t in rows.column("tokens")])
 
-    def compare(members: pa.Table, asking: pa.Table) -> pa.Table:
-        pairs: list[tuple[int, int]] = []
-        if members.num_rows:
-            group = read(members)
-            if members.column("part")[0].as_py() == 0:
-                pairs += link(group, group, similarity)
-            if asking.num_rows:
-                pairs += link(read(asking), group, similarity)
+    def compare(rows: pa.Table) -> pa.Table:
+        asks = rows.column("asks")
+        group = read(rows.filter(pc.invert(asks)))
+        pairs = link(read(rows.filter(asks)) if pc.any(asks).as_py() else group, group, similarity)
         return pa.table([pa.array([p[side] for p in pairs], pa.int64()) for side in (0, 1)], ["a", "b"])
 
     return compare
 
 
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def links_in_groups(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (a, b) in each (group, part) of ``members``: of the documents that ask with the others, or among all if none asks.
+
+    ``members`` has (doc_id, group, part, asks) and at least one document of each (group, part) that does not ask.
+    """
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, runs, bounds in _sets(batch.column("text"), similarity):
+                sets = [runs[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, end - first), pa.array(sets, pa.binary())], ["doc_id", "tokens"]
+                )
+
+    needed = texts.join(_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = needed.mapInArrow(tokens, "doc_id long, tokens binary").where("length(tokens) > 0")
+    return sets.join(_small(members), "doc_id").groupBy("group", "part").applyInArrow(_open_groups(similarity), "a long, b long")
+
+
 def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Group documents by similarity: (doc_id, n_shingles, component_id), one row per input row.
 
@@ -197,68 +219,83 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         df.write.parquet(f"{path}/{name}")
         return spark.read.schema(df.schema).parquet(f"{path}/{name}")
 
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     facts = written(describe(documents, similarity), "facts")
     keys = ["key_a", "key_b", "n_shingles"]
     filled = facts.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy(keys).agg(F.min("doc_id").alias("copy_of"))
     distinct = filled.join(copies, keys).where("doc_id = copy_of")
 
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
     # sets that link are in the same or neighbouring size classes; the step is a little wider against rounding
     step = max(-math.log(similarity.least), 1e-3) * 1.0001
     size_class = F.floor(F.log("n_shingles") / step).cast("int").alias("size_class")
-    banded = distinct.select("doc_id", size_class, F.explode("bands").alias("band")).where("band != 0").repartition("band")
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("meets")).where("meets > 1")
-    met = written(banded.join(shared, "band"), "met")
-    led = met.groupBy("doc_id", "size_class").agg(F.max(F.struct("meets", (-F.col("leader")).alias("first"))).alias("most"))
-    led = led.select("doc_id", "size_class", (-F.col("most.first")).alias("leader"))
-    parts = led.groupBy("leader", "size_class").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
-    groups = led.join(small(parts), ["leader", "size_class"]).select(
-        "doc_id", "size_class", F.xxhash64("leader", "size_class", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("group"), "size"
+    # a token that only one of two linked sets has changes one band at most, so small sets must agree on most bands
+    differing = F.floor(F.col("n_shingles") * float(1 / similarity.least - 1) + 1e-6)
+    needs = F.greatest(F.lit(AGREEING), F.size(F.filter("bands", lambda b: b != 0)) - differing).cast("int").alias("needs")
+    banded = distinct.select("doc_id", size_class, needs, F.explode("bands").alias("band")).where("band != 0").repartition("band")
+    leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("meets")).where("meets > 1")
+    met = written(banded.join(leaders.drop("meets"), "band"), "met")
+
+    # a document follows the first leader with which it shares enough bands, or itself if there is none
+    agreeing = met.repartition("doc_id").groupBy("doc_id", "size_class", "needs", "leader").agg(F.count("*").alias("bands"))
+    followed = agreeing.groupBy("doc_id", "size_class", "needs").agg(
+        F.min(F.when(F.col("bands") >= F.col("needs"), F.col("leader"))).alias("leader"),
+        F.max_by("leader", F.struct("bands", "leader")).alias("nearest"),
+        F.sum("bands").alias("all_bands"),
+    )
+    followed = followed.where("all_bands >= needs").withColumn("leader", F.coalesce("leader", "doc_id")).drop("all_bands")
+    followed = written(followed, "followed")
+    parts = followed.groupBy("leader", "size_class").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"), F.count("*").alias("size"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    groups = followed.join(_small(parts), ["leader", "size_class"]).withColumn("group", F.xxhash64("leader", "size_class", part))
+    groups = written(groups.drop("parts"), "groups")
+
+    # a group also holds its leader and its documents' nearest leaders, which tie the groups of one large family together
+    several = groups.where("size > 1 or leader != doc_id or nearest != doc_id")
+    members = several.select("group", F.explode(F.array("doc_id", "leader", "nearest")).alias("doc_id")).distinct()
+    members = members.select("doc_id", "group", F.lit(0).alias("part"), F.lit(False).alias("asks"))
+    links = written(links_in_groups(texts, members, similarity), "links")
+    components = _join_up(links).withColumnRenamed("group_id", "component")
+
+    # what is left are links between different components in different groups: a cell is a component's part of a group
+    cells = groups.join(_small(components), "doc_id", "left").select(
+        "doc_id", "size_class", "needs", "group", "component", F.xxhash64("group", "component").alias("cell")
+    )
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("documents"), F.min("needs").alias("needs"))
+    cells = written(cells.drop("needs").join(_small(sizes), "cell"), "cells")
+    cell = ["cell", "documents", "needs", "size_class", "group", "component"]
+    meeting = met.select("band", "doc_id").join(_small(cells), "doc_id").select("band", *cell).distinct()
+    apart = F.count_if(F.col("component").isNull()) + F.when(F.min("component") == F.max("component"), 1).otherwise(2)
+    mixed = meeting.groupBy("band").agg(F.count("*").alias("cells"), apart.alias("apart")).where("cells > 1 and apart > 1").select("band")
+    meeting = written(meeting.join(mixed, "band"), "meeting")  # the cell with fewer documents asks the other one
+    other = meeting.select("band", *[F.col(c).alias(f"other_{c}") for c in cell])
+    pairs = meeting.join(other, "band").where(
+        "(documents, cell) < (other_documents, other_cell) and abs(size_class - other_size_class) <= 1 and group != other_group"
+        " and (component is null or other_component is null or component != other_component)"
     )
-    groups = written(groups, "groups")
-
-    # of two groups that meet, the documents of the one with the smaller number ask the other
-    meeting = met.drop("size_class").join(small(groups), "doc_id").select("band", "group", "size_class").distinct()
-    other = meeting.select("band", F.col("group").alias("asked"), F.col("size_class").alias("asked_class"))
-    pairs = meeting.join(other, "band").where("group < asked and abs(size_class - asked_class) <= 1")
-    pairs = pairs.groupBy("group", "asked").count().where(F.col("count") >= AGREEING)
-    asking = groups.join(small(pairs), "group").select("doc_id", F.col("asked").alias("group"))
+    enough = F.count("*") >= F.greatest(F.max("needs"), F.max("other_needs"))
+    pairs = pairs.groupBy("cell", "other_cell").agg(enough.alias("enough")).where("enough").select("cell", "other_cell")
+    pairs = written(pairs, "pairs")
+    in_cell = cells.select("doc_id", "cell")
+    asking = in_cell.join(_small(pairs), "cell").select("doc_id", F.col("other_cell").alias("group")).distinct()
     asking = written(asking, "asking")
     parts = asking.groupBy("group").agg(F.ceil(F.count("*") / ASKING_DOCUMENTS).cast("int").alias("parts"))
-    needed = groups.where("size > 1").select("doc_id").unionAll(asking.select("doc_id"))
-    needed = needed.unionAll(groups.join(small(parts), "group").select("doc_id")).distinct()
-    groups = groups.join(small(needed), "doc_id").select("doc_id", "group")
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, runs, bounds in _sets(batch.column("text"), similarity):
-                sets = [runs[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                kept = [batch.column(c).slice(first, end - first) for c in ("group", "doc_id")]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(sets, pa.binary())], ["group", "doc_id", "tokens"])
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    members = texts.join(small(groups), "doc_id").select("group", "doc_id", "text")
-    members = written(members.mapInArrow(tokens, "group long, doc_id long, tokens binary").where("length(tokens) > 0"), "members")
-
-    asking = asking.join(small(parts), "group")
-    asking = asking.select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"))
-    own_tokens = spark.read.schema(members.schema).parquet(f"{path}/members").select("doc_id", "tokens")
-    asking = own_tokens.join(small(asking), "doc_id")
-    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-    opened = members.join(small(parts), "group", "left").select("group", "doc_id", "tokens", part)
-    links = (
-        opened.groupBy("group", "part")
-        .cogroup(asking.groupBy("group", "part"))
-        .applyInArrow(_open_groups(similarity), "a long, b long")
+    asking = asking.join(_small(parts), "group").select(
+        "doc_id", "group", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"), F.lit(True).alias("asks")
     )
-    links = written(links, "links")
-    components = connected_components(links.unionAll(links.select("b", "b")), "a", "b")
-
-    joined = components.select(F.col("a").alias("copy_of"), "group_id")
-    classes = copies.join(joined, "copy_of", "left").select(*keys, F.coalesce("group_id", "copy_of").alias("component_id"))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    asked = in_cell.withColumnRenamed("cell", "group").join(_small(parts), "group").select("doc_id", "group", each_part, F.lit(False).alias("asks"))
+    more = written(links_in_groups(texts, asking.unionAll(asked), similarity), "more")
+    if not more.isEmpty():
+        components = _join_up(components.toDF("a", "b").unionAll(more)).withColumnRenamed("group_id", "component")
+
+    joined = components.withColumnRenamed("doc_id", "copy_of")
+    classes = copies.join(joined, "copy_of", "left").select(*keys, F.coalesce("component", "copy_of").alias("component_id"))
     with_class = facts.drop("bands").join(classes, keys, "left")
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component_id", "doc_id"))
     return with_class.select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def _join_up(links: DataFrame) -> DataFrame:
+    """Components (doc_id, group_id) of documents linked as (a, b)."""
+    return connected_components(links.unionAll(links.select("b", "b")).toDF("doc_id", "other"), "doc_id", "other")
