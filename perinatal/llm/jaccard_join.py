@@ -22,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perinatal.llm.words import SPACED, hash_words, mix, shingle_sets, text_slices
@@ -234,7 +234,7 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     needs = F.greatest(F.lit(AGREEING), F.size(F.filter("bands", lambda b: b != 0)) - differing).cast("int").alias("needs")
     banded = distinct.select("doc_id", size_class, needs, F.explode("bands").alias("band")).where("band != 0").repartition("band")
     leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("meets")).where("meets > 1")
-    met = written(banded.join(leaders.drop("meets"), "band"), "met")
+    met = written(banded.join(leaders, "band"), "met")
 
     # a document follows the first leader with which it shares enough bands, or itself if there is none
     agreeing = met.repartition("doc_id").groupBy("doc_id", "size_class", "needs", "leader").agg(F.count("*").alias("bands"))
@@ -261,10 +261,12 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     cells = groups.join(_small(components), "doc_id", "left").select(
         "doc_id", "size_class", "needs", "group", "component", F.xxhash64("group", "component").alias("cell")
     )
-    sizes = cells.groupBy("cell").agg(F.count("*").alias("documents"), F.min("needs").alias("needs"))
-    cells = written(cells.drop("needs").join(_small(sizes), "cell"), "cells")
-    cell = ["cell", "documents", "needs", "size_class", "group", "component"]
-    meeting = met.select("band", "doc_id").join(_small(cells), "doc_id").select("band", *cell).distinct()
+    cells = written(cells.join(_small(cells.groupBy("cell").agg(F.count("*").alias("documents"))), "cell"), "cells")
+    cell = ["cell", "documents", "size_class", "group", "component"]
+    # sets that agree on `needs` bands agree on AGREEING still when each leaves out its most widespread other ones
+    spread = Window.partitionBy("doc_id").orderBy(F.desc("meets"), "band")
+    kept = met.select("band", "meets", "doc_id").join(_small(cells), "doc_id").withColumn("place", F.row_number().over(spread))
+    meeting = kept.where(F.col("place") > F.col("needs") - AGREEING).select("band", *cell).distinct()
     apart = F.count_if(F.col("component").isNull()) + F.when(F.min("component") == F.max("component"), 1).otherwise(2)
     mixed = meeting.groupBy("band").agg(F.count("*").alias("cells"), apart.alias("apart")).where("cells > 1 and apart > 1").select("band")
     meeting = written(meeting.join(mixed, "band"), "meeting")  # the cell with fewer documents asks the other one
@@ -273,8 +275,7 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         "(documents, cell) < (other_documents, other_cell) and abs(size_class - other_size_class) <= 1 and group != other_group"
         " and (component is null or other_component is null or component != other_component)"
     )
-    enough = F.count("*") >= F.greatest(F.max("needs"), F.max("other_needs"))
-    pairs = pairs.groupBy("cell", "other_cell").agg(enough.alias("enough")).where("enough").select("cell", "other_cell")
+    pairs = pairs.groupBy("cell", "other_cell").count().where(F.col("count") >= AGREEING).select("cell", "other_cell")
     pairs = written(pairs, "pairs")
     in_cell = cells.select("doc_id", "cell")
     asking = in_cell.join(_small(pairs), "cell").select("doc_id", F.col("other_cell").alias("group")).distinct()
