@@ -9,7 +9,7 @@ A band is the least hashes in a few slices of the hash range; the smallest id wi
 like size that follow the same leader form groups, and each group also holds the leader. That joins a large family of
 near copies through few comparisons. Then groups meet only where their documents agree on enough bands and are not in
 the same component yet. There are as many bands as it takes for two documents at the threshold to agree on ``AGREEING``
-with a probability of all but 1e-10. Popular words or shared passages alone rarely make bands agree.
+with a probability of all but 1e-10. Popular words or a shared passage alone rarely make that many bands agree.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from perinatal.session import new_work_path
 GROUP_DOCUMENTS = 128
 #: Documents of other groups that are compared with a group at a time.
 ASKING_DOCUMENTS = 256
-AGREEING = 3
+#: More of them cost more bands, but keep documents apart that only share a passage.
+AGREEING = 12
 MISSED = 1e-10
 #: Groups of up to so many documents (16 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -229,9 +230,10 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     # sets that link are in the same or neighbouring size classes; the step is a little wider against rounding
     step = max(-math.log(similarity.least), 1e-3) * 1.0001
     size_class = F.floor(F.log("n_shingles") / step).cast("int").alias("size_class")
-    # a token that only one of two linked sets has changes one band at most, so small sets must agree on most bands
+    # a token that only one of two linked sets has changes one band at most, so small sets must agree on most of their bands
     differing = F.floor(F.col("n_shingles") * float(1 / similarity.least - 1) + 1e-6)
-    needs = F.greatest(F.lit(AGREEING), F.size(F.filter("bands", lambda b: b != 0)) - differing).cast("int").alias("needs")
+    fewest = F.when(F.col("n_shingles") < 2 * similarity.bands, 1).otherwise(AGREEING)  # small sets leave bands empty
+    needs = F.greatest(fewest, F.size(F.filter("bands", lambda b: b != 0)) - differing).cast("int").alias("needs")
     banded = distinct.select("doc_id", size_class, needs, F.explode("bands").alias("band")).where("band != 0").repartition("band")
     leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("meets")).where("meets > 1")
     met = written(banded.join(leaders, "band"), "met")
@@ -261,9 +263,10 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     cells = groups.join(_small(components), "doc_id", "left").select(
         "doc_id", "size_class", "needs", "group", "component", F.xxhash64("group", "component").alias("cell")
     )
-    cells = written(cells.join(_small(cells.groupBy("cell").agg(F.count("*").alias("documents"))), "cell"), "cells")
-    cell = ["cell", "documents", "size_class", "group", "component"]
-    # sets that agree on `needs` bands agree on AGREEING still when each leaves out its most widespread other ones
+    facts_of_cell = cells.groupBy("cell").agg(F.count("*").alias("documents"), F.least(F.min("needs"), F.lit(AGREEING)).alias("fewest"))
+    cells = written(cells.join(_small(facts_of_cell), "cell"), "cells")
+    cell = ["cell", "documents", "fewest", "size_class", "group", "component"]
+    # sets that agree on `needs` bands agree on AGREEING still (or on all, if fewer) when each leaves out its most widespread other ones
     spread = Window.partitionBy("doc_id").orderBy(F.desc("meets"), "band")
     kept = met.select("band", "meets", "doc_id").join(_small(cells), "doc_id").withColumn("place", F.row_number().over(spread))
     meeting = kept.where(F.col("place") > F.col("needs") - AGREEING).select("band", *cell).distinct()
@@ -275,7 +278,8 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         "(documents, cell) < (other_documents, other_cell) and abs(size_class - other_size_class) <= 1 and group != other_group"
         " and (component is null or other_component is null or component != other_component)"
     )
-    pairs = pairs.groupBy("cell", "other_cell").count().where(F.col("count") >= AGREEING).select("cell", "other_cell")
+    pairs = pairs.groupBy("cell", "other_cell").agg(F.count("*").alias("bands"), F.max(F.greatest("fewest", "other_fewest")).alias("fewest"))
+    pairs = pairs.where("bands >= fewest").select("cell", "other_cell")
     pairs = written(pairs, "pairs")
     in_cell = cells.select("doc_id", "cell")
     asking = in_cell.join(_small(pairs), "cell").select("doc_id", F.col("other_cell").alias("group")).distinct()

@@ -102,6 +102,12 @@ def test_similar_documents_match_all_pairs(spark, n, least):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_very_small_sets_link_at_the_threshold(spark):
+    texts = [" ".join(f"w{pair}x{k}" for k in range(size)) for pair in range(1000) for size in (4, 5)]
+    got = jaccard_join.similar_documents(documents(spark, texts), jaccard_join.Similarity(1, Fraction(4, 5))).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(2000)}
+
+
 def test_leaks_are_found_and_parts_are_not(spark):
     dice = random.Random(4)
     items = [prose(dice, dice.randint(15, 60)) + ". " + prose(dice, 5) + "." for _ in range(50)]
