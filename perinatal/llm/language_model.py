@@ -6,9 +6,10 @@ count(pair) / count(first word). Else it scores ``BACKOFF`` times its share of a
 Pairs of words are exploded from the texts, dealt by hash to partitions, counted there, joined to the counts
 and summed per document. Pairs travel packed: one row holds a slice's pairs of one partition.
 
-The vocabulary is closed, as usual for n-gram models: words with a share of at least ``MIN_SHARE`` of the
-corpus count as themselves, all rarer ones as one unknown word. That bounds the table of single words by
-1 / ``MIN_SHARE`` rows at any corpus size, so that every task can hold it.
+Every word keeps its own count. Those of common words, with a share of at least ``COMMON_SHARE`` of the corpus,
+are at most 1 / ``COMMON_SHARE`` numbers, which every task holds. Any other word has a home partition, which
+gets all pairs that the word is part of and so knows its count. A pair of two such words goes to both homes:
+the first word's home scores it if it occurs elsewhere, the second word's home if it does not.
 """
 
 from __future__ import annotations
@@ -26,14 +27,12 @@ from pyspark.sql import functions as F
 
 from perinatal.llm.words import PLAIN, hash_words, mix, text_slices
 
-MIN_SHARE = 1e-6
+COMMON_SHARE = 1e-6
 BACKOFF = 0.4
 PARTITION_PAIRS = 4_000_000
 _HELD_WORDS = 1_000_000
-#: A packed pair has two words of 21 bits and the number of its document among those of its row.
-_WORD_BITS, _DOCUMENT_BITS = np.uint64(21), np.uint64(22)
-_WORD_MASK, _DOCUMENT_MASK = np.uint64((1 << 21) - 1), np.uint64((1 << 22) - 1)
-_UNKNOWN, _START = 0, 1
+#: Common words are numbered from 1, after the start of a text; other words go by their hash with the top bit set.
+_START, _RARE = np.uint64(0), np.uint64(1 << 63)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -64,13 +63,11 @@ def score(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counted = count_words(texts.select("text")).persist()
     total = counted.agg(F.sum("count")).first()[0] or 0
-    known = counted.where(F.col("count") >= MIN_SHARE * total).toArrow()
+    common = counted.where(F.col("count") >= COMMON_SHARE * total).toArrow()
     counted.unpersist()
-    order = np.argsort(known.column("word").to_numpy().view(np.uint64))
-    vocabulary = known.column("word").to_numpy().view(np.uint64)[order]
-    counts = known.column("count").to_numpy()[order]
-    # unknown words and the start of a text come first in the table of single words
-    single = np.concatenate([[max(1, total - counts.sum()), max(1, total)], counts]).astype(np.float64)
+    order = np.argsort(common.column("word").to_numpy().view(np.uint64))
+    vocabulary = common.column("word").to_numpy().view(np.uint64)[order]
+    single = np.append(max(1, total), common.column("count").to_numpy()[order]).astype(np.float64)
     partitions = max(spark.sparkContext.defaultParallelism, -(-total // PARTITION_PAIRS))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,40 +77,58 @@ def score(documents: DataFrame) -> DataFrame:
                 number = next(slices)
                 hashes, _, bounds = hash_words(data, offsets, PLAIN)
                 ids = batch.column("doc_id").slice(first, end - first)
-                word = np.full(len(hashes), _UNKNOWN, np.uint64)
-                if len(vocabulary) and len(hashes):
-                    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                    word = np.where(vocabulary[at] == hashes, at + 2, _UNKNOWN).astype(np.uint64)
-                before = np.append(np.uint64(_START), word)[: len(word)]
-                before[bounds[:-1][np.diff(bounds) > 0]] = _START
-                pairs = before << _WORD_BITS | word
+                words, word = np.unique(hashes, return_inverse=True)
+                numbers = np.append(_numbers(vocabulary, words), _START)
+                before = np.append(len(words), word)[: len(word)]
+                before[bounds[:-1][np.diff(bounds) > 0]] = len(words)
                 document = np.repeat(np.arange(end - first), np.diff(bounds))
-                part = (mix(pairs) % np.uint64(partitions)).astype(np.int32)
-                order = np.lexsort((pairs, part))
-                part, pairs, document = part[order], pairs[order], document[order]
+                pairs, times = np.unique((before * len(numbers) + word) * (end - first) + document, return_counts=True)
+                pairs, document = np.divmod(pairs, end - first)
+                before, word = (numbers[x] for x in np.divmod(pairs, len(numbers)))
+                # at home with the second word or, if both are common, anywhere; at home with the first word
+                at_second, at_first = np.flatnonzero((before < _RARE) | (word >= _RARE)), np.flatnonzero(before >= _RARE)
+                home = np.where(word >= _RARE, word, mix(before) + word)[at_second]
+                part = (mix(np.append(home, before[at_first])) % np.uint64(partitions)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                part, chosen = part[order], np.append(at_second, at_first)[order]
+                with_first = order >= len(at_second)
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
                 for a, b in pairwise([*starts.tolist(), len(part)]):
-                    present, which = np.unique(document[a:b], return_inverse=True)
-                    packed = np.sort(pairs[a:b] << _DOCUMENT_BITS | which.astype(np.uint64))
+                    own = chosen[a:b]
+                    present, which = np.unique(document[own], return_inverse=True)
+                    rest = times[own] << 32 | which << 1 | with_first[a:b]
+                    packed = _pack(before[own], word[own], rest.astype(np.uint64))
                     yield _row(number, int(part[a]), ids.take(pa.array(present)), packed)
                 wordless = np.flatnonzero(np.diff(bounds) == 0)
                 if len(wordless):
-                    yield _row(number, int(first % partitions), ids.take(pa.array(wordless)), pairs[:0])
+                    yield _row(number, int(first % partitions), ids.take(pa.array(wordless)), _pack(word[:0], word[:0], word[:0]))
 
     def add_up(table: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(p.as_buffer(), np.uint64) for p in table.column("pairs")]
         held = pc.list_value_length(table.column("doc_ids")).to_numpy()
-        document = np.concatenate([p & _DOCUMENT_MASK for p in packed]).astype(np.int64)
-        document += np.repeat(np.cumsum(held) - held, [len(p) for p in packed])
-        pairs = np.concatenate(packed) >> _DOCUMENT_BITS
-        run = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (document[1:] != document[:-1]))) if len(pairs) else document
-        times = np.diff(np.append(run, len(pairs)))
-        pairs, document = pairs[run], document[run]
-        distinct, which = np.unique(pairs, return_inverse=True)
+        packed = [_unpack(p.as_buffer()) for p in table.column("pairs")]
+        first_document = np.repeat(np.cumsum(held) - held, [p.shape[1] for p in packed])
+        before, word, rest = np.concatenate(packed, axis=1)
+        del packed
+        with_first, times = rest & np.uint64(1) == 1, (rest >> np.uint64(32)).astype(np.int64)
+        document = (rest >> np.uint64(1) & np.uint64((1 << 31) - 1)).astype(np.int64) + first_document
+        distinct, which = np.unique(mix(mix(before) + word) ^ with_first.astype(np.uint64), return_inverse=True)
         elsewhere = np.bincount(which, times, minlength=len(distinct))[which] - times
-        following = np.log(np.maximum(elsewhere, 1)) - np.log(single[pairs >> _WORD_BITS])
-        alone = np.log(BACKOFF) + np.log(single[pairs & _WORD_MASK]) - np.log(max(1, total))
-        value = np.minimum(np.where(elsewhere > 0, following, alone), 0) * times
+        at_home = ~with_first & (word >= _RARE)
+        rare, which = np.unique(word[at_home], return_inverse=True)
+        rare_counts = np.bincount(which, times[at_home], minlength=len(rare))
+
+        def log_count(words: np.ndarray, here: np.ndarray) -> np.ndarray:
+            """Not a number for words whose home is elsewhere: the pair is scored there."""
+            counts, common = np.full(len(words), np.nan), words < _RARE
+            counts[common] = single[words[common].astype(np.int64)]
+            counts[here & ~common] = rare_counts[np.searchsorted(rare, words[here & ~common])]
+            return np.log(counts)
+
+        follows, value = elsewhere > 0, np.empty(len(word))
+        value[follows] = np.log(elsewhere[follows]) - log_count(before[follows], with_first[follows])
+        value[~follows] = np.log(BACKOFF) + log_count(word[~follows], ~with_first[~follows]) - np.log(max(1, total))
+        value = np.nan_to_num(value, copy=False) * times
+        times = np.where(with_first & (word >= _RARE), 0, times)  # the second word's home counts it
         sums = [np.bincount(document, x, minlength=held.sum()) for x in (times, value)]
         ends = pa.array(np.append(0, np.cumsum(held)), pa.int32())
         words, logs = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (sums[0].astype(np.int64), sums[1]))
@@ -132,7 +147,24 @@ def score(documents: DataFrame) -> DataFrame:
     return whole.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("log_sum") / F.col("n_words")).alias("log_score"))
 
 
-def _row(number: int, part: int, doc_ids: pa.Array, packed: np.ndarray) -> pa.RecordBatch:
+def _numbers(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    if not len(vocabulary):
+        return words | _RARE
+    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == words, at.astype(np.uint64) + np.uint64(1), words | _RARE)
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Three columns of 64-bit numbers, compressed with all first bytes first, as most other bytes are zeros."""
+    return pa.compress(np.stack(columns, axis=1).view(np.uint8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Buffer) -> np.ndarray:
+    data = pa.input_stream(packed, compression="zstd").read()
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(3, 8, -1).transpose(0, 2, 1)).view(np.uint64)[..., 0]
+
+
+def _row(number: int, part: int, doc_ids: pa.Array, packed: bytes) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids)
-    columns = [pa.array([number]), pa.array([part], pa.int32()), lists, pa.array([packed.tobytes()])]
+    columns = [pa.array([number]), pa.array([part], pa.int32()), lists, pa.array([packed])]
     return pa.RecordBatch.from_arrays(columns, ["slice", "part", "doc_ids", "pairs"])

@@ -144,10 +144,12 @@ def test_packing_keeps_every_token_and_fills_sequences(spark):
     assert len(places) <= -(-sum(covered.values()) // 1024) + 2
 
 
-def test_language_model_scores_match_counting(spark):
+@pytest.mark.parametrize("filler", [0, 1_600_000])
+def test_language_model_scores_match_counting(spark, filler):
+    """Also where most words are less than a millionth of the corpus."""
     import math
 
-    texts = ["a b a b c", "a b d", "b c", "e", "a b a b c"]
+    texts = ["a b a b c", "a b d", "b c", "e", "a b a b c", "q r s a", "q r t", "a q", "x y " * filler]
     docs = [["<s>", *t.split()] for t in texts]
     single = Counter(w for d in docs for w in d[1:])
     total = sum(single.values())
@@ -159,7 +161,7 @@ def test_language_model_scores_match_counting(spark):
             other = pairs[before, word] - own[before, word]
             context = total if before == "<s>" else single[before]
             logs.append(min(0.0, math.log(other / context) if other else math.log(0.4 * single[word] / total)))
-        assert got[i] == pytest.approx(sum(logs) / len(logs))
+        assert got[i] == (pytest.approx(sum(logs) / len(logs)) if logs else None)
 
 
 def test_license_notices_are_found(spark):
