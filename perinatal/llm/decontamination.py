@@ -49,6 +49,7 @@ class ItemIndex:
     granted: np.ndarray
     question: list[np.ndarray]
     answer: list[np.ndarray]
+    run_words: list[int]
     longest: int
 
     @classmethod
@@ -73,10 +74,13 @@ class ItemIndex:
         telling = np.empty(len(item), bool)
         telling[by_item] = so_far > GRANTED
         granted = np.bincount(item[~telling], weight[~telling], minlength=len(words))
-        runs = lambda k: [shingles(p[k], RUN_WORDS) for p in parts]
+        # an item too short for a run in either part must stand in the passage as a whole
+        short = [min(map(len, p)) < RUN_WORDS for p in parts]
+        run_words = [len(w) if s else RUN_WORDS for w, s in zip(words, short, strict=True)]
+        runs = lambda k: [shingles(w if s else p[k], n) for p, w, s, n in zip(parts, words, short, run_words, strict=True)]
         best = np.maximum.reduceat(weight, bounds[:-1]) if len(terms) else np.zeros(0)
         longest = int(sizes.max(initial=1))
-        return cls(np.array(item_ids, np.int64), terms, best, bounds, item, weight, telling, granted, runs(0), runs(1), longest)
+        return cls(np.array(item_ids, np.int64), terms, best, bounds, item, weight, telling, granted, runs(0), runs(1), run_words, longest)
 
     def may_reach(self, passage: np.ndarray, term: np.ndarray, least: float) -> np.ndarray:
         """Passages that may hold an item scoring ``least``, from all (passage, distinct term) pairs of a slice.
@@ -171,7 +175,7 @@ def leaks_of_slice(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> d
             text_at = int(np.searchsorted(base, where, side="right")) - 1
             first = max(0, (where - int(base[text_at]) - 1) * half)
             words = hashes[bounds[text_at] + first : min(bounds[text_at] + first + 2 * half, bounds[text_at + 1])]
-            runs = shingles(words, RUN_WORDS)
+            runs = shingles(words, index.run_words[item])
             row = (score, _share(index.question[item], runs), _share(index.answer[item], runs), first)
             if min(row[1:3]) >= MIN_OVERLAP and row > found.get((text_at, item), (0.0,)):
                 found[text_at, item] = row

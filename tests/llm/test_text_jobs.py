@@ -120,6 +120,15 @@ def test_leaks_are_found_and_parts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 50) for i in range(0, 60, 3)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    dice = random.Random(6)
+    items = ["What is the capital of France? Paris.", "Who wrote Emma? Jane Austen."]
+    texts = [f"{prose(dice, 50)} {inside} {prose(dice, 50)}" for inside in (items[0], items[1].lower(), items[0][:-6], "")]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
+
+
 def test_packing_keeps_every_token_and_fills_sequences(spark):
     from tokenizers import Tokenizer
 
