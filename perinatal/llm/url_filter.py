@@ -105,7 +105,9 @@ def judge(pages: DataFrame, rules: Sequence[HostRule], blocked: Sequence[str] =
     an empty host and path. Each input row gives one row, repeated ones too.
     """
     by_length = sorted(rules, key=lambda r: (-len(r.name), r.name))
-    automaton = GlobAutomaton.of([g for rule in by_length for g in rule.globs] + list(blocked))
+    # a URL without a path stands for the path "/", which a glob of a host and any path matches by its host alone
+    hosts_only = [g.rstrip("*").removesuffix("/") for g in blocked if g.rstrip("*").find("/") == len(g.rstrip("*")) - 1]
+    automaton = GlobAutomaton.of([g for rule in by_length for g in rule.globs] + [*blocked, *hosts_only])
     names = np.array([r.name for r in by_length] + [None, None], dtype=object)
     verdicts = np.array([r.verdict for r in by_length] + ["block", "allow"], dtype=object)
 

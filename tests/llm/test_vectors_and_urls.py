@@ -48,5 +48,5 @@ def test_rules_match_a_plain_reading(spark):
         host, path = (found[1].lower(), found[2]) if found else ("", "")
         fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
         best = max(fits, key=lambda r: len(r.name), default=None)
-        verdict = best.verdict if best else "block" if "casino" in host and path else "allow"
+        verdict = best.verdict if best else "block" if "casino" in host else "allow"
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, best and best.name, verdict)
