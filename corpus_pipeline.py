@@ -28,9 +28,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without letters and, if any language is labelled, those in none of the labelled ones."""
     model = language_id.fit(docs.select("text", "lang"))
-    return _without(docs, language_id.identify(docs, model).where("lang_pred = 'und'"))
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    unknown = (F.col("lang_pred") == "und") | (F.col("bits_per_letter") > language_id.MAX_BITS)
+    return _without(docs, language_id.identify(docs, model).where(unknown))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

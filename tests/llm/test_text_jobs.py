@@ -11,6 +11,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from perinatal.llm import (
     decontamination,
     jaccard_join,
@@ -72,6 +73,15 @@ def test_held_out_documents_are_classified(spark, data_root):
         assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.95
 
 
+def test_only_texts_in_no_labelled_language_are_dropped(spark):
+    dice = random.Random(7)
+    texts = [prose(dice, 80) for _ in range(40)] + ["zqxv wjyq vvzx qjwz xyvq " * 5, "Все люди рождаются свободными", "12 345", None]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 40, "en"))
+    kept = lambda d: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, d, "").collect()}
+    assert kept(docs) == set(range(40))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == set(range(42))
+
+
 def test_toxic_spans_point_at_the_words(spark):
     dice = random.Random(2)
     texts = [prose(dice, 60) + ("." if i % 3 else " grumblefink. ") + prose(dice, 40) for i in range(240)]
