@@ -6,8 +6,8 @@ as its worst sentence: the probability that at least one of its words is toxic.
 
 A word is known by its spelling and by its first letters, so that unseen endings of a known stem count.
 
-Labels exist for documents only, so the training words get theirs from them: the fewest words and stems
-that account for the toxic documents and hardly occur in clean ones are tagged toxic where they occur.
+Labels exist for documents only, so the training words get theirs from them: words and stems that occur in
+more toxic documents than luck explains, and hardly in clean ones, are tagged toxic where they occur.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from perinatal.llm.words import PLAIN, hash_words, text_slices
 PER_CLASS = 1500
 VOCABULARY = 4096
 MAX_RUN = 64
+#: Chance at which a harmless word's texts may all be toxic by luck.
+LUCK = 2e-4
 STEMS = (4, 5, 6, 7)
 #: Texts that begin with the same so many words count as copies of one another.
 OPENING = 8
@@ -146,27 +148,17 @@ def forward_backward(grid: np.ndarray, live: np.ndarray, steps: np.ndarray) -> t
 
 
 def toxic_words(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Hashes of the fewest words that account for the toxic texts, given each text's distinct words."""
+    """Hashes of the words that tell toxic texts from clean ones, given each text's distinct words."""
     if not toxic.any() or toxic.all():
         return np.zeros(0, np.uint64)
     text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     words, which = np.unique(np.concatenate(texts), return_inverse=True)
     in_clean = np.bincount(which[~toxic[text_of]], minlength=len(words)) / (~toxic).sum()
     in_toxic = np.bincount(which[toxic[text_of]], minlength=len(words)) / toxic.sum()
-    telling = in_toxic >= 20 * in_clean + 2.5 / toxic.sum()
-    keep = telling[which] & toxic[text_of]
-    which, text_of = which[keep], text_of[keep]
-    open_texts, chosen = toxic.copy(), []
-    while len(which):
-        gain = np.bincount(which[open_texts[text_of]], minlength=len(words))
-        best = int(gain.argmax())
-        if gain[best] < max(3, 0.02 * toxic.sum()):
-            break
-        chosen.append(best)
-        open_texts[text_of[which == best]] = False
-    if chosen:  # words as common as the chosen ones, which those happened to leave little to explain
-        chosen = np.union1d(chosen, np.flatnonzero(telling & (in_toxic >= np.median(in_toxic[chosen]) / 2)))
-    return words[np.array(chosen, int)]
+    # a number of texts, not a share of them, so that words of languages with few toxic texts count too
+    support = max(3, int(np.ceil(np.log(LUCK) / np.log(toxic.mean()))))
+    telling = in_toxic >= 20 * in_clean + (support - 0.5) / toxic.sum()
+    return words[telling]
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, rounds: int = 50) -> Tagger:

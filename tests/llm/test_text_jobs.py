@@ -93,6 +93,16 @@ def test_toxic_spans_point_at_the_words(spark):
         assert (row.score >= 0.7) == (row.doc_id % 3 == 0)
 
 
+def test_toxic_words_of_a_rare_language_are_learned():
+    import numpy as np
+
+    dice = np.random.default_rng(8)
+    toxic = np.arange(2500) < 500
+    telling = [1] * 491 + [2] * 9 + [3] * 2000
+    texts = [np.unique(np.append(dice.integers(10, 500, 40), word)).astype(np.uint64) for word in telling]
+    assert toxicity.toxic_words(texts, toxic).tolist() == [1, 2]
+
+
 @pytest.mark.parametrize(("n", "least"), [(3, Fraction(9, 10)), (5, Fraction(4, 5))])
 def test_similar_documents_match_all_pairs(spark, n, least):
     dice, texts = random.Random(3), []
