@@ -3,11 +3,16 @@
 Texts are cut into lines, paragraphs and sentences, each normalised to lower-case words. A passage is compared
 only with templates of a size that can still reach the threshold: with a share ``t`` of common bigrams required,
 sizes may differ by a factor of ``(2 - t) / t`` at most. All steps are built-in SQL functions.
+
+A passage that reaches the threshold shares at least ``t / (2 - t)`` of the template's bigrams. So each template
+has some words of which any such passage holds one, and passages without any of them are not compared.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +20,6 @@ from pyspark.sql import functions as F
 from perinatal.llm.licenses import TEMPLATES
 
 MIN_DICE = 0.7
-#: A passage without any of these beginnings of words misses too many bigrams of every template.
-MARKERS = ("licen", "permi", "redistribut")
 
 
 def word_bigrams(text: Column) -> Column:
@@ -26,6 +29,18 @@ def word_bigrams(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(pairs, lambda p: p["b"].isNotNull()), lambda p: F.concat_ws(" ", p["a"], p["b"])))
 
 
+def markers(template: str, least: float) -> set[str]:
+    """Words of a template, longest first, without which too few of its bigrams are left to reach ``least``."""
+    words = re.findall(r"[^\W_]+", template.lower())
+    pairs = set(pairwise(words))
+    needed, found = len(pairs) * least / (2 - least), set()
+    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        if sum(found.isdisjoint(p) for p in pairs) < needed - 1e-9:
+            break
+        found.add(word)
+    return found
+
+
 def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = MIN_DICE) -> DataFrame:
     """Licences named in each text: (doc_id, license, dice, passage), one row per document and licence.
 
@@ -35,14 +50,16 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
     spark = documents.sparkSession
     known = spark.createDataFrame(list(templates), "license string, template string")
     known = known.select("license", word_bigrams(F.col("template")).alias("wanted")).withColumn("size", F.size("wanted"))
-    marked = "(?i)" + "|".join(MARKERS)
+    words = "|".join(sorted(set().union(*(markers(template, least) for _, template in templates))))
+    marked = lambda text: F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])")
     text = F.col("text").cast("string")
-    lines = F.filter(F.split(text, r"\n"), lambda line: line.rlike(marked))
-    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?:;])\s+")))
-    paragraphs = F.split(text, r"\n\s*\n")
-    passages = F.filter(F.array_distinct(F.concat(lines, sentences, paragraphs)), lambda p: p.rlike(marked))
+    lines = F.filter(F.split(text, r"\n"), marked)
+    paragraphs = F.filter(F.split(text, r"\n\s*\n"), marked)
+    # of lines and of paragraphs, as a sentence may go on in the next line or follow a line without a full stop
+    sentences = F.flatten(F.transform(F.concat(lines, paragraphs), lambda p: F.split(p, r"(?<=[.!?:;])\s+")))
+    passages = F.array_distinct(F.concat(lines, paragraphs, F.filter(sentences, marked)))
     found = (
-        documents.where(text.rlike(marked))
+        documents.where(marked(text))
         .select("doc_id", F.explode(passages).alias("passage"))
         .withColumn("bigrams", word_bigrams(F.col("passage")))
     )

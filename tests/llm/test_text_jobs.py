@@ -197,3 +197,11 @@ def test_license_notices_are_found(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore.", "A licence to dream, permitted by none.", "released UNDER the mit license"]
     got = {(r.doc_id, r.license, r.dice) for r in license_scan.scan(documents(spark, texts)).collect()}
     assert got == {(0, "MIT", 1.0), (2, "MIT", 1.0)}
+
+
+def test_license_notices_need_no_common_word_and_may_wrap(spark):
+    gpl = next(t for name, t in license_scan.TEMPLATES if name == "GPL-3.0" and t.startswith("This program"))
+    wrapped = "# Tool for this and that.\n# " + gpl.replace(" the ", " the\n# ") + "\n# It comes with a manual of many\n# pages. " + "Read it well. " * 30
+    texts = ["Released under CC BY-NC 4.0.", "Some text. All rights reserved.", wrapped]
+    got = {(r.doc_id, r.license) for r in license_scan.scan(documents(spark, texts)).collect()}
+    assert got == {(0, "CC-BY-NC-4.0"), (1, "All-Rights-Reserved"), (2, "GPL-3.0")}
