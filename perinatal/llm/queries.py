@@ -16,6 +16,7 @@ from perinatal.llm import (
     license_scan,
     packing,
     quality,
+    resampling,
     toxicity,
     url_filter,
     vector_search,
@@ -109,3 +110,9 @@ def document_log_scores(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces packed into sequences of 1024 tokens."""
     return packing.pack(read(spark, root, "documents"), tokenizer_file())
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    words = resampling.Features(longest=1, buckets=10_000)
+    return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=10, seed=2024, features=words)
