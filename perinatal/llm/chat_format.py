@@ -41,11 +41,15 @@ _UNESCAPE = re.compile(_CONTROLS.replace(r"(?:\\*)", r"(?:\\+)"))
 
 def escape(text: str) -> str:
     """``text`` without control strings."""
+    if "<" not in text and "[" not in text:
+        return text
     return _ESCAPE.sub(lambda found: found[0] + "\\", text)
 
 
 def unescape(text: str) -> str:
     """Take back :func:`escape`."""
+    if "\\" not in text:
+        return text
     return _UNESCAPE.sub(lambda found: found[0][:-1], text)
 
 
@@ -123,7 +127,7 @@ def format_conversations(conversations: DataFrame, ranks_file: str) -> DataFrame
         def rows() -> Iterator[tuple]:
             for conv_id, turns in groupby(rows_of(batches), key=lambda row: row[0]):
                 for part, (n, ids, mask) in enumerate(_assembled((role, np.frombuffer(ids, kind)) for *_, role, _, ids in turns)):
-                    yield conv_id, part, n, ids.tolist(), mask.tolist()
+                    yield conv_id, part, n, ids.astype(np.int32), mask
 
         return batches_of(rows(), _FORMATTED)
 
@@ -135,6 +139,15 @@ def format_conversations(conversations: DataFrame, ranks_file: str) -> DataFrame
     return in_order.mapInArrow(assemble, "conv_id long, part int, n_turns int, ids array<int>, loss_mask array<byte>")
 
 
+def _numbers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(conv_id, ids, loss mask) of every row, the lists as views of the batch."""
+    for batch in batches:
+        lists = [batch.column(name) for name in ("ids", "loss_mask")]
+        values, bounds = [x.values.to_numpy() for x in lists], [x.offsets.to_pylist() for x in lists]
+        for k, conv_id in enumerate(batch.column("conv_id").to_pylist()):
+            yield conv_id, *(v[b[k] : b[k + 1]] for v, b in zip(values, bounds, strict=True))
+
+
 def read_turns(ids: np.ndarray, codec: Codec) -> Iterator[tuple[str, str]]:
     """The (role, text) of every turn in a row's ids, still escaped."""
     starts, messages, ends = (np.flatnonzero(ids == mark) for mark in (codec.start, codec.message, codec.end))
@@ -166,15 +179,14 @@ def digest(formatted: DataFrame, ranks_file: str) -> DataFrame:
         codec = Codec(ranks_file)
 
         def digests() -> Iterator[tuple]:
-            for conv_id, parts in groupby(rows_of(batches), key=lambda row: row[0]):
+            for conv_id, parts in groupby(_numbers(batches), key=lambda row: row[0]):
                 n_turns = loss_chars = chars = 0
                 turns, loss = hashlib.sha256(), hashlib.sha256()
-                for *_, ids, mask in parts:
-                    ids = np.array(ids)
+                for _, ids, mask in parts:
                     for role, text in read_turns(ids, codec):
                         turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
                         n_turns, chars = n_turns + 1, chars + len(role) + len(text) + marks
-                    for text in trained_texts(ids, np.array(mask, np.int8), codec):
+                    for text in trained_texts(ids, mask, codec):
                         loss.update(text.encode())
                         loss_chars += len(text)
                 yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars

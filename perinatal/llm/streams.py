@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 BATCH_ROWS = 1000
@@ -30,7 +31,7 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     chars = 0
     for row in rows:
         held.append(row)
-        chars += sum(len(value) for value in row if isinstance(value, (str, bytes, list)))
+        chars += sum(len(value) for value in row if isinstance(value, (str, bytes, list, np.ndarray)))
         if len(held) >= BATCH_ROWS or chars >= BATCH_CHARS:
             yield batch(held)
             held, chars = [], 0
