@@ -53,6 +53,11 @@ def boundary_diff(unit: str, a: Column | str, b: Column | str) -> Column:
     return fns[unit](a, b)
 
 
+def unit_number(unit: str, ts: Column | str) -> Column:
+    """The number of the calendar unit that holds ``ts``; two times' numbers differ by the boundaries between them."""
+    return boundary_diff(unit, F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+
+
 def _micros_of_day(ts: Column) -> Column:
     seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with microsecond fraction
     return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000 + (seconds * 1_000_000).cast("bigint")

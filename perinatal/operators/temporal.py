@@ -1,30 +1,29 @@
 """Operators for events relative to an anchor time.
 
-All operators are compositions of DataFrame joins, aggregates and windows:
+All operators are compositions of DataFrame joins, aggregates and windows. Groups may be
+very uneven: one patient, stay or order can hold a large share of all rows.
 
-* ``anchor_join`` / ``window_join``: equi-join on the entity key plus a time test
-  against the anchor (for left joins the test stays in the join condition).
+* ``range_join`` / ``window_join``: equi-join on the entity key and on a bucket of time, then
+  the exact test. An event only meets the anchors whose window touches its bucket.
 * ``latest_per_group`` / ``first_per_group``: the top row per group as one
   aggregate of ``max``/``min`` over a struct of (order keys, payload). The
   aggregate is computed partially on the map side, so a group holding a third of
   all rows never lands in one task.
-* ``sequence_events``: row numbers from the first and from the last event per
-  group. A plain window would sort a hot group in a single task, so rows are range
-  partitioned on (group, order) first, numbered inside each range, and shifted by
-  the counts of the earlier ranges of the same group.
-* ``next_event``: the following row of a group, by joining row n to row n + 1 on
-  the unique (group, row number) pair.
+* ``sequence_events``, ``next_event``, ``previous_event``: a plain window would sort a hot group
+  in a single task, so the windows run over (group, bucket of time). What a bucket must know
+  of the others (how many rows come before it, the first row after it) is a small aggregate;
+  it joins the bucket as one more row, which the window reads and the result leaves out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perinatal.functions.time import boundary_diff
-from perinatal.sources.sinks import cut_lineage
+from perinatal.functions.time import elapsed_micros, minute_boundaries, unit_number
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -44,49 +43,46 @@ _OPS = {
 }
 
 
-def anchor_join(
-    anchors: DataFrame,
-    events: DataFrame,
-    on: Sequence[str] | Column,
-    ts: Column,
-    anchor: Column,
-    op: str,
-    how: str = "inner",
+def anchor_join(anchors: DataFrame, events: DataFrame, on: Sequence[str], ts: str, anchor: str, op: str, how: str = "inner") -> DataFrame:
+    """Join events to anchors on shared keys, keeping events with ``ts <op> anchor``.
+
+    The time test is part of the join condition, so a left join keeps anchors without qualifying events.
+    """
+    cond = _OPS[op](events[ts], anchors[anchor])
+    for key in on:
+        cond = cond & (anchors[key] == events[key])
+    joined = anchors.join(events, cond, how)
+    for key in on:
+        joined = joined.drop(events[key])
+    return joined
+
+
+def range_join(
+    anchors: DataFrame, events: DataFrame, on: Sequence[str], position: Column, low: Column, high: Column, width: int
 ) -> DataFrame:
-    """Join events to anchors on keys, keeping events with ``ts <op> anchor``.
+    """Inner join of events to the anchors with equal ``on`` and ``low <= position <= high`` (whole numbers).
 
-    ``on`` is a list of shared key names or a join Column. The time test is part of
-    the join condition, so a left join keeps anchors without qualifying events.
+    Positions are cut into buckets of ``width``. An anchor is repeated for each bucket that its range touches, which is at
+    most two where ``width`` is at least the range, and rows meet by key and bucket. Rows with a null bound, position
+    or key match nothing. Other columns must differ between the two sides.
     """
-    if isinstance(on, Column):
-        cond = on
-    else:
-        cond = None
-        for k in on:
-            c = anchors[k] == events[k]
-            cond = c if cond is None else cond & c
-    return anchors.join(events, cond & _OPS[op](ts, anchor), how)
+    buckets = F.sequence(F.floor(low / F.lit(width)), F.floor(high / F.lit(width)))
+    ranged = anchors.withColumns({"_low": low, "_high": high, "_bucket": F.explode(buckets)})
+    placed = events.withColumn("_position", position).withColumn("_bucket", F.floor(F.col("_position") / F.lit(width)))
+    joined = ranged.join(placed, [*on, "_bucket"], "inner").where(F.col("_position").between(F.col("_low"), F.col("_high")))
+    return joined.drop("_low", "_high", "_position", "_bucket")
 
 
 def window_join(
-    anchors: DataFrame,
-    events: DataFrame,
-    on: Column,
-    ts: Column,
-    anchor: Column,
-    unit: str,
-    lo: int | None,
-    hi: int | None,
-    how: str = "inner",
+    anchors: DataFrame, events: DataFrame, on: Sequence[str], ts: str, anchor: str, op: str, unit: str, lo: int, hi: int
 ) -> DataFrame:
-    """Equi-join plus a calendar-boundary range: ``lo <= boundaries(ts, anchor) <= hi``."""
-    n = boundary_diff(unit, ts, anchor)
-    cond = on
-    if lo is not None:
-        cond = cond & (n >= lo)
-    if hi is not None:
-        cond = cond & (n <= hi)
-    return anchors.join(events, cond, how)
+    """Events within a range of calendar boundaries of an anchor: ``lo <= boundaries from ts to anchor <= hi`` and ``ts <op> anchor``.
+
+    Events after the anchor have negative counts, so "4 to 48 hours after" is ``lo=-48, hi=-4``.
+    """
+    at = unit_number(unit, anchor)
+    joined = range_join(anchors, events, on, unit_number(unit, ts), at - F.lit(hi), at - F.lit(lo), hi - lo + 1)
+    return joined.where(_OPS[op](F.col(ts), F.col(anchor)))
 
 
 def _top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str], fn) -> DataFrame:
@@ -106,99 +102,117 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return _top_per_group(df, keys, order, payload, F.min)
 
 
+def _bucket_of(df: DataFrame, order: Sequence[str], bucket: Column | None) -> Column:
+    """``bucket``, or the day of the first order column."""
+    return F.to_date(F.col(order[0])) if bucket is None else bucket
+
+
 def sequence_events(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    num_ranges: int | None = None,
+    bucket: Column | None = None,
     row_num: str = "row_num",
     rev_row_num: str | None = "rev_row_num",
 ) -> DataFrame:
     """Number rows per group from the earliest (``row_num``) and latest (``rev_row_num``).
 
     ``order`` must make rows unique within a group (add tiebreak columns), so the
-    numbering is deterministic. NULL sorts lowest.
+    numbering is deterministic. NULL sorts lowest. ``bucket`` must not fall where ``order``
+    rises; by default it is the day of the first order column.
 
-    Range bounds are sampled from the input, whose row order after a shuffle is
-    not fixed, so the range-numbered rows are written once to the shared
-    checkpoint folder; the per-range counts and the final numbers are read from
-    that copy and always agree, also when tasks are retried.
+    Rows are numbered inside (group, bucket), starting from the number of rows in the
+    group's earlier buckets.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn("_range", F.spark_partition_id())
-    w = Window.partitionBy(*keys, "_range").orderBy(*_cols(order))
-    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(w)))
-    counts = local.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = counts.select(
-        *keys,
-        "_range",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(whole).alias("_total"),
+    rows = df.withColumn("_bucket", _bucket_of(df, order, bucket))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    starts = (
+        rows.groupBy(*keys, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            *keys,
+            "_bucket",
+            (F.sum("_n").over(by_bucket) - F.col("_n")).alias("_before"),
+            F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
+        )
     )
-    joined = local.join(offsets, [*keys, "_range"], "inner")
-    out = joined.withColumn(row_num, (F.col("_offset") + F.col("_local")).cast("int"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(F.col("_before").isNull(), *order).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = rows.unionByName(starts, allowMissingColumns=True).withColumns(
+        {"_number": F.sum(F.coalesce("_before", F.lit(1))).over(inside), "_size": F.max("_total").over(inside)}
+    )
+    out = numbered.where(F.col("_before").isNull()).withColumn(row_num, F.col("_number").cast("int"))
     if rev_row_num:
-        out = out.withColumn(rev_row_num, (F.col("_total") - F.col(row_num) + 1).cast("int"))
-    return out.drop("_range", "_local", "_offset", "_total")
+        out = out.withColumn(rev_row_num, (F.col("_size") - F.col("_number") + 1).cast("int"))
+    return out.drop("_bucket", "_before", "_total", "_number", "_size")
 
 
-def next_event(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    prefix: str = "next_",
-    num_ranges: int | None = None,
+def _neighbour(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], prefix: str, bucket: Column | None, following: bool
 ) -> DataFrame:
-    """Attach the ``carry`` columns of the following row in the group as ``next_*``.
+    """Attach columns of the row after (or before) each row of a group.
 
-    Rows are numbered with ``sequence_events`` and row n joins row n + 1 on the
-    unique (keys, row number) pair, so no group is gathered into one task.
+    The row at a bucket's edge has its neighbour in the next bucket that holds rows, so each
+    bucket's nearest row is copied there first.
     """
-    numbered = sequence_events(df, keys, order, num_ranges=num_ranges, row_num="_seq", rev_row_num=None)
-    nxt = numbered.select(*keys, (F.col("_seq") - 1).alias("_seq"), *[F.col(c).alias(prefix + c) for c in carry])
-    return numbered.join(nxt, [*keys, "_seq"], "left").drop("_seq")
+    rows = df.withColumn("_bucket", _bucket_of(df, order, bucket)).withColumn("_guest", F.lit(False))
+    nearest = F.min if following else F.max
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket" if following else F.desc("_bucket"))
+    columns = list(dict.fromkeys([*order, *carry]))
+    guests = (
+        rows.groupBy(*keys, "_bucket")
+        .agg(nearest(F.struct(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)])).alias("_row"))
+        .withColumns({"_place": F.row_number().over(by_bucket), "_bucket": F.lag("_bucket").over(by_bucket)})
+        .where(F.col("_place") > 1)
+        .select(*[k for k in keys if k not in columns], "_bucket", F.lit(True).alias("_guest"), *[F.col(f"_row._c{i}").alias(c) for i, c in enumerate(columns)])
+    )
+    # a guest comes after all rows of its bucket, or before them
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(F.col("_guest") if following else F.desc("_guest"), *order)
+    step = F.lead if following else F.lag
+    joined = rows.unionByName(guests, allowMissingColumns=True).withColumns({prefix + c: step(c).over(inside) for c in carry})
+    return joined.where(~F.col("_guest")).drop("_guest", "_bucket")
 
 
-def previous_event(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    prefix: str = "previous_",
-    num_ranges: int | None = None,
+def next_event(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], prefix: str = "next_", bucket: Column | None = None
 ) -> DataFrame:
-    """Attach the ``carry`` columns of the preceding row in the group as ``previous_*``."""
-    numbered = sequence_events(df, keys, order, num_ranges=num_ranges, row_num="_seq", rev_row_num=None)
-    prv = numbered.select(*keys, (F.col("_seq") + 1).alias("_seq"), *[F.col(c).alias(prefix + c) for c in carry])
-    return numbered.join(prv, [*keys, "_seq"], "left").drop("_seq")
+    """Attach the ``carry`` columns of the following row in the group as ``next_*``; order and buckets as in ``sequence_events``."""
+    return _neighbour(df, keys, order, carry, prefix, bucket, following=True)
 
 
-def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str], latest: bool = True) -> DataFrame:
-    """The latest (or earliest) row per group by ``order``; NULL sorts lowest."""
-    return (latest_per_group if latest else first_per_group)(df, keys, order, payload)
+def previous_event(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], prefix: str = "previous_", bucket: Column | None = None
+) -> DataFrame:
+    """Attach the ``carry`` columns of the preceding row in the group as ``previous_*``."""
+    return _neighbour(df, keys, order, carry, prefix, bucket, following=False)
 
 
 def asof_latest(
     anchors: DataFrame,
     events: DataFrame,
-    on: Sequence[str] | Column,
-    ts: Column,
-    anchor: Column,
+    on: Sequence[str],
+    ts: str,
+    anchor: str,
     op: str,
     group: Sequence[str],
-    order: Sequence[str | Column],
+    ties: Sequence[str | Column],
     payload: Sequence[str],
+    max_age: dt.timedelta | None = None,
 ) -> DataFrame:
-    """Backward as-of join: per anchor and ``group``, the latest event with ``ts <op> anchor``.
+    """As-of join: per ``group`` of anchors, the nearest event with ``ts <op> anchor``, at most ``max_age`` away (the limit included).
 
-    An equi-join on the entity key with the time test in the condition, then one
-    partial aggregation per (anchor, group); no window, no sort of a group.
+    ``<`` and ``<=`` look back for the latest event, ``>`` and ``>=`` ahead for the earliest. Among equal times the greatest
+    ``ties`` wins. With a limit, events only meet the anchors whose window touches their bucket of time. One partial
+    aggregation per group picks the event; no group is sorted.
     """
-    return latest_per_group(anchor_join(anchors, events, on, ts, anchor, op), group, order, payload)
+    if max_age is None:
+        kept = anchor_join(anchors, events, on, ts, anchor, op)
+    else:
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        at, reach = elapsed_micros(epoch, anchor), max_age // dt.timedelta(microseconds=1)
+        low, high = (at - F.lit(reach), at) if op in ("<", "<=") else (at, at + F.lit(reach))
+        kept = range_join(anchors, events, on, elapsed_micros(epoch, ts), low, high, reach + 1).where(_OPS[op](F.col(ts), F.col(anchor)))
+    nearness = F.col(ts) if op in ("<", "<=") else elapsed_micros(ts, anchor)
+    return latest_per_group(kept, group, [nearness, *ties], payload)
 
 
 def linked_records(
@@ -229,8 +243,6 @@ def integrate_rate(rate: Column, single: Column, start: Column, stop: Column, fa
     Minutes count minute boundaries crossed, or with ``elapsed`` the time that really passed. Summing these and dividing by 60 once
     keeps totals exact.
     """
-    from perinatal.functions.time import elapsed_micros, minute_boundaries
-
     if elapsed:
         minutes = (elapsed_micros(start, stop) / F.lit(60_000_000)).cast("decimal(14,6)")
     else:

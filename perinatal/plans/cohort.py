@@ -199,19 +199,22 @@ def length_of_stay(src: Sources, cfg: Config) -> DataFrame:
 def interdelivery_intervals(src: Sources, cfg: Config) -> DataFrame:
     """For each delivery stay with an earlier stay of the same mother, the previous stay and days since.
 
-    Uses every delivery stay, not only the study window. Stays are sequenced per
-    mother by (D, stay id) and each joins its predecessor, so no pairs are formed.
+    Uses every delivery stay, not only the study window. Stays of one mother with the same D are one
+    event and share the previous one; of several previous stays with the same D, the greatest id is named.
     """
     all_stays = (
         _collapse_deliveries(delivery_rows(src, cfg, windowed=False))
         .select("pat_id", "pat_enc_csn_id", F.col("ob_delivery_date").alias("d_time"))
         .where(F.col("d_time").isNotNull())
     )
-    prev = previous_event(all_stays, ["pat_id"], ["d_time", "pat_enc_csn_id"], ["pat_enc_csn_id", "d_time"])
-    return prev.where(F.col("previous_pat_enc_csn_id").isNotNull()).select(
+    births = all_stays.groupBy("pat_id", "d_time").agg(
+        F.collect_list("pat_enc_csn_id").alias("stays"), F.max("pat_enc_csn_id").alias("last_csn")
+    )
+    prev = previous_event(births, ["pat_id"], ["d_time"], ["last_csn", "d_time"], bucket=F.year("d_time"))
+    return prev.where(F.col("previous_last_csn").isNotNull()).select(
         "pat_id",
-        "pat_enc_csn_id",
-        F.col("previous_pat_enc_csn_id").alias("previous_csn"),
+        F.explode("stays").alias("pat_enc_csn_id"),
+        F.col("previous_last_csn").alias("previous_csn"),
         elapsed_unit("day", "previous_d_time", "d_time").cast("int").alias("days_since"),
     )
 

@@ -4,7 +4,7 @@ flowsheet data-quality reports.
 Flowsheets are the largest source, and one long stay can hold a large share of
 all rows. Every per-stay feature is therefore one conditional aggregate (partial
 aggregation on the map side) rather than a window over the stay's rows; only the
-explicit row-numbering job sequences rows, with range partitioning.
+explicit row-numbering job sequences rows, day by day.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from perinatal.functions.parse import convert_unit, is_decimal_text, pressure_pa
 from perinatal.functions.text import ci_key, contains_ci, equals_ci
 from perinatal.functions.time import elapsed_unit, month_boundaries
 from perinatal.operators.relational import extreme_of, measure_aggs, pivot_measures, pivot_sum
-from perinatal.operators.temporal import latest_per_group, sequence_events
+from perinatal.operators.temporal import asof_latest, sequence_events
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -51,7 +51,7 @@ def _stay_values(src: Sources, cfg: Config, measures: list[str] | None) -> DataF
     if measures is not None:
         fv = fv.where(F.col("flo_meas_id").isin(measures))
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time", "a_time")
-    part = F.pmod(F.xxhash64("fsd_id", "line", "recorded_time"), F.lit(STAY_PARTS)).cast("int")
+    part = F.pmod(F.xxhash64("entry_time", "line", "meas_value"), F.lit(STAY_PARTS)).cast("int")
     parts = a.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(STAY_PARTS - 1))))
     return fv.drop("pat_id").withColumn("_part", part).join(parts, ["pat_enc_csn_id", "_part"], "inner").drop("_part")
 
@@ -332,13 +332,15 @@ def postpartum_vitals(src: Sources, cfg: Config) -> DataFrame:
 
 def latest_vital_before_admission(src: Sources, cfg: Config) -> DataFrame:
     """As-of join: per cohort stay and measure, the patient's latest value entered before admission."""
-    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "a_time")
-    fv = src.flowsheet_values.select("pat_id", "flo_meas_id", "entry_time", "recorded_time", "line", "meas_value")
-    rows = a.join(fv, (a["pat_id"] == fv["pat_id"]) & (fv["entry_time"] < a["a_time"]), "inner").drop(fv["pat_id"])
-    top = latest_per_group(
-        rows,
+    top = asof_latest(
+        anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "a_time"),
+        src.flowsheet_values.drop("pat_enc_csn_id"),
+        ["pat_id"],
+        "entry_time",
+        "a_time",
+        "<",
         ["pat_enc_csn_id", "flo_meas_id", "a_time"],
-        ["entry_time", "recorded_time", "line", "meas_value"],
+        ["recorded_time", "line", "meas_value"],
         ["entry_time", "meas_value"],
     )
     return top.select(

@@ -16,6 +16,7 @@ from perinatal.config import Config
 from perinatal.functions.codes import matches_code_set, normalize_icd10
 from perinatal.functions.time import elapsed_micros
 from perinatal.operators.relational import code_flags, count_or_zero, unique_lookup
+from perinatal.operators.temporal import anchor_join
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -173,10 +174,7 @@ def earliest_codes(src: Sources) -> DataFrame:
 def diagnosis_flags(src: Sources, cfg: Config) -> DataFrame:
     """Forty 0/1 diagnosis flags per cohort stay from diagnoses dated before delivery."""
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
-    codes = earliest_codes(src)
-    rows = a.join(codes, (a["pat_id"] == codes["pat_id"]) & (codes["first_date"] < a["d_time"]), "inner").drop(
-        codes["pat_id"]
-    )
+    rows = anchor_join(a, earliest_codes(src), ["pat_id"], "first_date", "d_time", "<")
     return code_flags(rows, ["pat_id", "pat_enc_csn_id"], "code", cfg.diagnosis_sets)
 
 
@@ -219,8 +217,7 @@ def code_set_matches(src: Sources, cfg: Config) -> DataFrame:
 def top_prior_diagnoses(src: Sources, cfg: Config, k: int = 25) -> DataFrame:
     """The ``k`` codes carried by the most cohort deliveries before delivery (ties to the smaller code)."""
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
-    codes = earliest_codes(src)
-    rows = a.join(codes, (a["pat_id"] == codes["pat_id"]) & (codes["first_date"] < a["d_time"]), "inner")
+    rows = anchor_join(a, earliest_codes(src), ["pat_id"], "first_date", "d_time", "<")
     counts = rows.groupBy(F.col("code").alias("icd10_code")).agg(F.count(F.lit(1)).alias("n_deliveries"))
     top = counts.orderBy(F.col("n_deliveries").desc(), F.col("icd10_code").asc()).limit(k)
     # the window runs over the k kept rows only

@@ -1,8 +1,8 @@
 """Lab jobs: pregnancy labs, pre-delivery analytes, blood type, postpartum labs,
 as-of lookups, the current version of corrected results, and range summaries.
 
-Lab results join the cohort by patient, with the time window in the join
-condition. Per-component "latest" picks are aggregates of ``max`` over a struct
+Lab results join the cohort by patient and time bucket, so a result only meets
+the deliveries whose window may hold it. Per-component "latest" picks are aggregates of ``max`` over a struct
 (order keys, value), computed partially before the shuffle.
 """
 
@@ -15,9 +15,9 @@ from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.parse import to_double
 from perinatal.functions.text import equals_ci
-from perinatal.functions.time import elapsed_unit, hour_boundaries, month_boundaries
+from perinatal.functions.time import elapsed_unit, hour_boundaries
 from perinatal.operators.relational import merge_synonyms
-from perinatal.operators.temporal import asof_latest
+from perinatal.operators.temporal import anchor_join, asof_latest, latest_per_group, window_join
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -26,24 +26,20 @@ HEMOGLOBIN = C.LAB_ANALYTES["hemoglobin"]
 HEMATOCRIT = C.LAB_ANALYTES["hematocrit"]
 
 
-def _patient_labs(src: Sources, cfg: Config, cond, components: list[int] | None = None) -> DataFrame:
-    """The patient's lab results (any encounter) joined to each cohort stay under ``cond(labs, anchors)``."""
-    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time", "a_time")
+def _patient_labs(src: Sources, components: list[int] | None = None) -> DataFrame:
+    """Lab results of patients from any encounter, without the encounter's id."""
     labs = src.lab_results.drop("pat_enc_csn_id")
-    if components is not None:
-        labs = labs.where(F.col("component_id").isin(components))
-    return a.join(labs, (a["pat_id"] == labs["pat_id"]) & cond(labs, a), "inner").drop(labs["pat_id"])
+    return labs if components is None else labs.where(F.col("component_id").isin(components))
+
+
+def _deliveries(src: Sources, cfg: Config) -> DataFrame:
+    return anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
 
 
 def pregnancy_labs(src: Sources, cfg: Config) -> DataFrame:
     """Group B strep status and the latest glucose tolerance results ordered during pregnancy."""
     comps = [C.GBS_COMPONENT, *C.GLUCOSE_TOLERANCE.values()]
-    rows = _patient_labs(
-        src,
-        cfg,
-        lambda labs, a: (labs["order_inst"] < a["d_time"]) & (month_boundaries(labs["order_inst"], a["d_time"]) <= 9),
-        comps,
-    )
+    rows = window_join(_deliveries(src, cfg), _patient_labs(src, comps), ["pat_id"], "order_inst", "d_time", "<", "month", 0, 9)
     v = F.col("ord_value")
     gbs = F.when(equals_ci(v, "Positive"), 1).when(equals_ci(v, "Negative"), 0)
     order = [F.col("order_inst"), F.col("result_time"), F.col("line"), v]
@@ -58,22 +54,15 @@ def pregnancy_labs(src: Sources, cfg: Config) -> DataFrame:
     )
 
 
-def _month_before_delivery(labs, a):
-    return (labs["order_inst"] <= a["d_time"]) & (month_boundaries(labs["order_inst"], a["d_time"]) <= 1)
+def _month_before_delivery(src: Sources, cfg: Config) -> DataFrame:
+    """Results ordered by delivery, in its calendar month or the one before."""
+    return window_join(_deliveries(src, cfg), _patient_labs(src), ["pat_id"], "order_inst", "d_time", "<=", "month", 0, 1)
 
 
 def predelivery_labs(src: Sources, cfg: Config) -> DataFrame:
     """Latest result per component within one month boundary of delivery, merged into analytes as text."""
-    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
-    labs = src.lab_results.drop("pat_enc_csn_id").withColumnRenamed("pat_id", "lab_pat_id")
-    on = (a["pat_id"] == labs["lab_pat_id"]) & (month_boundaries(labs["order_inst"], a["d_time"]) <= 1)
-    kept = asof_latest(
-        a,
-        labs,
-        on,
-        labs["order_inst"],
-        a["d_time"],
-        "<=",
+    kept = latest_per_group(
+        _month_before_delivery(src, cfg),
         ["pat_id", "pat_enc_csn_id", "component_id", "d_time"],
         ["order_inst", "result_time", "line", "ord_value"],
         ["order_inst", "ord_value"],
@@ -92,7 +81,7 @@ def predelivery_labs(src: Sources, cfg: Config) -> DataFrame:
 
 def numeric_labs(src: Sources, cfg: Config) -> DataFrame:
     """Pre-delivery analytes as numbers: latest value across synonym components; true glucose maximum."""
-    rows = _patient_labs(src, cfg, _month_before_delivery).withColumn("x", to_double("ord_value"))
+    rows = _month_before_delivery(src, cfg).withColumn("x", to_double("ord_value"))
     rows = rows.where(F.col("x").isNotNull())
     comp = F.col("component_id")
     glucose_recent = comp.isin(list(C.GLUCOSE_COMPONENTS)) & (hour_boundaries("order_inst", "d_time") <= 24)
@@ -128,9 +117,11 @@ def rh_factor(value: Column | str, component: Column | str) -> Column:
     return F.when(comp.isin(list(C.RH_COMPONENTS)), from_screen).when(comp == C.RH_FROM_TYPE_COMPONENT, from_type)
 
 
-def blood_type_rows(src: Sources, cfg: Config, cond=None) -> DataFrame:
+def blood_type_rows(src: Sources, cfg: Config, by_delivery: bool = False) -> DataFrame:
+    """Typing results of each cohort patient, from any time or only those known by delivery."""
     comps = sorted({*C.ABO_COMPONENTS, *C.RH_COMPONENTS, C.RH_FROM_TYPE_COMPONENT})
-    return _patient_labs(src, cfg, cond or (lambda labs, a: F.lit(True)), comps)
+    deliveries, typed = _deliveries(src, cfg), _patient_labs(src, comps)
+    return anchor_join(deliveries, typed, ["pat_id"], "result_time", "d_time", "<=") if by_delivery else deliveries.join(typed, "pat_id")
 
 
 def summarize_blood_type(rows: DataFrame) -> DataFrame:
@@ -146,14 +137,14 @@ def blood_type(src: Sources, cfg: Config) -> DataFrame:
     return summarize_blood_type(blood_type_rows(src, cfg))
 
 
-def _postpartum_window(labs, a):
-    h = hour_boundaries(a["d_time"], labs["result_time"])
-    return (labs["result_time"] > a["d_time"]) & (h >= 4) & (h <= 48)
+def _after_delivery(src: Sources, cfg: Config, components: list[int] | None = None) -> DataFrame:
+    """Results 4 to 48 hour boundaries after delivery."""
+    return window_join(_deliveries(src, cfg), _patient_labs(src, components), ["pat_id"], "result_time", "d_time", ">", "hour", -48, -4)
 
 
 def postpartum_labs(src: Sources, cfg: Config) -> DataFrame:
     """Per cohort stay and result time 4 to 48 hour boundaries after delivery: least hemoglobin and hematocrit text."""
-    rows = _patient_labs(src, cfg, _postpartum_window)
+    rows = _after_delivery(src, cfg)
     comp, v = F.col("component_id"), F.col("ord_value")
     return rows.groupBy("pat_id", "pat_enc_csn_id", "result_time").agg(
         F.min(F.when(comp.isin(list(HEMOGLOBIN)), v)).alias("pp_hemoglobin"),
@@ -163,9 +154,7 @@ def postpartum_labs(src: Sources, cfg: Config) -> DataFrame:
 
 def postpartum_lowest_labs(src: Sources, cfg: Config) -> DataFrame:
     """Lowest numeric hemoglobin and hematocrit 4 to 48 hour boundaries after delivery, per stay."""
-    rows = _patient_labs(src, cfg, _postpartum_window, [*HEMOGLOBIN, *HEMATOCRIT]).withColumn(
-        "x", to_double("ord_value")
-    )
+    rows = _after_delivery(src, cfg, [*HEMOGLOBIN, *HEMATOCRIT]).withColumn("x", to_double("ord_value"))
     rows = rows.where(F.col("x").isNotNull())
     comp = F.col("component_id")
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
@@ -176,17 +165,15 @@ def postpartum_lowest_labs(src: Sources, cfg: Config) -> DataFrame:
 
 def latest_lab_before_delivery(src: Sources, cfg: Config) -> DataFrame:
     """As-of join: per cohort stay and component, the latest result ordered at or before delivery."""
-    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
-    labs = src.lab_results.drop("pat_enc_csn_id").withColumnRenamed("pat_id", "lab_pat_id")
     top = asof_latest(
-        a,
-        labs,
-        a["pat_id"] == labs["lab_pat_id"],
-        labs["order_inst"],
-        a["d_time"],
+        _deliveries(src, cfg),
+        _patient_labs(src),
+        ["pat_id"],
+        "order_inst",
+        "d_time",
         "<=",
         ["pat_enc_csn_id", "component_id", "d_time"],
-        ["order_inst", "result_time", "line", "ord_value"],
+        ["result_time", "line", "ord_value"],
         ["order_inst", "result_time", "ord_value"],
     )
     return top.select(

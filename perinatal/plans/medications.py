@@ -2,8 +2,7 @@
 transfusions.
 
 Dose integration: an infusion rate holds from its administration row until the
-order's next row (whatever that row's action). Rows are sequenced per order with
-range partitioning and joined to their successor, then each dosing row's amount
+order's next row (whatever that row's action), then each dosing row's amount
 is ``rate x minutes x factor / 60`` (or the single dose ``sig``). Sums are exact
 decimals divided by 60 once and rounded once to 4 places.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import defaultdict
@@ -9,7 +10,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from perinatal.operators.graph import connected_components
-from perinatal.operators.temporal import latest_per_group, next_event, sequence_events
+from perinatal.operators.temporal import asof_latest, latest_per_group, next_event, previous_event, sequence_events, window_join
 
 
 def _rows(n_hot=400, n_small=60, seed=7):
@@ -28,7 +29,7 @@ def test_sequence_events_matches_sorting(spark):
     df = spark.createDataFrame(rows, "k string, t int, line int, v string")
     got = {
         (r.k, r.line): (r.row_num, r.rev_row_num)
-        for r in sequence_events(df, ["k"], ["t", "line"], num_ranges=7).collect()
+        for r in sequence_events(df, ["k"], ["t", "line"], bucket=F.floor(F.col("t") / 7)).collect()
     }
     groups = defaultdict(list)
     for k, t, line, v in rows:
@@ -44,7 +45,7 @@ def test_sequence_events_matches_sorting(spark):
 def test_next_event_is_following_row(spark):
     rows = _rows(seed=3)
     df = spark.createDataFrame(rows, "k string, t int, line int, v string")
-    got = {(r.k, r.line): r.next_t for r in next_event(df, ["k"], ["t", "line"], ["t"], num_ranges=5).collect()}
+    got = {(r.k, r.line): r.next_t for r in next_event(df, ["k"], ["t", "line"], ["t"], bucket=F.floor(F.col("t") / 5)).collect()}
     groups = defaultdict(list)
     for k, t, line, v in rows:
         groups[k].append((t, line))
@@ -56,6 +57,51 @@ def test_next_event_is_following_row(spark):
     assert got == want
 
 
+def test_previous_event_is_preceding_row_also_without_a_time(spark):
+    rows = [("a", None if i % 40 == 0 else dt.datetime(2023, 1, 1 + i * 7 % 25, i % 24), i) for i in range(300)] + [(None, dt.datetime(2023, 1, 1), 0)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, line int")
+    order = sorted((r for r in rows if r[0]), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+    got = {(r.k, r.line): (r.previous_t, r.previous_line) for r in previous_event(df, ["k"], ["t", "line"], ["t", "line"]).collect()}
+    assert got == {("a", r[2]): before[1:] for r, before in zip(order, [(None, None, None), *order])} | {(None, 0): (None, None)}
+
+
+def _times(rnd, n):
+    """Times around month ends, midnight and full hours, some missing."""
+    base = dt.datetime(2023, 2, 28, 22)
+    steps = [dt.timedelta(minutes=m) for m in (0, 1, 59, 60, 119, 120, 1439, 1440, 1441, 2879, 2880, 2881, 43200, 44640)]
+    return [None if rnd.random() < 0.05 else base + rnd.choice([-1, 1]) * (rnd.choice(steps) + rnd.choice(steps)) for _ in range(n)]
+
+
+def _anchors_and_events(spark, seed):
+    rnd = random.Random(seed)
+    anchors = [(i % 7, i, t) for i, t in enumerate(_times(rnd, 60))]
+    events = [(rnd.choice([0, 0, 0, 1, 2, 3, None]), i, t) for i, t in enumerate(_times(rnd, 500))]
+    frames = spark.createDataFrame(anchors, "k int, a int, at timestamp_ntz"), spark.createDataFrame(events, "k int, e int, ts timestamp_ntz")
+    return anchors, events, *frames
+
+
+def test_window_join_counts_boundaries_like_all_pairs(spark):
+    anchors, events, a, e = _anchors_and_events(spark, 1)
+    hour, month = (lambda t: t.toordinal() * 24 + t.hour), (lambda t: t.year * 12 + t.month)
+    for unit, number, lo, hi, op, test in (("hour", hour, -48, -4, ">", lambda t, at: t > at), ("month", month, 0, 1, "<=", lambda t, at: t <= at)):
+        got = sorted((r.a, r.e) for r in window_join(a, e, ["k"], "ts", "at", op, unit, lo, hi).collect())
+        pairs = [(i, j) for k, i, at in anchors for k2, j, t in events if k == k2 and at and t and test(t, at) and lo <= number(at) - number(t) <= hi]
+        assert got == sorted(pairs) and got
+
+
+def test_asof_latest_takes_the_nearest_event_up_to_the_limit(spark):
+    anchors, events, a, e = _anchors_and_events(spark, 2)
+    tests = {"<=": lambda t, at: t <= at, "<": lambda t, at: t < at, ">": lambda t, at: t > at}
+    for op, test in tests.items():
+        for limit in (dt.timedelta(hours=24), None):
+            got = {r.a: r.e for r in asof_latest(a, e, ["k"], "ts", "at", op, ["a"], ["e"], ["e"], limit).collect()}
+            want = {}
+            for k, i, at in anchors:
+                near = [(-abs(t - at), j) for k2, j, t in events if k == k2 and at and t and test(t, at) and (limit is None or abs(t - at) <= limit)]
+                want |= {i: max(near)[1]} if near else {}
+            assert got == want and got
+
+
 def test_latest_per_group_breaks_ties_and_keeps_nulls_lowest(spark):
     df = spark.createDataFrame(
         [("a", 1, None), ("a", 1, "x"), ("a", 0, "z"), ("b", None, "q"), ("b", 2, None)], "k string, t int, v string"

@@ -109,11 +109,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
-def test_sequencing_reads_range_numbered_checkpoint(spark, data_root):
-    plan = _plan(queries.measure_sequence_numbers(spark, os.path.join(data_root, "sf0.001")))
-    # rows were range-partitioned and numbered per range before the checkpoint; the plan reads that copy
-    assert "checkpoint" in plan and "_range" in plan and "_local" in plan
-    assert "hashpartitioning(pat_enc_csn_id" in plan and "_range" in plan.split("hashpartitioning(pat_enc_csn_id", 1)[1][:200]
+@pytest.mark.parametrize("name", ["measure_sequence_numbers", "infusion_segments", "encounter_dose_totals", "interdelivery_intervals"])
+def test_sequencing_needs_no_checkpoint_sampling_or_self_join(spark, data_root, name):
+    plan = _plan(getattr(queries, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "checkpoint" not in plan and "rangepartitioning" not in plan and "_bucket" in plan
+    # the windows' inputs come from unions, not from joins of the rows with themselves
+    assert "_bucket" not in "".join(line for line in plan.splitlines() if line.startswith(("Left keys", "Right keys")))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
