@@ -2,7 +2,7 @@
 
 The cohort holds one row per delivery stay in the study window; D is the
 earliest birth time of the stay and A its admission time. Every other job starts
-from this cohort, so it is computed once per ``Sources`` and persisted.
+from this cohort; jobs that use it many times write it once first (``keep_cohort``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from perinatal.functions.time import age_years, day_boundaries, elapsed_unit, ho
 from perinatal.operators.graph import connected_components
 from perinatal.operators.relational import collapse, decode, join_role, link_events, list_labels, resolve_multi, union_events
 from perinatal.operators.temporal import linked_records, previous_event, study_window
-from perinatal.sources.sinks import materialize_stage
 from perinatal.sources.tables import Sources
 
 COHORT_COLUMNS = [
@@ -79,11 +78,14 @@ def _collapse_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def delivery_cohort(src: Sources, cfg: Config) -> DataFrame:
-    """One row per delivery stay in the study window (persisted, computed once per catalog)."""
-    kept = src.stage("cohort")
-    if kept is None:
-        kept = src.put_stage("cohort", materialize_stage(_collapse_deliveries(delivery_rows(src, cfg)), "delivery_cohort"))
-    return kept
+    """One row per delivery stay in the study window."""
+    kept = src.stages.get("cohort")
+    return _collapse_deliveries(delivery_rows(src, cfg)) if kept is None else kept
+
+
+def keep_cohort(src: Sources, cfg: Config) -> DataFrame:
+    """Write the cohort once, for all jobs that use this catalog."""
+    return src.stages.materialize_stage(delivery_cohort(src, cfg), "cohort")
 
 
 def anchors(src: Sources, cfg: Config) -> DataFrame:

@@ -9,7 +9,6 @@ explicit row-numbering job sequences rows, day by day.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,8 @@ ADMISSION_MEASURES = [
 CHECKLIST_ITEMS = sorted(
     {C.CHECKLIST_HISTORY_PPH, C.CHECKLIST_PRIOR_INCISION, C.CHECKLIST_ACCRETA, C.CHECKLIST_PREVIA, *C.CHECKLIST_TEXT_ITEMS.values()}
 )
-
+#: All measures that the feature table reads from the values charted on a stay.
+STAY_MEASURES = sorted({*ADMISSION_MEASURES, *CHECKLIST_ITEMS, *C.BLOOD_LOSS_MEASURES.values()})
 
 #: Parts that every stay's flowsheet rows are joined in, so that a long stay is no single task.
 STAY_PARTS = 32
@@ -185,7 +185,7 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
 
     Both feature sets read the same rows (a stay's flowsheet values up to D), so a
     single aggregation computes them, with a presence flag for each set. The
-    aggregate (one row per stay) is persisted, because column pruning would
+    aggregate (one row per stay) is written once, because column pruning would
     otherwise split it back into two aggregations, one per feature set.
     """
     rows = _stay_values(src, cfg, sorted({*ADMISSION_MEASURES, *CHECKLIST_ITEMS})).where(
@@ -199,7 +199,8 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
         *[c.alias(f"chk__{n}") for n, c in _checklist_aggs().items()],
         F.max(F.when(m.isin(ADMISSION_MEASURES), 1)).alias("_has_vitals"),
         F.max(F.when(m.isin(CHECKLIST_ITEMS), 1)).alias("_has_checklist"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    fused = src.stages.materialize_stage(fused, "flowsheet_features")
     vitals = fused.where(F.col("_has_vitals") == 1).select("pat_id", "pat_enc_csn_id", *vitals_spec)
     checklist = fused.where(F.col("_has_checklist") == 1).select(
         "pat_id", "pat_enc_csn_id", *[F.col(f"chk__{n}").alias(n) for n in CHECKLIST_COLUMNS[2:]]

@@ -18,8 +18,7 @@ from perinatal.functions.codes import any_flag, first_available
 from perinatal.functions.text import equals_ci
 from perinatal.operators.relational import assemble, distinct_rows, exists_flag
 from perinatal.plans import cohort, flowsheets, history, labs, medications
-from perinatal.sources.schemas import SCHEMAS
-from perinatal.sources.sinks import cut_lineage
+from perinatal.sources.sinks import write_features
 from perinatal.sources.tables import Sources
 
 DERIVED_FLAGS = [
@@ -158,43 +157,30 @@ def _like(col: str, text: str) -> Column:
 
 
 def cohort_extract(src: Sources, cfg: Config) -> Sources:
-    """A catalog whose large fact tables hold only the rows the cohort's stages can use.
-
-    Several stages read the same fact table with different filters. Restricting
-    each table once (semi-joins on the cohort's stays, patients or orders) and
-    writing the result to the checkpoint folder lets every stage scan the small
-    extract instead of the whole table. Rows are kept whole, duplicates included.
-    Administrations keep every row of each cohort order and carry the order's
-    next-row time, so the dose stages need not sequence them again.
+    """A catalog whose large fact tables hold only the rows that several of the cohort's stages read.
+
+    Each fact table is restricted once by a semi-join (flowsheet values by stay, lab results by patient, administrations
+    by order) and written as Parquet, so every stage scans a small table and only its own columns. Repeated rows stay.
+    Administrations keep every row of each cohort order and carry the order's next-row time, so the dose stages need not
+    sequence them again.
     """
     key = "pat_enc_csn_id"
-    base = cohort.delivery_cohort(src, cfg)
-    stays = base.select(key).distinct()
-    pats = base.select("pat_id").distinct()
-    fv = (
-        src.flowsheet_values.join(pats.withColumn("_by_patient", F.lit(True)), "pat_id", "left")
-        .join(stays.withColumn("_by_stay", F.lit(True)), key, "left")
-        .where(F.col("_by_patient") | F.col("_by_stay"))
-        .select(*src.flowsheet_values.columns)
-    )
-    labs_rows = src.lab_results.join(pats, "pat_id", "left_semi")
-    orders = src.medication_admins.join(stays, key, "left_semi").select("order_med_id").distinct()
-    admins = src.medication_admins.join(orders, "order_med_id", "left_semi")
+    base = cohort.keep_cohort(src, cfg)
+    stays, patients = base.select(key), base.select("pat_id")
+    values = src.flowsheet_values.where(F.col("flo_meas_id").isin(flowsheets.STAY_MEASURES)).join(stays, key, "left_semi")
+    orders = src.medication_admins.join(stays, key, "left_semi").select("order_med_id")
     extract = {
-        "flowsheet_values": cut_lineage(fv),
-        "lab_results": cut_lineage(labs_rows),
-        # the next-row times of whole orders, computed once for every dose stage
-        "medication_admins": medications.with_next_time(admins),
+        "flowsheet_values": values,
+        "lab_results": src.lab_results.join(patients, "pat_id", "left_semi"),
+        "medication_admins": medications.with_next_time(src.medication_admins.join(orders, "order_med_id", "left_semi")),
     }
-    out = Sources(src.spark, src.root, {**{n: src.table(n) for n in SCHEMAS}, **extract})
-    out.put_stage("cohort", base)
-    return out
+    return src.replaced({name: src.stages.materialize_stage(rows, f"cohort_{name}") for name, rows in extract.items()})
 
 
 def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> DataFrame:
     """One wide feature row per delivery stay (several for differing twins or postpartum times)."""
     one = cfg.fixes.one_row if one_row is None else one_row
-    src = cohort_extract(src, cfg)
+    whole, src = src, cohort_extract(src, cfg)
     base = cohort.delivery_cohort(src, cfg)
     key = "pat_enc_csn_id"
 
@@ -208,7 +194,7 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         social = _prefixed(history.social_history_features(src, cfg), "sx_", ["marital_status", "education_level", "tobacco_use", "drug_use"])
     vitals, checklist = flowsheets.predelivery_flowsheet_features(src, cfg)
     vit = _prefixed(vitals, "v_", ["first_height", "first_weight", "first_bmi", "fetal_heart_rate", "dtr_rue", "dtr_lue", "dtr_rle", "respiratory_support", *VITAL_OUTPUT])
-    pre = _prefixed(flowsheets.preadmission_vitals(src, cfg), "p_", ["first_height", "first_weight", "first_bmi"])
+    pre = _prefixed(flowsheets.preadmission_vitals(whole, cfg), "p_", ["first_height", "first_weight", "first_bmi"])
     dx = _prefixed(history.diagnosis_flags(src, cfg), "dx_", ["prior_pph", "gbs", *DX_OUTPUT])
     if cfg.fixes.prior_hosp_key:
         adm = cohort.prior_hosp_by_delivery(src, cfg).where(F.col("prior_hosp") == 1)
@@ -338,51 +324,45 @@ def feature_table_one_row(src: Sources, cfg: Config) -> DataFrame:
     return feature_table(src, cfg, one_row=True)
 
 
-def feature_invariants(src: Sources, cfg: Config) -> DataFrame:
-    """Named invariants of the built features with their violation counts (0 passes)."""
+def check_features(features: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Named invariants of a built one-row feature table against its cohort, with violation counts (0 passes).
+
+    Both tables are read once: their rows are counted per stay, then over all stays.
+    """
     key = "pat_enc_csn_id"
-    c = cohort.delivery_cohort(src, cfg)
-    ft = feature_table_one_row(src, cfg)
-    pre = medications.predelivery_doses(src, cfg)
-    post = medications.postpartum_medications(src, cfg)
-    tr = medications.transfusions(src, cfg)
-    checks = [
-        ("cohort_key_unique", c.select((F.count(F.lit(1)) - F.count_distinct(key)).alias("v"))),
-        ("cohort_keys_kept", c.select(key).join(ft.select(key), key, "left_anti").select(F.count(F.lit(1)).alias("v"))),
-        ("one_row_per_stay", ft.select((F.count(F.lit(1)) - F.count_distinct(key)).alias("v"))),
-        (
-            "flags_not_null",
-            ft.select(F.count(F.when(F.greatest(*[F.col(f).isNull().cast("int") for f in DERIVED_FLAGS]) == 1, 1)).alias("v")),
-        ),
-        (
-            "nonnegative_doses",
-            pre.select(F.count(F.when((F.col("oxytocin_total") < 0) | (F.col("magnesium_total") < 0), 1)).alias("v")).union(
-                post.select(
-                    F.count(
-                        F.when(
-                            F.least(
-                                "oxytocin_total_postpartum",
-                                "methergine_total_postpartum",
-                                "hemabate_total_postpartum",
-                                "cytotec_total_postpartum",
-                            )
-                            < 0,
-                            1,
-                        )
-                    ).alias("v")
-                )
-            ).agg(F.sum("v").alias("v")),
-        ),
-        (
-            "transfusion_after_delivery",
-            tr.select(F.count(F.when(F.least("rbc", "platelets", "ffp", "cryo") < 0, 1)).alias("v")),
-        ),
-    ]
-    out = None
-    for name, df in checks:
-        row = df.select(F.lit(name).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("passed", F.col("violations") == 0)
+    doses = [["oxytocin_total", "magnesium_total"], [c for c in features.columns if c.endswith("_total_postpartum")]]
+
+    def negative(columns: list[str]) -> Column:
+        return F.when(F.least(*columns) < 0, 1).otherwise(0)
+
+    rows = features.select(
+        key,
+        F.lit(0).alias("in_cohort"),
+        F.lit(1).alias("in_table"),
+        F.greatest(*[F.col(f).isNull().cast("int") for f in DERIVED_FLAGS]).alias("null_flags"),
+        (negative(doses[0]) + negative(doses[1])).alias("negative_doses"),
+        negative(["rbc", "platelets", "ffp", "cryo"]).alias("negative_units"),
+    )
+    expected = deliveries.select(key, F.lit(1).alias("in_cohort"), *[F.lit(0).alias(c) for c in rows.columns[2:]])
+    per_stay = rows.unionByName(expected).groupBy(key).agg(*[F.sum(c).alias(c) for c in rows.columns[1:]])
+    repeats = lambda c: F.greatest(F.col(c) - F.when(F.col(key).isNull(), 0).otherwise(1), F.lit(0))
+    violations = {
+        "cohort_key_unique": repeats("in_cohort"),
+        "cohort_keys_kept": F.when(F.col("in_table") == 0, F.col("in_cohort")).otherwise(0),
+        "one_row_per_stay": repeats("in_table"),
+        "flags_not_null": F.col("null_flags"),
+        "nonnegative_doses": F.col("negative_doses"),
+        "transfusion_after_delivery": F.col("negative_units"),
+    }
+    totals = per_stay.agg(*[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(name) for name, v in violations.items()])
+    checks = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations")) for name in violations])
+    return totals.select(F.inline(checks)).withColumn("passed", F.col("violations") == 0)
+
+
+def feature_invariants(src: Sources, cfg: Config) -> DataFrame:
+    """Named invariants of the one-row feature table with their violation counts (0 passes)."""
+    features = feature_table_one_row(src, cfg)
+    return check_features(features, cohort.delivery_cohort(src, cfg))
 
 
 def assert_invariants(invariants: DataFrame) -> None:
@@ -392,10 +372,16 @@ def assert_invariants(invariants: DataFrame) -> None:
         raise ValueError("feature invariants failed: " + ", ".join(f"{r.check_name}={r.violations}" for r in failed))
 
 
-def write_checked_features(src: Sources, cfg: Config, path: str) -> None:
-    """Write the one-row feature table only after every invariant passes."""
-    assert_invariants(feature_invariants(src, cfg))
-    feature_table_one_row(src, cfg).write.mode("overwrite").parquet(path)
+def write_checked_features(src: Sources, cfg: Config, path: str) -> DataFrame:
+    """Build the one-row feature table, check the written copy, and publish it only when every invariant holds.
+
+    Read the result with ``read_features``. A failed check leaves the version before it current. Stages of the build are
+    deleted at the end.
+    """
+    with src:
+        features = feature_table_one_row(src, cfg)
+        deliveries = cohort.delivery_cohort(src, cfg)
+        return write_features(features, path, lambda copy: assert_invariants(check_features(copy, deliveries)))
 
 
 def feature_coverage(src: Sources, cfg: Config) -> DataFrame:

@@ -4,6 +4,9 @@
 declared schema, so Catalyst prunes columns and pushes filters into the scan. A
 caller can pass ready DataFrames (``overrides``) instead, for example a stream's
 micro-batch or tables from a metastore.
+
+Stages that several jobs share are written once per catalog. Used as a context manager, the
+catalog deletes them at the end, so write results inside the ``with`` block.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perinatal.sources.schemas import SCHEMAS
+from perinatal.sources.sinks import StageStore
 
 
 class Sources:
@@ -23,8 +27,8 @@ class Sources:
     def __init__(self, spark: SparkSession, root: str | None, overrides: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.stages = StageStore(spark)
         self._frames: dict[str, DataFrame] = dict(overrides or {})
-        self._stages: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -43,12 +47,17 @@ class Sources:
             return self.table(name)
         raise AttributeError(name)
 
-    def stage(self, name: str) -> DataFrame | None:
-        return self._stages.get(name)
+    def replaced(self, tables: Mapping[str, DataFrame]) -> Sources:
+        """The same catalog and stages with other DataFrames for some tables."""
+        other = Sources(self.spark, self.root, {**self._frames, **tables})
+        other.stages = self.stages
+        return other
+
+    def __enter__(self) -> Sources:
+        return self
 
-    def put_stage(self, name: str, df: DataFrame) -> DataFrame:
-        self._stages[name] = df
-        return df
+    def __exit__(self, *_: object) -> None:
+        self.stages.release()
 
 
 def load_sources(spark: SparkSession, root: str | None, overrides: Mapping[str, DataFrame] | None = None) -> Sources:

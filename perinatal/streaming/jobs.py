@@ -27,7 +27,7 @@ from perinatal.config import Config
 from perinatal.functions.parse import pressure_parts, to_double
 from perinatal.functions.time import hour_start
 from perinatal.plans import medications
-from perinatal.plans.cohort import anchors
+from perinatal.plans.cohort import anchors, keep_cohort
 from perinatal.plans.labs import LAB_COLUMNS
 from perinatal.sources.schemas import SCHEMAS
 from perinatal.sources.tables import load_sources
@@ -116,7 +116,9 @@ def postpartum_transfusions_stream(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Running distinct blood-unit counts per cohort delivery as unit scans arrive."""
-    a = anchors(load_sources(spark, cohort_root), cfg).select("pat_id", "pat_enc_csn_id", "d_time")
+    cohort_src = load_sources(spark, cohort_root)
+    keep_cohort(cohort_src, cfg)
+    a = anchors(cohort_src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
     units = file_stream(spark, source, "blood_units", glob, max_files).drop("pat_id")
     kept = units.where(
         F.col("order_status_c").isNotNull()
@@ -160,7 +162,9 @@ def postpartum_doses_stream(
     result_path = table_path
     rows = file_stream(spark, source, "medication_admins", glob, max_files)
     schema_cols = [f.name for f in SCHEMAS["medication_admins"].fields]
-    empty = load_sources(spark, cohort_root, overrides={"medication_admins": spark.createDataFrame([], SCHEMAS["medication_admins"])})
+    cohort_src = load_sources(spark, cohort_root)
+    keep_cohort(cohort_src, cfg)
+    empty = cohort_src.replaced({"medication_admins": spark.createDataFrame([], SCHEMAS["medication_admins"])})
     seed_table(spark, result_path, medications.postpartum_medications(empty, cfg).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -172,8 +176,7 @@ def postpartum_doses_stream(
         touched = logged.join(batch_orders, "order_med_id", "left_semi").select("pat_enc_csn_id").distinct()
         stay_orders = logged.join(touched, "pat_enc_csn_id", "left_semi").select("order_med_id").distinct()
         admins = logged.join(stay_orders, "order_med_id", "left_semi")
-        src = load_sources(session, cohort_root, overrides={"medication_admins": admins})
-        totals = medications.postpartum_medications(src, cfg).join(touched, "pat_enc_csn_id", "left_semi")
+        totals = medications.postpartum_medications(cohort_src.replaced({"medication_admins": admins}), cfg).join(touched, "pat_enc_csn_id", "left_semi")
         totals.write.mode("overwrite").parquet(os.path.join(result_path, f"batch_id={batch_id}"))
 
     return (

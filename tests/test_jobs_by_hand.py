@@ -8,6 +8,7 @@ from decimal import Decimal
 from builders import CATALOG, T, admin, one_delivery, sources
 from perinatal.config import DEFAULT_CONFIG, Config
 from perinatal.plans import cohort, flowsheets, history, labs, medications, quality, strict, table
+from perinatal.sources import read_features
 
 
 def _by_csn(df):
@@ -207,10 +208,44 @@ def test_failed_invariant_stops_the_write(spark, scratch):
     bad = spark.createDataFrame([("one_row_per_stay", 2, False), ("cohort_key_unique", 0, True)], "check_name string, violations bigint, passed boolean")
     with pytest.raises(ValueError, match="one_row_per_stay=2"):
         table.assert_invariants(bad)
-    t = one_delivery()
     target = os.path.join(scratch, "features")
-    table.write_checked_features(sources(spark, **t), DEFAULT_CONFIG, target)
-    assert spark.read.parquet(target).count() == 1
+    table.write_checked_features(sources(spark, **one_delivery()), DEFAULT_CONFIG, target)
+    assert read_features(spark, target).select("pat_enc_csn_id").collect() == [(100,)]
+    # a made-up negative dose stops the next version, and the one before stays
+    broken = one_delivery(csn=200)
+    dose = [admin(1, 1, "2023-09-10 08:00:00", "1", sig="-5", csn=200)]
+    with pytest.raises(ValueError, match="nonnegative_doses=1"):
+        table.write_checked_features(sources(spark, medication_admins=dose, medication_catalog=CATALOG, **broken), DEFAULT_CONFIG, target)
+    assert read_features(spark, target).select("pat_enc_csn_id").collect() == [(100,)]
+    assert len(os.listdir(os.path.join(target, "versions"))) == 1
+    table.write_checked_features(sources(spark, **broken), DEFAULT_CONFIG, target)
+    assert read_features(spark, target).select("pat_enc_csn_id").collect() == [(200,)]
+
+
+def test_writing_features_leaves_no_cached_data_or_stages(spark, scratch):
+    import os
+
+    from perinatal.session import work_dir
+
+    folders = lambda: {f for f in os.listdir(work_dir(spark).removeprefix("file:")) if f.startswith("stages-")}
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = folders(), cached()
+    src = sources(spark, **one_delivery())
+    table.write_checked_features(src, DEFAULT_CONFIG, os.path.join(scratch, "features"))
+    assert (folders(), cached()) == before and src.stages.get("cohort") is None
+
+
+def test_invariants_count_every_violation(spark):
+    cohort_rows = spark.createDataFrame([(1,), (2,), (2,), (3,)], "pat_enc_csn_id long")
+    flags = ", ".join(f"{c} int" for c in table.DERIVED_FLAGS)
+    doses = "oxytocin_total int, magnesium_total int, oxytocin_total_postpartum int, cytotec_total_postpartum int"
+    schema = f"pat_enc_csn_id long, {flags}, {doses}, rbc int, platelets int, ffp int, cryo int"
+    good = [0] * 18
+    rows = [(1, *good), (1, None, *good[1:]), (2, *good[:10], -1, None, 0, -1, 0, 0, -2, 0)]
+    found = table.check_features(spark.createDataFrame(rows, schema), cohort_rows).collect()
+    assert {r.check_name: r.violations for r in found} == {
+        "cohort_key_unique": 1, "cohort_keys_kept": 1, "one_row_per_stay": 1, "flags_not_null": 1, "nonnegative_doses": 2, "transfusion_after_delivery": 1,
+    }
 
 
 def _diagnosis(codes, date, source="encounter"):
