@@ -40,9 +40,14 @@ def to_double(value: Column | str) -> Column:
     return F.when(v.rlike(DECIMAL_PATTERN), F.trim(v).try_cast("double"))
 
 
-def to_whole(value: Column | str, precision: int = 18) -> Column:
+def to_number(value: Column | str, scale: int = 0, precision: int = 18) -> Column:
+    """The number in the text as a decimal, rounded half away from zero to ``scale`` places."""
+    return F.round(to_decimal(value), scale).try_cast(f"decimal({precision},{scale})")
+
+
+def to_whole(value: Column | str) -> Column:
     """The number in the text rounded half away from zero to a whole number."""
-    return F.round(to_decimal(value), 0).try_cast(f"decimal({precision},0)")
+    return to_number(value)
 
 
 def to_int(value: Column | str) -> Column:
@@ -83,14 +88,9 @@ def pressure_parts(value: Column | str) -> tuple[Column, Column, Column]:
     return systolic, diastolic, status
 
 
-def to_number(value: Column | str, kind: str = "decimal") -> Column:
-    """Text to a number: ``decimal`` rounds half away from zero to a whole decimal, ``int`` needs plain digits."""
-    return to_int(value) if kind == "int" else to_whole(value)
-
-
 def to_study_date(text: Column | str) -> Column:
     """A date-time text narrowed to its date (the time of day is dropped)."""
-    return F.to_date(F.to_timestamp(_c(text)))
+    return F.substring(_c(text), 1, 10).cast("date")
 
 
 def convert_unit(value: Column | str, factor: str) -> Column:

@@ -10,11 +10,13 @@ re-checks at runtime), and falls back to a shuffle join beyond it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perinatal.functions.codes import matches_code_set
+from perinatal.functions.text import join_labels
 
 
 def collapse(df: DataFrame, keys: Sequence[str], cols: Mapping[str, Column]) -> DataFrame:
@@ -22,11 +24,27 @@ def collapse(df: DataFrame, keys: Sequence[str], cols: Mapping[str, Column]) ->
     return df.groupBy(*keys).agg(*[F.min(expr).alias(name) for name, expr in cols.items()])
 
 
-def code_flags(df: DataFrame, keys: Sequence[str], code: str, code_sets: Mapping[str, str]) -> DataFrame:
-    """A 0/1 column per code set: 1 when any row's code matches the set."""
-    return df.groupBy(*keys).agg(
-        *[F.max(F.when(matches_code_set(code, spec), 1).otherwise(0)).alias(name) for name, spec in code_sets.items()]
-    )
+_SETS_PER_MASK = 62
+
+
+def code_flags(df: DataFrame, keys: Sequence[str], code: str, code_sets: Mapping[str, str], codes: DataFrame | None = None) -> DataFrame:
+    """A 0/1 column per code set: 1 when any row's code matches the set.
+
+    Every distinct code is tested against the sets once and gets a bit mask of those it is in; rows look up their code's
+    mask, and each group's masks are merged bit by bit. ``codes`` may name where to read the distinct codes from when that
+    is cheaper than ``df``.
+    """
+    names = list(code_sets)
+    chunks = [names[i : i + _SETS_PER_MASK] for i in range(0, len(names), _SETS_PER_MASK)]
+
+    def mask(chunk: Sequence[str]) -> Column:
+        bits = [F.when(matches_code_set(code, code_sets[name]), F.lit(1 << k)).otherwise(0).cast("bigint") for k, name in enumerate(chunk)]
+        return reduce(lambda left, right: left + right, bits)
+
+    masks = (df if codes is None else codes).select(code).distinct().select(code, *[mask(c).alias(f"_mask{i}") for i, c in enumerate(chunks)])
+    merged = df.join(masks, code, "left").groupBy(*keys).agg(*[F.coalesce(F.bit_or(f"_mask{i}"), F.lit(0)).alias(f"_mask{i}") for i in range(len(chunks))])
+    flags = [F.getbit(f"_mask{i}", F.lit(k)).cast("int").alias(name) for i, chunk in enumerate(chunks) for k, name in enumerate(chunk)]
+    return merged.select(*keys, *flags)
 
 
 def pivot_sum(
@@ -100,7 +118,7 @@ def list_labels(
     agg = decoded.groupBy(key).agg(
         *[F.sort_array(F.collect_list(F.when(F.col("out") == out, F.col("name")))).alias(out) for out in lists]
     )
-    return agg.select(key, *[F.when(F.size(out) > 0, F.array_join(out, sep)).alias(out) for out in lists])
+    return agg.select(key, *[join_labels(out, sep).alias(out) for out in lists])
 
 
 def resolve_multi(df: DataFrame, keys: Sequence[str], col: str, label: str) -> DataFrame:

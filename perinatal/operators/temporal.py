@@ -5,7 +5,7 @@ very uneven: one patient, stay or order can hold a large share of all rows.
 
 * ``range_join`` / ``window_join``: equi-join on the entity key and on a bucket of time, then
   the exact test. An event only meets the anchors whose window touches its bucket.
-* ``latest_per_group`` / ``first_per_group``: the top row per group as one
+* ``top_one`` / ``latest_per_group``: the top row per group as one
   aggregate of ``max``/``min`` over a struct of (order keys, payload). The
   aggregate is computed partially on the map side, so a group holding a third of
   all rows never lands in one task.
@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perinatal.functions.parse import to_study_date
 from perinatal.functions.time import elapsed_micros, minute_boundaries, unit_number
 
 
@@ -30,9 +31,14 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def in_window(ts: str, start, end) -> Column:
+    """``start <= ts < end``, from midnight to midnight. Bounds are dates or ISO texts, whose time of day is dropped."""
+    return (F.col(ts) >= to_study_date(F.lit(str(start)))) & (F.col(ts) < to_study_date(F.lit(str(end))))
+
+
 def study_window(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Rows with ``start <= ts < end`` (half-open, dates compare at midnight)."""
-    return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    """Rows whose time lies in the half-open window; see :func:`in_window`."""
+    return df.where(in_window(ts, start, end))
 
 
 _OPS = {
@@ -85,21 +91,16 @@ def window_join(
     return joined.where(_OPS[op](F.col(ts), F.col(anchor)))
 
 
-def _top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str], fn) -> DataFrame:
-    order_cols = _cols(order)
-    fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)] + [F.col(p).alias(p) for p in payload]
-    agg = df.groupBy(*keys).agg(fn(F.struct(*fields)).alias("_top"))
-    return agg.select(*keys, *[F.col(f"_top.{p}").alias(p) for p in payload])
+def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str], latest: bool = True) -> DataFrame:
+    """One row per group: the payload of the row with the greatest (or least) ``order`` tuple; NULL sorts lowest."""
+    fields = [c.alias(f"_o{i}") for i, c in enumerate(_cols(order))] + [F.col(p).alias(p) for p in payload]
+    top = df.groupBy(*keys).agg((F.max if latest else F.min)(F.struct(*fields)).alias("_top"))
+    return top.select(*keys, *[F.col(f"_top.{p}").alias(p) for p in payload])
 
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str]) -> DataFrame:
     """One row per group: the payload of the row with the greatest ``order`` tuple (NULL lowest)."""
-    return _top_per_group(df, keys, order, payload, F.max)
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], payload: Sequence[str]) -> DataFrame:
-    """One row per group: the payload of the row with the least ``order`` tuple (NULL lowest)."""
-    return _top_per_group(df, keys, order, payload, F.min)
+    return top_one(df, keys, order, payload)
 
 
 def _bucket_of(df: DataFrame, order: Sequence[str], bucket: Column | None) -> Column:

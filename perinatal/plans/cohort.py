@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.codes import exclude_status, first_available, in_codes, recode
 from perinatal.functions.text import contains_ci
 from perinatal.functions.time import age_years, day_boundaries, elapsed_unit, hour_boundaries, weeks_and_days
 from perinatal.operators.graph import connected_components
-from perinatal.operators.relational import collapse, decode, join_role, link_events, list_labels, resolve_multi, union_events
-from perinatal.operators.temporal import linked_records, previous_event, study_window
+from perinatal.operators.relational import collapse, decode, join_role, link_events, list_labels, project_features, resolve_multi, union_events
+from perinatal.operators.temporal import in_window, linked_records, previous_event, study_window
 from perinatal.sources.tables import Sources
 
 COHORT_COLUMNS = [
@@ -42,7 +41,7 @@ COHORT_COLUMNS = [
 
 def delivery_rows(src: Sources, cfg: Config, windowed: bool = True) -> DataFrame:
     """Delivery records of the delivery type joined to their stay, mother and newborn."""
-    d = src.deliveries.where(F.col("ob_del_epis_type_c") == C.DELIVERY_EPISODE_TYPE)
+    d = src.deliveries.where(F.col("ob_del_epis_type_c") == cfg.codes.delivery_episode_type)
     if windowed:
         d = study_window(d, "ob_delivery_date", cfg.study_start, cfg.study_end)
     stays = src.hospital_stays.select(
@@ -54,7 +53,7 @@ def delivery_rows(src: Sources, cfg: Config, windowed: bool = True) -> DataFrame
     return join_role(rows, src.patients, "ob_delivery_baby_id", "pat_id", "baby_", ["birth_date", "ped_gest_age"])
 
 
-def _collapse_deliveries(rows: DataFrame) -> DataFrame:
+def _collapse_deliveries(rows: DataFrame, cfg: Config) -> DataFrame:
     weeks, days = weeks_and_days("ob_hx_gest_age")
     return collapse(
         rows,
@@ -68,8 +67,8 @@ def _collapse_deliveries(rows: DataFrame) -> DataFrame:
             "gest_age_weeks": weeks,
             "gest_age_days": days,
             "ped_gest_age": F.col("baby_ped_gest_age"),
-            "preterm": F.when(F.col("ob_hx_outcome_c") == C.PRETERM_OUTCOME, 1).otherwise(0),
-            "insurance": recode("financial_class", C.INSURANCE_GROUPS),
+            "preterm": F.when(F.col("ob_hx_outcome_c") == cfg.codes.preterm_outcome, 1).otherwise(0),
+            "insurance": recode("financial_class", cfg.codes.insurance_groups),
             "ob_del_blood_loss": F.col("ob_del_blood_loss"),
             "hosp_admsn_time": F.col("hosp_admsn_time"),
             "hosp_disch_time": F.col("hosp_disch_time"),
@@ -80,7 +79,7 @@ def _collapse_deliveries(rows: DataFrame) -> DataFrame:
 def delivery_cohort(src: Sources, cfg: Config) -> DataFrame:
     """One row per delivery stay in the study window."""
     kept = src.stages.get("cohort")
-    return _collapse_deliveries(delivery_rows(src, cfg)) if kept is None else kept
+    return _collapse_deliveries(delivery_rows(src, cfg), cfg) if kept is None else kept
 
 
 def keep_cohort(src: Sources, cfg: Config) -> DataFrame:
@@ -88,6 +87,46 @@ def keep_cohort(src: Sources, cfg: Config) -> DataFrame:
     return src.stages.materialize_stage(delivery_cohort(src, cfg), "cohort")
 
 
+COHORT_STEPS = ("all_records", "delivery_episodes", "in_study_window", "with_stay", "with_mother")
+
+
+def cohort_attrition(src: Sources, cfg: Config) -> DataFrame:
+    """How many delivery records and stays each rule of the cohort leaves: five steps, each on what passed the ones before."""
+    stays = src.hospital_stays.select(F.col("pat_enc_csn_id").alias("delivery_date_csn"), "pat_id")
+    mothers = src.patients.select("pat_id").distinct().withColumn("known", F.lit(True))
+    records = src.deliveries.select("delivery_date_csn", "ob_del_epis_type_c", "ob_delivery_date").join(stays, "delivery_date_csn", "left")
+    kept = [
+        F.col("ob_del_epis_type_c") == cfg.codes.delivery_episode_type,
+        in_window("ob_delivery_date", cfg.study_start, cfg.study_end),
+        F.col("pat_id").isNotNull(),
+        F.col("known").isNotNull(),
+    ]
+    passed = F.lit(1)  # the last step that a record passes
+    for step, rule in reversed(list(enumerate(kept, 1))):
+        passed = F.when(F.coalesce(rule, F.lit(False)), passed if step < len(kept) else F.lit(len(kept) + 1)).otherwise(step)
+    steps = range(1, len(COHORT_STEPS) + 1)
+    # counted per stay first, so that distinct stays need no second copy of the records
+    per_stay = records.join(mothers, "pat_id", "left").withColumn("passed", passed).groupBy("delivery_date_csn").agg(
+        *[F.count(F.when(F.col("passed") >= k, 1)).alias(f"n{k}") for k in steps]
+    )
+    is_stay = F.col("delivery_date_csn").isNotNull()
+    totals = per_stay.agg(
+        *[F.coalesce(F.sum(f"n{k}"), F.lit(0)).alias(f"records{k}") for k in steps],
+        *[F.count(F.when(is_stay & (F.col(f"n{k}") > 0), 1)).alias(f"stays{k}") for k in steps],
+    )
+    rows = [
+        F.struct(
+            F.lit(k).alias("step"),
+            F.lit(name).alias("step_name"),
+            F.col(f"records{k}").alias("records"),
+            F.col(f"stays{k}").alias("stays"),
+            (F.col(f"records{max(k - 1, 1)}") - F.col(f"records{k}")).alias("removed_records"),
+        )
+        for k, name in enumerate(COHORT_STEPS, 1)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def anchors(src: Sources, cfg: Config) -> DataFrame:
     """The cohort columns other jobs need: keys, D, A, pregnancy episode, preterm."""
     return delivery_cohort(src, cfg).select(
@@ -114,7 +153,7 @@ DELIVERY_LISTS = {
 def delivery_details(src: Sources, cfg: Config) -> DataFrame:
     """Per delivery record (one per baby) of each cohort stay: method, stage lengths, decoded lists."""
     cohort = delivery_cohort(src, cfg).select("pat_id", "pat_enc_csn_id")
-    d = src.deliveries.where(F.col("ob_del_epis_type_c") == C.DELIVERY_EPISODE_TYPE)
+    d = src.deliveries.where(F.col("ob_del_epis_type_c") == cfg.codes.delivery_episode_type)
     recs = d.join(cohort, d["delivery_date_csn"] == cohort["pat_enc_csn_id"], "inner").drop("delivery_date_csn")
     methods = src.code_names.where(F.col("category") == "delivery_type").select(
         F.col("code").alias("ob_del_deliv_meth_c"), "name"
@@ -147,8 +186,8 @@ def prior_admissions(src: Sources, cfg: Config) -> DataFrame:
     a = anchors(src, cfg).select("pat_id", F.col("pat_enc_csn_id").alias("delivery_csn"), "a_time", "pregnancy_episode")
     links = (
         src.hospital_stays.where(
-            in_codes("adt_pat_class_c", C.PRIOR_STAY_CLASSES)
-            & exclude_status("adt_patient_stat_c", C.CANCELED_STAY_STATUS)
+            in_codes("adt_pat_class_c", cfg.codes.prior_stay_classes)
+            & exclude_status("adt_patient_stat_c", cfg.codes.canceled_stay_status)
         )
         .select(
             "pat_enc_csn_id",
@@ -179,22 +218,24 @@ def race_ethnicity(src: Sources, cfg: Config) -> DataFrame:
     pats = delivery_cohort(src, cfg).select("pat_id").distinct()
     p = src.patients.join(pats, "pat_id", "inner")
     races = p.select("pat_id", F.explode_outer("race_c").alias("race_code")).select(
-        "pat_id", recode("race_code", C.RACE_GROUPS).alias("race")
+        "pat_id", recode("race_code", cfg.codes.race_groups).alias("race")
     )
     race = resolve_multi(races, ["pat_id"], "race", "Multiple")
-    eth = p.select("pat_id", recode("ethnic_group_c", C.ETHNICITY_GROUPS).alias("ethnicity"))
+    eth = p.select("pat_id", recode("ethnic_group_c", cfg.codes.ethnicity_groups).alias("ethnicity"))
     return race.join(eth, "pat_id", "inner").select("pat_id", "race", "ethnicity")
 
 
 def length_of_stay(src: Sources, cfg: Config) -> DataFrame:
     """Labor (A to D) and postpartum (D to discharge) lengths, elapsed and in calendar boundaries."""
-    c = delivery_cohort(src, cfg)
-    return c.select(
-        "pat_enc_csn_id",
-        elapsed_unit("minute", "hosp_admsn_time", "ob_delivery_date").alias("labor_minutes"),
-        hour_boundaries("hosp_admsn_time", "ob_delivery_date").cast("bigint").alias("labor_hour_boundaries"),
-        elapsed_unit("minute", "ob_delivery_date", "hosp_disch_time").alias("postpartum_minutes"),
-        day_boundaries("ob_delivery_date", "hosp_disch_time").cast("int").alias("postpartum_day_boundaries"),
+    return project_features(
+        delivery_cohort(src, cfg),
+        {
+            "pat_enc_csn_id": "pat_enc_csn_id",
+            "labor_minutes": elapsed_unit("minute", "hosp_admsn_time", "ob_delivery_date"),
+            "labor_hour_boundaries": hour_boundaries("hosp_admsn_time", "ob_delivery_date").cast("bigint"),
+            "postpartum_minutes": elapsed_unit("minute", "ob_delivery_date", "hosp_disch_time"),
+            "postpartum_day_boundaries": day_boundaries("ob_delivery_date", "hosp_disch_time").cast("int"),
+        },
     )
 
 
@@ -205,7 +246,7 @@ def interdelivery_intervals(src: Sources, cfg: Config) -> DataFrame:
     event and share the previous one; of several previous stays with the same D, the greatest id is named.
     """
     all_stays = (
-        _collapse_deliveries(delivery_rows(src, cfg, windowed=False))
+        _collapse_deliveries(delivery_rows(src, cfg, windowed=False), cfg)
         .select("pat_id", "pat_enc_csn_id", F.col("ob_delivery_date").alias("d_time"))
         .where(F.col("d_time").isNotNull())
     )

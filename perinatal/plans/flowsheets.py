@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.codes import classify_text
 from perinatal.functions.parse import convert_unit, is_decimal_text, pressure_parts, split_pair, to_double, to_int, to_whole
@@ -23,19 +22,24 @@ from perinatal.operators.temporal import asof_latest, sequence_events
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
-ADMISSION_MEASURES = [
-    C.HEIGHT,
-    C.WEIGHT,
-    C.BMI,
-    C.BLOOD_PRESSURE,
-    *C.VITAL_SIGNS.values(),
-    *C.LAST_VALUE_MEASURES.values(),
-]
-CHECKLIST_ITEMS = sorted(
-    {C.CHECKLIST_HISTORY_PPH, C.CHECKLIST_PRIOR_INCISION, C.CHECKLIST_ACCRETA, C.CHECKLIST_PREVIA, *C.CHECKLIST_TEXT_ITEMS.values()}
-)
-#: All measures that the feature table reads from the values charted on a stay.
-STAY_MEASURES = sorted({*ADMISSION_MEASURES, *CHECKLIST_ITEMS, *C.BLOOD_LOSS_MEASURES.values()})
+
+def admission_measures(cfg: Config) -> list[str]:
+    """Measures behind the admission vital signs."""
+    codes = cfg.codes
+    return [codes.height, codes.weight, codes.bmi, codes.blood_pressure, *codes.vital_signs.values(), *codes.last_value_measures.values()]
+
+
+def checklist_items(cfg: Config) -> list[str]:
+    """Items of the hemorrhage-risk checklist."""
+    codes = cfg.codes
+    items = {codes.checklist_history_pph, codes.checklist_prior_incision, codes.checklist_accreta, codes.checklist_previa}
+    return sorted(items | set(codes.checklist_text_items.values()))
+
+
+def stay_measures(cfg: Config) -> list[str]:
+    """All measures that the feature table reads from the values charted on a stay."""
+    return sorted({*admission_measures(cfg), *checklist_items(cfg), *cfg.codes.blood_loss_measures.values()})
+
 
 #: Parts that every stay's flowsheet rows are joined in, so that a long stay is no single task.
 STAY_PARTS = 32
@@ -68,19 +72,19 @@ def _last(meas: str, order: list[Column], payload: Column) -> Column:
 
 def blood_loss_totals(src: Sources, cfg: Config) -> DataFrame:
     """Six flowsheet blood-loss volume sums per cohort stay, whole numbers, no time limit."""
-    rows = _stay_values(src, cfg, list(C.BLOOD_LOSS_MEASURES.values()))
-    return pivot_sum(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", to_whole("meas_value"), C.BLOOD_LOSS_MEASURES)
+    rows = _stay_values(src, cfg, list(cfg.codes.blood_loss_measures.values()))
+    return pivot_sum(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", to_whole("meas_value"), cfg.codes.blood_loss_measures)
 
 
-def _vitals_spec() -> dict[str, tuple[str, str, Column]]:
+def _vitals_spec(cfg: Config) -> dict[str, tuple[str, str, Column]]:
     sbp_text, dbp_text = split_pair("meas_value")
     text = F.col("meas_value")
-    weight = convert_unit(to_whole("meas_value"), C.OUNCES_TO_KG).cast("decimal(26,7)")
-    bp = C.BLOOD_PRESSURE
+    weight = convert_unit(to_whole("meas_value"), cfg.codes.ounces_to_kg).cast("decimal(26,7)")
+    bp = cfg.codes.blood_pressure
     spec = {
-        "first_height": (C.HEIGHT, "first", text),
-        "first_weight": (C.WEIGHT, "first", weight),
-        "first_bmi": (C.BMI, "first", text),
+        "first_height": (cfg.codes.height, "first", text),
+        "first_weight": (cfg.codes.weight, "first", weight),
+        "first_bmi": (cfg.codes.bmi, "first", text),
         "first_sbp": (bp, "first", sbp_text),
         "max_sbp": (bp, "max", to_int(sbp_text)),
         "min_sbp": (bp, "min", to_int(sbp_text)),
@@ -88,44 +92,46 @@ def _vitals_spec() -> dict[str, tuple[str, str, Column]]:
         "max_dbp": (bp, "max", to_int(dbp_text)),
         "in_dbp": (bp, "min", to_int(dbp_text)),
     }
-    for name, meas in C.VITAL_SIGNS.items():
+    for name, meas in cfg.codes.vital_signs.items():
         spec[f"first_{name}"] = (meas, "first", text)
         spec[f"max_{name}"] = (meas, "max", to_whole("meas_value"))
         spec[f"min_{name}"] = (meas, "min", to_whole("meas_value"))
-    for name, meas in C.LAST_VALUE_MEASURES.items():
+    for name, meas in cfg.codes.last_value_measures.items():
         spec[name] = (meas, "last", text)
     return spec
 
 
 VITAL_ORDER = ["entry_time", "line", "meas_value"]
+
+
 def admission_vitals(src: Sources, cfg: Config) -> DataFrame:
     """First, extreme and last values of sixteen vital-sign measures entered by delivery."""
-    rows = _stay_values(src, cfg, ADMISSION_MEASURES).where(F.col("entry_time") <= F.col("d_time"))
+    rows = _stay_values(src, cfg, admission_measures(cfg)).where(F.col("entry_time") <= F.col("d_time"))
     order = [F.col(c) for c in VITAL_ORDER]
-    return pivot_measures(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", order, _vitals_spec())
+    return pivot_measures(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", order, _vitals_spec(cfg))
 
 
 def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
     """Latest height, weight and BMI charted for the patient before admission (any encounter)."""
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "a_time")
-    fv = src.flowsheet_values.where(F.col("flo_meas_id").isin([C.HEIGHT, C.WEIGHT, C.BMI])).drop("pat_enc_csn_id")
+    fv = src.flowsheet_values.where(F.col("flo_meas_id").isin([cfg.codes.height, cfg.codes.weight, cfg.codes.bmi])).drop("pat_enc_csn_id")
     rows = a.join(fv, (a["pat_id"] == fv["pat_id"]) & (fv["entry_time"] < a["a_time"]), "inner").drop(fv["pat_id"])
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
     recent = month_boundaries("entry_time", "a_time") <= 1
-    weight = F.when(recent, convert_unit(to_whole("meas_value"), C.OUNCES_TO_KG).cast("decimal(26,7)"))
+    weight = F.when(recent, convert_unit(to_whole("meas_value"), cfg.codes.ounces_to_kg).cast("decimal(26,7)"))
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
-        _last(C.HEIGHT, order, F.col("meas_value")).alias("first_height"),
-        _last(C.WEIGHT, order, weight).alias("first_weight"),
-        _last(C.BMI, order, F.when(recent, F.col("meas_value"))).alias("first_bmi"),
+        _last(cfg.codes.height, order, F.col("meas_value")).alias("first_height"),
+        _last(cfg.codes.weight, order, weight).alias("first_weight"),
+        _last(cfg.codes.bmi, order, F.when(recent, F.col("meas_value"))).alias("first_bmi"),
     )
 
 
-def _history_pph_ordinal(value: Column) -> Column:
-    return classify_text(value, [(equals_ci(value, C.ANSWER_ONE_PPH), 1), (equals_ci(value, C.ANSWER_MORE_PPH), 2)], 0)
+def _history_pph_ordinal(value: Column, cfg: Config) -> Column:
+    return classify_text(value, [(equals_ci(value, cfg.codes.answer_one_pph), 1), (equals_ci(value, cfg.codes.answer_more_pph), 2)], 0)
 
 
-def _previa_ordinal(value: Column) -> Column:
-    return classify_text(value, [(equals_ci(value, C.ANSWER_PREVIA), 1), (equals_ci(value, C.ANSWER_LOW_LYING), 2)], 0)
+def _previa_ordinal(value: Column, cfg: Config) -> Column:
+    return classify_text(value, [(equals_ci(value, cfg.codes.answer_previa), 1), (equals_ci(value, cfg.codes.answer_low_lying), 2)], 0)
 
 
 CHECKLIST_COLUMNS = [
@@ -152,7 +158,7 @@ CHECKLIST_COLUMNS = [
 ]
 
 
-def _checklist_aggs() -> dict[str, Column]:
+def _checklist_aggs(cfg: Config) -> dict[str, Column]:
     """Output name to aggregate expression for the checklist answers."""
     m, v = F.col("flo_meas_id"), F.col("meas_value")
 
@@ -160,23 +166,23 @@ def _checklist_aggs() -> dict[str, Column]:
         return F.max(F.when((m == item) & cond, 1).otherwise(0))
 
     aggs = {
-        "family_hx_pph": flag(C.CHECKLIST_HISTORY_PPH, equals_ci(v, C.ANSWER_FAMILY_HX_PPH)),
-        "prior_pph": F.max(F.when(m == C.CHECKLIST_HISTORY_PPH, _history_pph_ordinal(v))),
-        "prior_cd": flag(C.CHECKLIST_PRIOR_INCISION, equals_ci(v, C.ANSWER_PRIOR_CD)),
-        "prior_uterine_incision": flag(C.CHECKLIST_PRIOR_INCISION, equals_ci(v, C.ANSWER_PRIOR_INCISION)),
-        "placenta_previa": F.max(F.when(m == C.CHECKLIST_PREVIA, _previa_ordinal(v))),
-        "placenta_accreta": flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_ACCRETA)),
-        "placenta_percreta": flag(C.CHECKLIST_ACCRETA, contains_ci(v, C.ANSWER_PERCRETA)),
+        "family_hx_pph": flag(cfg.codes.checklist_history_pph, equals_ci(v, cfg.codes.answer_family_hx_pph)),
+        "prior_pph": F.max(F.when(m == cfg.codes.checklist_history_pph, _history_pph_ordinal(v, cfg))),
+        "prior_cd": flag(cfg.codes.checklist_prior_incision, equals_ci(v, cfg.codes.answer_prior_cd)),
+        "prior_uterine_incision": flag(cfg.codes.checklist_prior_incision, equals_ci(v, cfg.codes.answer_prior_incision)),
+        "placenta_previa": F.max(F.when(m == cfg.codes.checklist_previa, _previa_ordinal(v, cfg))),
+        "placenta_accreta": flag(cfg.codes.checklist_accreta, contains_ci(v, cfg.codes.answer_accreta)),
+        "placenta_percreta": flag(cfg.codes.checklist_accreta, contains_ci(v, cfg.codes.answer_percreta)),
     }
-    for name, item in C.CHECKLIST_TEXT_ITEMS.items():
+    for name, item in cfg.codes.checklist_text_items.items():
         aggs[name] = extreme_of("flo_meas_id", [item], ci_key(v), "max", field="v")
     return aggs
 
 
 def risk_checklist(src: Sources, cfg: Config) -> DataFrame:
     """Hemorrhage-risk checklist answers charted by delivery: flags, ordinals and greatest texts."""
-    rows = _stay_values(src, cfg, CHECKLIST_ITEMS).where(F.col("entry_time") <= F.col("d_time"))
-    aggs = [c.alias(n) for n, c in _checklist_aggs().items()]
+    rows = _stay_values(src, cfg, checklist_items(cfg)).where(F.col("entry_time") <= F.col("d_time"))
+    aggs = [c.alias(n) for n, c in _checklist_aggs(cfg).items()]
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(*aggs).select(*CHECKLIST_COLUMNS)
 
 
@@ -188,17 +194,17 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
     aggregate (one row per stay) is written once, because column pruning would
     otherwise split it back into two aggregations, one per feature set.
     """
-    rows = _stay_values(src, cfg, sorted({*ADMISSION_MEASURES, *CHECKLIST_ITEMS})).where(
+    rows = _stay_values(src, cfg, sorted({*admission_measures(cfg), *checklist_items(cfg)})).where(
         F.col("entry_time") <= F.col("d_time")
     )
     m = F.col("flo_meas_id")
     order = [F.col(c) for c in VITAL_ORDER]
-    vitals_spec = _vitals_spec()
+    vitals_spec = _vitals_spec(cfg)
     fused = rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         *measure_aggs("flo_meas_id", order, vitals_spec),
-        *[c.alias(f"chk__{n}") for n, c in _checklist_aggs().items()],
-        F.max(F.when(m.isin(ADMISSION_MEASURES), 1)).alias("_has_vitals"),
-        F.max(F.when(m.isin(CHECKLIST_ITEMS), 1)).alias("_has_checklist"),
+        *[c.alias(f"chk__{n}") for n, c in _checklist_aggs(cfg).items()],
+        F.max(F.when(m.isin(admission_measures(cfg)), 1)).alias("_has_vitals"),
+        F.max(F.when(m.isin(checklist_items(cfg)), 1)).alias("_has_checklist"),
     )
     fused = src.stages.materialize_stage(fused, "flowsheet_features")
     vitals = fused.where(F.col("_has_vitals") == 1).select("pat_id", "pat_enc_csn_id", *vitals_spec)
@@ -210,12 +216,13 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
 
 def risk_checklist_latest(src: Sources, cfg: Config) -> DataFrame:
     """Hemorrhage-risk checklist from the latest answer per item (not the greatest)."""
-    rows = _stay_values(src, cfg, CHECKLIST_ITEMS).where(F.col("entry_time") <= F.col("d_time"))
+    items = checklist_items(cfg)
+    rows = _stay_values(src, cfg, items).where(F.col("entry_time") <= F.col("d_time"))
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
-    latest = {item: _last(item, order, F.col("meas_value")) for item in CHECKLIST_ITEMS}
-    has = {item: F.max(F.when(F.col("flo_meas_id") == item, 1)) for item in CHECKLIST_ITEMS}
+    latest = {item: _last(item, order, F.col("meas_value")) for item in items}
+    has = {item: F.max(F.when(F.col("flo_meas_id") == item, 1)) for item in items}
     wide = rows.groupBy("pat_id", "pat_enc_csn_id").agg(
-        *[latest[i].alias(f"v_{i}") for i in CHECKLIST_ITEMS], *[has[i].alias(f"h_{i}") for i in CHECKLIST_ITEMS]
+        *[latest[i].alias(f"v_{i}") for i in items], *[has[i].alias(f"h_{i}") for i in items]
     )
 
     def val(item: str) -> Column:
@@ -230,14 +237,14 @@ def risk_checklist_latest(src: Sources, cfg: Config) -> DataFrame:
     out = wide.select(
         "pat_id",
         "pat_enc_csn_id",
-        flag(equals_ci(val(C.CHECKLIST_HISTORY_PPH), C.ANSWER_FAMILY_HX_PPH)).alias("family_hx_pph"),
-        F.when(present(C.CHECKLIST_HISTORY_PPH), _history_pph_ordinal(val(C.CHECKLIST_HISTORY_PPH))).alias("prior_pph"),
-        flag(equals_ci(val(C.CHECKLIST_PRIOR_INCISION), C.ANSWER_PRIOR_CD)).alias("prior_cd"),
-        flag(equals_ci(val(C.CHECKLIST_PRIOR_INCISION), C.ANSWER_PRIOR_INCISION)).alias("prior_uterine_incision"),
-        F.when(present(C.CHECKLIST_PREVIA), _previa_ordinal(val(C.CHECKLIST_PREVIA))).alias("placenta_previa"),
-        flag(contains_ci(val(C.CHECKLIST_ACCRETA), C.ANSWER_ACCRETA)).alias("placenta_accreta"),
-        flag(contains_ci(val(C.CHECKLIST_ACCRETA), C.ANSWER_PERCRETA)).alias("placenta_percreta"),
-        *[val(item).alias(name) for name, item in C.CHECKLIST_TEXT_ITEMS.items()],
+        flag(equals_ci(val(cfg.codes.checklist_history_pph), cfg.codes.answer_family_hx_pph)).alias("family_hx_pph"),
+        F.when(present(cfg.codes.checklist_history_pph), _history_pph_ordinal(val(cfg.codes.checklist_history_pph), cfg)).alias("prior_pph"),
+        flag(equals_ci(val(cfg.codes.checklist_prior_incision), cfg.codes.answer_prior_cd)).alias("prior_cd"),
+        flag(equals_ci(val(cfg.codes.checklist_prior_incision), cfg.codes.answer_prior_incision)).alias("prior_uterine_incision"),
+        F.when(present(cfg.codes.checklist_previa), _previa_ordinal(val(cfg.codes.checklist_previa), cfg)).alias("placenta_previa"),
+        flag(contains_ci(val(cfg.codes.checklist_accreta), cfg.codes.answer_accreta)).alias("placenta_accreta"),
+        flag(contains_ci(val(cfg.codes.checklist_accreta), cfg.codes.answer_percreta)).alias("placenta_percreta"),
+        *[val(item).alias(name) for name, item in cfg.codes.checklist_text_items.items()],
     )
     return out.select(*CHECKLIST_COLUMNS)
 
@@ -273,7 +280,7 @@ def measure_sequence_numbers(src: Sources, cfg: Config) -> DataFrame:
 
 def blood_pressure_readings(src: Sources, cfg: Config) -> DataFrame:
     """Every blood-pressure value split into systolic and diastolic numbers, with a parse status."""
-    fv = src.flowsheet_values.where(F.col("flo_meas_id") == C.BLOOD_PRESSURE)
+    fv = src.flowsheet_values.where(F.col("flo_meas_id") == cfg.codes.blood_pressure)
     systolic, diastolic, status = pressure_parts("meas_value")
     return fv.select(
         "fsd_id",
@@ -319,14 +326,14 @@ def late_charting_report(src: Sources, cfg: Config) -> DataFrame:
 
 def postpartum_vitals(src: Sources, cfg: Config) -> DataFrame:
     """Within 24 hours after delivery: highest pulse, lowest systolic pressure, and their count."""
-    pulse = [C.VITAL_SIGNS["pulse"], C.VITAL_SIGNS["hr"]]
-    rows = _stay_values(src, cfg, [*pulse, C.BLOOD_PRESSURE]).where(
+    pulse = [cfg.codes.vital_signs["pulse"], cfg.codes.vital_signs["hr"]]
+    rows = _stay_values(src, cfg, [*pulse, cfg.codes.blood_pressure]).where(
         (F.col("entry_time") > F.col("d_time")) & (F.col("entry_time") <= F.col("d_time") + F.expr("INTERVAL 24 HOURS"))
     )
     systolic, _, _ = pressure_parts("meas_value")
     return rows.groupBy("pat_enc_csn_id").agg(
         F.max(F.when(F.col("flo_meas_id").isin(pulse), to_double("meas_value"))).alias("max_pulse"),
-        F.min(F.when(F.col("flo_meas_id") == C.BLOOD_PRESSURE, systolic)).alias("min_sbp"),
+        F.min(F.when(F.col("flo_meas_id") == cfg.codes.blood_pressure, systolic)).alias("min_sbp"),
         F.count(F.lit(1)).alias("n_values"),
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perinatal import config as C
 from perinatal.config import Config
 from perinatal.functions.codes import matches_code_set, normalize_icd10
 from perinatal.functions.time import elapsed_micros
@@ -144,9 +143,9 @@ def history_per_delivery(src: Sources, cfg: Config) -> DataFrame:
     )
 
 
-def cesarean_logs(src: Sources) -> DataFrame:
+def cesarean_logs(src: Sources, cfg: Config) -> DataFrame:
     """Operating-room logs with a cesarean CPT code: (pat_id, log_id, procedure_date)."""
-    sc = src.surgical_cases.where(F.rtrim("cpt_code").isin(list(C.CESAREAN_CPT)))
+    sc = src.surgical_cases.where(F.rtrim("cpt_code").isin(list(cfg.codes.cesarean_cpt)))
     return sc.select("pat_id", "log_id", "procedure_date").distinct()
 
 
@@ -156,7 +155,7 @@ def prior_cesareans(src: Sources, cfg: Config, before=None) -> DataFrame:
     ``before(logs, anchors)`` replaces the date limit, for stricter variants.
     """
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time", "a_time")
-    logs = cesarean_logs(src)
+    logs = cesarean_logs(src, cfg)
     limit = (logs["procedure_date"] <= a["d_time"]) if before is None else before(logs, a)
     joined = a.join(logs, (a["pat_id"] == logs["pat_id"]) & limit, "inner").drop(logs["pat_id"])
     counts = joined.groupBy("pat_enc_csn_id").agg(F.count_distinct("log_id").alias("prior_cd_cpt"))
@@ -175,7 +174,8 @@ def diagnosis_flags(src: Sources, cfg: Config) -> DataFrame:
     """Forty 0/1 diagnosis flags per cohort stay from diagnoses dated before delivery."""
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
     rows = anchor_join(a, earliest_codes(src), ["pat_id"], "first_date", "d_time", "<")
-    return code_flags(rows, ["pat_id", "pat_enc_csn_id"], "code", cfg.diagnosis_sets)
+    known = src.diagnosis_entries.select(F.explode("icd10_codes").alias("code"))
+    return code_flags(rows, ["pat_id", "pat_enc_csn_id"], "code", cfg.diagnosis_sets, known)
 
 
 def diagnosis_history(src: Sources, cfg: Config) -> DataFrame:

@@ -11,20 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perinatal import config as C
 from perinatal.config import Config
+from perinatal.functions.codes import matches
 from perinatal.functions.parse import to_double
 from perinatal.functions.text import equals_ci
 from perinatal.functions.time import elapsed_unit, hour_boundaries
-from perinatal.operators.relational import merge_synonyms
+from perinatal.operators.relational import merge_synonyms, pivot_extreme
 from perinatal.operators.temporal import anchor_join, asof_latest, latest_per_group, window_join
 from perinatal.plans.cohort import anchors
+from perinatal.session import new_work_path
 from perinatal.sources.tables import Sources
 
-ANALYTE_COLUMNS = list(C.LAB_ANALYTES)
-HEMOGLOBIN = C.LAB_ANALYTES["hemoglobin"]
-HEMATOCRIT = C.LAB_ANALYTES["hematocrit"]
-
 
 def _patient_labs(src: Sources, components: list[int] | None = None) -> DataFrame:
     """Lab results of patients from any encounter, without the encounter's id."""
@@ -38,7 +35,7 @@ def _deliveries(src: Sources, cfg: Config) -> DataFrame:
 
 def pregnancy_labs(src: Sources, cfg: Config) -> DataFrame:
     """Group B strep status and the latest glucose tolerance results ordered during pregnancy."""
-    comps = [C.GBS_COMPONENT, *C.GLUCOSE_TOLERANCE.values()]
+    comps = [cfg.codes.gbs_component, *cfg.codes.glucose_tolerance.values()]
     rows = window_join(_deliveries(src, cfg), _patient_labs(src, comps), ["pat_id"], "order_inst", "d_time", "<", "month", 0, 9)
     v = F.col("ord_value")
     gbs = F.when(equals_ci(v, "Positive"), 1).when(equals_ci(v, "Negative"), 0)
@@ -49,8 +46,8 @@ def pregnancy_labs(src: Sources, cfg: Config) -> DataFrame:
         return F.max(F.when(F.col("component_id") == component, F.struct(*fields)))["o3"]
 
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
-        F.max(F.when(F.col("component_id") == C.GBS_COMPONENT, gbs)).alias("gbs"),
-        *[latest(comp).alias(name) for name, comp in C.GLUCOSE_TOLERANCE.items()],
+        F.max(F.when(F.col("component_id") == cfg.codes.gbs_component, gbs)).alias("gbs"),
+        *[latest(comp).alias(name) for name, comp in cfg.codes.glucose_tolerance.items()],
     )
 
 
@@ -67,16 +64,16 @@ def predelivery_labs(src: Sources, cfg: Config) -> DataFrame:
         ["order_inst", "result_time", "line", "ord_value"],
         ["order_inst", "ord_value"],
     )
-    glucose_recent = F.col("component_id").isin(list(C.GLUCOSE_COMPONENTS)) & (hour_boundaries("order_inst", "d_time") <= 24)
+    glucose_recent = F.col("component_id").isin(list(cfg.codes.glucose_components)) & (hour_boundaries("order_inst", "d_time") <= 24)
     out = merge_synonyms(
         kept,
         ["pat_id", "pat_enc_csn_id"],
         "component_id",
         "ord_value",
-        C.LAB_ANALYTES,
+        cfg.codes.lab_analytes,
         extra=[F.max(F.when(glucose_recent, F.col("ord_value"))).alias("max_glucose")],
     )
-    return out.select("pat_id", *ANALYTE_COLUMNS, "max_glucose", "pat_enc_csn_id")
+    return out.select("pat_id", *cfg.codes.lab_analytes, "max_glucose", "pat_enc_csn_id")
 
 
 def numeric_labs(src: Sources, cfg: Config) -> DataFrame:
@@ -84,13 +81,13 @@ def numeric_labs(src: Sources, cfg: Config) -> DataFrame:
     rows = _month_before_delivery(src, cfg).withColumn("x", to_double("ord_value"))
     rows = rows.where(F.col("x").isNotNull())
     comp = F.col("component_id")
-    glucose_recent = comp.isin(list(C.GLUCOSE_COMPONENTS)) & (hour_boundaries("order_inst", "d_time") <= 24)
-    analyte_comps = [c for ids in C.LAB_ANALYTES.values() for c in ids]
+    glucose_recent = comp.isin(list(cfg.codes.glucose_components)) & (hour_boundaries("order_inst", "d_time") <= 24)
+    analyte_comps = [c for ids in cfg.codes.lab_analytes.values() for c in ids]
     rows = rows.where(comp.isin(analyte_comps) | glucose_recent)
     order = [F.col("result_time"), F.col("order_inst"), F.col("line"), F.col("x")]
     fields = [c.alias(f"o{i}") for i, c in enumerate(order)]
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
-        *[F.max(F.when(comp.isin(list(ids)), F.struct(*fields)))["o3"].alias(name) for name, ids in C.LAB_ANALYTES.items()],
+        *[F.max(F.when(comp.isin(list(ids)), F.struct(*fields)))["o3"].alias(name) for name, ids in cfg.codes.lab_analytes.items()],
         F.max(F.when(glucose_recent, F.col("x"))).alias("max_glucose"),
     )
 
@@ -106,35 +103,35 @@ def abo_group(value: Column | str) -> Column:
     )
 
 
-def rh_factor(value: Column | str, component: Column | str) -> Column:
+def rh_factor(value: Column | str, component: Column | str, cfg: Config) -> Column:
     """Rh factor from a typing or screen result (case ignored), else NULL."""
     v = F.upper(F.col(value) if isinstance(value, str) else value)
     comp = F.col(component) if isinstance(component, str) else component
     from_screen = F.when(v.startswith("NEG"), "Negative").when(v.startswith("POS"), "Positive")
-    negative = v.endswith("N") | (F.contains(v, F.lit("NEG")) & ~F.contains(v, F.lit("GEL")))
-    positive = v.endswith("P") | F.contains(v, F.lit("POS"))
+    negative = matches(v, ["%N"]) | matches(v, ["%NEG%"], unless=["%GEL%"])
+    positive = matches(v, ["%P", "%POS%"])
     from_type = F.when(negative, "Negative").when(positive, "Positive")
-    return F.when(comp.isin(list(C.RH_COMPONENTS)), from_screen).when(comp == C.RH_FROM_TYPE_COMPONENT, from_type)
+    return F.when(comp.isin(list(cfg.codes.rh_components)), from_screen).when(comp == cfg.codes.rh_from_type_component, from_type)
 
 
 def blood_type_rows(src: Sources, cfg: Config, by_delivery: bool = False) -> DataFrame:
     """Typing results of each cohort patient, from any time or only those known by delivery."""
-    comps = sorted({*C.ABO_COMPONENTS, *C.RH_COMPONENTS, C.RH_FROM_TYPE_COMPONENT})
+    comps = sorted({*cfg.codes.abo_components, *cfg.codes.rh_components, cfg.codes.rh_from_type_component})
     deliveries, typed = _deliveries(src, cfg), _patient_labs(src, comps)
     return anchor_join(deliveries, typed, ["pat_id"], "result_time", "d_time", "<=") if by_delivery else deliveries.join(typed, "pat_id")
 
 
-def summarize_blood_type(rows: DataFrame) -> DataFrame:
+def summarize_blood_type(rows: DataFrame, cfg: Config) -> DataFrame:
     comp = F.col("component_id")
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
-        F.max(F.when(comp.isin(list(C.ABO_COMPONENTS)), abo_group("ord_value"))).alias("blood_type"),
-        F.max(rh_factor("ord_value", comp)).alias("rh_factor"),
+        F.max(F.when(comp.isin(list(cfg.codes.abo_components)), abo_group("ord_value"))).alias("blood_type"),
+        F.max(rh_factor("ord_value", comp, cfg)).alias("rh_factor"),
     )
 
 
 def blood_type(src: Sources, cfg: Config) -> DataFrame:
     """ABO group and Rh factor from all of the patient's typing results at any time."""
-    return summarize_blood_type(blood_type_rows(src, cfg))
+    return summarize_blood_type(blood_type_rows(src, cfg), cfg)
 
 
 def _after_delivery(src: Sources, cfg: Config, components: list[int] | None = None) -> DataFrame:
@@ -144,23 +141,18 @@ def _after_delivery(src: Sources, cfg: Config, components: list[int] | None = No
 
 def postpartum_labs(src: Sources, cfg: Config) -> DataFrame:
     """Per cohort stay and result time 4 to 48 hour boundaries after delivery: least hemoglobin and hematocrit text."""
-    rows = _after_delivery(src, cfg)
-    comp, v = F.col("component_id"), F.col("ord_value")
-    return rows.groupBy("pat_id", "pat_enc_csn_id", "result_time").agg(
-        F.min(F.when(comp.isin(list(HEMOGLOBIN)), v)).alias("pp_hemoglobin"),
-        F.min(F.when(comp.isin(list(HEMATOCRIT)), v)).alias("pp_hematocrit"),
-    )
+    value, analytes = F.col("ord_value"), cfg.codes.lab_analytes
+    lowest = {f"pp_{name}": (analytes[name], value, "min", None) for name in ("hemoglobin", "hematocrit")}
+    return pivot_extreme(_after_delivery(src, cfg), ["pat_id", "pat_enc_csn_id", "result_time"], "component_id", lowest)
 
 
 def postpartum_lowest_labs(src: Sources, cfg: Config) -> DataFrame:
     """Lowest numeric hemoglobin and hematocrit 4 to 48 hour boundaries after delivery, per stay."""
-    rows = _after_delivery(src, cfg, [*HEMOGLOBIN, *HEMATOCRIT]).withColumn("x", to_double("ord_value"))
+    analytes = cfg.codes.lab_analytes["hemoglobin"], cfg.codes.lab_analytes["hematocrit"]
+    rows = _after_delivery(src, cfg, [*analytes[0], *analytes[1]]).withColumn("x", to_double("ord_value"))
     rows = rows.where(F.col("x").isNotNull())
-    comp = F.col("component_id")
-    return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
-        F.min(F.when(comp.isin(list(HEMOGLOBIN)), F.col("x"))).alias("pp_hemoglobin"),
-        F.min(F.when(comp.isin(list(HEMATOCRIT)), F.col("x"))).alias("pp_hematocrit"),
-    )
+    lowest = {f"pp_{name}": (ids, F.col("x"), "min", None) for name, ids in zip(("hemoglobin", "hematocrit"), analytes, strict=True)}
+    return pivot_extreme(rows, ["pat_id", "pat_enc_csn_id"], "component_id", lowest)
 
 
 def latest_lab_before_delivery(src: Sources, cfg: Config) -> DataFrame:
@@ -229,9 +221,22 @@ def current_versions(labs: DataFrame) -> DataFrame:
     )
 
 
-def current_lab_results(src: Sources, cfg: Config) -> DataFrame:
-    """Current version of every lab order component, replacing corrected versions."""
-    return current_versions(src.lab_results)
+def merge_lab_results(arriving: DataFrame, path: str) -> DataFrame:
+    """Merge arriving results into the table stored at ``path`` and return its current results.
+
+    The table holds every distinct version of an order component, and only versions that it lacks are added. Sending rows
+    again, or merging the current results themselves, therefore changes nothing.
+    """
+    spark, rows = arriving.sparkSession, arriving.select(*LAB_COLUMNS)
+    spark.createDataFrame([], rows.schema).write.mode("append").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    rows.subtract(stored).write.mode("append").parquet(path)
+    return current_versions(spark.read.schema(rows.schema).parquet(path))
+
+
+def current_lab_results(src: Sources, cfg: Config, path: str | None = None) -> DataFrame:
+    """Current version of every lab order component, after merging the source into the stored table (a new one by default)."""
+    return merge_lab_results(src.lab_results, path or new_work_path(src.spark, "current_lab_results"))
 
 
 def approx_lab_quantiles(src: Sources, cfg: Config, accuracy: int = 10000) -> DataFrame:

@@ -14,12 +14,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perinatal import config as C
 from perinatal.config import Config
-from perinatal.functions.codes import exclude_status
+from perinatal.functions.codes import exclude_status, matches
 from perinatal.functions.time import elapsed_unit, minute_boundaries
 from perinatal.operators.relational import count_distinct_by, value_set_join
-from perinatal.operators.temporal import integrate_rate, interval_end, next_event
+from perinatal.operators.temporal import integrate_rate, interval_end, next_event, top_one
 from perinatal.plans.cohort import anchors
 from perinatal.sources.tables import Sources
 
@@ -37,35 +36,34 @@ FLAG_COLUMNS = [
 ]
 
 
-def catalog_flags(catalog: DataFrame) -> DataFrame:
+def catalog_flags(catalog: DataFrame, cfg: Config) -> DataFrame:
     """Each catalog medication with its 0/1 drug-class flags."""
     gen = F.col("simple_generic_c")
-    name = F.lower(F.col("generic_name"))
 
     def flag(cond: Column) -> Column:
         return F.when(cond, 1).otherwise(0)
 
     groups = F.col("grouper_ids")
     antibiotic = value_set_join(
-        catalog, "grouper_ids", C.ANTIBIOTIC_GROUPERS, "simple_generic_c", C.ANTIBIOTIC_EXCLUDED_GENERICS
+        catalog, "grouper_ids", cfg.codes.antibiotic_groupers, "simple_generic_c", cfg.codes.antibiotic_excluded_generics
     )
     return catalog.select(
         "medication_id",
         "name",
         "simple_generic_c",
         "generic_name",
-        flag(name.startswith(C.INSULIN_PREFIX)).alias("insulin"),
-        flag(name.startswith(C.OXYTOCIN_PREFIX)).alias("oxytocin"),
-        flag(F.col("medication_id") == C.MAGNESIUM_MEDICATION_ID).alias("magnesium"),
-        *[flag(gen.isin(list(codes))).alias(cls) for cls, codes in C.GENERIC_CLASSES.items()],
+        flag(matches("generic_name", [f"{cfg.codes.insulin_prefix}%"])).alias("insulin"),
+        flag(matches("generic_name", [f"{cfg.codes.oxytocin_prefix}%"])).alias("oxytocin"),
+        flag(F.col("medication_id") == cfg.codes.magnesium_medication_id).alias("magnesium"),
+        *[flag(gen.isin(list(codes))).alias(cls) for cls, codes in cfg.codes.generic_classes.items()],
         flag(F.coalesce(antibiotic, F.lit(False))).alias("antibiotic"),
-        flag(F.coalesce(F.array_contains(groups, C.ANTICOAGULANT_GROUPER), F.lit(False))).alias("anticoagulant"),
+        flag(F.coalesce(F.array_contains(groups, cfg.codes.anticoagulant_grouper), F.lit(False))).alias("anticoagulant"),
     )
 
 
 def medication_group_members(src: Sources, cfg: Config) -> DataFrame:
     """Every catalog medication flagged with the configured drug classes."""
-    return catalog_flags(src.medication_catalog).select(
+    return catalog_flags(src.medication_catalog, cfg).select(
         "medication_id",
         "name",
         "insulin",
@@ -89,9 +87,9 @@ def _stay_admins(src: Sources, cfg: Config) -> DataFrame:
 def medication_flags(src: Sources, cfg: Config) -> DataFrame:
     """Ten 0/1 exposure flags for medications given by delivery in the delivery stay."""
     rows = _stay_admins(src, cfg).where(
-        F.col("mar_action_c").isin(list(C.GIVEN_ACTIONS)) & (F.col("taken_time") <= F.col("d_time"))
+        F.col("mar_action_c").isin(list(cfg.codes.given_actions)) & (F.col("taken_time") <= F.col("d_time"))
     )
-    rows = rows.join(catalog_flags(src.medication_catalog).drop("name"), "medication_id", "inner")
+    rows = rows.join(catalog_flags(src.medication_catalog, cfg).drop("name"), "medication_id", "inner")
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS]).select(
         "pat_id",
         "pat_enc_csn_id",
@@ -108,18 +106,18 @@ def medication_flags(src: Sources, cfg: Config) -> DataFrame:
     )
 
 
-def concentration_factor(conc: Column) -> Column:
+def concentration_factor(conc: Column, cfg: Config) -> Column:
     """Dose factor of a concentration code; 1 for any other code."""
     expr = None
-    for code, factor in C.CONCENTRATION_FACTORS.items():
+    for code, factor in cfg.codes.concentration_factors.items():
         lit = F.lit(Decimal(factor)).cast("decimal(6,2)")
         expr = F.when(conc == code, lit) if expr is None else expr.when(conc == code, lit)
     return expr.otherwise(F.lit(Decimal(1)).cast("decimal(6,2)"))
 
 
-def amount_times_60(start: Column, stop: Column, elapsed: bool = False) -> Column:
+def amount_times_60(start: Column, stop: Column, cfg: Config, elapsed: bool = False) -> Column:
     """Sixty times a row's amount from ``start`` to ``stop``, exactly (single dose ``sig``, else the integrated rate)."""
-    factor = concentration_factor(F.col("medinfo.conc_name_c"))
+    factor = concentration_factor(F.col("medinfo.conc_name_c"), cfg)
     return integrate_rate(F.col("infusion_rate"), F.col("sig"), start, stop, factor, elapsed)
 
 
@@ -140,7 +138,7 @@ def _dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
     selected drugs. Its next row is the following row among all rows of the same
     order, whatever their stay, action or drug, so the orders are sequenced whole.
     """
-    cat = catalog_flags(src.medication_catalog)
+    cat = catalog_flags(src.medication_catalog, cfg)
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
 
     def starts(rows: DataFrame) -> DataFrame:
@@ -159,31 +157,31 @@ def _dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
 def predelivery_doses(src: Sources, cfg: Config) -> DataFrame:
     """Oxytocin and magnesium amounts before delivery, infusions integrated up to delivery."""
     oxy = F.col("oxytocin") == 1
-    mag = F.col("medication_id") == C.MAGNESIUM_MEDICATION_ID
+    mag = F.col("medication_id") == cfg.codes.magnesium_medication_id
     rows = _dose_rows(src, cfg, oxy | mag).where(
-        (F.col("taken_time") <= F.col("d_time")) & F.col("mar_action_c").isin(list(C.DOSING_ACTIONS))
+        (F.col("taken_time") <= F.col("d_time")) & F.col("mar_action_c").isin(list(cfg.codes.dosing_actions))
     )
     start, nxt, end, d = F.col("taken_time"), F.col("next_taken_time"), F.col("order_end_time"), F.col("d_time")
-    a60 = amount_times_60(start, interval_end(start, nxt, end, cutoff=d))
+    a60 = amount_times_60(start, interval_end(start, nxt, end, cutoff=d), cfg)
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         exact_total(F.when(oxy, a60)).alias("oxytocin_total"),
         exact_total(F.when(mag, a60)).alias("magnesium_total"),
     )
 
 
-def postpartum_drugs() -> dict[str, Column]:
+def postpartum_drugs(cfg: Config) -> dict[str, Column]:
     """Output column to drug test for the postpartum uterotonic totals."""
     gen = F.col("simple_generic_c")
     return {
         "oxytocin_total_postpartum": F.col("oxytocin") == 1,
-        "methergine_total_postpartum": gen == C.METHERGINE_GENERIC,
-        "hemabate_total_postpartum": gen == C.HEMABATE_GENERIC,
-        "cytotec_total_postpartum": gen == C.CYTOTEC_GENERIC,
+        "methergine_total_postpartum": gen == cfg.codes.methergine_generic,
+        "hemabate_total_postpartum": gen == cfg.codes.hemabate_generic,
+        "cytotec_total_postpartum": gen == cfg.codes.cytotec_generic,
     }
 
 
-def is_txa() -> Column:
-    return F.col("simple_generic_c").isin(list(C.TXA_GENERICS))
+def is_txa(cfg: Config) -> Column:
+    return F.col("simple_generic_c").isin(list(cfg.codes.txa_generics))
 
 
 def open_stop(start: Column, nxt: Column, end: Column) -> Column:
@@ -193,16 +191,16 @@ def open_stop(start: Column, nxt: Column, end: Column) -> Column:
 
 def postpartum_medications(src: Sources, cfg: Config) -> DataFrame:
     """Uterotonic totals and a tranexamic acid flag for administrations started at or after delivery."""
-    drugs, txa = postpartum_drugs(), is_txa()
+    drugs, txa = postpartum_drugs(cfg), is_txa(cfg)
     any_drug = txa
     for cond in drugs.values():
         any_drug = any_drug | cond
     rows = _dose_rows(src, cfg, any_drug).where(
-        (F.col("taken_time") >= F.col("d_time")) & F.col("mar_action_c").isin(list(C.DOSING_ACTIONS))
+        (F.col("taken_time") >= F.col("d_time")) & F.col("mar_action_c").isin(list(cfg.codes.dosing_actions))
     )
     start = F.col("taken_time")
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))
-    a60 = amount_times_60(start, stop)
+    a60 = amount_times_60(start, stop, cfg)
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         *[exact_total(F.when(cond, a60)).alias(name) for name, cond in drugs.items()],
         F.max(F.when(txa, 1).otherwise(0)).alias("txa_postpartum"),
@@ -212,18 +210,18 @@ def postpartum_medications(src: Sources, cfg: Config) -> DataFrame:
 def doses_split_at_delivery(src: Sources, cfg: Config) -> DataFrame:
     """Oxytocin and magnesium split exactly at delivery: each segment's part before D and at or after D."""
     oxy = F.col("oxytocin") == 1
-    mag = F.col("medication_id") == C.MAGNESIUM_MEDICATION_ID
+    mag = F.col("medication_id") == cfg.codes.magnesium_medication_id
     # a segment can only be split at a known delivery time
     rows = _dose_rows(src, cfg, oxy | mag).where(
-        F.col("taken_time").isNotNull() & F.col("d_time").isNotNull() & F.col("mar_action_c").isin(list(C.DOSING_ACTIONS))
+        F.col("taken_time").isNotNull() & F.col("d_time").isNotNull() & F.col("mar_action_c").isin(list(cfg.codes.dosing_actions))
     )
     start, d = F.col("taken_time"), F.col("d_time")
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))
     cut = F.least(F.greatest(d, start), stop)
     single = F.col("infusion_rate").isNull()
     sig60 = (F.col("sig") * F.lit(60)).cast("decimal(38,6)")
-    pre = F.when(single, F.when(start < d, sig60)).otherwise(amount_times_60(start, cut, elapsed=True))
-    post = F.when(single, F.when(start >= d, sig60)).otherwise(amount_times_60(cut, stop, elapsed=True))
+    pre = F.when(single, F.when(start < d, sig60)).otherwise(amount_times_60(start, cut, cfg, elapsed=True))
+    post = F.when(single, F.when(start >= d, sig60)).otherwise(amount_times_60(cut, stop, cfg, elapsed=True))
 
     def total(cond: Column, part: Column) -> Column:
         return F.coalesce(exact_total(F.when(cond, part)), F.lit(Decimal(0)).cast("decimal(38,4)"))
@@ -236,19 +234,19 @@ def doses_split_at_delivery(src: Sources, cfg: Config) -> DataFrame:
     )
 
 
-def segments(admins: DataFrame) -> DataFrame:
+def segments(admins: DataFrame, cfg: Config) -> DataFrame:
     """Dose segments of every order: each dosing row with its stop time, minutes and exact sixty-fold amount."""
     rows = admins.where(F.col("medinfo").isNotNull() & F.col("taken_time").isNotNull()).distinct()
-    rows = with_next_time(rows).where(F.col("mar_action_c").isin(list(C.DOSING_ACTIONS)))
+    rows = with_next_time(rows).where(F.col("mar_action_c").isin(list(cfg.codes.dosing_actions)))
     start = F.col("taken_time")
     stop = open_stop(start, F.col("next_taken_time"), F.col("order_end_time"))
     rows = rows.withColumn("stop_time", stop).withColumn("minutes", minute_boundaries(start, F.col("stop_time")))
-    return rows.withColumn("amount60", amount_times_60(start, F.col("stop_time")))
+    return rows.withColumn("amount60", amount_times_60(start, F.col("stop_time"), cfg))
 
 
 def infusion_segments(src: Sources, cfg: Config) -> DataFrame:
     """Every dosing row of every order as a segment with stop time, minutes and amount."""
-    seg = segments(src.medication_admins)
+    seg = segments(src.medication_admins, cfg)
     return seg.select(
         "order_med_id",
         "line",
@@ -263,7 +261,7 @@ def infusion_segments(src: Sources, cfg: Config) -> DataFrame:
 
 def encounter_dose_totals(src: Sources, cfg: Config) -> DataFrame:
     """Total amount per encounter and medication over the whole stay."""
-    seg = segments(src.medication_admins)
+    seg = segments(src.medication_admins, cfg)
     totals = seg.groupBy("pat_enc_csn_id", "medication_id").agg(
         F.count(F.lit(1)).alias("n_segments"), exact_total(F.col("amount60")).alias("total_amount")
     )
@@ -275,10 +273,10 @@ def encounter_dose_totals(src: Sources, cfg: Config) -> DataFrame:
 
 def anesthetic_rows(src: Sources, cfg: Config) -> DataFrame:
     """Administrations of the configured anesthetics on cohort stays, any time."""
-    cat = src.medication_catalog.where(F.col("simple_generic_c").isin(list(C.ANESTHETIC_GENERICS))).select(
+    cat = src.medication_catalog.where(F.col("simple_generic_c").isin(list(cfg.codes.anesthetic_generics))).select(
         "medication_id", "name"
     )
-    rows = _stay_admins(src, cfg).where(F.col("mar_action_c").isin(list(C.GIVEN_ACTIONS)))
+    rows = _stay_admins(src, cfg).where(F.col("mar_action_c").isin(list(cfg.codes.given_actions)))
     return rows.join(cat, "medication_id", "inner")
 
 
@@ -287,34 +285,32 @@ def anesthesia_medications(src: Sources, cfg: Config) -> DataFrame:
     return anesthetic_rows(src, cfg).select("pat_id", "pat_enc_csn_id", "order_inst", "order_med_id", "name")
 
 
-def _stay_units(src: Sources, cfg: Config) -> DataFrame:
+def stay_units(src: Sources, cfg: Config) -> DataFrame:
     a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
     bu = src.blood_units.drop("pat_id").where(
-        exclude_status("order_status_c", C.CANCELED_ORDER_STATUS) & F.col("future_or_stand").isNull()
+        exclude_status("order_status_c", cfg.codes.canceled_order_status) & F.col("future_or_stand").isNull()
     )
     return bu.join(a, "pat_enc_csn_id", "inner").where(F.col("blood_start_instant") >= F.col("d_time"))
 
 
-def transfusion_counts(units: DataFrame) -> DataFrame:
+def transfusion_counts(units: DataFrame, cfg: Config) -> DataFrame:
     """Distinct units per product and stay."""
-    products = {name: F.col("proc_id") == proc for name, proc in C.BLOOD_PRODUCTS.items()}
+    products = {name: F.col("proc_id") == proc for name, proc in cfg.codes.blood_products.items()}
     return count_distinct_by(units, ["pat_id", "pat_enc_csn_id"], "blood_unit_num", products)
 
 
 def transfusions(src: Sources, cfg: Config) -> DataFrame:
     """Distinct blood-product units started at or after delivery in the delivery stay, by product."""
-    return transfusion_counts(_stay_units(src, cfg)).select("pat_id", "pat_enc_csn_id", "rbc", "platelets", "ffp", "cryo")
+    return transfusion_counts(stay_units(src, cfg), cfg).select("pat_id", "pat_enc_csn_id", "rbc", "platelets", "ffp", "cryo")
 
 
 def first_transfusion_delay(src: Sources, cfg: Config) -> DataFrame:
     """Minutes from delivery to the first blood-product unit started after delivery, with its product."""
-    units = _stay_units(src, cfg).where(F.col("proc_id").isin(list(C.BLOOD_PRODUCTS.values())))
-    first = units.groupBy("pat_enc_csn_id", "d_time").agg(
-        F.min(F.struct("blood_start_instant", "proc_id")).alias("f")
-    )
+    units = stay_units(src, cfg).where(F.col("proc_id").isin(list(cfg.codes.blood_products.values())))
+    first = top_one(units, ["pat_enc_csn_id", "d_time"], ["blood_start_instant", "proc_id"], ["blood_start_instant", "proc_id"], latest=False)
     return first.select(
         "pat_enc_csn_id",
-        F.col("f.blood_start_instant").alias("first_start"),
-        elapsed_unit("minute", "d_time", "f.blood_start_instant").alias("minutes_after"),
-        F.col("f.proc_id").alias("first_proc_id"),
+        F.col("blood_start_instant").alias("first_start"),
+        elapsed_unit("minute", "d_time", "blood_start_instant").alias("minutes_after"),
+        F.col("proc_id").alias("first_proc_id"),
     )

@@ -167,7 +167,7 @@ def cohort_extract(src: Sources, cfg: Config) -> Sources:
     key = "pat_enc_csn_id"
     base = cohort.keep_cohort(src, cfg)
     stays, patients = base.select(key), base.select("pat_id")
-    values = src.flowsheet_values.where(F.col("flo_meas_id").isin(flowsheets.STAY_MEASURES)).join(stays, key, "left_semi")
+    values = src.flowsheet_values.where(F.col("flo_meas_id").isin(flowsheets.stay_measures(cfg))).join(stays, key, "left_semi")
     orders = src.medication_admins.join(stays, key, "left_semi").select("order_med_id")
     extract = {
         "flowsheet_values": values,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perinatal.config import DEFAULT_CONFIG
-from perinatal.plans import cohort, flowsheets, history, labs, medications, model, quality, strict, table
+from perinatal.plans import cohort, flowsheets, history, labs, medications, model, outcomes, quality, strict, table
 from perinatal.session import new_work_path
 from perinatal.sources.tables import load_sources
 from perinatal.streaming import jobs as stream
@@ -347,3 +347,28 @@ def stream_postpartum_doses(spark: SparkSession, data_root: str) -> DataFrame:
     )
     q.awaitTermination()
     return read_upserts(spark, f"{base}/table", stream.DOSE_KEYS, stream.DOSE_COLUMNS)
+
+
+def cohort_attrition(spark: SparkSession, data_root: str) -> DataFrame:
+    """Delivery records and stays left after each rule of the cohort."""
+    return cohort.cohort_attrition(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def site_code_coverage(spark: SparkSession, data_root: str) -> DataFrame:
+    """Configured codes that never occur, and codes in the data that no list knows."""
+    return quality.site_code_coverage(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def transfusion_hemoglobin_audit(spark: SparkSession, data_root: str) -> DataFrame:
+    """Red-cell units with the hemoglobins just before and after them."""
+    return outcomes.transfusion_hemoglobin_audit(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def hemorrhage_outcomes(spark: SparkSession, data_root: str) -> DataFrame:
+    """All-cause and atonic hemorrhage per cohort stay, with loss, hemoglobin drop and treatment."""
+    return outcomes.hemorrhage_outcomes(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def hemorrhage_case_timeline(spark: SparkSession, data_root: str) -> DataFrame:
+    """Events from delivery on of each stay with heavy blood loss."""
+    return outcomes.hemorrhage_case_timeline(load_sources(spark, data_root), DEFAULT_CONFIG)

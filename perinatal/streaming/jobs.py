@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perinatal import config as C
-from perinatal.config import Config
+from perinatal.config import DEFAULT_CONFIG, Config
 from perinatal.functions.parse import pressure_parts, to_double
 from perinatal.functions.time import hour_start
 from perinatal.plans import medications
@@ -57,7 +56,6 @@ def current_lab_results_stream(
     return start_upserts(updates, table_path, checkpoint)
 
 
-VITAL_MEASURES = [C.BLOOD_PRESSURE, *[C.VITAL_SIGNS[k] for k in ("pulse", "hr", "rr", "o2sat", "temp")]]
 VITALS_HOURLY_KEYS = ["pat_enc_csn_id", "flo_meas_id", "window_start"]
 VITALS_HOURLY_COLUMNS = [*VITALS_HOURLY_KEYS, "n_values", "min_number", "max_number"]
 
@@ -70,6 +68,7 @@ def vitals_hourly_stream(
     glob: str | None = None,
     max_files: int | None = None,
     watermark: str | None = None,
+    cfg: Config = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     """Hourly per-encounter vital-sign windows from values filed at most six hours after the time they describe.
 
@@ -86,9 +85,9 @@ def vitals_hourly_stream(
         fv = fv.withWatermark("_at", watermark)
         window_start = F.window("_at", "1 hour")
     on_time = F.col("entry_time").isNotNull() & (F.col("entry_time") <= F.col("recorded_time") + F.expr("INTERVAL 6 HOURS"))
-    fv = fv.where(on_time & F.col("pat_enc_csn_id").isNotNull() & F.col("flo_meas_id").isin(VITAL_MEASURES)).dropDuplicates()
+    fv = fv.where(on_time & F.col("pat_enc_csn_id").isNotNull() & F.col("flo_meas_id").isin([cfg.codes.blood_pressure, *cfg.codes.vital_signs.values()])).dropDuplicates()
     systolic, _, _ = pressure_parts("meas_value")
-    number = F.when(F.col("flo_meas_id") == C.BLOOD_PRESSURE, systolic.cast("double")).otherwise(to_double("meas_value"))
+    number = F.when(F.col("flo_meas_id") == cfg.codes.blood_pressure, systolic.cast("double")).otherwise(to_double("meas_value"))
     agg = (
         fv.withColumn("window_start", window_start)
         .withColumn("x", number)
@@ -122,14 +121,14 @@ def postpartum_transfusions_stream(
     units = file_stream(spark, source, "blood_units", glob, max_files).drop("pat_id")
     kept = units.where(
         F.col("order_status_c").isNotNull()
-        & (F.col("order_status_c") != C.CANCELED_ORDER_STATUS)
+        & (F.col("order_status_c") != cfg.codes.canceled_order_status)
         & F.col("future_or_stand").isNull()
     ).join(a, "pat_enc_csn_id", "inner").where(F.col("blood_start_instant") >= F.col("d_time"))
     distinct_units = kept.select("pat_id", "pat_enc_csn_id", "proc_id", "blood_unit_num").dropDuplicates()
     counts = distinct_units.groupBy("pat_id", "pat_enc_csn_id").agg(
         *[
             F.count(F.when(F.col("proc_id") == proc, F.lit(1))).cast("bigint").alias(name)
-            for name, proc in C.BLOOD_PRODUCTS.items()
+            for name, proc in cfg.codes.blood_products.items()
         ]
     )
     return start_upserts(counts, table_path, checkpoint)
