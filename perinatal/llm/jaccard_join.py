@@ -34,6 +34,8 @@ GROUP_DOCUMENTS = 128
 ASKING_DOCUMENTS = 256
 #: More of them cost more bands, but keep documents apart that only share a passage.
 AGREEING = 12
+#: Of these, each document's least widespread ones bring groups of different families together.
+MEETING = 3
 MISSED = 1e-10
 #: Groups of up to so many documents (16 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -263,13 +265,13 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     cells = groups.join(_small(components), "doc_id", "left").select(
         "doc_id", "size_class", "needs", "group", "component", F.xxhash64("group", "component").alias("cell")
     )
-    facts_of_cell = cells.groupBy("cell").agg(F.count("*").alias("documents"), F.least(F.min("needs"), F.lit(AGREEING)).alias("fewest"))
+    facts_of_cell = cells.groupBy("cell").agg(F.count("*").alias("documents"), F.least(F.min("needs"), F.lit(MEETING)).alias("fewest"))
     cells = written(cells.join(_small(facts_of_cell), "cell"), "cells")
     cell = ["cell", "documents", "fewest", "size_class", "group", "component"]
-    # sets that agree on `needs` bands agree on AGREEING still (or on all, if fewer) when each leaves out its most widespread other ones
+    # sets that agree on `needs` bands agree on MEETING still (or on all, if fewer) when each leaves out its most widespread other ones
     spread = Window.partitionBy("doc_id").orderBy(F.desc("meets"), "band")
     kept = met.select("band", "meets", "doc_id").join(_small(cells), "doc_id").withColumn("place", F.row_number().over(spread))
-    meeting = kept.where(F.col("place") > F.col("needs") - AGREEING).select("band", *cell).distinct()
+    meeting = kept.where(F.col("place") > F.col("needs") - MEETING).select("band", *cell).distinct()
     apart = F.count_if(F.col("component").isNull()) + F.when(F.min("component") == F.max("component"), 1).otherwise(2)
     mixed = meeting.groupBy("band").agg(F.count("*").alias("cells"), apart.alias("apart")).where("cells > 1 and apart > 1").select("band")
     meeting = written(meeting.join(mixed, "band"), "meeting")  # the cell with fewer documents asks the other one
