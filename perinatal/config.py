@@ -10,7 +10,7 @@ jobs compute the definitions as written.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 # Diagnosis flags: ICD-10 code patterns per flag, in output order.
 # Notation: "X" exact code; "X*" any code starting with X; "X+" X itself or a code starting with "X.".
@@ -259,6 +259,16 @@ class Fixes:
     prior_hosp_key: bool = False
     anesthesia_member: bool = False
     invasive_either: bool = False
+    keep_decimals: bool = False  # vital-sign numbers keep their decimals instead of being rounded to whole numbers
+    unknown_parity: bool = False  # a missing parity or number of premature births stays missing instead of counting as 0
+    numeric_labs: bool = False  # lab values before delivery as numbers: the latest one, not the greatest text
+    split_doses: bool = False  # infusions that run across delivery count on both sides, each part once
+    strictly_prior: bool = False  # history before the admission day, blood type and anesthetics up to delivery
+
+    @classmethod
+    def all(cls) -> Fixes:
+        """Every correction at once."""
+        return cls(**{f.name: True for f in fields(cls)})
 
 
 @dataclass(frozen=True)

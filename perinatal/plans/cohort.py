@@ -78,13 +78,13 @@ def _collapse_deliveries(rows: DataFrame, cfg: Config) -> DataFrame:
 
 def delivery_cohort(src: Sources, cfg: Config) -> DataFrame:
     """One row per delivery stay in the study window."""
-    kept = src.stages.get("cohort")
+    kept = src.stages.get("cohort", cfg)
     return _collapse_deliveries(delivery_rows(src, cfg), cfg) if kept is None else kept
 
 
 def keep_cohort(src: Sources, cfg: Config) -> DataFrame:
     """Write the cohort once, for all jobs that use this catalog."""
-    return src.stages.materialize_stage(delivery_cohort(src, cfg), "cohort")
+    return src.stages.materialize_stage(delivery_cohort(src, cfg), "cohort", cfg)
 
 
 COHORT_STEPS = ("all_records", "delivery_episodes", "in_study_window", "with_stay", "with_mother")

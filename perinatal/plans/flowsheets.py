@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from perinatal.config import Config
 from perinatal.functions.codes import classify_text
-from perinatal.functions.parse import convert_unit, is_decimal_text, pressure_parts, split_pair, to_double, to_int, to_whole
+from perinatal.functions.parse import convert_unit, is_decimal_text, pressure_parts, split_pair, to_double, to_int, to_number, to_whole
 from perinatal.functions.text import ci_key, contains_ci, equals_ci
 from perinatal.functions.time import elapsed_unit, month_boundaries
 from perinatal.operators.relational import extreme_of, measure_aggs, pivot_measures, pivot_sum
@@ -76,10 +76,16 @@ def blood_loss_totals(src: Sources, cfg: Config) -> DataFrame:
     return pivot_sum(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", to_whole("meas_value"), cfg.codes.blood_loss_measures)
 
 
+def _number(value: str, cfg: Config) -> Column:
+    """The charted number, rounded to a whole one by the standard definition."""
+    return to_number(value, scale=4) if cfg.fixes.keep_decimals else to_whole(value)
+
+
 def _vitals_spec(cfg: Config) -> dict[str, tuple[str, str, Column]]:
     sbp_text, dbp_text = split_pair("meas_value")
     text = F.col("meas_value")
-    weight = convert_unit(to_whole("meas_value"), cfg.codes.ounces_to_kg).cast("decimal(26,7)")
+    number = _number("meas_value", cfg)
+    weight = convert_unit(number, cfg.codes.ounces_to_kg).cast("decimal(26,7)")
     bp = cfg.codes.blood_pressure
     spec = {
         "first_height": (cfg.codes.height, "first", text),
@@ -94,8 +100,8 @@ def _vitals_spec(cfg: Config) -> dict[str, tuple[str, str, Column]]:
     }
     for name, meas in cfg.codes.vital_signs.items():
         spec[f"first_{name}"] = (meas, "first", text)
-        spec[f"max_{name}"] = (meas, "max", to_whole("meas_value"))
-        spec[f"min_{name}"] = (meas, "min", to_whole("meas_value"))
+        spec[f"max_{name}"] = (meas, "max", number)
+        spec[f"min_{name}"] = (meas, "min", number)
     for name, meas in cfg.codes.last_value_measures.items():
         spec[name] = (meas, "last", text)
     return spec
@@ -118,7 +124,7 @@ def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
     rows = a.join(fv, (a["pat_id"] == fv["pat_id"]) & (fv["entry_time"] < a["a_time"]), "inner").drop(fv["pat_id"])
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
     recent = month_boundaries("entry_time", "a_time") <= 1
-    weight = F.when(recent, convert_unit(to_whole("meas_value"), cfg.codes.ounces_to_kg).cast("decimal(26,7)"))
+    weight = F.when(recent, convert_unit(_number("meas_value", cfg), cfg.codes.ounces_to_kg).cast("decimal(26,7)"))
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         _last(cfg.codes.height, order, F.col("meas_value")).alias("first_height"),
         _last(cfg.codes.weight, order, weight).alias("first_weight"),
@@ -206,7 +212,7 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
         F.max(F.when(m.isin(admission_measures(cfg)), 1)).alias("_has_vitals"),
         F.max(F.when(m.isin(checklist_items(cfg)), 1)).alias("_has_checklist"),
     )
-    fused = src.stages.materialize_stage(fused, "flowsheet_features")
+    fused = src.stages.materialize_stage(fused, "flowsheet_features", cfg)
     vitals = fused.where(F.col("_has_vitals") == 1).select("pat_id", "pat_enc_csn_id", *vitals_spec)
     checklist = fused.where(F.col("_has_checklist") == 1).select(
         "pat_id", "pat_enc_csn_id", *[F.col(f"chk__{n}").alias(n) for n in CHECKLIST_COLUMNS[2:]]

@@ -76,6 +76,7 @@ def obstetric_history(src: Sources, cfg: Config) -> DataFrame:
     hx = src.history_contacts.select(
         "pat_id", "hx_link_enc_csn_id", "contact_date", "ob_gravidity", "ob_parity", "ob_premature"
     )
+    counted = (lambda c: F.col(c)) if cfg.fixes.unknown_parity else (lambda c: F.coalesce(F.col(c), F.lit(0)))
     cond = (a["pat_id"] == hx["pat_id"]) & (hx["hx_link_enc_csn_id"] == a["pat_enc_csn_id"])
     cand = a.join(hx, cond, "left").drop(hx["pat_id"])
     cand = cand.select(
@@ -84,8 +85,8 @@ def obstetric_history(src: Sources, cfg: Config) -> DataFrame:
         "d_time",
         "contact_date",
         "ob_gravidity",
-        (F.coalesce(F.col("ob_parity"), F.lit(0)) - 1).cast("int").alias("ob_parity"),
-        (F.coalesce(F.col("ob_premature"), F.lit(0)) - F.col("preterm")).cast("int").alias("ob_premature"),
+        (counted("ob_parity") - 1).cast("int").alias("ob_parity"),
+        (counted("ob_premature") - F.col("preterm")).cast("int").alias("ob_premature"),
     )
     # min over (no date last, latest date first, stay id, rest) picks the kept candidate
     key = F.struct(
@@ -241,8 +242,5 @@ def strictly_prior_flags(src: Sources, cfg: Config, flags: list[str]) -> DataFra
     rows = a.join(
         codes, (a["pat_id"] == codes["pat_id"]) & (codes["first_date"] < F.to_date(a["a_time"]).cast("timestamp_ntz")), "left"
     ).drop(codes["pat_id"])
-    sets = {f: cfg.diagnosis_sets[f] for f in flags}
-    return rows.groupBy("pat_enc_csn_id").agg(
-        *[F.max(F.when(matches_code_set("code", spec), 1).otherwise(0)).alias(f) for f, spec in sets.items()]
-    )
-
+    known = src.diagnosis_entries.select(F.explode("icd10_codes").alias("code"))
+    return code_flags(rows, ["pat_enc_csn_id"], "code", {f: cfg.diagnosis_sets[f] for f in flags}, known)

@@ -13,7 +13,7 @@ from perinatal.functions.parse import to_double, to_whole
 from perinatal.functions.time import elapsed_unit
 from perinatal.operators.relational import code_flags
 from perinatal.operators.temporal import asof_latest
-from perinatal.plans import flowsheets, labs, medications
+from perinatal.plans import flowsheets, labs, medications, table
 from perinatal.plans.cohort import anchors, delivery_cohort
 from perinatal.sources.tables import Sources
 
@@ -127,3 +127,48 @@ def hemorrhage_case_timeline(src: Sources, cfg: Config) -> DataFrame:
         "amount",
         F.coalesce(F.sum(F.when(total, F.col("amount"))).over(so_far), F.lit(0.0)).alias("running_loss"),
     )
+
+
+OUTCOMES = ("hemorrhage", "atonic_hemorrhage")
+
+
+def risk_factor_associations(src: Sources, cfg: Config) -> DataFrame:
+    """How strongly each 0/1 risk factor goes with either hemorrhage outcome: odds ratios with 95 % confidence limits.
+
+    Deliveries where the factor or the outcome is unknown are left out of that row. Where one of the four counts is 0, a half
+    is added to each. There is no ratio where nobody or everybody is exposed, or nobody or everybody has the outcome.
+    """
+    factors = ["prior_pph", "family_hx_pph", "prior_cd", *[table.DX_RENAMED.get(c, c) for c in table.DX_OUTPUT], *medications.FLAG_COLUMNS, *table.DERIVED_FLAGS]
+    features = table.corrected_feature_table(src, cfg).select("pat_enc_csn_id", *factors)
+    rows = features.join(hemorrhage_outcomes(src, cfg).select("pat_enc_csn_id", *OUTCOMES), "pat_enc_csn_id")
+    exposures = F.array(*[F.struct(F.lit(f).alias("factor"), (F.col(f) >= 1).alias("is_exposed")) for f in factors])
+    outcomes = F.array(*[F.struct(F.lit(o).alias("outcome"), (F.col(o) == 1).alias("is_case")) for o in OUTCOMES])
+    long = rows.select(F.inline(exposures), outcomes.alias("outcomes")).select("factor", "is_exposed", F.inline("outcomes"))
+    counted = long.groupBy("outcome", "factor").agg(
+        *[
+            F.count_if(F.col("is_case").isNotNull() & exposed & cases).alias(name)
+            for name, exposed, cases in (
+                ("exposed", F.col("is_exposed"), F.lit(True)),
+                ("exposed_cases", F.col("is_exposed"), F.col("is_case")),
+                ("unexposed", ~F.col("is_exposed"), F.lit(True)),
+                ("unexposed_cases", ~F.col("is_exposed"), F.col("is_case")),
+            )
+        ]
+    )
+    cells = [F.col("exposed_cases"), F.col("exposed") - F.col("exposed_cases"), F.col("unexposed_cases"), F.col("unexposed") - F.col("unexposed_cases")]
+    a, b, c, d = (x + F.when(F.least(*cells) == 0, 0.5).otherwise(0.0) for x in cells)
+    cases = F.col("exposed_cases") + F.col("unexposed_cases")
+    comparable = (F.least("exposed", "unexposed") > 0) & (cases > 0) & (cases < F.col("exposed") + F.col("unexposed"))
+    ratio = F.when(comparable, a * d / (b * c))
+    spread = 1.96 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+    return counted.select(
+        "outcome",
+        "factor",
+        "exposed",
+        "exposed_cases",
+        "unexposed",
+        "unexposed_cases",
+        ratio.alias("odds_ratio"),
+        F.exp(F.log(ratio) - spread).alias("ci_low"),
+        F.exp(F.log(ratio) + spread).alias("ci_high"),
+    )

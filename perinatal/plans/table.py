@@ -10,14 +10,17 @@ is the table that models and validation runs read.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perinatal.config import Config
+from perinatal.config import Config, Fixes
 from perinatal.functions.codes import any_flag, first_available
 from perinatal.functions.text import equals_ci
 from perinatal.operators.relational import assemble, distinct_rows, exists_flag
 from perinatal.plans import cohort, flowsheets, history, labs, medications
+from perinatal.plans.strict import before_admission_day
 from perinatal.sources.sinks import write_features
 from perinatal.sources.tables import Sources
 
@@ -174,7 +177,7 @@ def cohort_extract(src: Sources, cfg: Config) -> Sources:
         "lab_results": src.lab_results.join(patients, "pat_id", "left_semi"),
         "medication_admins": medications.with_next_time(src.medication_admins.join(orders, "order_med_id", "left_semi")),
     }
-    return src.replaced({name: src.stages.materialize_stage(rows, f"cohort_{name}") for name, rows in extract.items()})
+    return src.replaced({name: src.stages.materialize_stage(rows, f"cohort_{name}", cfg) for name, rows in extract.items()})
 
 
 def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> DataFrame:
@@ -195,13 +198,16 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
     vitals, checklist = flowsheets.predelivery_flowsheet_features(src, cfg)
     vit = _prefixed(vitals, "v_", ["first_height", "first_weight", "first_bmi", "fetal_heart_rate", "dtr_rue", "dtr_lue", "dtr_rle", "respiratory_support", *VITAL_OUTPUT])
     pre = _prefixed(flowsheets.preadmission_vitals(whole, cfg), "p_", ["first_height", "first_weight", "first_bmi"])
-    dx = _prefixed(history.diagnosis_flags(src, cfg), "dx_", ["prior_pph", "gbs", *DX_OUTPUT])
+    strictly = cfg.fixes.strictly_prior
+    flags = history.strictly_prior_flags(src, cfg, list(cfg.diagnosis_sets)) if strictly else history.diagnosis_flags(src, cfg)
+    dx = _prefixed(flags, "dx_", ["prior_pph", "gbs", *DX_OUTPUT])
     if cfg.fixes.prior_hosp_key:
         adm = cohort.prior_hosp_by_delivery(src, cfg).where(F.col("prior_hosp") == 1)
     else:
         # the standard definition joins prior stays on the earlier stay's id, not the delivery stay
         adm = cohort.prior_admissions(src, cfg)
-    prior_cd = _prefixed(history.prior_cesareans(src, cfg), "pc_", ["prior_cd_cpt"])
+    cesareans = history.prior_cesareans(src, cfg, before=before_admission_day if strictly else None)
+    prior_cd = _prefixed(cesareans, "pc_", ["prior_cd_cpt"])
     preg = _prefixed(labs.pregnancy_labs(src, cfg), "pl_", ["gbs", "glucose_50g", "glucose_1h", "glucose_2h", "glucose_3h"])
     details = cohort.delivery_details(src, cfg)
     if one:
@@ -212,20 +218,28 @@ def feature_table(src: Sources, cfg: Config, one_row: bool | None = None) -> Dat
         "d_",
         ["placenta_removal", "presentation", "induction", "augmentation", "delivery_method", "ob_del_1st_stage_hr", "ob_del_1st_stage_m", "ob_del_2nd_stage_hr", "ob_del_2nd_stage_m", "anesthesia_type", "episiotomy", "lacerations"],
     )
-    anes = medications.anesthesia_medications(src, cfg)
+    anes = medications.anesthetic_rows(src, cfg)
+    if strictly:
+        anes = anes.where(F.col("taken_time") <= F.col("d_time"))
     meds = _prefixed(medications.medication_flags(src, cfg), "m_", ["insulin", "oxytocin", "magnesium", "terbutaline", "nifedipine", "indomethacin", "steroid", "anticoagulant", "antibiotic", "cytotec"])
     chk = _prefixed(checklist, "c_", ["family_hx_pph", *[c for c, _ in CHECKLIST_OUTPUT], *[c for c, _ in CHECKLIST_OUTPUT_TAIL]])
-    lab = _prefixed(labs.predelivery_labs(src, cfg), "l_", [*LAB_OUTPUT, "max_glucose"])
-    bt = _prefixed(labs.blood_type(src, cfg), "bt_", ["blood_type", "rh_factor"])
+    lab = _prefixed(labs.numeric_labs(src, cfg) if cfg.fixes.numeric_labs else labs.predelivery_labs(src, cfg), "l_", [*LAB_OUTPUT, "max_glucose"])
+    typed = labs.blood_type_rows(src, cfg, by_delivery=strictly)
+    bt = _prefixed(labs.summarize_blood_type(typed, cfg), "bt_", ["blood_type", "rh_factor"])
     bl = _prefixed(flowsheets.blood_loss_totals(src, cfg), "bl_", ["iu_tamponade_output", "vthh_tbl", "bc_tbl", "ebl", "oncbcn_tp_vol_rm", "tbl"])
     pp = labs.postpartum_labs(src, cfg)
     if one:
         pp = pp.groupBy(key).agg(F.min("pp_hemoglobin").alias("pp_hemoglobin"), F.min("pp_hematocrit").alias("pp_hematocrit"))
     pp = _prefixed(pp, "pp_", ["pp_hemoglobin", "pp_hematocrit"])
     tr = _prefixed(medications.transfusions(src, cfg), "t_", ["rbc", "ffp", "cryo", "platelets"])
-    doses = _prefixed(medications.predelivery_doses(src, cfg), "md_", ["oxytocin_total", "magnesium_total"])
+    before, after = medications.predelivery_doses(src, cfg), medications.postpartum_medications(src, cfg)
+    if cfg.fixes.split_doses:
+        before = medications.doses_split_at_delivery(src, cfg)
+        after = after.drop("oxytocin_total_postpartum").join(before.select(key, F.col("oxytocin_post").alias("oxytocin_total_postpartum")), key, "full")
+        before = before.withColumnsRenamed({"oxytocin_pre": "oxytocin_total", "magnesium_pre": "magnesium_total"})
+    doses = _prefixed(before, "md_", ["oxytocin_total", "magnesium_total"])
     out_meds = _prefixed(
-        medications.postpartum_medications(src, cfg),
+        after,
         "om_",
         ["methergine_total_postpartum", "hemabate_total_postpartum", "cytotec_total_postpartum", "oxytocin_total_postpartum", "txa_postpartum"],
     )
@@ -324,6 +338,11 @@ def feature_table_one_row(src: Sources, cfg: Config) -> DataFrame:
     return feature_table(src, cfg, one_row=True)
 
 
+def corrected_feature_table(src: Sources, cfg: Config) -> DataFrame:
+    """The one-row feature table with every known defect of the standard definitions corrected."""
+    return feature_table(src, replace(cfg, fixes=Fixes.all()))
+
+
 def check_features(features: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Named invariants of a built one-row feature table against its cohort, with violation counts (0 passes).
 

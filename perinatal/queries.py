@@ -372,3 +372,13 @@ def hemorrhage_outcomes(spark: SparkSession, data_root: str) -> DataFrame:
 def hemorrhage_case_timeline(spark: SparkSession, data_root: str) -> DataFrame:
     """Events from delivery on of each stay with heavy blood loss."""
     return outcomes.hemorrhage_case_timeline(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def corrected_feature_table(spark: SparkSession, data_root: str) -> DataFrame:
+    """The one-row feature table with all corrections of the standard definitions."""
+    return table.corrected_feature_table(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def risk_factor_associations(spark: SparkSession, data_root: str) -> DataFrame:
+    """Odds ratios of each risk factor for all-cause and atonic hemorrhage."""
+    return outcomes.risk_factor_associations(load_sources(spark, data_root), DEFAULT_CONFIG)

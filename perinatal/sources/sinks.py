@@ -30,26 +30,28 @@ def _delete_folder(spark: SparkSession, path: str) -> None:
 class StageStore:
     """Named intermediate tables of one run, in a new folder of their own under the shared work folder.
 
-    A stage that several jobs read is written once. ``release`` deletes the folder; frames that still read from it fail
+    A stage that several jobs read is written once for each configuration it is made with. ``release`` deletes the folder; frames that still read from it fail
     afterwards, so release it when the results are written.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder: str | None = None
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[tuple[str, str], DataFrame] = {}
 
-    def get(self, name: str) -> DataFrame | None:
-        return self._frames.get(name)
+    def get(self, name: str, cfg: object) -> DataFrame | None:
+        """The stage of this name that was made with an equal ``cfg``."""
+        return self._frames.get((name, repr(cfg)))
 
-    def materialize_stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write the stage, unless a stage of this name exists, and return a frame that reads the copy."""
-        if name not in self._frames:
+    def materialize_stage(self, df: DataFrame, name: str, cfg: object) -> DataFrame:
+        """Write the stage, unless :func:`get` finds it, and return a frame that reads the copy."""
+        key = name, repr(cfg)
+        if key not in self._frames:
             self._folder = self._folder or new_work_path(self._spark, "stages")
-            path = f"{self._folder}/{name}"
+            path = f"{self._folder}/{len(self._frames)}-{name}"
             df.write.parquet(path)
-            self._frames[name] = self._spark.read.schema(df.schema).parquet(path)
-        return self._frames[name]
+            self._frames[key] = self._spark.read.schema(df.schema).parquet(path)
+        return self._frames[key]
 
     def release(self) -> None:
         if self._folder is not None:

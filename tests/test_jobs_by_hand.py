@@ -232,7 +232,7 @@ def test_writing_features_leaves_no_cached_data_or_stages(spark, scratch):
     before = folders(), cached()
     src = sources(spark, **one_delivery())
     table.write_checked_features(src, DEFAULT_CONFIG, os.path.join(scratch, "features"))
-    assert (folders(), cached()) == before and src.stages.get("cohort") is None
+    assert (folders(), cached()) == before and src.stages.get("cohort", DEFAULT_CONFIG) is None
 
 
 def test_invariants_count_every_violation(spark):

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from builders import CATALOG, T, admin, one_delivery, sources
 from perinatal.config import DEFAULT_CONFIG, Config, SiteCodes
-from perinatal.plans import flowsheets, labs, medications, outcomes, quality
+from perinatal.plans import flowsheets, labs, medications, outcomes, quality, table
 
 UTEROTONIC = {"medication_id": 7, "name": "CARBOPROST", "simple_generic_c": "1185", "generic_name": "carboprost", "grouper_ids": []}
 
@@ -58,6 +58,45 @@ def test_timeline_has_every_event_from_delivery_on(spark):
     assert len(rows) == 6
 
 
+def test_corrected_features_keep_decimals_split_doses_and_leave_later_facts_out(spark):
+    src = sources(
+        spark,
+        **one_delivery(),
+        flowsheet_values=[_value("6", "98.6", "2023-09-10 08:00:00"), _value("14", "2400.5", "2023-09-10 08:00:00")],
+        lab_results=[_lab(93, "9.5", "2023-09-09 07:00:00"), _lab(10624, "10.5", "2023-09-10 07:00:00"), _lab(1810065, "A POS", "2023-09-12 07:00:00")],
+        medication_admins=[admin(1, 1, "2023-09-10 11:00:00", "6", rate="100"), admin(1, 2, "2023-09-10 14:00:00", "2"), admin(2, 1, "2023-09-10 13:00:00", "1", sig="1", med=120803)],
+        medication_catalog=CATALOG,
+        diagnosis_entries=[{"pat_id": "M1", "source": "encounter", "dx_id": 1, "icd10_codes": ["O40"], "entry_date": T("2023-09-10 00:00:00")}],
+    )
+    standard = table.feature_table_one_row(src, DEFAULT_CONFIG).first()
+    assert (standard.max_temp, standard.hemoglobin, standard.polyhydramnios, standard.blood_type, standard.general_anesthesia) == (99, "9.5", 1, "A", 1)
+    assert (standard.ob_parity, standard.oxytocin_total, standard.oxytocin_total_postpartum) == (-1, Decimal("6"), 0)
+    fixed = table.corrected_feature_table(src, DEFAULT_CONFIG).first()
+    assert (fixed.max_temp, fixed.hemoglobin, fixed.polyhydramnios, fixed.blood_type, fixed.general_anesthesia) == (Decimal("98.6"), 10.5, 0, None, 0)
+    assert (fixed.ob_parity, fixed.oxytocin_total, fixed.oxytocin_total_postpartum) == (None, Decimal("6"), Decimal("12"))
+    assert standard.__fields__ == fixed.__fields__
+
+
+def test_odds_ratios_follow_their_formula(spark, data_root):
+    import math
+    import os
+
+    from perinatal import queries
+
+    rows = queries.risk_factor_associations(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert len({(r.outcome, r.factor) for r in rows}) == len(rows) == 120
+    for r in rows:
+        cells = [r.exposed_cases, r.exposed - r.exposed_cases, r.unexposed_cases, r.unexposed - r.unexposed_cases]
+        cases = cells[0] + cells[2]
+        if not (r.exposed and r.unexposed and 0 < cases < sum(cells)):
+            assert (r.odds_ratio, r.ci_low, r.ci_high) == (None, None, None)
+            continue
+        a, b, c, d = (x + 0.5 * (0 in cells) for x in cells)
+        spread = 1.96 * math.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+        assert math.isclose(r.odds_ratio, a * d / (b * c)) and math.isclose(r.ci_low, r.odds_ratio * math.exp(-spread))
+        assert math.isclose(r.ci_high, r.odds_ratio * math.exp(spread))
+
+
 def test_another_sites_codes_need_no_change_of_the_package(spark):
     ours = SiteCodes()
     theirs = replace(ours, blood_pressure="BP", lab_analytes={**ours.lab_analytes, "hemoglobin": (1,)}, generic_classes={**ours.generic_classes, "nifedipine": ("N",)})
