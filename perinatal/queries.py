@@ -382,3 +382,8 @@ def corrected_feature_table(spark: SparkSession, data_root: str) -> DataFrame:
 def risk_factor_associations(spark: SparkSession, data_root: str) -> DataFrame:
     """Odds ratios of each risk factor for all-cause and atonic hemorrhage."""
     return outcomes.risk_factor_associations(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
+def hemorrhage_risk_model_calibration(spark: SparkSession, data_root: str) -> DataFrame:
+    """Calibration of the risk model by decile of score on test deliveries."""
+    return model.hemorrhage_risk_model_calibration(load_sources(spark, data_root), DEFAULT_CONFIG)
