@@ -6,25 +6,38 @@ sizes may differ by a factor of ``(2 - t) / t`` at most. All steps are built-in
 
 A passage that reaches the threshold shares at least ``t / (2 - t)`` of the template's bigrams. So each template
 has some words of which any such passage holds one, and passages without any of them are not compared.
+
+Many notices differ by a word only. So a passage must also have the same telling words (name, variant, version) as
+the template, and counts for its closest licence alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perinatal.llm.licenses import TEMPLATES
+from perinatal.llm.licenses import PARTS, TELLING_WORDS, TEMPLATES
 
 MIN_DICE = 0.7
 
 
-def word_bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words, lower-cased and without punctuation; a single word pairs with nothing."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def words_of(text: Column) -> Column:
+    """The lower-cased words without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def telling_words(words: Column) -> Column:
+    """The distinct words that tell licences apart."""
+    return F.array_sort(F.array_intersect(words, F.array(*map(F.lit, TELLING_WORDS))))
+
+
+def word_bigrams(words: Column) -> Column:
+    """Distinct pairs of neighbouring words; a single word pairs with nothing."""
     pairs = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))).alias("b"))
     return F.array_distinct(F.transform(F.filter(pairs, lambda p: p["b"].isNotNull()), lambda p: F.concat_ws(" ", p["a"], p["b"])))
 
@@ -44,28 +57,42 @@ def markers(template: str, least: float) -> set[str]:
 def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = MIN_DICE) -> DataFrame:
     """Licences named in each text: (doc_id, license, dice, passage), one row per document and licence.
 
-    ``passage`` is the one that comes closest; equally close ones go to the one that sorts last. Texts that are null,
+    ``passage`` is the one that comes closest; equally close ones go to the one that sorts last. A licence whose notice is
+    only a part of another one found in the same document is left out. Texts that are null,
     empty or without a notice give no row. Rows that repeat a doc_id are one document of several texts.
     """
     spark = documents.sparkSession
     known = spark.createDataFrame(list(templates), "license string, template string")
-    known = known.select("license", word_bigrams(F.col("template")).alias("wanted")).withColumn("size", F.size("wanted"))
-    words = "|".join(sorted(set().union(*(markers(template, least) for _, template in templates))))
+    known = known.withColumn("words", words_of(F.col("template"))).select(
+        "license", word_bigrams(F.col("words")).alias("wanted"), telling_words(F.col("words")).alias("telling")
+    )
+    known = known.withColumn("size", F.size("wanted"))
+    markers_of_all = sorted(set().union(*(markers(template, least) for _, template in templates)))
+    words = "|".join(markers_of_all)
     marked = lambda text: F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])")
     text = F.col("text").cast("string")
+    # searching plain strings in the whole text costs much less than the words' pattern, which then sees few texts
+    hinted = reduce(lambda a, b: a | b, [F.contains("lowered", F.lit(word)) for word in markers_of_all])
     lines = F.filter(F.split(text, r"\n"), marked)
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), marked)
     # of lines and of paragraphs, as a sentence may go on in the next line or follow a line without a full stop
-    sentences = F.flatten(F.transform(F.concat(lines, paragraphs), lambda p: F.split(p, r"(?<=[.!?:;])\s+")))
+    sentences = F.flatten(F.transform(F.concat(lines, paragraphs), lambda p: F.split(p, r"(?<=[.!?])\s+")))
+    sentences = F.concat(sentences, F.flatten(F.transform(F.filter(sentences, marked), lambda s: F.split(s, r"(?<=[:;])\s+"))))
     passages = F.array_distinct(F.concat(lines, paragraphs, F.filter(sentences, marked)))
     found = (
-        documents.where(marked(text))
+        documents.select("doc_id", "text", F.lower(text).alias("lowered"))
+        .where(hinted)
         .select("doc_id", F.explode(passages).alias("passage"))
-        .withColumn("bigrams", word_bigrams(F.col("passage")))
+        .withColumn("words", words_of(F.col("passage")))
+        .select("doc_id", "passage", word_bigrams(F.col("words")).alias("bigrams"), telling_words(F.col("words")).alias("told"))
     )
     bound = (2 - least) / least
-    near = found.join(F.broadcast(known), F.size("bigrams").between(F.col("size") / bound, F.col("size") * bound))
+    near = found.join(F.broadcast(known), F.size("bigrams").between(F.col("size") / bound, F.col("size") * bound) & (F.col("told") == F.col("telling")))
     dice = 2 * F.size(F.array_intersect("bigrams", "wanted")) / (F.size("bigrams") + F.col("size"))
     close = near.withColumn("dice", dice).where(F.col("dice") >= least)
-    best = close.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "passage")).alias("best"))
+    closest = close.groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "license")).alias("c")).select("doc_id", "passage", "c.*")
+    best = closest.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "passage")).alias("best"))
+    of_document = F.collect_set("license").over(Window.partitionBy("doc_id"))
+    whole = reduce(lambda a, b: a | b, [(F.col("license") == part) & F.array_contains("licenses", other) for part, other in PARTS.items()])
+    best = best.withColumn("licenses", of_document).where(~whole)
     return best.select("doc_id", "license", "best.dice", "best.passage")

@@ -199,6 +199,27 @@ def test_license_notices_are_found(spark):
     assert got == {(0, "MIT", 1.0), (2, "MIT", 1.0)}
 
 
+def test_notices_of_almost_the_same_wording_are_told_apart(spark):
+    gpl = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce it."
+    third = "\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    wanted = {
+        "This project is licensed under the Apache License.": "Apache",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        gpl.format("program", ";", "", ";", "2"): "GPL-2.0",
+        gpl.format("library", ";", "Lesser ", ";", "2.1"): "LGPL-2.1",
+        gpl.format("program", ":", "", ",", "3") + " This program comes without any warranty, see the manual.": "GPL-3.0",
+        cc.format(""): "CC-BY-4.0",
+        cc.format("-ShareAlike"): "CC-BY-SA-4.0",
+        cc.format("-NonCommercial"): "CC-BY-NC-4.0",
+        bsd: "BSD-2-Clause",
+        bsd + third: "BSD-3-Clause",
+    }
+    got = sorted((r.doc_id, r.license) for r in license_scan.scan(documents(spark, list(wanted))).collect())
+    assert got == list(enumerate(wanted.values()))
+
+
 def test_license_notices_need_no_common_word_and_may_wrap(spark):
     gpl = next(t for name, t in license_scan.TEMPLATES if name == "GPL-3.0" and t.startswith("This program"))
     wrapped = "# Tool for this and that.\n# " + gpl.replace(" the ", " the\n# ") + "\n# It comes with a manual of many\n# pages. " + "Read it well. " * 30
