@@ -17,6 +17,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,21 @@ def markers(template: str, least: float) -> set[str]:
     return found
 
 
+def may_hold(text: Column, templates: Sequence[tuple[str, str]], least: float) -> Column:
+    """Whether a text has, for any template, one of its markers and one of its telling words, as plain strings."""
+    by_name: dict[str, set[str]] = {}
+    for _, template in templates:
+        words = set(re.findall(r"[^\W_]+", template.lower()))
+        name = next((w for w in TELLING_WORDS if w in words), "")
+        by_name.setdefault(name, set()).update(markers(template, least))
+
+    def found(lowered: Column) -> Column:
+        held = lambda word: F.contains(lowered, F.lit(word))
+        return reduce(or_, [held(name) & reduce(or_, map(held, sorted(words))) for name, words in by_name.items()])
+
+    return F.exists(F.array(F.lower(text)), found)  # the text is lower-cased once, not for every word
+
+
 def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = MIN_DICE) -> DataFrame:
     """Licences named in each text: (doc_id, license, dice, passage), one row per document and licence.
 
@@ -67,22 +83,17 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
         "license", word_bigrams(F.col("words")).alias("wanted"), telling_words(F.col("words")).alias("telling")
     )
     known = known.withColumn("size", F.size("wanted"))
-    markers_of_all = sorted(set().union(*(markers(template, least) for _, template in templates)))
-    words = "|".join(markers_of_all)
+    words = "|".join(sorted(set().union(*(markers(template, least) for _, template in templates))))
     marked = lambda text: F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])")
     text = F.col("text").cast("string")
-    # searching plain strings in the whole text costs much less than the words' pattern, which then sees few texts
-    hinted = reduce(lambda a, b: a | b, [F.contains("lowered", F.lit(word)) for word in markers_of_all])
-    lines = F.filter(F.split(text, r"\n"), marked)
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), marked)
-    # of lines and of paragraphs, as a sentence may go on in the next line or follow a line without a full stop
-    sentences = F.flatten(F.transform(F.concat(lines, paragraphs), lambda p: F.split(p, r"(?<=[.!?])\s+")))
-    sentences = F.concat(sentences, F.flatten(F.transform(F.filter(sentences, marked), lambda s: F.split(s, r"(?<=[:;])\s+"))))
-    passages = F.array_distinct(F.concat(lines, paragraphs, F.filter(sentences, marked)))
+    blocks = F.array_distinct(F.filter(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n")), marked))
+    # sentences of lines and of paragraphs, as one may go on in the next line or follow a line without a full stop
+    block = F.col("block")
+    passages = F.concat(F.array(block), F.split(block, r"(?<=[.!?])\s+"), F.split(block, r"(?<=[.!?:;])\s+"))
     found = (
-        documents.select("doc_id", "text", F.lower(text).alias("lowered"))
-        .where(hinted)
-        .select("doc_id", F.explode(passages).alias("passage"))
+        documents.where(may_hold(text, templates, least))  # plain strings cost less than patterns, which then see few texts
+        .select("doc_id", F.explode(blocks).alias("block"))
+        .select("doc_id", F.explode(F.array_distinct(F.filter(passages, marked))).alias("passage"))
         .withColumn("words", words_of(F.col("passage")))
         .select("doc_id", "passage", word_bigrams(F.col("words")).alias("bigrams"), telling_words(F.col("words")).alias("told"))
     )
@@ -93,6 +104,6 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
     closest = close.groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "license")).alias("c")).select("doc_id", "passage", "c.*")
     best = closest.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "passage")).alias("best"))
     of_document = F.collect_set("license").over(Window.partitionBy("doc_id"))
-    whole = reduce(lambda a, b: a | b, [(F.col("license") == part) & F.array_contains("licenses", other) for part, other in PARTS.items()])
+    whole = reduce(or_, [(F.col("license") == part) & F.array_contains("licenses", other) for part, other in PARTS.items()])
     best = best.withColumn("licenses", of_document).where(~whole)
     return best.select("doc_id", "license", "best.dice", "best.passage")
