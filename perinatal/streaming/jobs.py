@@ -56,6 +56,11 @@ def current_lab_results_stream(
     return start_upserts(updates, table_path, checkpoint)
 
 
+def vital_measures(cfg: Config) -> list[str]:
+    """Measures summed up by the hour."""
+    return [cfg.codes.blood_pressure, *cfg.codes.vital_signs.values()]
+
+
 VITALS_HOURLY_KEYS = ["pat_enc_csn_id", "flo_meas_id", "window_start"]
 VITALS_HOURLY_COLUMNS = [*VITALS_HOURLY_KEYS, "n_values", "min_number", "max_number"]
 
@@ -85,7 +90,7 @@ def vitals_hourly_stream(
         fv = fv.withWatermark("_at", watermark)
         window_start = F.window("_at", "1 hour")
     on_time = F.col("entry_time").isNotNull() & (F.col("entry_time") <= F.col("recorded_time") + F.expr("INTERVAL 6 HOURS"))
-    fv = fv.where(on_time & F.col("pat_enc_csn_id").isNotNull() & F.col("flo_meas_id").isin([cfg.codes.blood_pressure, *cfg.codes.vital_signs.values()])).dropDuplicates()
+    fv = fv.where(on_time & F.col("pat_enc_csn_id").isNotNull() & F.col("flo_meas_id").isin(vital_measures(cfg))).dropDuplicates()
     systolic, _, _ = pressure_parts("meas_value")
     number = F.when(F.col("flo_meas_id") == cfg.codes.blood_pressure, systolic.cast("double")).otherwise(to_double("meas_value"))
     agg = (

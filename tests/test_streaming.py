@@ -97,7 +97,7 @@ def test_vitals_hourly_stream_ignores_order_and_late_rows(spark, data_root, scra
         F.col("entry_time").isNotNull()
         & (F.col("entry_time") <= F.col("recorded_time") + F.expr("INTERVAL 6 HOURS"))
         & F.col("pat_enc_csn_id").isNotNull()
-        & F.col("flo_meas_id").isin(jobs.VITAL_MEASURES)
+        & F.col("flo_meas_id").isin(jobs.vital_measures(DEFAULT_CONFIG))
     )
     sys_part, _, _ = pressure_parts("meas_value")
     x = F.when(F.col("flo_meas_id") == "5", sys_part.cast("double")).otherwise(to_double("meas_value"))
