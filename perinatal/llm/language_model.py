@@ -4,7 +4,8 @@ A word that follows another as in some other document scores its share among the
 count(pair) / count(first word). Else it scores ``BACKOFF`` times its share of all words.
 
 Pairs of words are exploded from the texts, dealt by hash to partitions, counted there, joined to the counts
-and summed per document. Pairs travel packed: one row holds a slice's pairs of one partition.
+and summed per document. Pairs travel packed: one row holds a slice's pairs of one partition, and one row comes
+back with the sums of the slice's documents. The slice's document ids and word counts travel once, in a row of their own.
 
 Every word keeps its own count. Those of common words, with a share of at least ``COMMON_SHARE`` of the corpus,
 are at most 1 / ``COMMON_SHARE`` numbers, which every task holds. Any other word has a home partition, which
@@ -30,7 +31,9 @@ from perinatal.llm.words import PLAIN, hash_words, mix, text_slices
 COMMON_SHARE = 1e-6
 BACKOFF = 0.4
 PARTITION_PAIRS = 4_000_000
+SLICE_BYTES = 1 << 22
 _HELD_WORDS = 1_000_000
+_MERGED_ENTRIES = 500_000
 #: Common words are numbered from 1, after the start of a text; other words go by their hash with the top bit set.
 _START, _RARE = np.uint64(0), np.uint64(1 << 63)
 
@@ -73,10 +76,10 @@ def score(documents: DataFrame) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for first, end, data, offsets in text_slices(pc.utf8_lower(batch.column("text"))):
+            for first, end, data, offsets in text_slices(pc.utf8_lower(batch.column("text")), SLICE_BYTES):
                 number = next(slices)
                 hashes, _, bounds = hash_words(data, offsets, PLAIN)
-                ids = batch.column("doc_id").slice(first, end - first)
+                yield _row(number, number % partitions, batch.column("doc_id").slice(first, end - first), np.diff(bounds), None)
                 words, word = np.unique(hashes, return_inverse=True)
                 numbers = np.append(_numbers(vocabulary, words), _START)
                 before = np.append(len(words), word)[: len(word)]
@@ -95,53 +98,50 @@ def score(documents: DataFrame) -> DataFrame:
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
                 for a, b in pairwise([*starts.tolist(), len(part)]):
                     own = chosen[a:b]
-                    present, which = np.unique(document[own], return_inverse=True)
-                    rest = times[own] << 32 | which << 1 | with_first[a:b]
-                    packed = _pack(before[own], word[own], rest.astype(np.uint64))
-                    yield _row(number, int(part[a]), ids.take(pa.array(present)), packed)
-                wordless = np.flatnonzero(np.diff(bounds) == 0)
-                if len(wordless):
-                    yield _row(number, int(first % partitions), ids.take(pa.array(wordless)), _pack(word[:0], word[:0], word[:0]))
+                    rest = times[own] << 32 | document[own] << 1 | with_first[a:b]
+                    yield _row(number, int(part[a]), None, None, _pack(before[own], word[own], rest.astype(np.uint64)))
 
     def add_up(table: pa.Table) -> pa.Table:
-        held = pc.list_value_length(table.column("doc_ids")).to_numpy()
-        packed = [_unpack(p.as_buffer()) for p in table.column("pairs")]
-        first_document = np.repeat(np.cumsum(held) - held, [p.shape[1] for p in packed])
-        before, word, rest = np.concatenate(packed, axis=1)
-        del packed
-        with_first, times = rest & np.uint64(1) == 1, (rest >> np.uint64(32)).astype(np.int64)
-        document = (rest >> np.uint64(1) & np.uint64((1 << 31) - 1)).astype(np.int64) + first_document
-        distinct, which = np.unique(mix(mix(before) + word) ^ with_first.astype(np.uint64), return_inverse=True)
-        elsewhere = np.bincount(which, times, minlength=len(distinct))[which] - times
-        at_home = ~with_first & (word >= _RARE)
-        rare, which = np.unique(word[at_home], return_inverse=True)
-        rare_counts = np.bincount(which, times[at_home], minlength=len(rare))
+        """Count the partition's pairs and words first, then score slice by slice; only one slice is unpacked at a time."""
+        pair_counts, rare_counts = _Sums(), _Sums()
+        for packed in table.column("packed").drop_null():
+            before, word, _, times, with_first = _entries(packed)
+            pair_counts.add(_pair_key(before, word, with_first), times)
+            at_home = ~with_first & (word >= _RARE)
+            rare_counts.add(word[at_home], times[at_home])
 
         def log_count(words: np.ndarray, here: np.ndarray) -> np.ndarray:
             """Not a number for words whose home is elsewhere: the pair is scored there."""
             counts, common = np.full(len(words), np.nan), words < _RARE
             counts[common] = single[words[common].astype(np.int64)]
-            counts[here & ~common] = rare_counts[np.searchsorted(rare, words[here & ~common])]
+            counts[here & ~common] = rare_counts.of(words[here & ~common])
             return np.log(counts)
 
-        follows, value = elsewhere > 0, np.empty(len(word))
-        value[follows] = np.log(elsewhere[follows]) - log_count(before[follows], with_first[follows])
-        value[~follows] = np.log(BACKOFF) + log_count(word[~follows], ~with_first[~follows]) - np.log(max(1, total))
-        value = np.nan_to_num(value, copy=False) * times
-        times = np.where(with_first & (word >= _RARE), 0, times)  # the second word's home counts it
-        sums = [np.bincount(document, x, minlength=held.sum()) for x in (times, value)]
-        ends = pa.array(np.append(0, np.cumsum(held)), pa.int32())
-        words, logs = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (sums[0].astype(np.int64), sums[1]))
-        return pa.table({"slice": table.column("slice"), "doc_ids": table.column("doc_ids"), "n_words": words, "log_sums": logs})
+        def log_sums(packed: pa.Scalar) -> bytes | None:
+            if not packed.is_valid:
+                return None
+            before, word, document, times, with_first = _entries(packed)
+            elsewhere = pair_counts.of(_pair_key(before, word, with_first)) - times
+            follows, value = elsewhere > 0, np.empty(len(word))
+            value[follows] = np.log(elsewhere[follows]) - log_count(before[follows], with_first[follows])
+            value[~follows] = np.log(BACKOFF) + log_count(word[~follows], ~with_first[~follows]) - np.log(max(1, total))
+            sums = np.bincount(document, np.nan_to_num(value, copy=False) * times)
+            return pa.compress(sums.astype(np.float32).tobytes(), codec="zstd", asbytes=True)
 
-    def gather(table: pa.Table) -> pa.Table:
-        names = ("doc_ids", "n_words", "log_sums")
-        flat = pa.table({name: table.column(name).combine_chunks().flatten() for name in names})
-        whole = flat.group_by("doc_ids").aggregate([("n_words", "sum"), ("log_sums", "sum")])
-        return whole.select(["doc_ids", "n_words_sum", "log_sums_sum"]).rename_columns(["doc_id", "n_words", "log_sum"])
+        sums = pa.array([log_sums(packed) for packed in table.column("packed")], pa.binary())
+        return table.select(["slice", "doc_ids", "n_words"]).append_column("packed", sums)
 
-    parts = texts.mapInArrow(explode, "slice long, part int, doc_ids array<long>, pairs binary")
-    sums = parts.groupBy("part").applyInArrow(add_up, "slice long, doc_ids array<long>, n_words array<long>, log_sums array<double>")
+    def gather(table: pa.Table) -> pa.Table:
+        doc_ids, n_words = (table.column(name).combine_chunks().flatten() for name in ("doc_ids", "n_words"))
+        whole = np.zeros(len(doc_ids))
+        for packed in table.column("packed").drop_null():
+            sums = np.frombuffer(pa.input_stream(packed.as_buffer(), compression="zstd").read(), np.float32)
+            whole[: len(sums)] += sums
+        return pa.table({"doc_id": doc_ids, "n_words": n_words, "log_sum": whole})
+
+    columns = "slice long, doc_ids array<long>, n_words array<long>, packed binary"
+    parts = texts.mapInArrow(explode, f"part int, {columns}")
+    sums = parts.groupBy("part").applyInArrow(add_up, columns)
     sums = sums.groupBy("slice").applyInArrow(gather, "doc_id long, n_words long, log_sum double")
     whole = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_sum").alias("log_sum"))
     return whole.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("log_sum") / F.col("n_words")).alias("log_score"))
@@ -154,6 +154,45 @@ def _numbers(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == words, at.astype(np.uint64) + np.uint64(1), words | _RARE)
 
 
+class _Sums:
+    """Sums of numbers by 64-bit key, in sorted arrays; new entries are merged once they outnumber the keys held."""
+
+    def __init__(self) -> None:
+        self.keys, self.sums = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.new: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.new.append((keys, values))
+        self.waiting += len(keys)
+        if self.waiting > max(_MERGED_ENTRIES, len(self.keys)):
+            self._merge()
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The sums of keys that were all added before."""
+        self._merge()
+        return self.sums[np.searchsorted(self.keys, keys)]
+
+    def _merge(self) -> None:
+        if not self.new:
+            return
+        keys, sums = (np.concatenate(x) for x in zip((self.keys, self.sums), *self.new, strict=True))
+        self.new, self.waiting = [], 0
+        self.keys, which = np.unique(keys, return_inverse=True)
+        self.sums = np.bincount(which, sums, minlength=len(self.keys)).astype(np.int64)
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray, with_first: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + word) ^ with_first.astype(np.uint64)
+
+
+def _entries(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's pairs: first word, second word, document within the slice, times, and whether this is the first word's home."""
+    before, word, rest = _unpack(packed.as_buffer())
+    document = (rest >> np.uint64(1) & np.uint64((1 << 31) - 1)).astype(np.int64)
+    return before, word, document, (rest >> np.uint64(32)).astype(np.int64), rest & np.uint64(1) == 1
+
+
 def _pack(*columns: np.ndarray) -> bytes:
     """Three columns of 64-bit numbers, compressed with all first bytes first, as most other bytes are zeros."""
     return pa.compress(np.stack(columns, axis=1).view(np.uint8).T.tobytes(), codec="zstd", asbytes=True)
@@ -164,7 +203,9 @@ def _unpack(packed: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(3, 8, -1).transpose(0, 2, 1)).view(np.uint64)[..., 0]
 
 
-def _row(number: int, part: int, doc_ids: pa.Array, packed: bytes) -> pa.RecordBatch:
-    lists = pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids)
-    columns = [pa.array([number]), pa.array([part], pa.int32()), lists, pa.array([packed])]
-    return pa.RecordBatch.from_arrays(columns, ["slice", "part", "doc_ids", "pairs"])
+def _row(number: int, part: int, doc_ids: pa.Array | None, n_words: np.ndarray | None, packed: bytes | None) -> pa.RecordBatch:
+    columns = [pa.array([part], pa.int32()), pa.array([number])]
+    for values in (doc_ids, n_words):
+        ends = pa.array([0, 0 if values is None else len(values)], pa.int32())
+        columns.append(pa.ListArray.from_arrays(ends, pa.array([] if values is None else values, pa.int64())))
+    return pa.RecordBatch.from_arrays([*columns, pa.array([packed], pa.binary())], ["part", "slice", "doc_ids", "n_words", "packed"])
