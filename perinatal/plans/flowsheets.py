@@ -45,7 +45,7 @@ def stay_measures(cfg: Config) -> list[str]:
 STAY_PARTS = 32
 
 
-def _stay_values(src: Sources, cfg: Config, measures: list[str] | None) -> DataFrame:
+def stay_values(src: Sources, cfg: Config, measures: list[str] | None) -> DataFrame:
     """Flowsheet values charted on a cohort stay, with D and A attached.
 
     Rows meet their stay in parts, chosen by the row's own columns. Aggregating by stay afterwards
@@ -72,11 +72,11 @@ def _last(meas: str, order: list[Column], payload: Column) -> Column:
 
 def blood_loss_totals(src: Sources, cfg: Config) -> DataFrame:
     """Six flowsheet blood-loss volume sums per cohort stay, whole numbers, no time limit."""
-    rows = _stay_values(src, cfg, list(cfg.codes.blood_loss_measures.values()))
+    rows = stay_values(src, cfg, list(cfg.codes.blood_loss_measures.values()))
     return pivot_sum(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", to_whole("meas_value"), cfg.codes.blood_loss_measures)
 
 
-def _number(value: str, cfg: Config) -> Column:
+def charted_number(value: str, cfg: Config) -> Column:
     """The charted number, rounded to a whole one by the standard definition."""
     return to_number(value, scale=4) if cfg.fixes.keep_decimals else to_whole(value)
 
@@ -84,7 +84,7 @@ def _number(value: str, cfg: Config) -> Column:
 def _vitals_spec(cfg: Config) -> dict[str, tuple[str, str, Column]]:
     sbp_text, dbp_text = split_pair("meas_value")
     text = F.col("meas_value")
-    number = _number("meas_value", cfg)
+    number = charted_number("meas_value", cfg)
     weight = convert_unit(number, cfg.codes.ounces_to_kg).cast("decimal(26,7)")
     bp = cfg.codes.blood_pressure
     spec = {
@@ -112,7 +112,7 @@ VITAL_ORDER = ["entry_time", "line", "meas_value"]
 
 def admission_vitals(src: Sources, cfg: Config) -> DataFrame:
     """First, extreme and last values of sixteen vital-sign measures entered by delivery."""
-    rows = _stay_values(src, cfg, admission_measures(cfg)).where(F.col("entry_time") <= F.col("d_time"))
+    rows = stay_values(src, cfg, admission_measures(cfg)).where(F.col("entry_time") <= F.col("d_time"))
     order = [F.col(c) for c in VITAL_ORDER]
     return pivot_measures(rows, ["pat_id", "pat_enc_csn_id"], "flo_meas_id", order, _vitals_spec(cfg))
 
@@ -124,7 +124,7 @@ def preadmission_vitals(src: Sources, cfg: Config) -> DataFrame:
     rows = a.join(fv, (a["pat_id"] == fv["pat_id"]) & (fv["entry_time"] < a["a_time"]), "inner").drop(fv["pat_id"])
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
     recent = month_boundaries("entry_time", "a_time") <= 1
-    weight = F.when(recent, convert_unit(_number("meas_value", cfg), cfg.codes.ounces_to_kg).cast("decimal(26,7)"))
+    weight = F.when(recent, convert_unit(charted_number("meas_value", cfg), cfg.codes.ounces_to_kg).cast("decimal(26,7)"))
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(
         _last(cfg.codes.height, order, F.col("meas_value")).alias("first_height"),
         _last(cfg.codes.weight, order, weight).alias("first_weight"),
@@ -187,7 +187,7 @@ def _checklist_aggs(cfg: Config) -> dict[str, Column]:
 
 def risk_checklist(src: Sources, cfg: Config) -> DataFrame:
     """Hemorrhage-risk checklist answers charted by delivery: flags, ordinals and greatest texts."""
-    rows = _stay_values(src, cfg, checklist_items(cfg)).where(F.col("entry_time") <= F.col("d_time"))
+    rows = stay_values(src, cfg, checklist_items(cfg)).where(F.col("entry_time") <= F.col("d_time"))
     aggs = [c.alias(n) for n, c in _checklist_aggs(cfg).items()]
     return rows.groupBy("pat_id", "pat_enc_csn_id").agg(*aggs).select(*CHECKLIST_COLUMNS)
 
@@ -200,7 +200,7 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
     aggregate (one row per stay) is written once, because column pruning would
     otherwise split it back into two aggregations, one per feature set.
     """
-    rows = _stay_values(src, cfg, sorted({*admission_measures(cfg), *checklist_items(cfg)})).where(
+    rows = stay_values(src, cfg, sorted({*admission_measures(cfg), *checklist_items(cfg)})).where(
         F.col("entry_time") <= F.col("d_time")
     )
     m = F.col("flo_meas_id")
@@ -223,7 +223,7 @@ def predelivery_flowsheet_features(src: Sources, cfg: Config) -> tuple[DataFrame
 def risk_checklist_latest(src: Sources, cfg: Config) -> DataFrame:
     """Hemorrhage-risk checklist from the latest answer per item (not the greatest)."""
     items = checklist_items(cfg)
-    rows = _stay_values(src, cfg, items).where(F.col("entry_time") <= F.col("d_time"))
+    rows = stay_values(src, cfg, items).where(F.col("entry_time") <= F.col("d_time"))
     order = [F.col("entry_time"), F.col("line"), F.col("meas_value")]
     latest = {item: _last(item, order, F.col("meas_value")) for item in items}
     has = {item: F.max(F.when(F.col("flo_meas_id") == item, 1)) for item in items}
@@ -333,7 +333,7 @@ def late_charting_report(src: Sources, cfg: Config) -> DataFrame:
 def postpartum_vitals(src: Sources, cfg: Config) -> DataFrame:
     """Within 24 hours after delivery: highest pulse, lowest systolic pressure, and their count."""
     pulse = [cfg.codes.vital_signs["pulse"], cfg.codes.vital_signs["hr"]]
-    rows = _stay_values(src, cfg, [*pulse, cfg.codes.blood_pressure]).where(
+    rows = stay_values(src, cfg, [*pulse, cfg.codes.blood_pressure]).where(
         (F.col("entry_time") > F.col("d_time")) & (F.col("entry_time") <= F.col("d_time") + F.expr("INTERVAL 24 HOURS"))
     )
     systolic, _, _ = pressure_parts("meas_value")

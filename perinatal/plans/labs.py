@@ -23,7 +23,7 @@ from perinatal.session import new_work_path
 from perinatal.sources.tables import Sources
 
 
-def _patient_labs(src: Sources, components: list[int] | None = None) -> DataFrame:
+def patient_labs(src: Sources, components: list[int] | None = None) -> DataFrame:
     """Lab results of patients from any encounter, without the encounter's id."""
     labs = src.lab_results.drop("pat_enc_csn_id")
     return labs if components is None else labs.where(F.col("component_id").isin(components))
@@ -36,7 +36,7 @@ def _deliveries(src: Sources, cfg: Config) -> DataFrame:
 def pregnancy_labs(src: Sources, cfg: Config) -> DataFrame:
     """Group B strep status and the latest glucose tolerance results ordered during pregnancy."""
     comps = [cfg.codes.gbs_component, *cfg.codes.glucose_tolerance.values()]
-    rows = window_join(_deliveries(src, cfg), _patient_labs(src, comps), ["pat_id"], "order_inst", "d_time", "<", "month", 0, 9)
+    rows = window_join(_deliveries(src, cfg), patient_labs(src, comps), ["pat_id"], "order_inst", "d_time", "<", "month", 0, 9)
     v = F.col("ord_value")
     gbs = F.when(equals_ci(v, "Positive"), 1).when(equals_ci(v, "Negative"), 0)
     order = [F.col("order_inst"), F.col("result_time"), F.col("line"), v]
@@ -53,7 +53,7 @@ def pregnancy_labs(src: Sources, cfg: Config) -> DataFrame:
 
 def _month_before_delivery(src: Sources, cfg: Config) -> DataFrame:
     """Results ordered by delivery, in its calendar month or the one before."""
-    return window_join(_deliveries(src, cfg), _patient_labs(src), ["pat_id"], "order_inst", "d_time", "<=", "month", 0, 1)
+    return window_join(_deliveries(src, cfg), patient_labs(src), ["pat_id"], "order_inst", "d_time", "<=", "month", 0, 1)
 
 
 def predelivery_labs(src: Sources, cfg: Config) -> DataFrame:
@@ -117,7 +117,7 @@ def rh_factor(value: Column | str, component: Column | str, cfg: Config) -> Colu
 def blood_type_rows(src: Sources, cfg: Config, by_delivery: bool = False) -> DataFrame:
     """Typing results of each cohort patient, from any time or only those known by delivery."""
     comps = sorted({*cfg.codes.abo_components, *cfg.codes.rh_components, cfg.codes.rh_from_type_component})
-    deliveries, typed = _deliveries(src, cfg), _patient_labs(src, comps)
+    deliveries, typed = _deliveries(src, cfg), patient_labs(src, comps)
     return anchor_join(deliveries, typed, ["pat_id"], "result_time", "d_time", "<=") if by_delivery else deliveries.join(typed, "pat_id")
 
 
@@ -136,7 +136,7 @@ def blood_type(src: Sources, cfg: Config) -> DataFrame:
 
 def _after_delivery(src: Sources, cfg: Config, components: list[int] | None = None) -> DataFrame:
     """Results 4 to 48 hour boundaries after delivery."""
-    return window_join(_deliveries(src, cfg), _patient_labs(src, components), ["pat_id"], "result_time", "d_time", ">", "hour", -48, -4)
+    return window_join(_deliveries(src, cfg), patient_labs(src, components), ["pat_id"], "result_time", "d_time", ">", "hour", -48, -4)
 
 
 def postpartum_labs(src: Sources, cfg: Config) -> DataFrame:
@@ -159,7 +159,7 @@ def latest_lab_before_delivery(src: Sources, cfg: Config) -> DataFrame:
     """As-of join: per cohort stay and component, the latest result ordered at or before delivery."""
     top = asof_latest(
         _deliveries(src, cfg),
-        _patient_labs(src),
+        patient_labs(src),
         ["pat_id"],
         "order_inst",
         "d_time",

@@ -131,7 +131,7 @@ def with_next_time(admins: DataFrame) -> DataFrame:
     return next_event(admins, ["order_med_id"], ["taken_time", "line"], ["taken_time"])
 
 
-def _dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
+def dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
     """Start-row candidates on cohort stays, each with the taken time of its order's next row.
 
     A start row lies on a cohort stay, has a dispensing record and is one of the
@@ -139,7 +139,7 @@ def _dose_rows(src: Sources, cfg: Config, drug: Column) -> DataFrame:
     order, whatever their stay, action or drug, so the orders are sequenced whole.
     """
     cat = catalog_flags(src.medication_catalog, cfg)
-    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "d_time")
+    a = anchors(src, cfg).select("pat_id", "pat_enc_csn_id", "a_time", "d_time")
 
     def starts(rows: DataFrame) -> DataFrame:
         rows = rows.drop("pat_id").join(a, "pat_enc_csn_id", "inner").where(F.col("medinfo").isNotNull())
@@ -158,7 +158,7 @@ def predelivery_doses(src: Sources, cfg: Config) -> DataFrame:
     """Oxytocin and magnesium amounts before delivery, infusions integrated up to delivery."""
     oxy = F.col("oxytocin") == 1
     mag = F.col("medication_id") == cfg.codes.magnesium_medication_id
-    rows = _dose_rows(src, cfg, oxy | mag).where(
+    rows = dose_rows(src, cfg, oxy | mag).where(
         (F.col("taken_time") <= F.col("d_time")) & F.col("mar_action_c").isin(list(cfg.codes.dosing_actions))
     )
     start, nxt, end, d = F.col("taken_time"), F.col("next_taken_time"), F.col("order_end_time"), F.col("d_time")
@@ -195,7 +195,7 @@ def postpartum_medications(src: Sources, cfg: Config) -> DataFrame:
     any_drug = txa
     for cond in drugs.values():
         any_drug = any_drug | cond
-    rows = _dose_rows(src, cfg, any_drug).where(
+    rows = dose_rows(src, cfg, any_drug).where(
         (F.col("taken_time") >= F.col("d_time")) & F.col("mar_action_c").isin(list(cfg.codes.dosing_actions))
     )
     start = F.col("taken_time")
@@ -212,7 +212,7 @@ def doses_split_at_delivery(src: Sources, cfg: Config) -> DataFrame:
     oxy = F.col("oxytocin") == 1
     mag = F.col("medication_id") == cfg.codes.magnesium_medication_id
     # a segment can only be split at a known delivery time
-    rows = _dose_rows(src, cfg, oxy | mag).where(
+    rows = dose_rows(src, cfg, oxy | mag).where(
         F.col("taken_time").isNotNull() & F.col("d_time").isNotNull() & F.col("mar_action_c").isin(list(cfg.codes.dosing_actions))
     )
     start, d = F.col("taken_time"), F.col("d_time")

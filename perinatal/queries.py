@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perinatal.config import DEFAULT_CONFIG
-from perinatal.plans import cohort, flowsheets, history, labs, medications, model, outcomes, quality, strict, table
+from perinatal.plans import cohort, flowsheets, history, labor, labs, medications, model, outcomes, quality, strict, table
 from perinatal.session import new_work_path
 from perinatal.sources.tables import load_sources
 from perinatal.streaming import jobs as stream
@@ -47,6 +47,11 @@ def length_of_stay(spark: SparkSession, data_root: str) -> DataFrame:
     return cohort.length_of_stay(load_sources(spark, data_root), DEFAULT_CONFIG)
 
 
+def labor_hourly_features(spark: SparkSession, data_root: str) -> DataFrame:
+    """Vital signs, labs and doses so far at each hour of labor."""
+    return labor.labor_hourly_features(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
 def interdelivery_intervals(spark: SparkSession, data_root: str) -> DataFrame:
     """Interval from each delivery to the mother's previous one."""
     return cohort.interdelivery_intervals(load_sources(spark, data_root), DEFAULT_CONFIG)

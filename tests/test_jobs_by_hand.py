@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from builders import CATALOG, T, admin, one_delivery, sources
 from perinatal.config import DEFAULT_CONFIG, Config
-from perinatal.plans import cohort, flowsheets, history, labs, medications, quality, strict, table
+from perinatal.plans import cohort, flowsheets, history, labor, labs, medications, quality, strict, table
 from perinatal.sources import read_features
 
 
@@ -304,3 +304,26 @@ def test_profile_reports_repeated_keys(spark):
     row = profile.where("table_name = 'patients' and column_name = 'pat_id'").first()
     assert (row.n_rows, row.nulls, row.distinct_values, row.repeated_rows, row.first_column_repeats) == (2, 0, 1, 1, 1)
     assert [tuple(r) for r in quality.broken_key_promises(profile).collect()] == [("patients", 1)]
+
+
+def test_hours_of_labor_know_only_what_came_before(spark):
+    t = one_delivery(d="2023-10-01 02:10:00", a="2023-09-30 22:10:00")
+    lab = {"pat_id": "M1", "pat_enc_csn_id": 7, "proc_id": 1, "line": 1, "order_status_c": 5, "component_id": 93}
+    results = [
+        {**lab, "order_proc_id": 1, "order_inst": T("2023-08-31 09:00:00"), "result_time": T("2023-08-31 10:00:00"), "ord_value": "11"},
+        {**lab, "order_proc_id": 2, "order_inst": T("2023-09-30 22:30:00"), "result_time": T("2023-10-01 01:10:00"), "ord_value": "9.5"},
+    ]
+    given = [
+        # ends at 23:40, but its next row at 01:30 keeps it running until then
+        admin(1, 1, "2023-09-30 22:40:00", "6", rate="60", conc=1, end="2023-09-30 23:40:00"),
+        admin(1, 2, "2023-10-01 01:30:00", "2"),
+        admin(2, 1, "2023-10-01 00:10:00", "1", sig="4", med=126576),
+    ]
+    src = sources(spark, lab_results=results, medication_admins=given, medication_catalog=CATALOG, **t)
+    got = {r.hour_no: r for r in labor.labor_hourly_features(src, DEFAULT_CONFIG).collect()}
+    assert [got[h].as_of for h in range(5)] == [T("2023-09-30 22:10:00") + dt.timedelta(hours=h) for h in range(5)] and len(got) == 5
+    # the result from August counts in September only
+    assert [got[h].hemoglobin for h in range(5)] == [11, 11, None, 9.5, 9.5]
+    assert [got[h].oxytocin_total for h in range(5)] == [None, 30, 60, 60, 170]
+    assert [got[h].magnesium_total for h in range(5)] == [None, None, 4, 4, 4]
+    assert {r.max_pulse for r in got.values()} == {None}
