@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perinatal.config import DEFAULT_CONFIG
-from perinatal.plans import cohort, export, flowsheets, history, labor, labs, medications, model, outcomes, quality, strict, table
+from perinatal.plans import cohort, drift, export, flowsheets, history, labor, labs, medications, model, outcomes, quality, strict, table
 from perinatal.session import new_work_path
 from perinatal.sources.tables import load_sources
 from perinatal.streaming import jobs as stream
@@ -57,6 +57,11 @@ def deidentified_event_export(spark: SparkSession, data_root: str) -> DataFrame:
     return export.deidentified_event_export(load_sources(spark, data_root), DEFAULT_CONFIG)
 
 
+def delivery_feature_drift(spark: SparkSession, data_root: str) -> DataFrame:
+    """Monthly change of null shares and means per feature."""
+    return drift.delivery_feature_drift(load_sources(spark, data_root), DEFAULT_CONFIG)
+
+
 def interdelivery_intervals(spark: SparkSession, data_root: str) -> DataFrame:
     """Interval from each delivery to the mother's previous one."""
     return cohort.interdelivery_intervals(load_sources(spark, data_root), DEFAULT_CONFIG)
