@@ -6,6 +6,7 @@ import datetime as dt
 
 from builders import T
 from perinatal.plans.drift import monthly_drift
+from perinatal.plans.refresh import changed_stays
 
 
 def test_monthly_drift_by_hand(spark):
@@ -30,3 +31,11 @@ def test_monthly_drift_by_hand(spark):
         ("born", 10): (1, 0.0, None, None, None),
     }
     assert {r.delivery_month for r in monthly_drift(features, "born").collect()} == {dt.date(2023, m, 1) for m in (7, 8, 10)}
+
+
+def test_changed_stays_by_hand(spark):
+    schema = "pat_enc_csn_id long, b double, a string, c array<int>"
+    old = spark.createDataFrame([(1, 1.0, "x", [1]), (2, None, None, None), (3, 5.0, "x", [1]), (4, 0.0, "x", None)], schema)
+    new = spark.createDataFrame([(1, 1.0000001, "x", [1]), (2, None, None, None), (3, 5.1, None, [1]), (4, 0.0, "x", [2]), (5, 1.0, "x", None)], schema)
+    got = {(r.pat_enc_csn_id, r.change, tuple(r.changed_columns)) for r in changed_stays(old, new).collect()}
+    assert got == {(3, "changed", ("a", "b")), (4, "changed", ("c",)), (5, "added", ())}
