@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perinatal import queries
 from perinatal.config import DEFAULT_CONFIG
-from perinatal.plans import flowsheets, labs, medications
+from perinatal.plans import flowsheets, labor, labs, medications
 from perinatal.sources.schemas import SCHEMAS
 from perinatal.sources.tables import load_sources
 
@@ -21,7 +21,7 @@ BATCH_QUERIES = [
     "preadmission_vitals", "risk_checklist", "pregnancy_labs", "predelivery_labs", "blood_type", "postpartum_labs",
     "diagnosis_flags", "social_history_features", "obstetric_history", "prior_cesareans", "medication_flags",
     "transfusions", "encounter_measure_summary", "current_lab_results", "latest_lab_before_delivery",
-    "code_set_matches", "source_profile", "feature_coverage",
+    "code_set_matches", "source_profile", "feature_coverage", "labor_hourly_features", "deidentified_event_export",
 ]
 
 
@@ -51,7 +51,7 @@ def _shuffled_sources(spark, root, parts, seed):
     return load_sources(spark, root, overrides=frames)
 
 
-@pytest.mark.parametrize("job", [flowsheets.admission_vitals, labs.predelivery_labs, medications.predelivery_doses])
+@pytest.mark.parametrize("job", [flowsheets.admission_vitals, labs.predelivery_labs, medications.predelivery_doses, labor.labor_hourly_features])
 def test_results_do_not_depend_on_row_order_or_partitions(spark, data_root, job):
     root = os.path.join(data_root, "odd")
     a = job(_shuffled_sources(spark, root, 3, 1), DEFAULT_CONFIG)
