@@ -4,12 +4,14 @@ and facts after delivery leave pre-delivery features unchanged."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import T, one_delivery, sources
 from perinatal import queries
 from perinatal.config import DEFAULT_CONFIG
 from perinatal.plans import flowsheets, labor, labs, medications
@@ -133,3 +135,33 @@ def test_single_pass_flowsheet_features_equal_the_separate_jobs(spark, data_root
     for fused, alone in ((vitals, flowsheets.admission_vitals(src, DEFAULT_CONFIG)), (checklist, flowsheets.risk_checklist(src, DEFAULT_CONFIG))):
         assert fused.columns == alone.columns
         assert fused.exceptAll(alone).count() == 0 and alone.exceptAll(fused).count() == 0
+
+
+def _long_stay(spark):
+    """Made-up tables: one stay with values on 40 days, and 29 others with one value each."""
+    few = [one_delivery(csn=csn, pat=f"M{csn}") for csn in range(100, 130)]
+    tables = {name: [row for stay in few for row in stay[name]] for name in few[0]}
+    value = {"fsd_id": "F", "pat_id": "M100", "pat_enc_csn_id": 100, "flo_meas_id": "1221", "recorded_time": T("2023-09-01 00:00:00"), "meas_value": "10"}
+    start = T("2023-09-01 08:00:00")
+    charted = [{**value, "line": i, "entry_time": start + dt.timedelta(days=i % 40, minutes=i)} for i in range(400)]
+    charted += [{**value, "pat_enc_csn_id": csn, "pat_id": f"M{csn}", "line": 0, "entry_time": None} for csn in range(101, 130)]
+    return sources(spark, **tables, flowsheet_values=charted)
+
+
+@pytest.fixture()
+def whole_partitions(spark):
+    """Every join is a shuffle join, and no partitions are put together."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, setting in conf.items():
+        spark.conf.set(name, setting)
+    yield
+    for name, setting in before.items():
+        spark.conf.set(name, setting)
+
+
+def test_values_of_a_long_stay_are_numbered_in_several_tasks(spark, whole_partitions):
+    rows = flowsheets.measure_sequence_numbers(_long_stay(spark), DEFAULT_CONFIG).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.row_num for r in rows) == list(range(1, 401))
+    assert all(r.row_num + r.rev_row_num == 401 for r in rows)
+    assert len({r.task for r in rows}) > 1
