@@ -165,3 +165,10 @@ def test_values_of_a_long_stay_are_numbered_in_several_tasks(spark, whole_partit
     assert sorted(r.row_num for r in rows) == list(range(1, 401))
     assert all(r.row_num + r.rev_row_num == 401 for r in rows)
     assert len({r.task for r in rows}) > 1
+
+
+def test_stays_are_repeated_only_for_days_with_values(spark, whole_partitions):
+    src = _long_stay(spark)
+    totals = flowsheets.blood_loss_totals(src, DEFAULT_CONFIG)
+    assert {r.pat_enc_csn_id: int(r.ebl) for r in totals.collect()} == {100: 4000} | {csn: 10 for csn in range(101, 130)}
+    assert "explode" not in _plan(totals)
