@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from builders import T, one_delivery, sources
 from perinatal import queries
 from perinatal.config import DEFAULT_CONFIG
-from perinatal.plans import flowsheets, labor, labs, medications
+from perinatal.plans import flowsheets, labor, labs, medications, table
 from perinatal.sources.schemas import SCHEMAS
 from perinatal.sources.tables import load_sources
 
@@ -172,3 +172,18 @@ def test_stays_are_repeated_only_for_days_with_values(spark, whole_partitions):
     totals = flowsheets.blood_loss_totals(src, DEFAULT_CONFIG)
     assert {r.pat_enc_csn_id: int(r.ebl) for r in totals.collect()} == {100: 4000} | {csn: 10 for csn in range(101, 130)}
     assert "explode" not in _plan(totals)
+
+
+def test_cohort_extract_reads_a_long_stay_in_several_tasks(spark, whole_partitions, monkeypatch):
+    src = _long_stay(spark)
+    tasks = {}
+    write = src.stages.materialize_stage
+
+    def noted(df, name, cfg):
+        if name == "cohort_flowsheet_values":
+            tasks.update({r.task: r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()})
+        return write(df, name, cfg)
+
+    monkeypatch.setattr(src.stages, "materialize_stage", noted)
+    assert table.cohort_extract(src, DEFAULT_CONFIG).flowsheet_values.count() == 429
+    assert max(tasks.values()) < 400
