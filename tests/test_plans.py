@@ -187,3 +187,14 @@ def test_cohort_extract_reads_a_long_stay_in_several_tasks(spark, whole_partitio
     monkeypatch.setattr(src.stages, "materialize_stage", noted)
     assert table.cohort_extract(src, DEFAULT_CONFIG).flowsheet_values.count() == 429
     assert max(tasks.values()) < 400
+
+
+def _broadcast_columns(df) -> list[str]:
+    """What each broadcast of the plan sends."""
+    parts = _plan(df).split("\n\n")
+    return [p.split("Input [", 1)[1].split("\n")[0] for p in parts if "BroadcastExchange" in p.split("\n")[0] and "Input [" in p]
+
+
+def test_charted_features_of_all_stays_are_not_broadcast(spark, data_root):
+    sent = _broadcast_columns(queries.corrected_feature_table(spark, os.path.join(data_root, "sf0.001")))
+    assert sent and not any("v_first_height" in columns or "c_family_hx_pph" in columns for columns in sent)
