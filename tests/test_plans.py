@@ -198,3 +198,8 @@ def _broadcast_columns(df) -> list[str]:
 def test_charted_features_of_all_stays_are_not_broadcast(spark, data_root):
     sent = _broadcast_columns(queries.corrected_feature_table(spark, os.path.join(data_root, "sf0.001")))
     assert sent and not any("v_first_height" in columns or "c_family_hx_pph" in columns for columns in sent)
+
+
+def test_patients_are_not_broadcast(spark, data_root):
+    sent = _broadcast_columns(queries.delivery_cohort(spark, os.path.join(data_root, "sf0.001")))
+    assert not any("mother_birth_date" in columns and "summary_block_id" not in columns or "baby_pat_id" in columns for columns in sent)
