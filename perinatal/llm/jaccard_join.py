@@ -7,9 +7,12 @@ whose bound qualifies are opened and compared member by member.
 
 A band is the least hashes in a few slices of the hash range; the smallest id with a band leads it. Documents of
 like size that follow the same leader form groups, and each group also holds the leader. That joins a large family of
-near copies through few comparisons. Then groups meet only where their documents agree on enough bands and are not in
-the same component yet. There are as many bands as it takes for two documents at the threshold to agree on ``AGREEING``
-with a probability of all but 1e-10. Popular words or a shared passage alone rarely make that many bands agree.
+near copies through few comparisons. There are as many bands as it takes for two documents at the threshold to agree on
+``AGREEING`` with a probability of all but 1e-10. Popular words or a shared passage alone rarely make that many bands agree.
+
+Documents that also agree on bands with another component may still link with it. These meet on their tokens, rarest
+first: what two documents have in common is at most what follows their rarest common token. Documents that share a
+passage but differ too much in the rest never meet, however many there are.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ GROUP_DOCUMENTS = 128
 ASKING_DOCUMENTS = 256
 #: More of them cost more bands, but keep documents apart that only share a passage.
 AGREEING = 12
-#: Of these, each document's least widespread ones bring groups of different families together.
+#: Of these, each document's least widespread ones tell whether it may link with other components.
 MEETING = 3
 MISSED = 1e-10
 #: Groups of up to so many documents (16 bytes each) are sent to every task; more are joined by a shuffle.
@@ -189,6 +192,20 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _tokens(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, size, token): a row for each token of each text, with the size of the text's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, runs, bounds in _sets(batch.column("text"), similarity):
+                sizes = np.diff(bounds)
+                docs = batch.column("doc_id").slice(first, end - first).take(pa.array(np.repeat(np.arange(end - first), sizes)))
+                sizes = pa.array(np.repeat(sizes, sizes), pa.int64())
+                yield pa.RecordBatch.from_arrays([docs, sizes, pa.array(runs.view(np.int64))], ["doc_id", "size", "token"])
+
+    return texts.mapInArrow(run, "doc_id long, size long, token long")
+
+
 def links_in_groups(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (a, b) in each (group, part) of ``members``: of the documents that ask with the others, or among all if none asks.
 
@@ -265,24 +282,36 @@ def similar_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
     cells = groups.join(_small(components), "doc_id", "left").select(
         "doc_id", "size_class", "needs", "group", "component", F.xxhash64("group", "component").alias("cell")
     )
-    facts_of_cell = cells.groupBy("cell").agg(F.count("*").alias("documents"), F.least(F.min("needs"), F.lit(MEETING)).alias("fewest"))
-    cells = written(cells.join(_small(facts_of_cell), "cell"), "cells")
-    cell = ["cell", "documents", "fewest", "size_class", "group", "component"]
+    cells = written(cells.join(_small(cells.groupBy("cell").agg(F.count("*").alias("documents"))), "cell"), "cells")
     # sets that agree on `needs` bands agree on MEETING still (or on all, if fewer) when each leaves out its most widespread other ones
     spread = Window.partitionBy("doc_id").orderBy(F.desc("meets"), "band")
     kept = met.select("band", "meets", "doc_id").join(_small(cells), "doc_id").withColumn("place", F.row_number().over(spread))
-    meeting = kept.where(F.col("place") > F.col("needs") - MEETING).select("band", *cell).distinct()
-    apart = F.count_if(F.col("component").isNull()) + F.when(F.min("component") == F.max("component"), 1).otherwise(2)
-    mixed = meeting.groupBy("band").agg(F.count("*").alias("cells"), apart.alias("apart")).where("cells > 1 and apart > 1").select("band")
-    meeting = written(meeting.join(mixed, "band"), "meeting")  # the cell with fewer documents asks the other one
-    other = meeting.select("band", *[F.col(c).alias(f"other_{c}") for c in cell])
-    pairs = meeting.join(other, "band").where(
+    family = F.coalesce("component", "doc_id").alias("family")
+    kept = written(kept.where(F.col("place") > F.col("needs") - MEETING).select("band", "doc_id", "needs", family), "kept")
+    mixed = kept.groupBy("band").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("band")
+    meeting = kept.join(mixed, "band").groupBy("doc_id").agg(F.count("*").alias("bands"), F.min("needs").alias("needs"))
+    meeting = written(meeting.where(F.col("bands") >= F.least("needs", F.lit(MEETING))).select("doc_id"), "meeting")
+
+    # sets link by tokens that several families have; `rest` counts a set's ones from the most widespread to this one
+    cell = ["cell", "documents", "size_class", "group", "component"]
+    tokens = _tokens(texts.join(_small(meeting), "doc_id", "left_semi"), similarity)
+    tokens = written(tokens.join(_small(cells.join(meeting, "doc_id", "left_semi")), "doc_id").select("doc_id", "size", "token", family, *cell), "tokens")
+    shared = tokens.groupBy("token").agg(F.count("*").alias("spread"), F.min("family").alias("least"), F.max("family").alias("most"))
+    rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("spread"), "token")
+    shared = tokens.join(shared.where("least < most").select("token", "spread"), "token").withColumn("rest", F.dense_rank().over(rarest_last))
+    # if this is the rarest token of both, they have at most `rest` in common: too little to link if their slacks add up to less than 0
+    least, all_of = similarity.least.numerator, similarity.least.denominator
+    slack = (least + all_of) * F.col("rest") - 2 * least * F.col("size")
+    rare = shared.where(all_of * F.col("rest") >= least * F.col("size")).groupBy("token", *cell).agg(F.max(slack).alias("slack"))
+    rare = written(rare, "rare")
+    best = rare.groupBy("token").agg(F.max("slack").alias("best"), F.count("*").alias("cells")).where("cells > 1").select("token", "best")
+    rare = written(rare.join(best, "token").where("slack + best >= 0").drop("best"), "close")
+    other = rare.select("token", *[F.col(c).alias(f"other_{c}") for c in [*cell, "slack"]])
+    pairs = rare.join(other, "token").where(  # the cell with fewer documents asks the other one
         "(documents, cell) < (other_documents, other_cell) and abs(size_class - other_size_class) <= 1 and group != other_group"
-        " and (component is null or other_component is null or component != other_component)"
+        " and (component is null or other_component is null or component != other_component) and slack + other_slack >= 0"
     )
-    pairs = pairs.groupBy("cell", "other_cell").agg(F.count("*").alias("bands"), F.max(F.greatest("fewest", "other_fewest")).alias("fewest"))
-    pairs = pairs.where("bands >= fewest").select("cell", "other_cell")
-    pairs = written(pairs, "pairs")
+    pairs = written(pairs.select("cell", "other_cell").distinct(), "pairs")
     in_cell = cells.select("doc_id", "cell")
     asking = in_cell.join(_small(pairs), "cell").select("doc_id", F.col("other_cell").alias("group")).distinct()
     asking = written(asking, "asking")

@@ -128,6 +128,16 @@ def test_very_small_sets_link_at_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(2000)}
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_across_groups(spark, monkeypatch, tmp_path):
+    dice = random.Random(9)
+    passage = prose(dice, 150)
+    texts = [prose(dice, 45) + " " + passage for _ in range(400)]
+    monkeypatch.setattr(jaccard_join, "new_work_path", lambda _, name: str(tmp_path / name))
+    got = jaccard_join.similar_documents(documents(spark, texts), jaccard_join.Similarity(5, Fraction(4, 5))).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert spark.read.parquet(str(tmp_path / "jaccard" / "asking")).isEmpty()
+
+
 def test_leaks_are_found_and_parts_are_not(spark):
     dice = random.Random(4)
     items = [prose(dice, dice.randint(15, 60)) + ". " + prose(dice, 5) + "." for _ in range(50)]
